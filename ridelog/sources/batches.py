@@ -1,0 +1,34 @@
+"""Apply a batch of input tables to the store, exactly once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+from ridelog.model import Changes
+from ridelog.sources.files import fingerprint
+from ridelog.sources.store import Run, Store
+from ridelog.sources.tables import read_table, table_path
+
+
+def apply_batch(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None,
+    procedure: Callable[..., Changes],
+    *inputs: str,
+    **options: object,
+) -> Run:
+    """Commit `procedure(tables, *input tables, **options)` to the store at `store_dir`.
+
+    A new store starts from the four tables in `data_dir`. A run is known by its procedure and
+    its input files, so running it again, after a stop or by mistake, returns the results of the
+    first run and changes nothing.
+    """
+    store = Store(spark, store_dir, start_from=data_dir)
+    batch = fingerprint(spark, [table_path(data_dir, name) for name in inputs])
+    frames = [read_table(spark, data_dir, name) for name in inputs]
+    return store.run_once(
+        f"{procedure.__name__}-{batch}", lambda tables: procedure(tables, *frames, **options)
+    )

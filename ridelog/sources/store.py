@@ -1,0 +1,188 @@
+"""Parquet tables that change together, at most once per run.
+
+Parquet has no transactions, so a write goes to new folders and then publishes one note that
+lists the current files of every table. Stored files are never overwritten or deleted: an
+append writes only its new rows, and a removal rewrites only the files that hold removed rows.
+A store takes one writer at a time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ridelog.model import SCHEMAS, STORE_TABLES, Changes, Edit, Tables
+from ridelog.operators.edits import apply_edit
+from ridelog.operators.joins import lookup
+from ridelog.sources.files import Versions, path_of_uri, qualify
+from ridelog.sources.scratch import new_folder, scratch_scope, side_by_side
+from ridelog.sources.tables import read_parquet, read_table, small_table, table_path
+
+
+@dataclass(frozen=True)
+class _Contents:
+    """One version: schema and paths by table, the last step of each run, the rider counter.
+
+    `generation` counts how often the store has been started afresh.
+    """
+
+    tables: dict[str, dict] = field(default_factory=dict)
+    runs: dict[str, int] = field(default_factory=dict)
+    next_rider_id: int | None = None
+    last_run: str = ""
+    generation: int = 0
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        if name not in self.tables:
+            raise KeyError(f"the store has no table {name!r}")
+        entry = self.tables[name]
+        return read_parquet(spark, StructType.fromJson(entry["schema"]), entry["paths"])
+
+
+def _entry(schema: StructType, paths: list[str]) -> dict:
+    return {"schema": schema.jsonValue(), "paths": paths}
+
+
+@dataclass(frozen=True)
+class Run:
+    """A committed run."""
+
+    store: Store
+    run_id: str
+
+    def result(self, name: str = "outcomes") -> DataFrame:
+        """A result that the run has left, such as its outcomes or its quarantined rows."""
+        return self.store.read(f"runs/{self.run_id}/{name}")
+
+
+class Store:
+    """The store at `root`, or a trial store in scratch space if no root is given.
+
+    A store that has no version yet starts from the tables in `start_from`. It lists their files
+    instead of copying them and never changes them; a snapshot makes it independent of them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, start_from: str | None = None):
+        self.spark = spark
+        self.root = qualify(spark, root) if root else new_folder(spark)
+        self._versions = Versions(spark, self.root)
+        self.version = self._versions.latest()
+        if self.version:
+            self._contents = _Contents(**self._versions.read(self.version))
+        else:
+            self._contents = _starting_contents(spark, start_from) if start_from else _Contents()
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._contents.tables
+
+    @property
+    def last_run(self) -> str:
+        """The id of the run that committed last."""
+        return self._contents.last_run
+
+    def stream_checkpoint(self, run_id: str) -> str:
+        """Where a stream into this store keeps its progress."""
+        return f"{self.root}/_streams/{self._contents.generation}/{run_id}"
+
+    def live_paths(self) -> list[str]:
+        """The files and folders of the current version. A retention policy must keep these."""
+        return [path for entry in self._contents.tables.values() for path in entry["paths"]]
+
+    def tables(self) -> Tables:
+        """The current state. It stays readable and unchanged when the store moves on."""
+        return Tables(partial(self._contents.read, self.spark), self._contents.next_rider_id)
+
+    def read(self, name: str, or_empty: StructType | str | None = None) -> DataFrame:
+        """A current table. If it is not there yet, `or_empty` is the schema of an empty one."""
+        if name not in self and or_empty is not None:
+            return small_table(self.spark, [], or_empty)
+        return self._contents.read(self.spark, name)
+
+    def run_once(self, run_id: str, decide: Callable[[Tables], Changes], step: int = 0) -> Run:
+        """Commit what `decide` makes of the current tables, unless this step is already in."""
+        if self._contents.runs.get(run_id, step - 1) < step:
+            with scratch_scope(self.spark):
+                self.commit(run_id, decide(self.tables()), step)
+        return Run(self, run_id)
+
+    def commit(self, run_id: str, changes: Changes, step: int = 0, afresh: bool = False) -> Run:
+        """Write all edits and results, then publish them as one new version.
+
+        With `afresh` the version holds nothing else, and earlier runs are forgotten.
+        """
+        counter = changes.next_rider_id
+        if counter is None and "riders" in changes.edits and "riders" in self:
+            # Pin the counter before riders go, or the highest id would be issued again.
+            counter = self.tables().next_rider_id
+        edits = dict(changes.edits)
+        for name, rows in changes.results.items():
+            edits[f"runs/{run_id}/{name}"] = Edit(rows, replace=True)
+        written = side_by_side(self.spark, [partial(self._write, *item) for item in edits.items()])
+        base = _Contents(generation=self._contents.generation + 1) if afresh else self._contents
+        self._publish(
+            tables=base.tables | dict(zip(edits, written, strict=True)),
+            runs=base.runs | {run_id: step},
+            next_rider_id=base.next_rider_id if counter is None else counter,
+            last_run=run_id,
+            generation=base.generation,
+        )
+        return Run(self, run_id)
+
+    def drop(self, name: str) -> None:
+        """Take a table out of the store; a missing one is no error."""
+        if name in self:
+            tables = self._contents.tables
+            self._publish(tables={kept: tables[kept] for kept in tables if kept != name})
+
+    def _publish(self, **changed) -> None:
+        contents = replace(self._contents, **changed)
+        self._versions.publish(self.version + 1, asdict(contents))
+        self.version, self._contents = self.version + 1, contents
+
+    def _write(self, name: str, edit: Edit) -> dict:
+        if edit.replace or name not in self:
+            kept, rows = [], edit.add
+        else:
+            stored = self.read(name)
+            kept, touched = self._contents.tables[name]["paths"], []
+            if edit.remove is not None:
+                kept, touched = _split_files(stored, edit.remove)
+            rows = apply_edit(read_parquet(self.spark, stored.schema, touched), edit)
+        folder = f"{self.root}/{name}/{self.version + 1}-{uuid4().hex}"
+        rows.write.parquet(folder)
+        return _entry(rows.schema, [*kept, folder])
+
+
+def _split_files(stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[str]]:
+    """A table's files without any of the keys, and those with some."""
+    located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
+    hits = lookup(located, keys, keys.columns, "left_semi", null_safe=True)
+    touched = {path_of_uri(uri) for (uri,) in hits.select("_file").distinct().collect()}
+    files = {path_of_uri(uri) for uri in stored.inputFiles()}
+    if not touched <= files:
+        raise RuntimeError(f"scanned files are missing from the listing: {sorted(touched - files)}")
+    return sorted(files - touched), sorted(touched)
+
+
+def _starting_contents(spark: SparkSession, location: str) -> _Contents:
+    versions = Versions(spark, location)
+    if number := versions.latest():
+        other = _Contents(**versions.read(number))
+        tables = {name: other.tables[name] for name in STORE_TABLES}
+        return _Contents(tables, next_rider_id=other.next_rider_id)
+    folder = qualify(spark, location)
+    return _Contents(
+        {name: _entry(SCHEMAS[name], [table_path(folder, name)]) for name in STORE_TABLES}
+    )
+
+
+def open_tables(spark: SparkSession, location: str) -> Tables:
+    """The four tables of a store, or of a plain folder of input tables."""
+    store = Store(spark, location)
+    return store.tables() if store.version else Tables(partial(read_table, spark, location))

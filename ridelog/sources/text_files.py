@@ -1,0 +1,36 @@
+"""Read a folder of raw text files as numbered lines."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ridelog.operators.joins import lookup
+from ridelog.sources.files import literal_path
+from ridelog.sources.scratch import materialize
+
+
+def read_text_files(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
+    """The folder's lines in the shape of `import_lines`, numbered from 1 by file and position.
+
+    Large files are read in parallel splits. Only one row per split passes through the running
+    count that turns positions within a split into line ids.
+    """
+    split = ["file_path", "file_block_start"]
+    lines = materialize(
+        spark.read.text(literal_path(folder)).select(
+            *[F.col(f"_metadata.{name}") for name in [*split, "file_name"]],
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line"),
+        )
+    )
+    lines_so_far = F.sum("lines").over(Window.orderBy(*split))
+    shifts = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
+        .select(*split, (lines_so_far - F.col("last_position")).alias("shift"))
+    )
+    return lookup(lines, materialize(shifts), split, "inner").select(
+        (F.col("position") + F.col("shift")).alias("line_id"),
+        F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.lit(table_name).alias("table_name"),
+        "line",
+    )
