@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelog.functions.guards import first_match
@@ -26,11 +26,14 @@ from ridelog.sources.scratch import materialize
 from ridelog.sources.tables import small_table
 
 
-def check_staged(tables: Tables, staged: DataFrame) -> DataFrame:
-    """Add `bike_key`, `stored_bike_id` and the `status` of the first row rule broken, if any."""
+def check_staged(tables: Tables, staged: DataFrame, *guards: tuple[Column, str]) -> DataFrame:
+    """Add `bike_key`, `stored_bike_id` and the `status` of the first row rule broken, if any.
+
+    Further `guards` are tried on complete rows, ahead of the table's checks.
+    """
     status = first_match(
         (F.isnull("session_date") | F.isnull("rider_id") | F.isnull("bike_id"), "required"),
-        (text_length("bike_id") > ID_WIDTH, "too_wide"),
+        *guards,
         (SESSION_DATE.broken(), "too_early"),
         (SESSION_LAPS.broken(), "low_laps"),
         (~F.col("rider_known"), "unknown_rider"),
@@ -46,8 +49,8 @@ def _as_sessions(rows: DataFrame) -> DataFrame:
 
 def load_rows(tables: Tables, staged: DataFrame) -> Changes:
     """Append the rows that keep every table rule and quarantine the others with a status."""
-    stored = with_bike_key(tables.sessions)
-    judged = admit_first(check_staged(tables, staged), SESSION_MATCH, "import_id", stored)
+    checked = check_staged(tables, staged, (text_length("bike_id") > ID_WIDTH, "too_wide"))
+    judged = admit_first(checked, SESSION_MATCH, "import_id", with_bike_key(tables.sessions))
     loaded, refused = split_loaded(judged)
     spelling = F.when(F.col("status") == LOADED, F.col("stored_bike_id"))
     results = {

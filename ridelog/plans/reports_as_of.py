@@ -25,7 +25,7 @@ from ridelog.plans.history import (
     trace_history,
 )
 from ridelog.relations import with_class_key
-from ridelog.reports.calls import read_report_calls
+from ridelog.reports.calls import report_calls
 from ridelog.reports.class_summary import summary_code
 from ridelog.sources.scratch import materialize, materialize_all
 from ridelog.sources.store import open_tables
@@ -123,7 +123,7 @@ def _intervals(bikes: DataFrame, riders: DataFrame, rides: DataFrame) -> DataFra
     return stack([scoped, strays.where(F.col("start") < F.col("end")), used])
 
 
-def answer_as_of(tables: Tables, log: CallLog, calls: DataFrame) -> DataFrame:
+def answer_as_of(tables: Tables, log: CallLog, requests: DataFrame) -> DataFrame:
     """Each report call's status and what it would have returned, in figures.
 
     Both reports give `rider_count` and `session_count`. The drill-down adds `bike_count`. The
@@ -131,9 +131,8 @@ def answer_as_of(tables: Tables, log: CallLog, calls: DataFrame) -> DataFrame:
     one rider are that rider's row. A report counts after the writes with the same seq.
     """
     history = trace_history(tables, log)
-    judged, rides = materialize_all(
-        _judged_calls(in_turns(calls, len(log)), history), _rides(tables, history)
-    )
+    calls = in_turns(report_calls(requests, "info", "summary"), len(log))
+    judged, rides = materialize_all(_judged_calls(calls, history), _rides(tables, history))
     moments = judged.where(F.isnotnull("scope")).select("scope", F.col("seq").alias("moment"))
     asked = moments.select(F.col("scope").alias("own_scope")).distinct()
     riders = with_class_key(history.riders).join(asked, _rider_scope() == F.col("own_scope"), "left")
@@ -164,5 +163,5 @@ def answer_as_of(tables: Tables, log: CallLog, calls: DataFrame) -> DataFrame:
 def replay_reports_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every call in `report_requests` as of its place among the write calls."""
     log = CallLog(*[read_table(spark, data_dir, name) for name in CallLog._fields])
-    calls = read_report_calls(spark, data_dir, "info", "summary")
-    return answer_as_of(open_tables(spark, data_dir), log, calls)
+    requests = read_table(spark, data_dir, "report_requests")
+    return answer_as_of(open_tables(spark, data_dir), log, requests)

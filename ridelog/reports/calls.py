@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelog.functions.text import argument_key, match_key
-from ridelog.sources.tables import read_table
 
 # The class that the single-class jobs report on unless they are given another.
 DEFAULT_CLASS = "club_a"
@@ -23,8 +22,7 @@ def matching(
     return rows
 
 
-def read_report_calls(spark: SparkSession, data_dir: str, *reports: str) -> DataFrame:
+def report_calls(requests: DataFrame, *reports: str) -> DataFrame:
     """The calls for the named reports, with the `class_key` of their class argument."""
-    requests = read_table(spark, data_dir, "report_requests")
     calls = requests.where(F.col("report").isin(*reports))
     return calls.withColumn("class_key", argument_key("class_id"))

@@ -13,9 +13,10 @@ from ridelog.messages import CLASS_INFO, OK, Status
 from ridelog.model import SESSION_COLUMNS, Tables
 from ridelog.operators.joins import flag_present, lookup, narrow, stack_labelled
 from ridelog.relations import with_class_key
-from ridelog.reports.calls import DEFAULT_CLASS, matching, read_report_calls
+from ridelog.reports.calls import DEFAULT_CLASS, matching, report_calls
 from ridelog.sources.scratch import materialize
 from ridelog.sources.store import open_tables
+from ridelog.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +49,9 @@ def class_info(tables: Tables, class_id: str | None, rider_id: int | None = None
     return DrillDown(CLASS_INFO.status(), riders, sessions, bikes)
 
 
-def rider_drill_downs(tables: Tables, calls: DataFrame) -> DrillDown:
+def rider_drill_downs(tables: Tables, requests: DataFrame) -> DrillDown:
     """The sets of all calls that name a rider with their class; bikes are listed per rider."""
-    asked = calls.select("rider_id", "class_key").distinct()
+    asked = report_calls(requests, "info").select("rider_id", "class_key").distinct()
     riders = with_class_key(tables.riders).join(asked, asked.columns, "left_semi").drop("class_key")
     sessions = _sessions_of(riders, tables.sessions)
     ridden = sessions.select("rider_id", "bike_id").distinct()
@@ -60,11 +61,12 @@ def rider_drill_downs(tables: Tables, calls: DataFrame) -> DrillDown:
     )
 
 
-def answer_info_calls(tables: Tables, calls: DataFrame) -> DataFrame:
+def answer_info_calls(tables: Tables, requests: DataFrame) -> DataFrame:
     """Each call's status and the sizes of its three sets.
 
     Sizes are worked out once per class and once per rider, however many calls ask for them.
     """
+    calls = report_calls(requests, "info")
     members = with_class_key(tables.riders).select("rider_id", "class_key").dropna()
     rides = tables.sessions.groupBy("rider_id", "bike_id").agg(F.count("*").alias("sessions"))
     rides = flag_present(rides, tables.bikes, "bike_id", "in_fleet", skewed_like=tables.sessions)
@@ -129,11 +131,12 @@ def class_info_for_rider(
 ) -> DataFrame:
     """The three sets, stacked, of every rider who was asked about under their own class."""
     tables = open_tables(spark, store_dir or data_dir)
-    _, riders, sessions, bikes = rider_drill_downs(tables, read_report_calls(spark, data_dir, "info"))
+    requests = read_table(spark, data_dir, "report_requests")
+    _, riders, sessions, bikes = rider_drill_downs(tables, requests)
     return stack_labelled("result_set", {"riders": riders, "sessions": sessions, "bikes": bikes})
 
 
 def class_info_calls(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Answer the drill-down calls in `report_requests` with their status and result sizes."""
     tables = open_tables(spark, store_dir or data_dir)
-    return answer_info_calls(tables, read_report_calls(spark, data_dir, "info"))
+    return answer_info_calls(tables, read_table(spark, data_dir, "report_requests"))

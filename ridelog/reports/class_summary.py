@@ -19,8 +19,9 @@ from ridelog.messages import CLASS_SUMMARY, OK, Status
 from ridelog.model import Tables
 from ridelog.operators.joins import flag_present, lookup, narrow
 from ridelog.relations import class_spellings, session_counts
-from ridelog.reports.calls import DEFAULT_CLASS, matching, read_report_calls
+from ridelog.reports.calls import DEFAULT_CLASS, matching, report_calls
 from ridelog.sources.store import open_tables
+from ridelog.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -101,12 +102,12 @@ def _with_status(calls: DataFrame, classes: DataFrame, rider_exists: Column) ->
     return coded.withColumn("message", CLASS_SUMMARY.message())
 
 
-def answer_rider_calls(tables: Tables, calls: DataFrame) -> DataFrame:
+def answer_rider_calls(tables: Tables, requests: DataFrame) -> DataFrame:
     """Status and figures of each call that names a rider.
 
     `has_row` is false after an error and for a rider outside the given class, which is no error.
     """
-    calls = calls.where(F.isnotnull("rider_id"))
+    calls = report_calls(requests, "summary").where(F.isnotnull("rider_id"))
     totals = lap_totals(narrow(tables.sessions, calls, ["rider_id"]))
     riders = tables.riders.join(totals, "rider_id", "left").select(
         "rider_id", match_key("class_id").alias("own_class"), *figures()
@@ -136,7 +137,7 @@ def _group_sizes(tables: Tables) -> DataFrame:
     )
 
 
-def answer_summary_calls(tables: Tables, calls: DataFrame) -> DataFrame:
+def answer_summary_calls(tables: Tables, requests: DataFrame) -> DataFrame:
     """Each call's status, the number of rows it returns and the number of sessions behind them."""
 
     def answer(judged: DataFrame, answered: Column, rows: Column, sessions: str) -> DataFrame:
@@ -144,12 +145,12 @@ def answer_summary_calls(tables: Tables, calls: DataFrame) -> DataFrame:
         sized = judged.withColumns({name: F.when(answered, size) for name, size in sizes.items()})
         return sized.select("seq", "return_code", "message", *or_zero(*sizes))
 
-    group_calls = calls.where(F.isnull("rider_id"))
+    group_calls = report_calls(requests, "summary").where(F.isnull("rider_id"))
     groups = lookup(group_calls, _group_sizes(tables), "class_key", null_safe=True)
     groups = _with_status(groups, tables.classes, rider_exists=F.lit(True))
     for_groups = answer(groups, F.col("return_code") == OK, F.col("result_rows"), "session_count")
-    for_riders = answer(answer_rider_calls(tables, calls), F.col("has_row"), F.lit(1), "sessions")
-    return for_groups.unionByName(for_riders)
+    riders = answer_rider_calls(tables, requests)
+    return for_groups.unionByName(answer(riders, F.col("has_row"), F.lit(1), "sessions"))
 
 
 def class_summary_all(
@@ -171,8 +172,8 @@ def class_summary_by_class(
 def _rider_rows(
     spark: SparkSession, data_dir: str, store_dir: str | None, mode: Column
 ) -> DataFrame:
-    calls = read_report_calls(spark, data_dir, "summary").where(mode)
-    answers = answer_rider_calls(open_tables(spark, store_dir or data_dir), calls)
+    requests = read_table(spark, data_dir, "report_requests").where(mode)
+    answers = answer_rider_calls(open_tables(spark, store_dir or data_dir), requests)
     return answers.where("has_row").select("seq", "rider_id", *FIGURES)
 
 
@@ -195,4 +196,4 @@ def class_summary_calls(
 ) -> DataFrame:
     """Answer the summary calls in `report_requests` with their status and result size."""
     tables = open_tables(spark, store_dir or data_dir)
-    return answer_summary_calls(tables, read_report_calls(spark, data_dir, "summary"))
+    return answer_summary_calls(tables, read_table(spark, data_dir, "report_requests"))

@@ -13,12 +13,17 @@ _RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording a call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM lower-cases text like ICU, whose tables take each executor seconds to set up.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Loops and micro-batches repeat more distinct stages than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for running jobs. Their results do not depend on any of its settings."""
+    """A session tuned for the jobs. They run on any other session too, only more slowly."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**_RECOMMENDED, **(settings or {})}).getOrCreate()
 
