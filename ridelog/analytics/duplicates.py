@@ -1,6 +1,6 @@
 """Find people who registered more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelog.functions.text import plain_name
@@ -11,28 +11,27 @@ from ridelog.sources.store import open_tables
 
 _NAME = ["class_id", "plain_name"]
 
-# Longer patterns are shuffled as digests, so that a name costs bytes in proportion to its length.
-_LONGEST_PLAIN_PATTERN = 64
-
 
 def one_edit_links(names: DataFrame) -> DataFrame:
     """Edges that connect all `node`s of a class whose distinct plain names are one edit apart.
 
-    A pattern is a name with one open place, either instead of a character or between two. Names
-    are one edit apart exactly if they share a pattern, so names are never compared in pairs, and
-    those that share one are tied to the first of them. The alphabet bounds their number.
+    Each name is listed whole, as place 0, and once without each of its characters. Two names
+    differ by a replacement if they are equal without the same place, and by an insertion if one
+    is left when a place is taken from the other. Names are never compared in pairs: those that
+    meet are tied to a single one of them. The alphabet bounds how many can meet, and a 128-bit
+    hash stands for what is left of a name, so that long names shuffle no more than their length.
     """
     name, place = F.col("plain_name"), F.col("place")
-    rest = F.concat(F.left(name, place), F.substr(name, place + F.col("covered") + 1))
-    compact = F.when(F.length(rest) > _LONGEST_PLAIN_PATTERN, F.sha2(rest, 384)).otherwise(rest)
+    rest = F.concat(F.left(name, place - 1), F.substr(name, place + 1))
+    halves = [F.xxhash64(F.lit(half), "class_id", rest).alias(half) for half in ("high", "low")]
+    same_rest = Window.partitionBy("high", "low").orderBy(place)
+    whole_name = F.min(F.when(place == 0, F.col("node"))).over(same_rest)
+    first_alike = F.min("node").over(Window.partitionBy("high", "low", place))
     return (
-        names.withColumn("covered", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(name))))
-        .where(place + F.col("covered") <= F.length(name))
-        .groupBy("class_id", "place", compact)
-        .agg(F.collect_list("node").alias("nodes"))
-        .where(F.size("nodes") > 1)
-        .select(F.array_min("nodes").alias("first"), F.explode("nodes"))
+        names.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(name))))
+        .select("node", place, *halves)
+        .withColumn("whole_name", whole_name)
+        .select("node", F.coalesce("whole_name", first_alike).alias("other"))
     )
 
 

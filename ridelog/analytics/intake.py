@@ -7,20 +7,14 @@ from pyspark.sql import functions as F
 
 from ridelog.functions.dates import micros
 from ridelog.functions.text import argument_key
-from ridelog.model import SESSION_KEY, SESSION_MATCH, SLOT
+from ridelog.model import SESSION_KEY, SESSION_MATCH
 from ridelog.operators.joins import lookup, stack, stack_labelled
 from ridelog.operators.ordered import OrderedGroups, lowest
 from ridelog.relations import bike_spellings, class_spellings, with_bike_key
 from ridelog.sources.scratch import materialize
 from ridelog.sources.store import open_tables
 from ridelog.sources.tables import read_table
-from ridelog.writes.bookings import screen_bookings, slot_winners, with_booking_code
-
-
-def wanted_slots(requests: DataFrame) -> DataFrame:
-    """`seq` and slot of each distinct booking request that names a bike and a time."""
-    keyed = requests.withColumn("bike_key", argument_key("bike_id"))
-    return keyed.select("seq", *SLOT).dropna().distinct()
+from ridelog.writes.bookings import screen_bookings, slot_winners, wanted_slots, with_booking_code
 
 
 def booking_outcomes_daily(
@@ -48,15 +42,16 @@ def booking_bike_handover(
     """
     sessions = with_bike_key(open_tables(spark, store_dir or data_dir).sessions)
     requests = wanted_slots(read_table(spark, data_dir, "session_requests"))
-    timeline = stack(
-        [
-            requests.withColumnRenamed("seq", "id").withColumn("is_session", F.lit(0)),
-            sessions.withColumnRenamed("rider_id", "id").withColumn("is_session", F.lit(1)),
-        ]
-    ).withColumn("at", micros("session_date"))
+
+    def timeline(calls: DataFrame) -> DataFrame:
+        asked = calls.withColumnRenamed("seq", "id").withColumn("is_session", F.lit(0))
+        ridden = sessions.withColumnRenamed("rider_id", "id").withColumn("is_session", F.lit(1))
+        return stack([asked, ridden]).withColumn("at", micros("session_date"))
+
+    events, order = timeline(requests.distinct()), ["at", "is_session", "id"]
     latest_first = F.struct((-F.col("at")).alias("age"), "id", "bike_id", "session_date", "laps")
     return (
-        OrderedGroups.of(timeline, ["bike_key"], ["at", "is_session", "id"])
+        OrderedGroups.of(events, ["bike_key"], order, skewed_like=timeline(requests))
         .before(previous=lowest(F.when(F.col("is_session") == 1, latest_first)))
         .rows()
         .where(F.col("is_session") == 0)

@@ -1,6 +1,6 @@
 """Calendar arithmetic on local times. Nothing here depends on the session's time zone."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,8 +23,8 @@ def month_start(time: Column | str) -> Column:
 
 def micros(time: str) -> Column:
     """A local time as whole microseconds since 1970-01-01 00:00."""
-    seconds = (F.col(time) - midnight(date(1970, 1, 1))).cast("decimal(19, 6)")
-    return (seconds * 1_000_000).cast("long")
+    elapsed = F.col(time) - midnight(date(1970, 1, 1))
+    return F.call_function("div", elapsed, F.lit(timedelta(microseconds=1)))
 
 
 def date_label(time: Column | str) -> Column:

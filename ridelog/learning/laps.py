@@ -6,6 +6,7 @@ aggregate of what the earlier ones left unexplained. An unknown rider or bike ad
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,29 +29,36 @@ _MAX_SURPRISE = 25.0
 _UNREPORTED_WEIGHT = 0.05
 
 
-def _plus_effect(rows: DataFrame, effects: DataFrame, feature: str) -> DataFrame:
-    joined = lookup(rows, effects, feature, null_safe=True)
-    estimate = F.col("estimate") + F.coalesce("effect", F.lit(0.0))
-    return joined.withColumn("estimate", estimate).drop("effect")
+@dataclass(frozen=True)
+class LapModel:
+    """The median training laps, and a table of effects on top of it for each feature."""
 
+    typical: float
+    effects: dict[str, DataFrame]
 
-def estimate_laps(training: DataFrame, wanted: DataFrame, typical: float) -> DataFrame:
-    """Fit the stages to `training`, starting from `typical`; add `predicted_laps` to `wanted`."""
-    start = {
-        "hour_of_week": F.weekday("session_date") * 24 + F.hour("session_date"),
-        "estimate": F.lit(float(typical)),
-    }
-    training, wanted = training.withColumns(start), wanted.withColumns(start)
+    def estimate(self, sessions: DataFrame) -> DataFrame:
+        """Add `estimate` to sessions that carry their rider's `class_id`."""
+        hour_of_week = F.weekday("session_date") * 24 + F.hour("session_date")
+        plain = sessions.withColumn("hour_of_week", hour_of_week)
+        rows = plain.withColumn("estimate", F.lit(self.typical))
+        for feature, effects in self.effects.items():
+            joined = lookup(rows, effects, feature, skewed_like=plain, null_safe=True)
+            raised = F.col("estimate") + F.coalesce("effect", F.lit(0.0))
+            rows = joined.withColumn("estimate", raised).drop("effect")
+        return rows
+
+
+def fit_lap_model(training: DataFrame) -> LapModel:
+    """Fit the stages to sessions with valid laps and their rider's `class_id`."""
+    median = training.agg(F.percentile_approx("laps", 0.5)).first()[0]
+    model = LapModel(float(median or MIN_LAPS), {})
     weight = F.when(F.col("laps") == BOOKED_LAPS, _UNREPORTED_WEIGHT).otherwise(1.0)
     error = F.col("laps") - F.col("estimate")
     surprise = F.greatest(F.least(error, F.lit(_MAX_SURPRISE)), F.lit(-_MAX_SURPRISE))
     for feature, prior in _STAGES.items():
         effect = (F.sum(weight * surprise) / (F.sum(weight) + prior)).alias("effect")
-        effects = materialize(training.groupBy(feature).agg(effect))
-        training = _plus_effect(training, effects, feature)
-        wanted = _plus_effect(wanted, effects, feature)
-    predicted = F.greatest("estimate", F.lit(float(MIN_LAPS))).alias("predicted_laps")
-    return wanted.select(*SESSION_COLUMNS, predicted)
+        model.effects[feature] = materialize(model.estimate(training).groupBy(feature).agg(effect))
+    return model
 
 
 def lap_errors(predictions: DataFrame, typical: float) -> DataFrame:
@@ -58,7 +66,7 @@ def lap_errors(predictions: DataFrame, typical: float) -> DataFrame:
     return predictions.where(SESSION_LAPS.holds()).agg(
         F.count("*").alias("scored_sessions"),
         F.avg(F.abs(F.col("laps") - F.col("predicted_laps"))).alias("mean_error"),
-        F.avg(F.abs(F.col("laps") - float(typical))).alias("baseline_error"),
+        F.avg(F.abs(F.col("laps") - typical)).alias("baseline_error"),
     )
 
 
@@ -67,7 +75,8 @@ def predict_laps(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> D
     tables = open_tables(spark, data_dir)
     sessions = materialize(with_rider_class(tables.sessions, tables.riders, "left"))
     earlier = F.col("session_date") < midnight(cutoff)
-    training = sessions.where(earlier & SESSION_LAPS.holds())
-    median = training.agg(F.percentile_approx("laps", 0.5)).first()[0] or MIN_LAPS
-    predictions = estimate_laps(training, sessions.where(~earlier | F.isnull("laps")), median)
-    return reported("laps", predictions, lambda rows: lap_errors(rows, median))
+    model = fit_lap_model(sessions.where(earlier & SESSION_LAPS.holds()))
+    predicted = F.greatest("estimate", F.lit(float(MIN_LAPS))).alias("predicted_laps")
+    wanted = sessions.where(~earlier | F.isnull("laps"))
+    predictions = model.estimate(wanted).select(*SESSION_COLUMNS, predicted)
+    return reported("laps", predictions, lambda rows: lap_errors(rows, model.typical))

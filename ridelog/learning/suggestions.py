@@ -19,7 +19,6 @@ from ridelog.learning.evaluation import CUTOFF, reported
 from ridelog.model import Tables
 from ridelog.operators.joins import lookup, stack
 from ridelog.operators.ordered import OrderedGroups, total
-from ridelog.relations import with_rider_class
 from ridelog.sources.scratch import materialize
 from ridelog.sources.store import open_tables
 
@@ -36,10 +35,11 @@ def rider_bikes(tables: Tables, cutoff: date) -> DataFrame:
     pairs = tables.sessions.groupBy("rider_id", "bike_id").agg(
         (F.min("session_date") < midnight(cutoff)).alias("tried")
     )
-    pairs = lookup(pairs, tables.bikes.select("bike_id"), "bike_id", "left_semi")
+    for parent, key in ((tables.bikes, "bike_id"), (tables.riders, "rider_id")):
+        pairs = lookup(pairs, parent, key, "inner", skewed_like=tables.sessions)
     # As a struct, the missing class is a key like any other.
     peers = F.struct("class_id").alias("peers")
-    return with_rider_class(pairs, tables.riders).select("rider_id", peers, "bike_id", "tried")
+    return pairs.select("rider_id", peers, "bike_id", "tried")
 
 
 def _ranked(rows: DataFrame, keys: list[str], order: list[str], name: str) -> DataFrame:

@@ -39,7 +39,8 @@ def check_staged(tables: Tables, staged: DataFrame, *guards: tuple[Column, str])
         (~F.col("rider_known"), "unknown_rider"),
         (F.isnull("stored_bike_id"), "unknown_bike"),
     )
-    joined = with_parents(with_bike_key(staged), tables)
+    keyed = with_bike_key(staged)
+    joined = with_parents(keyed, tables, skewed_like=keyed)
     return joined.select(*staged.columns, "bike_key", "stored_bike_id", status.alias("status"))
 
 

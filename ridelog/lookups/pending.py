@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelog.analytics.intake import wanted_slots
 from ridelog.loads.raw_lines import parse_bike_lines, parse_session_lines
 from ridelog.messages import ADD_SESSION
 from ridelog.model import SEASON_CLOSE, SESSION_KEY, SESSION_MATCH, SLOT
@@ -17,7 +16,7 @@ from ridelog.operators.ordered import assign_identity
 from ridelog.relations import with_bike_key
 from ridelog.sources.store import open_tables
 from ridelog.sources.tables import read_table
-from ridelog.writes.bookings import screen_bookings
+from ridelog.writes.bookings import screen_bookings, wanted_slots
 from ridelog.writes.laps import lap_calls, named_sessions
 
 
@@ -69,7 +68,9 @@ def bookings_of_stored_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booking requests for a bike and instant that a stored session holds."""
     slots = wanted_slots(read_table(spark, data_dir, "session_requests"))
     stored = narrow(with_bike_key(open_tables(spark, data_dir).sessions), slots, SLOT)
-    return lookup(slots, stored.select(SLOT).distinct(), SLOT, "left_semi").select(slots.columns)
+    held = stored.select(SLOT).distinct()
+    clashes = lookup(slots.distinct(), held, SLOT, "left_semi", skewed_like=slots)
+    return clashes.select(slots.columns)
 
 
 def lowering_lap_requests(spark: SparkSession, data_dir: str) -> DataFrame:

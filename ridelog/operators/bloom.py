@@ -39,9 +39,9 @@ def build_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def probe_filter(rows: DataFrame, bloom: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add the column `flag`, which is false only for keys that are certainly not in the filter."""
+    """The distinct rows with `flag`, which is false only for keys certainly not in the filter."""
     header = bloom.select("words").first()
     placed = rows.withColumn("word", _word(keys, header.words if header else 1))
     missing = _mask(keys).bitwiseAND(F.bitwise_not(F.coalesce("bits", F.lit(0))))
-    probed = lookup(placed, bloom.select("word", "bits"), "word")
+    probed = lookup(placed.distinct(), bloom.select("word", "bits"), "word", skewed_like=placed)
     return probed.select(*rows.columns, (missing == 0).alias(flag))

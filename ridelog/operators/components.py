@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelog.operators.joins import lookup
@@ -22,9 +22,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = edges.select(F.explode(F.array("node", "other")).alias("node"), lower)
         names = materialize(ends.groupBy("node").agg(F.min("component").alias("component")))
         renamings.append(names)
-        half = lookup(edges, names, "node", "inner").select("other", "component")
-        both = lookup(half.toDF("node", "other"), names, "node", "inner")
-        edges = materialize(_without_loops(both.select(F.col("component").alias("node"), "other")))
+        renamed = edges
+        for end in edges.columns:
+            named = lookup(renamed, names.toDF(end, "name"), end, "inner", skewed_like=edges)
+            renamed = named.drop(end).withColumnRenamed("name", end)
+        edges = materialize(_without_loops(renamed))
 
     labels = renamings.pop().withColumn("component", _label(len(renamings), "component"))
     while renamings:
@@ -36,11 +38,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _label(step: int, name: str):
+def _label(step: int, name: str) -> Column:
     """Names are unique within a pass only, so a label also says in which pass it was final."""
     return F.struct(F.lit(step).alias("step"), F.col(name).alias("name"))
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("node", "other"), F.greatest("node", "other")).toDF(*edges.columns)
-    return ordered.where(F.col("node") != F.col("other")).distinct()
+    ends = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]
+    return edges.where(F.col("node") != F.col("other")).select(ends).distinct()

@@ -11,9 +11,12 @@ from ridelog.model import Changes, Edit, Tables
 from ridelog.operators.joins import lookup
 
 
-def delete_by_key(table: DataFrame, keys: DataFrame) -> DataFrame:
+def delete_by_key(
+    table: DataFrame, keys: DataFrame, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """The table without the rows that equal a row of `keys` in its columns."""
-    return lookup(table, keys, keys.columns, "left_anti", null_safe=True).select(table.columns)
+    kept = lookup(table, keys, keys.columns, "left_anti", skewed_like=skewed_like, null_safe=True)
+    return kept.select(table.columns)
 
 
 def update_by_key(table: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -48,12 +48,13 @@ def aggregate_in_force(
     intervals = materialize(intervals.groupBy(key, "start", "end").agg(*merged))
     places = _places(moments, intervals, key)
 
+    ranges = intervals
     for edge in ("start", "end"):
         edges = places.where(F.col("asked") == 0).select(key, F.col("moment").alias(edge), "place")
-        placed = lookup(intervals, edges, [key, edge], "inner")
-        intervals = placed.drop(edge).withColumnRenamed("place", edge)
+        placed = lookup(ranges, edges, [key, edge], "inner", skewed_like=intervals)
+        ranges = placed.drop(edge).withColumnRenamed("place", edge)
     span = [key, "level", "span"]
-    tiles = _tiles(intervals.where(F.col("start") < F.col("end"))).groupBy(span).agg(*merged)
+    tiles = _tiles(ranges.where(F.col("start") < F.col("end"))).groupBy(span).agg(*merged)
 
     above = places.where(F.col("asked") == 1).withColumn("level", _levels(F.col("moments")))
     above = above.select("moment", key, "level", _halved(F.col("place")).alias("span"))

@@ -142,9 +142,15 @@ def _cut(rows: DataFrame, keys: Sequence[str], place: Column, cuts: list) -> Dat
 
 
 def assign_identity(
-    rows: DataFrame, order: str, name: str, first_id: int, where: Column | None = None
+    rows: DataFrame,
+    order: str,
+    name: str,
+    first_id: int,
+    where: Column | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Add ids that count up from `first_id` without gaps; rows outside `where` get null."""
     counted = F.lit(True) if where is None else where
-    numbered = OrderedGroups.of(rows, [], order).through(**{name: total(counted.cast("long"))})
+    whole_table = OrderedGroups.of(rows, [], order, skewed_like=skewed_like)
+    numbered = whole_table.through(**{name: total(counted.cast("long"))})
     return numbered.rows().withColumn(name, F.when(counted, F.col(name) + (first_id - 1)))

@@ -16,20 +16,20 @@ _PIECES_PER_PARTITION = 2
 _PROBES_PER_PIECE = 32
 
 
+def input_bytes(table: DataFrame) -> int:
+    """The stored size of everything that a table is computed from; huge if Spark cannot tell."""
+    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether everything that `table` is computed from fits the session's broadcast threshold.
 
     Filters, aggregates and many-to-one joins cannot add rows, so this bounds the table itself.
     Materialize a table that multiplies its input before asking.
     """
-    session = table.sparkSession._jsparkSession
-    room = session.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    for index in range(inputs.size()):
-        room -= int(str(inputs.apply(index).stats().sizeInBytes()))
-        if room < 0:
-            return False
-    return True
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return input_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def key_hash(keys: Sequence[Column | str]) -> Column:

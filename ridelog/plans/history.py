@@ -82,23 +82,20 @@ class History:
 def trace_history(tables: Tables, log: CallLog) -> History:
     """The history that results from applying the log to the tables in one order."""
     log = CallLog(*[in_turns(calls, place) for place, calls in enumerate(log)])
-    classes = materialize(_class_lifetimes(tables.classes, log.class_removals))
-    calls = registrations.registration_calls(log.rider_requests, classes)
-    registered = materialize(registrations.judge_registrations(calls, alive(), tables.next_rider_id))
-    riders = materialize(_rider_prospects(tables, classes, registered, log.rider_removals))
-
-    requests = log.session_requests.select("seq", *SESSION_KEY)
-    prospects = riders.select("rider_id", "born", "gone", "doubt")
-    calls = lookup(bookings.booking_calls(requests), prospects, "rider_id", skewed_like=requests)
-    calls = materialize(lookup(calls, bike_spellings(tables.bikes), "bike_key"))
-    granted, spared = _settle(materialize(_contenders(calls, tables.sessions, riders)))
-
-    screened = _with_fate(calls, spared).withColumn("refusal", bookings.booking_refusal(alive()))
-    booked, riders = materialize_all(
-        bookings.with_booking_code(screened, granted), _with_fate(riders, spared)
+    booking_calls = bookings.booking_calls(log.session_requests.select("seq", *SESSION_KEY))
+    lap_calls = laps.lap_calls(log.lap_requests)
+    classes, holders, named = materialize_all(
+        _class_lifetimes(tables.classes, log.class_removals),
+        _stored_holders(tables.sessions, booking_calls),
+        laps.named_sessions(tables.sessions, lap_calls),
     )
-    lap_calls = materialize(_judge_laps(log.lap_requests, tables.sessions, booked, riders))
-    return History(log, classes, riders, registered, booked, lap_calls)
+    registered = materialize(
+        registrations.judge_registrations(log.rider_requests, classes, alive(), tables.next_rider_id)
+    )
+    prospects = materialize(_rider_prospects(tables, classes, registered, log.rider_removals))
+    booked, riders = _judge_bookings(booking_calls, tables.bikes, holders, prospects)
+    judged_laps = materialize(_judge_laps(lap_calls, named, booked, riders))
+    return History(log, classes, riders, registered, booked, judged_laps)
 
 
 def _class_lifetimes(classes: DataFrame, requests: DataFrame) -> DataFrame:
@@ -144,14 +141,29 @@ def _with_rider_end(rows: DataFrame, riders: DataFrame) -> DataFrame:
     return lookup(rows, ends, "rider_id").withColumn("gone", F.coalesce("gone", never()))
 
 
-def _contenders(calls: DataFrame, sessions: DataFrame, riders: DataFrame) -> DataFrame:
-    """The valid booking calls that come after the stored holders of their slot have gone."""
-    valid = calls.where(bookings.booking_refusal(alive()).isNull())
+def _stored_holders(sessions: DataFrame, calls: DataFrame) -> DataFrame:
+    """The riders of the stored sessions whose slots are asked for."""
     stored = with_bike_key(sessions).select(*SLOT, "rider_id")
-    holders = materialize(lookup(stored, valid.select(SLOT).distinct(), SLOT, "left_semi"))
-    releases = _with_rider_end(holders, riders).groupBy(SLOT).agg(F.max("gone").alias("released"))
-    free = lookup(valid, releases, SLOT).where(F.col("seq") > F.coalesce("released", always()))
-    return free.select("seq", *SLOT, "rider_id", "gone", "doubt")
+    return lookup(stored, calls.select(SLOT).distinct(), SLOT, "left_semi")
+
+
+def _judge_bookings(
+    calls: DataFrame, bikes: DataFrame, holders: DataFrame, prospects: DataFrame
+) -> list[DataFrame]:
+    """The verdicts on the booking calls, and the riders with the fates that follow from them."""
+    lifetimes = prospects.select("rider_id", "born", "gone", "doubt")
+    found = lookup(calls.distinct(), lifetimes, "rider_id", skewed_like=calls)
+    found = materialize(lookup(found, bike_spellings(bikes), "bike_key", skewed_like=calls))
+
+    refusal = bookings.booking_refusal(alive())
+    releases = _with_rider_end(holders, prospects).groupBy(SLOT).agg(F.max("gone").alias("freed"))
+    valid = lookup(found.where(refusal.isNull()), releases, SLOT)
+    contenders = valid.where(F.col("seq") > F.coalesce("freed", always()))
+    granted, spared = _settle(contenders.select("seq", *SLOT, "rider_id", "gone", "doubt"))
+
+    screened = _with_fate(found, spared).withColumn("refusal", refusal)
+    verdicts = bookings.with_booking_code(screened.drop("born", "gone", "doubt"), granted)
+    return materialize_all(verdicts, _with_fate(prospects, spared))
 
 
 def _settle(contenders: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -162,6 +174,7 @@ def _settle(contenders: DataFrame) -> tuple[DataFrame, DataFrame]:
     earlier turns only, so each pass puts at least that one right. Later passes revisit just the
     slots of riders whose fate has changed.
     """
+    contenders = materialize(contenders)
     saving = contenders.where(F.col("seq") < F.col("doubt"))
 
     def spared_by(granted: DataFrame) -> DataFrame:
@@ -182,14 +195,12 @@ def _settle(contenders: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _judge_laps(
-    requests: DataFrame, sessions: DataFrame, booked: DataFrame, riders: DataFrame
+    calls: DataFrame, named: DataFrame, booked: DataFrame, riders: DataFrame
 ) -> DataFrame:
     """Judge lap calls, each of which finds its session only during that session's lifetime."""
-    calls = laps.lap_calls(requests)
-    stored = laps.named_sessions(sessions, calls).withColumn("born", always())
     new = with_bike_key(bookings.booked_sessions(booked))
     new = new.withColumnsRenamed({"seq": "born", "laps": "stored_laps"})
-    targets = _with_rider_end(materialize(stored.unionByName(new)), riders)
+    targets = _with_rider_end(named.withColumn("born", always()).unionByName(new), riders)
     matched = lookup(calls.distinct(), targets, SESSION_MATCH, skewed_like=calls)
     found = matched.withColumn("bike_id", F.when(alive(), F.col("bike_id")))
     return laps.judge_lap_calls(found.drop("born", "gone"))

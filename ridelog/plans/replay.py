@@ -47,13 +47,14 @@ def replay(tables: Tables, *log: DataFrame) -> Changes:
     stays = F.col("gone") == never()
     closed = removals.closed_class_ids(tables.classes, history.classes.where(~stays))
     sessions = tables.sessions.unionByName(booked_sessions(history.bookings).drop("seq"))
-    sessions = delete_by_key(sessions, history.riders.where(~stays).select("rider_id"))
     corrections = final_laps(history.lap_calls).select(*SESSION_KEY, "laps")
+    corrected = update_by_key(sessions, corrections, SESSION_KEY)
+    removed = history.riders.where(~stays).select("rider_id")
     rebuilt = {
         "classes": delete_by_key(tables.classes, closed),
         "bikes": tables.bikes,
         "riders": history.riders.where(stays).select(RIDER_COLUMNS),
-        "sessions": update_by_key(sessions, corrections, SESSION_KEY),
+        "sessions": delete_by_key(corrected, removed, skewed_like=sessions),
     }
     issued = history.registrations.where(F.isnotnull("rider_id")).count()
     return Changes(

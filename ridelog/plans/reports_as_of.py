@@ -27,7 +27,7 @@ from ridelog.plans.history import (
 from ridelog.relations import with_class_key
 from ridelog.reports.calls import report_calls
 from ridelog.reports.class_summary import summary_code
-from ridelog.sources.scratch import materialize, materialize_all
+from ridelog.sources.scratch import materialize
 from ridelog.sources.store import open_tables
 from ridelog.sources.tables import read_table
 from ridelog.writes.bookings import booked_sessions
@@ -81,14 +81,14 @@ def _judged_calls(calls: DataFrame, history: History) -> DataFrame:
     )
 
 
-def _rides(tables: Tables, history: History) -> DataFrame:
-    """Session totals by rider, bike and the interval in which those sessions held those laps."""
+def _rides(tables: Tables, history: History, riders: DataFrame) -> DataFrame:
+    """Session totals by rider, bike and the interval in which they held, with the rider's row."""
     booked = booked_sessions(history.bookings).withColumnRenamed("seq", "start")
     sessions = tables.sessions.withColumn("start", always()).unionByName(booked)
     versions = materialize(lap_versions(history.lap_calls))
     originals = versions.where(F.col("version_no") == 0).select(*SESSION_KEY, "to_seq")
     corrected = versions.where(F.col("version_no") > 0).withColumnRenamed("from_seq", "start")
-    return (
+    totals = (
         stack([sessions.join(originals, SESSION_KEY, "left"), corrected])
         .groupBy("rider_id", "bike_id", "start", F.coalesce("to_seq", never()).alias("end"))
         .agg(
@@ -99,11 +99,11 @@ def _rides(tables: Tables, history: History) -> DataFrame:
             F.max("laps").alias("max_laps"),
         )
     )
+    return lookup(totals, riders, "rider_id", skewed_like=sessions)
 
 
 def _intervals(bikes: DataFrame, riders: DataFrame, rides: DataFrame) -> DataFrame:
     """Everything that a call can count, by `scope` and the turns from `start` to `end`."""
-    rides = lookup(rides, riders, "rider_id")
     own = rides.where(F.isnotnull("born")).withColumns(
         {"start": F.greatest("start", "born"), "end": F.least("end", "gone")}
     )
@@ -132,12 +132,12 @@ def answer_as_of(tables: Tables, log: CallLog, requests: DataFrame) -> DataFrame
     """
     history = trace_history(tables, log)
     calls = in_turns(report_calls(requests, "info", "summary"), len(log))
-    judged, rides = materialize_all(_judged_calls(calls, history), _rides(tables, history))
+    judged = materialize(_judged_calls(calls, history))
     moments = judged.where(F.isnotnull("scope")).select("scope", F.col("seq").alias("moment"))
     asked = moments.select(F.col("scope").alias("own_scope")).distinct()
     riders = with_class_key(history.riders).join(asked, _rider_scope() == F.col("own_scope"), "left")
     riders = materialize(riders.select("rider_id", "class_key", "own_scope", "born", "gone"))
-    intervals = _intervals(tables.bikes, riders, rides)
+    intervals = _intervals(tables.bikes, riders, materialize(_rides(tables, history, riders)))
     totals = aggregate_in_force(moments, intervals, "scope", _MEASURES)
 
     def figure(name: str, value: Column | str, report: str | None = None) -> Column:

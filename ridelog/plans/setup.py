@@ -1,4 +1,4 @@
-"""Take a snapshot of the store, or set it up anew."""
+"""Take a snapshot of the store, compact it, or set it up anew."""
 
 from __future__ import annotations
 
@@ -18,14 +18,18 @@ from ridelog.sources.tables import small_table
 _SESSION_ORDER = ["rider_id", "bike_id", "session_date"]
 
 
-def write_snapshot(tables: Tables, store: Store, clustered: bool = True) -> None:
-    """Make the store hold a copy of the tables and their counter, and nothing else."""
+def _rewritten(tables: Tables, clustered: bool) -> Changes:
     copies = {name: tables[name] for name in STORE_TABLES}
     if clustered:
         ranges = tables.sessions.repartitionByRange(*_SESSION_ORDER)
         copies["sessions"] = ranges.sortWithinPartitions(*_SESSION_ORDER)
     edits = {name: Edit(rows, replace=True) for name, rows in copies.items()}
-    store.commit("snapshot", Changes(edits, next_rider_id=tables.next_rider_id), afresh=True)
+    return Changes(edits, next_rider_id=tables.next_rider_id)
+
+
+def write_snapshot(tables: Tables, store: Store, clustered: bool = True) -> None:
+    """Make the store hold a copy of the tables and their counter, and nothing else."""
+    store.commit("snapshot", _rewritten(tables, clustered), afresh=True)
 
 
 def reset_store(store: Store, run_date: date | None = None) -> None:
@@ -58,10 +62,13 @@ def snapshot_store(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return stack_labelled("table_name", parts)
 
 
-def copy_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Create or replace the store's four tables as they are, and count the rows written."""
-    store = Store(spark, store_dir)
-    write_snapshot(open_tables(spark, data_dir), store, clustered=False)
+def compact_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Write the four tables anew, with sessions back in order, and count the rows written.
+
+    Unlike a snapshot, this keeps the record of runs, so it can be done between any two jobs.
+    """
+    store = Store(spark, store_dir, start_from=data_dir)
+    store.commit("compact", _rewritten(store.tables(), clustered=True))
     return row_counts(store)
 
 

@@ -29,12 +29,10 @@ def bike_spellings(bikes: DataFrame) -> DataFrame:
     return with_bike_key(bikes).groupBy("bike_key").agg(F.min("bike_id").alias("stored_bike_id"))
 
 
-def with_parents(
-    rows: DataFrame, tables: Tables, skewed_like: DataFrame | None = None
-) -> DataFrame:
+def with_parents(rows: DataFrame, tables: Tables, skewed_like: DataFrame) -> DataFrame:
     """Add `rider_known` and `stored_bike_id` (null for an unknown bike) to would-be sessions."""
     flagged = flag_present(rows, tables.riders, "rider_id", "rider_known", skewed_like)
-    return lookup(flagged, bike_spellings(tables.bikes), "bike_key")
+    return lookup(flagged, bike_spellings(tables.bikes), "bike_key", skewed_like=skewed_like)
 
 
 def with_rider_class(rows: DataFrame, riders: DataFrame, how: str = "inner") -> DataFrame:

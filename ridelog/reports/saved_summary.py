@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelog.model import Changes, Edit, Tables
 from ridelog.operators.edits import apply_edit
-from ridelog.operators.joins import flag_present, lookup, stack
+from ridelog.operators.joins import narrow, stack
 from ridelog.reports.class_summary import figures, lap_totals, merged_totals
 from ridelog.sources.batches import apply_batch
 from ridelog.sources.scratch import materialize
@@ -36,8 +36,9 @@ def save_summary(riders: DataFrame, sessions: DataFrame) -> Changes:
 
 def update_summary(tables: Tables, totals: DataFrame) -> Changes:
     """Merge the complete, current `lap_totals` of some riders into the saved summary."""
-    flagged = materialize(flag_present(totals, tables.riders, "rider_id", "known"))
-    unknown = flagged.where(~F.col("known"))
+    known = tables.riders.select("rider_id", F.lit(True).alias("known"))
+    flagged = materialize(totals.join(narrow(known, totals, ["rider_id"]), "rider_id", "left"))
+    unknown = flagged.where(F.isnull("known"))
     strays = Edit(add=unknown, remove=unknown.select("rider_id"))
     rows = materialize(_summary_rows(flagged.where("known"), apply_edit(tables[_STRAYS], strays)))
     return Changes({SUMMARY: Edit(add=rows, remove=rows.select("rider_id")), _STRAYS: strays})
@@ -48,8 +49,9 @@ def refresh_summary(tables: Tables, requests: DataFrame) -> Changes:
     laps = record_laps(tables, requests)
     corrections = laps.edits["sessions"]
     affected = corrections.remove.select("rider_id").distinct()
-    theirs = lookup(tables.sessions, affected, "rider_id", "left_semi")
-    summary = update_summary(tables, lap_totals(apply_edit(theirs, corrections)))
+    # If many riders are affected, reducing all sessions per rider is cheaper than picking theirs.
+    sessions = apply_edit(narrow(tables.sessions, affected, ["rider_id"]), corrections)
+    summary = update_summary(tables, lap_totals(sessions).join(affected, "rider_id", "left_semi"))
 
     old_names = [f"old_{name}" for name in _LAP_FIGURES]
     old = tables[SUMMARY].select("rider_id", *_LAP_FIGURES).toDF("rider_id", *old_names)

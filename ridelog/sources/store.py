@@ -20,10 +20,16 @@ from pyspark.sql.types import StructType
 from ridelog.model import SCHEMAS, STORE_TABLES, Changes, Edit, Tables
 from ridelog.operators.edits import apply_edit
 from ridelog.operators.joins import lookup
+from ridelog.operators.skew import input_bytes, is_small
 from ridelog.sources.files import Versions, path_of_uri, qualify
 from ridelog.sources.scratch import new_folder, scratch_scope, side_by_side
 from ridelog.sources.tables import read_parquet, read_table, small_table, table_path
 
+# A small table that appends have scattered over more paths than this is gathered up again.
+_MAX_SMALL_TABLE_PATHS = 32
+# Keys beyond this share of a table's size are in nearly every file, so files are not searched.
+_FULL_REWRITE_SHARE = 0.05
+
 
 @dataclass(frozen=True)
 class _Contents:
@@ -150,21 +156,28 @@ class Store:
             kept, rows = [], edit.add
         else:
             stored = self.read(name)
-            kept, touched = self._contents.tables[name]["paths"], []
-            if edit.remove is not None:
-                kept, touched = _split_files(stored, edit.remove)
+            kept, touched = _split_files(stored, self._contents.tables[name]["paths"], edit.remove)
             rows = apply_edit(read_parquet(self.spark, stored.schema, touched), edit)
         folder = f"{self.root}/{name}/{self.version + 1}-{uuid4().hex}"
         rows.write.parquet(folder)
         return _entry(rows.schema, [*kept, folder])
 
 
-def _split_files(stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[str]]:
-    """A table's files without any of the keys, and those with some."""
+def _split_files(
+    stored: DataFrame, paths: list[str], keys: DataFrame | None
+) -> tuple[list[str], list[str]]:
+    """The paths of a table that can stay when the given keys are removed, and those to rewrite."""
+    if len(paths) > _MAX_SMALL_TABLE_PATHS and is_small(stored):
+        return [], paths
+    if keys is None:
+        return paths, []
+    files = {path_of_uri(uri) for uri in stored.inputFiles()}
+    widespread = input_bytes(keys) > _FULL_REWRITE_SHARE * input_bytes(stored) and not is_small(keys)
+    if widespread or len(files) < 2:
+        return [], paths
     located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
     hits = lookup(located, keys, keys.columns, "left_semi", null_safe=True)
     touched = {path_of_uri(uri) for (uri,) in hits.select("_file").distinct().collect()}
-    files = {path_of_uri(uri) for uri in stored.inputFiles()}
     if not touched <= files:
         raise RuntimeError(f"scanned files are missing from the listing: {sorted(touched - files)}")
     return sorted(files - touched), sorted(touched)

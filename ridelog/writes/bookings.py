@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ridelog.functions.dates import midnight
 from ridelog.functions.guards import first_match
-from ridelog.functions.text import argument_key
 from ridelog.messages import ADD_SESSION, OK, RULE_BROKEN
 from ridelog.model import (
     BOOKED_LAPS,
@@ -29,9 +28,13 @@ SLOT_TAKEN = -6
 
 
 def booking_calls(requests: DataFrame) -> DataFrame:
-    """Each request once, with its bike id cut to width and its `bike_key`."""
-    calls = requests.withColumn("bike_id", F.substring("bike_id", 1, ID_WIDTH)).distinct()
-    return calls.withColumn("bike_key", argument_key("bike_id"))
+    """The requests with their bike id cut to width and its `bike_key`. Repeats are still there."""
+    return with_bike_key(requests.withColumn("bike_id", F.substring("bike_id", 1, ID_WIDTH)))
+
+
+def wanted_slots(requests: DataFrame) -> DataFrame:
+    """`seq` and slot of the requests that name a bike and a time. Repeats are still there."""
+    return booking_calls(requests).select("seq", *SLOT).dropna()
 
 
 def booking_refusal(rider_exists: Column) -> Column:
@@ -51,8 +54,9 @@ def booking_refusal(rider_exists: Column) -> Column:
 
 def screen_bookings(tables: Tables, requests: DataFrame) -> DataFrame:
     """Each call with its `refusal` and `stored_bike_id`, before slots are looked at."""
-    calls = with_parents(booking_calls(requests), tables, skewed_like=requests)
-    return calls.withColumn("refusal", booking_refusal(F.col("rider_known"))).drop("rider_known")
+    calls = booking_calls(requests)
+    found = with_parents(calls.distinct(), tables, skewed_like=calls)
+    return found.withColumn("refusal", booking_refusal(F.col("rider_known"))).drop("rider_known")
 
 
 def slot_winners(screened: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -17,28 +17,26 @@ from ridelog.sources.batches import apply_batch
 from ridelog.sources.scratch import materialize
 
 
-def registration_calls(requests: DataFrame, spellings: DataFrame) -> DataFrame:
-    """The requests with their arguments cut to width and their class looked up by `class_key`."""
+def judge_registrations(
+    requests: DataFrame, spellings: DataFrame, class_exists: Column, first_id: int
+) -> DataFrame:
+    """Each call's `return_code` and `message` and, if it is accepted, the new rider's columns.
+
+    `class_exists` is read from the call's row of `spellings`. The return code of an accepted
+    call is the new id. A refused call uses no id.
+    """
     calls = requests.select(
         "seq",
         F.substring("name", 1, NAME_WIDTH).alias("name"),
         F.substring("class_id", 1, ID_WIDTH).alias("class_id"),
         argument_key("class_id").alias("class_key"),
     )
-    return lookup(calls, spellings, "class_key")
-
-
-def judge_registrations(calls: DataFrame, class_exists: Column, first_id: int) -> DataFrame:
-    """Each call's `return_code` and `message` and, if it is accepted, the new rider's columns.
-
-    The return code of an accepted call is the new id. A refused call uses no id.
-    """
     refusal = first_match(
         (F.isnull("name"), -1), (~class_exists, -2), (NAME_LENGTH.broken(), RULE_BROKEN)
     )
     accepted = F.isnull("refusal")
-    judged = calls.withColumn("refusal", refusal)
-    numbered = assign_identity(judged, "seq", "rider_id", first_id, where=accepted)
+    judged = lookup(calls, spellings, "class_key").withColumn("refusal", refusal)
+    numbered = assign_identity(judged, "seq", "rider_id", first_id, accepted, skewed_like=requests)
     return numbered.withColumn("return_code", F.coalesce("rider_id", "refusal")).select(
         "seq",
         "return_code",
@@ -51,9 +49,9 @@ def judge_registrations(calls: DataFrame, class_exists: Column, first_id: int) -
 
 def register_riders(tables: Tables, requests: DataFrame) -> Changes:
     """Add a rider for each request with a usable name and a known class; equal names may recur."""
-    calls = registration_calls(requests, class_spellings(tables.classes))
-    first_id = tables.next_rider_id
-    verdicts = materialize(judge_registrations(calls, F.isnotnull("stored_class_id"), first_id))
+    spellings, first_id = class_spellings(tables.classes), tables.next_rider_id
+    class_exists = F.isnotnull("stored_class_id")
+    verdicts = materialize(judge_registrations(requests, spellings, class_exists, first_id))
     riders = verdicts.where(F.isnotnull("rider_id")).select(RIDER_COLUMNS)
     return Changes(
         edits={"riders": Edit(add=riders)},
