@@ -80,7 +80,7 @@ def class_leaderboard(spark: SparkSession, data_dir: str, places: int = 10) -> D
 def class_daily_trend(
     spark: SparkSession, data_dir: str, run_date: date = SEASON_CLOSE
 ) -> DataFrame:
-    """Each class's sessions per day, quiet days included, with a weekly mean and a running total."""
+    """Each class's sessions per day, quiet days included, with a weekly mean and running total."""
     tables = open_tables(spark, data_dir)
     in_season = SESSION_DATE.holds() & (F.col("session_date") < midnight(run_date))
     busy_days = (

@@ -88,10 +88,10 @@ def approx_clash_screen(
 ) -> DataFrame:
     """Mark the booking requests whose slot may be stored already, never missing a real clash.
 
-    Later batches use the saved screen, and do not read sessions, until the store changes again.
+    Later batches use the saved screen, and do not read sessions, until those change again.
     """
     store = Store(spark, store_dir, start_from=data_dir)
-    if store.last_run != SCREEN:
+    if not store.is_current(SCREEN, "sessions"):
         save_clash_screen(store)
     slots = wanted_slots(read_table(spark, data_dir, "session_requests"))
     return probe_filter(slots, store.read(SCREEN), SLOT, "may_clash").select("seq", "may_clash")

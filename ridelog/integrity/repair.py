@@ -31,7 +31,9 @@ def _judged_sessions(sessions: DataFrame, riders: DataFrame, bikes: DataFrame) -
     stays = F.isnull("reason")
     rider_fates = riders.select("rider_id", stays.alias("rider_stays"))
     bike_fates = with_bike_key(bikes).groupBy("bike_key").agg(F.bool_or(stays).alias("bike_stays"))
-    joined = lookup(with_bike_key(lookup(sessions, rider_fates, "rider_id")), bike_fates, "bike_key")
+    keyed = with_bike_key(sessions)
+    joined = lookup(keyed, rider_fates, "rider_id")
+    joined = lookup(joined, bike_fates, "bike_key", skewed_like=keyed)
     reason = first_match(
         (rules.SESSION_DATE.broken(), "too_early"),
         (rules.SESSION_LAPS.broken(), "low_laps"),

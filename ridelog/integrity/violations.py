@@ -21,7 +21,9 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.select("import_id", "column_name", "batch_id")
 
 
-def check_primary_key(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def check_primary_key(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Staged sessions whose key is staged more than once or is already stored."""
     staged = with_bike_key(read_table(spark, data_dir, "session_imports"))
     staged = staged.dropna(subset=SESSION_KEY).select("import_id", *SESSION_MATCH)
@@ -72,7 +74,9 @@ def check_name_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return short.select("rider_id", "name", text_length("name").alias("name_length"))
 
 
-def check_bike_pattern(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def check_bike_pattern(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Malformed bike ids in the fleet, in sessions and in staged sessions, with their counts."""
     tables = open_tables(spark, store_dir or data_dir)
     sources = {

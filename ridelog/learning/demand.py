@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from ridelog.functions.dates import day_literal
 from ridelog.functions.measures import or_zero, sum_or_zero
-from ridelog.learning.evaluation import reported
+from ridelog.learning.evaluation import publish
 from ridelog.model import SEASON_CLOSE, Tables
 from ridelog.relations import enrolled_riders, with_rider_class
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import open_tables
+from ridelog.sources.store import Store
 
 HORIZON_DAYS = 28
 FORECAST_START = SEASON_CLOSE - timedelta(days=HORIZON_DAYS)
@@ -89,10 +89,11 @@ def forecast_errors(days: DataFrame) -> DataFrame:
 
 
 def forecast_class_demand(
-    spark: SparkSession, data_dir: str, start: date = FORECAST_START
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, start: date = FORECAST_START
 ) -> DataFrame:
     """Each class's forecast and actual sessions on the 28 days from `start`."""
-    tables = open_tables(spark, data_dir)
+    store = Store(spark, store_dir, start_from=data_dir)
+    tables = store.tables()
     demand = materialize(daily_demand(tables, start))
     expected = forecast(tables.classes, demand.where(F.col("offset") < 0))
     days = expected.join(demand, ["class_id", "offset"], "left").select(
@@ -102,4 +103,4 @@ def forecast_class_demand(
         "forecast_sessions",
         "baseline",
     )
-    return reported("demand", days, forecast_errors).drop("baseline")
+    return publish(store, "forecast_class_demand", days, forecast_errors).drop("baseline")

@@ -8,7 +8,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ridelog.sources.scratch import materialize
+from ridelog.model import Changes
+from ridelog.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -16,10 +17,11 @@ log = logging.getLogger(__name__)
 CUTOFF = date(2021, 3, 1)
 
 
-def reported(
-    model: str, predictions: DataFrame, score: Callable[[DataFrame], DataFrame]
+def publish(
+    store: Store, model: str, predictions: DataFrame, score: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Compute the predictions once, log the one row of figures that `score` makes, return them."""
-    predictions = materialize(predictions)
-    log.info("%s: %s", model, score(predictions).first().asDict())
-    return predictions
+    """Save and return a model's `predictions`; save and log the row of `quality` figures."""
+    saved = store.commit(model, Changes(results={"predictions": predictions})).result("predictions")
+    quality = store.commit(model, Changes(results={"quality": score(saved)})).result("quality")
+    log.info("%s: %s", model, quality.first().asDict())
+    return saved

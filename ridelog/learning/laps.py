@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from ridelog.functions.dates import midnight
 from ridelog.integrity.rules import SESSION_LAPS
-from ridelog.learning.evaluation import CUTOFF, reported
+from ridelog.learning.evaluation import CUTOFF, publish
 from ridelog.model import BOOKED_LAPS, MIN_LAPS, SESSION_COLUMNS
 from ridelog.operators.joins import lookup
 from ridelog.relations import with_rider_class
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import open_tables
+from ridelog.sources.store import Store
 
 # Each stage's feature, and the number of sessions at which a group's effect is half believed.
 _STAGES = {"class_id": 5.0, "hour_of_week": 30.0, "bike_id": 15.0, "rider_id": 1.0}
@@ -70,13 +70,16 @@ def lap_errors(predictions: DataFrame, typical: float) -> DataFrame:
     )
 
 
-def predict_laps(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def predict_laps(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Predict the laps of sessions from the cutoff on, and of those whose count is missing."""
-    tables = open_tables(spark, data_dir)
+    store = Store(spark, store_dir, start_from=data_dir)
+    tables = store.tables()
     sessions = materialize(with_rider_class(tables.sessions, tables.riders, "left"))
     earlier = F.col("session_date") < midnight(cutoff)
     model = fit_lap_model(sessions.where(earlier & SESSION_LAPS.holds()))
     predicted = F.greatest("estimate", F.lit(float(MIN_LAPS))).alias("predicted_laps")
     wanted = sessions.where(~earlier | F.isnull("laps"))
     predictions = model.estimate(wanted).select(*SESSION_COLUMNS, predicted)
-    return reported("laps", predictions, lambda rows: lap_errors(rows, model.typical))
+    return publish(store, "predict_laps", predictions, lambda rows: lap_errors(rows, model.typical))

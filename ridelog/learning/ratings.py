@@ -97,8 +97,10 @@ def _fit_with_vectors(pairs: DataFrame, fleet: DataFrame, size: int) -> tuple[Da
         diagonal,
     )
     place = F.col("bike").cast("int")
-    bikes = index.withColumns(
-        {"session_count": _constant(counts)[place].cast("long"), "effect": _constant(effects)[place]}
+    bikes = index.select(
+        "bike_id",
+        _constant(counts)[place].cast("long").alias("session_count"),
+        _constant(effects)[place].alias("effect"),
     )
     rider_effect = (F.col("total_excess") - drawn(effects)) / weight
     return riders.withColumn("effect", rider_effect), bikes.where(F.col("session_count") > 0)
@@ -127,8 +129,9 @@ def _fit_with_joins(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     def fit(key: str, other_key: str, others: DataFrame) -> DataFrame:
         joined = lookup(pairs, others.select(other_key, "effect"), other_key, "inner")
         left_over = F.sum(F.col("excess") - F.col("sessions") * F.col("effect"))
-        effect = (left_over / (F.sum("sessions") + PENALTY)).alias("effect")
-        return materialize(joined.groupBy(key).agg(F.sum("sessions").alias("session_count"), effect))
+        count = F.sum("sessions")
+        effect = (left_over / (count + PENALTY)).alias("effect")
+        return materialize(joined.groupBy(key).agg(count.alias("session_count"), effect))
 
     bikes = pairs.select("bike_id").distinct().withColumn("effect", F.lit(0.0))
     while True:

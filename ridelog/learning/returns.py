@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelog.functions.dates import day_literal
-from ridelog.learning.evaluation import CUTOFF, reported
+from ridelog.learning.evaluation import CUTOFF, publish
 from ridelog.model import Tables
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import open_tables
+from ridelog.sources.store import Store
 
 HORIZON_MONTHS = 6
 
@@ -86,6 +86,10 @@ def ranking_quality(scores: DataFrame) -> DataFrame:
     )
 
 
-def predict_rider_return(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def predict_rider_return(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """How likely each rider is to ride again within six months of the cutoff."""
-    return reported("returns", score_returns(open_tables(spark, data_dir), cutoff), ranking_quality)
+    store = Store(spark, store_dir, start_from=data_dir)
+    scores = score_returns(store.tables(), cutoff)
+    return publish(store, "predict_rider_return", scores, ranking_quality)

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from ridelog.functions.dates import midnight
 from ridelog.functions.measures import or_zero
-from ridelog.learning.evaluation import CUTOFF, reported
+from ridelog.learning.evaluation import CUTOFF, publish
 from ridelog.model import Tables
 from ridelog.operators.joins import lookup, stack
 from ridelog.operators.ordered import OrderedGroups, total
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import open_tables
+from ridelog.sources.store import Store
 
 
 class Suggestions(NamedTuple):
@@ -74,7 +74,8 @@ def suggest(bikes: DataFrame, history: DataFrame, places: int) -> Suggestions:
         return lookup(wanted, chart.select(*keys, "bike_id"), keys, "inner")
 
     popular = picks(fleet_chart, ["fleet_rank"])
-    best_first = Window.partitionBy("rider_id").orderBy(F.asc_nulls_last("class_rank"), "fleet_rank")
+    class_chart_first = [F.asc_nulls_last("class_rank"), "fleet_rank"]
+    best_first = Window.partitionBy("rider_id").orderBy(*class_chart_first)
     learned = (
         stack([picks(class_charts, ["peers", "class_rank"]), popular])
         .repartition("rider_id")
@@ -92,7 +93,8 @@ def hit_rates(suggestions: Suggestions, later: DataFrame) -> DataFrame:
     scored = later.join(suggestions.learned.where(F.col("place") == 1), "rider_id", "left_semi")
     for name, picks in suggestions._asdict().items():
         scored = scored.join(picks.select(*pair, F.lit(True).alias(name)), pair, "left")
-    riders = scored.groupBy("rider_id").agg(*[F.max(name).alias(name) for name in Suggestions._fields])
+    any_hit = [F.max(name).alias(name) for name in Suggestions._fields]
+    riders = scored.groupBy("rider_id").agg(*any_hit)
     return riders.agg(
         F.count("*").alias("scored_riders"),
         F.try_divide(F.count("learned"), F.count("*")).alias("hit_rate"),
@@ -101,11 +103,19 @@ def hit_rates(suggestions: Suggestions, later: DataFrame) -> DataFrame:
 
 
 def recommend_bikes(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, places: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    places: int = 5,
 ) -> DataFrame:
     """Five untried bikes for each rider, learned from the sessions before the cutoff."""
-    tables = open_tables(spark, data_dir)
+    store = Store(spark, store_dir, start_from=data_dir)
+    tables = store.tables()
     pairs = materialize(rider_bikes(tables, cutoff))
     learned, popular = suggest(tables.bikes, pairs.where("tried"), places)
-    later = pairs.where(~F.col("tried"))
-    return reported("bikes", learned, lambda rows: hit_rates(Suggestions(rows, popular), later))
+
+    def score(saved: DataFrame) -> DataFrame:
+        return hit_rates(Suggestions(saved, popular), later=pairs.where(~F.col("tried")))
+
+    return publish(store, "recommend_bikes", learned, score)

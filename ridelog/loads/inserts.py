@@ -56,7 +56,9 @@ def append_rows(
     return Changes({name: Edit(add=rows)}, next_rider_id=counter), violations
 
 
-def admit_first(checked: DataFrame, keys: Sequence[str], order: str, stored: DataFrame) -> DataFrame:
+def admit_first(
+    checked: DataFrame, keys: Sequence[str], order: str, stored: DataFrame
+) -> DataFrame:
     """Complete `status`: of the rows without one, the first of each free key is loaded."""
     checked = materialize(checked)
     first = first_for_free_keys(checked.where(F.isnull("status")), keys, order, taken=stored)

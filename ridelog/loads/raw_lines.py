@@ -75,9 +75,9 @@ def parse_session_lines(lines: DataFrame) -> DataFrame:
         "bike_id": _field(2),
         "laps": parsing.read_integer(_field(3), "int"),
     }
-    unreadable = _unreadable(0, "session_date") | _unreadable(1, "rider_id") | _unreadable(3, "laps")
+    garbled = _unreadable(0, "session_date") | _unreadable(1, "rider_id") | _unreadable(3, "laps")
     fields = _with_fields(lines, "sessions", F.split("line", ","))
-    return _typed(fields, values, (F.size("fields") != len(values)) | unreadable)
+    return _typed(fields, values, (F.size("fields") != len(values)) | garbled)
 
 
 def parse_rider_lines(lines: DataFrame) -> DataFrame:
@@ -85,7 +85,11 @@ def parse_rider_lines(lines: DataFrame) -> DataFrame:
     groups = F.array(*[F.regexp_extract("line", _RIDER_LINE, group) for group in (1, 2, 3)])
     quoted = _with_fields(lines, "riders", F.when(F.col("line").rlike(_RIDER_LINE), groups))
     fields = quoted.withColumn("fields", F.transform("fields", parsing.unquote))
-    values = {"rider_id": parsing.read_identity(_field(0)), "name": _field(1), "class_id": _field(2)}
+    values = {
+        "rider_id": parsing.read_identity(_field(0)),
+        "name": _field(1),
+        "class_id": _field(2),
+    }
     return _typed(fields, values, _unreadable(0, "rider_id"))
 
 
@@ -123,7 +127,8 @@ def load_rider_lines(tables: Tables, lines: DataFrame) -> Changes:
         (NAME_LENGTH.broken(), "short_name"),
         (F.isnotnull("class_id") & F.isnull("stored_class_id"), "unknown_class"),
     )
-    judged = admit_first(riders.withColumn("status", status), ["rider_id"], "line_id", tables.riders)
+    checked = riders.withColumn("status", status)
+    judged = admit_first(checked, ["rider_id"], "line_id", tables.riders)
     loaded, refused = split_loaded(judged)
     added = loaded.withColumn("class_id", F.col("stored_class_id")).select(RIDER_COLUMNS)
     results = {

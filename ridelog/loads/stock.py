@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,7 +91,7 @@ def populate_bikes(
     """Load the stock bikes and return the fleet, marking the added ones, with the call's status."""
     store = Store(spark, store_dir, start_from=data_dir)
     changes, status = stock_bikes(store.tables(), run_date)
-    run = store.commit("stock_bikes", replace(changes, results={"added": changes.edits["bikes"].add}))
+    run = store.commit("stock_bikes", Changes(changes.edits, {"added": changes.edits["bikes"].add}))
     fleet = flag_present(store.read("bikes"), run.result("added"), "bike_id", "added")
     return fleet.withColumns(status.columns())
 

@@ -73,9 +73,9 @@ def track_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_bike_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bike's id taken apart and composed again in standard form; null if it is malformed."""
+    """Each bike id in sessions, taken apart and composed in standard form; null if malformed."""
     parts = bike_id_parts("bike_id")
-    bikes = open_tables(spark, data_dir).bikes.select("bike_id").withColumns(parts)
+    bikes = open_tables(spark, data_dir).sessions.select("bike_id").distinct().withColumns(parts)
     return bikes.withColumn("standard_id", compose_bike_id(*map(F.col, parts)))
 
 

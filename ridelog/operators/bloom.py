@@ -34,8 +34,8 @@ def _mask(keys: Sequence[str]) -> Column:
 def build_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The filter of the rows' keys: the `bits` of each used `word`, and the number of `words`."""
     words = max(1, math.ceil(rows.count() * _BITS_PER_KEY / 64))
-    grouped = rows.groupBy(_word(keys, words).alias("word"))
-    return grouped.agg(F.bit_or(_mask(keys)).alias("bits"), F.lit(words).cast("long").alias("words"))
+    used = rows.groupBy(_word(keys, words).alias("word")).agg(F.bit_or(_mask(keys)).alias("bits"))
+    return used.withColumn("words", F.lit(words).cast("long"))
 
 
 def probe_filter(rows: DataFrame, bloom: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

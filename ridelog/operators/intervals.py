@@ -63,7 +63,7 @@ def aggregate_in_force(
 
 
 def _places(moments: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
-    """Moments and interval edges, each with the number of its key's moments before it and in all."""
+    """Moments and interval edges, with the number of their key's moments before them and in all."""
     edges = intervals.select(key, F.explode(F.array("start", "end")).alias("moment")).distinct()
     asked = moments.select(key, "moment", F.lit(1).alias("asked"))
     events = materialize(stack([asked, edges.withColumn("asked", F.lit(0))]))

@@ -132,7 +132,10 @@ def _cut(rows: DataFrame, keys: Sequence[str], place: Column, cuts: list) -> Dat
     """Number each row's piece by a binary search in its key's cuts; uncut keys get piece 0."""
     kind = rows.select(place).schema[0].dataType.simpleString()
     hot = small_table(rows.sparkSession, cuts, f"{KEY_HASH} long, _cuts array<{kind}>")
-    rows = rows.join(F.broadcast(hot), key_hash(keys) == F.col(KEY_HASH), "left")
+    if keys:
+        rows = rows.join(F.broadcast(hot), key_hash(keys) == F.col(KEY_HASH), "left")
+    else:
+        rows = rows.withColumns({name: hot.select(name).scalar() for name in hot.columns})
     rows = rows.withColumn(_PIECE, F.lit(0))
     for power in reversed(range(max(len(values) for _, values in cuts).bit_length())):
         further = F.col(_PIECE) + 2**power

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelog.settings import min_piece_rows
+from ridelog.settings import min_piece_rows, shuffle_partitions
 
 KEY_HASH = "_key_hash"
 
@@ -62,7 +62,7 @@ def _probe(rows: DataFrame) -> tuple[DataFrame, int]:
     gets a row: no result depends on them.
     """
     spark = rows.sparkSession
-    pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
     piece_rows = max(min_piece_rows(spark), math.ceil(rows.count() / pieces))
     per_piece = min(_PROBES_PER_PIECE, piece_rows)
     return rows.sample(per_piece / piece_rows, seed=0), per_piece

@@ -25,7 +25,8 @@ from ridelog.operators.first_come import granted_holds
 from ridelog.operators.joins import flag_present, lookup, narrow, stack
 from ridelog.relations import bike_spellings, class_spellings, with_bike_key, with_class_key
 from ridelog.sources.scratch import materialize, materialize_all
-from ridelog.writes import bookings, laps, registrations, removals
+from ridelog.writes import bookings, laps, removals
+from ridelog.writes.registrations import judge_registrations
 
 _TURN = "decimal(21, 1)"
 _BEYOND_ANY_SEQ = Decimal(10) ** 19
@@ -89,9 +90,8 @@ def trace_history(tables: Tables, log: CallLog) -> History:
         _stored_holders(tables.sessions, booking_calls),
         laps.named_sessions(tables.sessions, lap_calls),
     )
-    registered = materialize(
-        registrations.judge_registrations(log.rider_requests, classes, alive(), tables.next_rider_id)
-    )
+    first_id = tables.next_rider_id
+    registered = materialize(judge_registrations(log.rider_requests, classes, alive(), first_id))
     prospects = materialize(_rider_prospects(tables, classes, registered, log.rider_removals))
     booked, riders = _judge_bookings(booking_calls, tables.bikes, holders, prospects)
     judged_laps = materialize(_judge_laps(lap_calls, named, booked, riders))

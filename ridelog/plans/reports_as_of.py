@@ -135,7 +135,8 @@ def answer_as_of(tables: Tables, log: CallLog, requests: DataFrame) -> DataFrame
     judged = materialize(_judged_calls(calls, history))
     moments = judged.where(F.isnotnull("scope")).select("scope", F.col("seq").alias("moment"))
     asked = moments.select(F.col("scope").alias("own_scope")).distinct()
-    riders = with_class_key(history.riders).join(asked, _rider_scope() == F.col("own_scope"), "left")
+    is_asked = _rider_scope() == F.col("own_scope")
+    riders = with_class_key(history.riders).join(asked, is_asked, "left")
     riders = materialize(riders.select("rider_id", "class_key", "own_scope", "born", "gone"))
     intervals = _intervals(tables.bikes, riders, materialize(_rides(tables, history, riders)))
     totals = aggregate_in_force(moments, intervals, "scope", _MEASURES)

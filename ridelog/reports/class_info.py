@@ -77,7 +77,9 @@ def answer_info_calls(tables: Tables, requests: DataFrame) -> DataFrame:
         use = (
             per_bike.agg(F.sum("sessions").alias("sessions"))
             .groupBy(scope)
-            .agg(F.sum("sessions").alias("session_count"), F.count_if("in_fleet").alias("bike_count"))
+            .agg(
+                F.sum("sessions").alias("session_count"), F.count_if("in_fleet").alias("bike_count")
+            )
         )
         heads = narrow(members, asked, scope).groupBy(scope).agg(F.count("*").alias("rider_count"))
         return lookup(asked, heads.join(use, scope, "left"), scope)
@@ -90,7 +92,9 @@ def answer_info_calls(tables: Tables, requests: DataFrame) -> DataFrame:
     return answered.select("seq", "return_code", CLASS_INFO.message(), *counts)
 
 
-def _called(spark: SparkSession, data_dir: str, class_id: str | None, rider_id: int | None):
+def _called(
+    spark: SparkSession, data_dir: str, class_id: str | None, rider_id: int | None
+) -> DrillDown:
     answer = class_info(open_tables(spark, data_dir), class_id, rider_id)
     log.info("%d %s", *answer.status)
     return answer

@@ -112,7 +112,8 @@ def answer_rider_calls(tables: Tables, requests: DataFrame) -> DataFrame:
     riders = tables.riders.join(totals, "rider_id", "left").select(
         "rider_id", match_key("class_id").alias("own_class"), *figures()
     )
-    judged = _with_status(lookup(calls, riders, "rider_id"), tables.classes, F.isnotnull("sessions"))
+    found = lookup(calls, riders, "rider_id")
+    judged = _with_status(found, tables.classes, rider_exists=F.isnotnull("sessions"))
     in_class = F.isnull("class_key") | F.col("class_key").eqNullSafe(F.col("own_class"))
     has_row = ((F.col("return_code") == OK) & in_class).alias("has_row")
     return judged.select("seq", "return_code", "message", has_row, "rider_id", *FIGURES)

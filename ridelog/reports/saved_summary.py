@@ -68,10 +68,10 @@ def refresh_class_summary(
 ) -> DataFrame:
     """Apply `lap_requests` to sessions and the saved summary; return the riders who changed.
 
-    The summary is saved first if it is missing or another job has written since its last refresh.
+    The summary is saved first if it is missing or another job has changed its tables since.
     """
     store = Store(spark, store_dir, start_from=data_dir)
-    if not store.last_run.startswith((save_summary.__name__, refresh_summary.__name__)):
-        store.commit(save_summary.__name__, save_summary(store.read("riders"), store.read("sessions")))
+    if not store.is_current(SUMMARY, "riders", "sessions"):
+        store.commit("save_summary", save_summary(store.read("riders"), store.read("sessions")))
     run = apply_batch(spark, data_dir, store.root, refresh_summary, "lap_requests")
     return run.result("changed_riders")

@@ -28,6 +28,12 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.config(map={**_RECOMMENDED, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which a shuffle starts."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def min_piece_rows(spark: SparkSession) -> int:
     """Groups of up to this many rows are never split, whatever their share of the table."""
     return int(spark.conf.get(MIN_PIECE_ROWS, "200"))

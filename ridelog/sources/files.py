@@ -25,7 +25,7 @@ def path_of_uri(uri: str) -> str:
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the fully qualified path in it."""
     context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     system = location.getFileSystem(context._jsc.hadoopConfiguration())
     return system, system.makeQualified(location)
 
@@ -42,14 +42,15 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
-    """A short name for the present state of some files or folders, from their sizes and ages."""
-    digest = hashlib.sha256()
+    """A short name for the files at or under some paths, from their names, sizes and ages."""
+    listing = []
     for path in paths:
         system, location = resolve(spark, path)
-        size = system.getContentSummary(location).getLength()
-        changed_at = system.getFileStatus(location).getModificationTime()
-        digest.update(f"{location.toString()} {size} {changed_at}\n".encode())
-    return digest.hexdigest()[:16]
+        files = system.listFiles(location, True)
+        while files.hasNext():
+            file = files.next()
+            listing.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha256(json.dumps(sorted(listing)).encode()).hexdigest()[:16]
 
 
 class Versions:

@@ -41,7 +41,6 @@ class _Contents:
     tables: dict[str, dict] = field(default_factory=dict)
     runs: dict[str, int] = field(default_factory=dict)
     next_rider_id: int | None = None
-    last_run: str = ""
     generation: int = 0
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
@@ -51,8 +50,8 @@ class _Contents:
         return read_parquet(spark, StructType.fromJson(entry["schema"]), entry["paths"])
 
 
-def _entry(schema: StructType, paths: list[str]) -> dict:
-    return {"schema": schema.jsonValue(), "paths": paths}
+def _entry(schema: StructType, paths: list[str], version: int = 0) -> dict:
+    return {"schema": schema.jsonValue(), "paths": paths, "version": version}
 
 
 @dataclass(frozen=True)
@@ -87,10 +86,10 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._contents.tables
 
-    @property
-    def last_run(self) -> str:
-        """The id of the run that committed last."""
-        return self._contents.last_run
+    def is_current(self, derived: str, *sources: str) -> bool:
+        """Whether a derived table exists and none of its sources has been written since."""
+        written = {name: entry["version"] for name, entry in self._contents.tables.items()}
+        return derived in written and all(written[name] <= written[derived] for name in sources)
 
     def stream_checkpoint(self, run_id: str) -> str:
         """Where a stream into this store keeps its progress."""
@@ -135,7 +134,6 @@ class Store:
             tables=base.tables | dict(zip(edits, written, strict=True)),
             runs=base.runs | {run_id: step},
             next_rider_id=base.next_rider_id if counter is None else counter,
-            last_run=run_id,
             generation=base.generation,
         )
         return Run(self, run_id)
@@ -160,7 +158,7 @@ class Store:
             rows = apply_edit(read_parquet(self.spark, stored.schema, touched), edit)
         folder = f"{self.root}/{name}/{self.version + 1}-{uuid4().hex}"
         rows.write.parquet(folder)
-        return _entry(rows.schema, [*kept, folder])
+        return _entry(rows.schema, [*kept, folder], self.version + 1)
 
 
 def _split_files(
@@ -172,8 +170,8 @@ def _split_files(
     if keys is None:
         return paths, []
     files = {path_of_uri(uri) for uri in stored.inputFiles()}
-    widespread = input_bytes(keys) > _FULL_REWRITE_SHARE * input_bytes(stored) and not is_small(keys)
-    if widespread or len(files) < 2:
+    few_keys = is_small(keys) or input_bytes(keys) <= _FULL_REWRITE_SHARE * input_bytes(stored)
+    if len(files) < 2 or not few_keys:
         return [], paths
     located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
     hits = lookup(located, keys, keys.columns, "left_semi", null_safe=True)
@@ -187,7 +185,7 @@ def _starting_contents(spark: SparkSession, location: str) -> _Contents:
     versions = Versions(spark, location)
     if number := versions.latest():
         other = _Contents(**versions.read(number))
-        tables = {name: other.tables[name] for name in STORE_TABLES}
+        tables = {name: other.tables[name] | {"version": 0} for name in STORE_TABLES}
         return _Contents(tables, next_rider_id=other.next_rider_id)
     folder = qualify(spark, location)
     return _Contents(

@@ -33,24 +33,27 @@ def take_registrations(store: Store, requests: DataFrame) -> Changes:
 
 
 def take_bookings(store: Store, requests: DataFrame) -> Changes:
-    """Let new requests compete with the bookings that hold their slots; log whoever loses."""
+    """Let new requests compete with the bookings that hold their slots; log whoever loses.
+
+    Bookings are stored as sessions at once, and taken out again if an earlier call turns up.
+    """
     tables = store.tables()
     fresh = unseen(store, requests.select("seq", *SESSION_KEY), BOOKINGS, REFUSED_BOOKINGS)
     screened = materialize(bookings.screen_bookings(tables, fresh).withColumn("held", F.lit(False)))
-    if BOOKINGS in store:
-        slots = screened.where(F.isnull("refusal")).select(SLOT).distinct()
-        holders = with_bike_key(store.read(BOOKINGS)).join(slots, SLOT, "left_semi")
-        screened = stack([screened, materialize(holders.withColumn("held", F.lit(True)))])
     winners = bookings.slot_winners(screened, tables.sessions)
+    if BOOKINGS in store:
+        first = screened.where(F.isnull("refusal")).groupBy(SLOT).agg(F.min("seq").alias("rival"))
+        holders = materialize(with_bike_key(store.read(BOOKINGS)).join(first, SLOT))
+        winners = winners.union(holders.select(F.least("seq", "rival")))
+        screened = stack([screened, holders.withColumn("held", F.lit(True))])
     verdicts = materialize(bookings.with_booking_code(screened, winners))
-    refused = verdicts.where(F.col("return_code") != OK)
+
     won = bookings.booked_sessions(verdicts.where(~F.col("held")))
-    return Changes(
-        {
-            BOOKINGS: Edit(add=won, remove=refused.where("held").select("seq")),
-            REFUSED_BOOKINGS: Edit(add=refused.select("seq", "return_code", ADD_SESSION.message())),
-        }
-    )
+    refused = verdicts.where(F.col("return_code") != OK)
+    displaced = refused.where("held").select(SESSION_KEY)
+    rebooked = Edit(add=won, remove=None if displaced.isEmpty() else displaced)
+    logged = Edit(add=refused.select("seq", "return_code", ADD_SESSION.message()))
+    return Changes({BOOKINGS: rebooked, "sessions": rebooked, REFUSED_BOOKINGS: logged})
 
 
 def _standing_laps(calls: DataFrame) -> DataFrame:
@@ -78,7 +81,7 @@ def take_lap_updates(store: Store, requests: DataFrame) -> Changes:
     starting_laps = F.col("stored_laps")
     if LAP_UPDATES in store:
         targets = targets.join(store.read(LAP_UPDATES), SESSION_KEY, "left")
-        starting_laps = F.when(F.isnull("last_seq"), starting_laps).otherwise(F.col("starting_laps"))
+        starting_laps = F.nvl2("last_seq", "starting_laps", "stored_laps")
     targets = targets.select(*SESSION_MATCH, "bike_id", starting_laps.alias("starting_laps"))
     matched = lookup(calls.distinct(), targets, SESSION_MATCH, "inner", skewed_like=calls)
     fresh = materialize(matched.drop("bike_key"))
@@ -88,7 +91,7 @@ def take_lap_updates(store: Store, requests: DataFrame) -> Changes:
 
 
 def take_rider_removals(store: Store, requests: DataFrame) -> Changes:
-    """Remove riders with their sessions. A late request can only move a removal's seq forward."""
+    """Remove riders with their sessions. A late request can only lower a removal's seq."""
     calls = removals.first_removal_calls(requests)
     named = removals.removable_riders(store.tables(), calls)
     named = named.withColumn("removed_seq", F.lit(None).cast("long"))

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ridelog import Store, open_tables
+from ridelog import open_tables
 from ridelog.loads import raw_lines, staged_sessions, stock
 from ridelog.loads.inserts import append_rows
 from ridelog.operators.edits import apply_changes
@@ -146,5 +146,4 @@ def test_session_files_are_read_from_a_folder(spark, odd_dir, tmp_path):
     read = raw_lines.read_session_files(spark, odd_dir, store_dir, text_dir=str(tmp_path / "raw"))
     typed = (2, datetime(2018, 10, 1), 10, "001H-A", None)
     assert_same_rows(read, [(1, None, None, None, None, True), (*typed, False)])
-    store = Store(spark, store_dir)
-    assert_same_rows(store.read(f"runs/{store.last_run}/staged"), [typed])
+    assert_same_rows(spark.read.parquet(f"{store_dir}/runs/*/staged/*"), [typed])

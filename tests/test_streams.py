@@ -35,7 +35,7 @@ SOURCES = {
 
 @pytest.fixture
 def roughly(spark, tmp_path, monkeypatch):
-    """Run a job on three shuffled deliveries, stopping it right after a commit and restarting it."""
+    """Run a job on three shuffled deliveries, with a stop right after its first commit."""
 
     def run(job):
         tables = odd_tables(seed=4, calls=300)
@@ -93,6 +93,8 @@ def test_the_earliest_call_holds_each_slot(roughly):
     assert_matches_sql(result, writes.stream_add_sessions, data_dir)
     refused = [row for row in in_one_batch(bookings.add_sessions, data_dir) if row[1] != 0]
     assert_same_rows(store.read(writes.REFUSED_BOOKINGS), refused)
+    sessions = in_one_batch(bookings.sessions_after_bookings, data_dir)
+    assert_same_rows(store.read("sessions"), [row[:4] for row in sessions])
 
 
 def test_laps_end_as_if_applied_in_order(roughly):
