@@ -85,7 +85,8 @@ class Track:
         return 0, None
 
     def update_session(self, rider, bike, time, laps, _sent_at):
-        for code, name, value in (-1, "RiderID", rider), (-2, "BikeID", bike), (-3, "SessionDate", time):
+        required = [(-1, "RiderID", rider), (-2, "BikeID", bike), (-3, "SessionDate", time)]
+        for code, name, value in required:
             if value is None:
                 return code, f"{name} can't be NULL"
         stored = self._spelling((b for t, r, b in self.sessions if r == rider and t == time), bike)
@@ -118,7 +119,7 @@ class Track:
         if stored is None:
             return -2, "ClassID doesn't exists"
         self._delete_riders(self._members(class_id, None))
-        self.classes = {kept: text for kept, text in self.classes.items() if key(kept) != key(stored)}
+        self.classes = {c: text for c, text in self.classes.items() if key(c) != key(stored)}
         return 0, None
 
     def _members(self, class_id, rider_id):
@@ -138,13 +139,15 @@ class Track:
                 return -1, "SPClassInfo:Error - ClassID can't be NULL", 0, 0, 0, *[None] * 4
             bikes = {session[2] for session in sessions} & set(self.bikes)
             return 0, "SPClassInfo:OK", len(riders), len(sessions), len(bikes), *[None] * 4
+        unknown = "SPClassSummary:Error - {} [{}] does not exists".format
         nothing = (0, 0, None, 0, 0, 0, 0)
         if class_id is not None and self._spelling(self.classes, class_id) is None:
-            return -1, f"SPClassSummary:Error - ClassID [{typed(class_id)}] does not exists", *nothing
+            return -1, unknown("ClassID", typed(class_id)), *nothing
         if rider_id is not None and rider_id not in self.riders:
-            return -2, f"SPClassSummary:Error - RiderID [{rider_id}] does not exists", *nothing
+            return -2, unknown("RiderID", rider_id), *nothing
         rows = len(riders) + any(session[1] not in riders for session in sessions)
-        return 0, "SPClassSummary:OK", len(riders), len(sessions), None, rows, *lap_figures(sessions)
+        sizes = (len(riders), len(sessions), None, rows)
+        return 0, "SPClassSummary:OK", *sizes, *lap_figures(sessions)
 
 
 def in_one_order(tables, names=CallLog._fields):

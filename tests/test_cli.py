@@ -15,8 +15,10 @@ def test_every_job_says_what_it_does(capsys):
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, tiny_dir, tmp_path, caplog):
     output = str(tmp_path / "result")
-    main(["class_info_riders", tiny_dir, "--class-id", "CLUB_A", "--rider-id", "10", "--output", output])
-    assert_same_rows(spark.read.parquet(output), sql_rows(tiny_dir, "FROM riders WHERE rider_id = 10"))
+    options = ["--class-id", "CLUB_A", "--rider-id", "10", "--output", output]
+    main(["class_info_riders", tiny_dir, *options])
+    expected = sql_rows(tiny_dir, "FROM riders WHERE rider_id = 10")
+    assert_same_rows(spark.read.parquet(output), expected)
     assert "0 SPClassInfo:OK" in caplog.text
 
 

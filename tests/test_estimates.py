@@ -106,7 +106,8 @@ def test_the_sample_is_a_repeatable_tenth_of_each_class(spark, data_dir, tmp_pat
     assert_same_rows(sample.sessions, [row for row in tables["sessions"] if row[1] in riders])
     assert_same_rows(sample.bikes, tables["bikes"])
 
-    reordered = write_tables(tmp_path / "reordered", **{n: rows[::-1] for n, rows in tables.items()})
+    backwards = {name: rows[::-1] for name, rows in tables.items()}
+    reordered = write_tables(tmp_path / "reordered", **backwards)
     assert_same_rows(sample_store(spark, reordered), chosen)
 
 

@@ -28,7 +28,7 @@ def logged(caplog):
 
 
 def with_another_future(data_dir, folder, cutoff):
-    """A copy of the tables in which most sessions from the cutoff on are gone or have other laps."""
+    """A copy of the tables whose sessions from the cutoff on are fewer and have other laps."""
     tables = read_tables(data_dir)
     past = [row for row in tables["sessions"] if row[0] < cutoff]
     future = [(*row[:3], 500) for row in tables["sessions"] if row[0] >= cutoff]
@@ -36,7 +36,8 @@ def with_another_future(data_dir, folder, cutoff):
 
 
 def assert_ratings_are_exact(spark, data_dir, max_vector_bikes):
-    rides = sql_rows(data_dir, f"SELECT rider_id, bike_id, laps FROM {KNOWN_SESSIONS} WHERE laps >= 10")
+    query = f"SELECT rider_id, bike_id, laps FROM {KNOWN_SESSIONS} WHERE laps >= 10"
+    rides = sql_rows(data_dir, query)
     pairs = [(("rider", str(rider)), ("bike", bike)) for rider, bike, _ in rides]
     counts = Counter(entity for pair in pairs for entity in pair)
     design = np.array([[entity in pair for entity in counts] for pair in pairs], dtype=float)
@@ -44,7 +45,8 @@ def assert_ratings_are_exact(spark, data_dir, max_vector_bikes):
     effects = np.linalg.solve(
         design.T @ design + 10 * np.eye(len(counts)), design.T @ (laps - laps.mean())
     )
-    found = {row[:2]: row[2:] for row in rows_of(rate(open_tables(spark, data_dir), max_vector_bikes))}
+    rated = rate(open_tables(spark, data_dir), max_vector_bikes)
+    found = {row[:2]: row[2:] for row in rows_of(rated)}
     assert {entity: count for entity, (count, _) in found.items()} == counts
     ratings = [found[entity][1] for entity in counts]
     assert ratings == pytest.approx(laps.mean() + effects, abs=1e-6, rel=1e-12)
@@ -143,7 +145,8 @@ def test_suggestions(spark, small_dir, tmp_path, logged):
         for picks in (suggested, popular)
     )
     assert hit_rate >= 1.5 * baseline
-    assert (logged()["hit_rate"], logged()["baseline_hit_rate"]) == pytest.approx((hit_rate, baseline))
+    assert logged()["hit_rate"] == pytest.approx(hit_rate)
+    assert logged()["baseline_hit_rate"] == pytest.approx(baseline)
     other_future = with_another_future(small_dir, tmp_path, CUTOFF)
     assert suggestions_and_history(spark, other_future)[0] == suggested
 
@@ -155,7 +158,8 @@ def test_suggestions_run_out_only_with_the_fleet(spark, odd_dir):
 
 def test_demand_forecast(spark, small_dir, tmp_path, logged):
     rows = sorted(rows_of(forecast_class_demand(spark, small_dir)))
-    rides = sql_rows(small_dir, "SELECT class_id, session_date::DATE FROM sessions JOIN riders USING (rider_id)")
+    query = "SELECT class_id, session_date::DATE FROM sessions JOIN riders USING (rider_id)"
+    rides = sql_rows(small_dir, query)
     demand = Counter(rides)
     recent = Counter(c for c, day in rides if date(2021, 7, 7) <= day <= date(2021, 8, 3))
     classes = sql_rows(small_dir, "SELECT class_id FROM classes")
@@ -171,7 +175,9 @@ def test_demand_forecast(spark, small_dir, tmp_path, logged):
     assert [row[3] for row in again] == [row[3] for row in rows]
 
 
-@pytest.mark.parametrize("job", [rider_segments, predict_laps, predict_rider_return, forecast_class_demand])
+@pytest.mark.parametrize(
+    "job", [rider_segments, predict_laps, predict_rider_return, forecast_class_demand]
+)
 def test_odd_rows_get_finite_answers(spark, odd_dir, job):
     answers = [row[-1] for row in rows_of(job(spark, odd_dir))]
     assert answers and all(0 <= answer < np.inf for answer in answers)

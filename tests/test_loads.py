@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelog import open_tables
-from ridelog.loads import raw_lines, staged_sessions, stock
+from ridelog.loads import raw_lines, stock
 from ridelog.loads.inserts import append_rows
+from ridelog.loads.staged_sessions import append_session_batches, load_rows, merge_rows
 from ridelog.operators.edits import apply_changes
 from ridelog.sources.batches import apply_batch
 from ridelog.sources.tables import read_table, small_table
@@ -20,19 +21,23 @@ RUN_DATE = date(2021, 9, 1)
 
 def test_an_insert_is_all_or_nothing_and_fills_only_omitted_dates(spark):
     tables = state_of(spark, bikes=[("001H-A", RUN_DATE)])
-    dated = small_table(spark, [(None, "002H-A"), (RUN_DATE, "001h-a")], "stable_date date, bike_id string")
+    rows = [(None, "002H-A"), (RUN_DATE, "001h-a")]
+    dated = small_table(spark, rows, "stable_date date, bike_id string")
     changes, violations = append_rows(tables, "bikes", dated)
     assert not changes.edits
-    assert {rule for rule, n in violations.items() if n} == {"NN_Bikes_StableDate", "PK_Bikes_BikeID"}
+    broken = {rule for rule, count in violations.items() if count}
+    assert broken == {"NN_Bikes_StableDate", "PK_Bikes_BikeID"}
 
     changes, _ = append_rows(tables, "bikes", small_table(spark, [("002H-A",)], "bike_id string"))
     today = spark.range(1).select(F.current_date()).first()[0]
-    assert_same_rows(apply_changes(tables, changes).bikes, [("001H-A", RUN_DATE), ("002H-A", today)])
+    fleet = apply_changes(tables, changes).bikes
+    assert_same_rows(fleet, [("001H-A", RUN_DATE), ("002H-A", today)])
 
 
 def test_inserted_riders_move_the_counter(spark):
     tables = state_of(spark)
-    changes, _ = append_rows(tables, "riders", small_table(spark, [(50, "Abcde")], "rider_id int, name string"))
+    rider = small_table(spark, [(50, "Abcde")], "rider_id int, name string")
+    changes, _ = append_rows(tables, "riders", rider)
     after = apply_changes(tables, changes)
     assert (rows_of(after.riders), after.next_rider_id) == ([(50, "Abcde", None)], 51)
 
@@ -83,13 +88,13 @@ def test_statements_equal_running_them_in_order(spark, request, tmp_path, folder
             appended |= keys
             sessions += [(time, rider, spellings[bike], laps) for time, rider, bike, laps in rows]
 
-    assert_same_rows(staged_sessions.append_session_batches(spark, data_dir, str(tmp_path)), expected)
+    assert_same_rows(append_session_batches(spark, data_dir, str(tmp_path)), expected)
     assert_same_rows(open_tables(spark, str(tmp_path)).sessions, sessions)
 
 
 def test_every_staged_row_is_loaded_once_or_quarantined(spark, tiny_dir, tmp_path):
     for _ in range(2):
-        run = apply_batch(spark, tiny_dir, str(tmp_path), staged_sessions.load_rows, "session_imports")
+        run = apply_batch(spark, tiny_dir, str(tmp_path), load_rows, "session_imports")
     tables = read_tables(tiny_dir)
     statuses = {import_id: rest for import_id, *rest in rows_of(run.result())}
     loaded, refused = [], []
@@ -104,8 +109,8 @@ def test_every_staged_row_is_loaded_once_or_quarantined(spark, tiny_dir, tmp_pat
 
 
 def test_merging_the_same_rows_again_changes_nothing(spark, odd_dir):
-    run = apply_batch(spark, odd_dir, None, staged_sessions.merge_rows, "session_imports")
-    again = staged_sessions.merge_rows(run.store.tables(), read_table(spark, odd_dir, "session_imports"))
+    run = apply_batch(spark, odd_dir, None, merge_rows, "session_imports")
+    again = merge_rows(run.store.tables(), read_table(spark, odd_dir, "session_imports"))
     assert not run.result("actions").isEmpty()
     assert again.results["actions"].isEmpty()
 
@@ -141,7 +146,8 @@ def test_text_files_are_numbered_in_reading_order_across_splits(spark, tmp_path)
 
 def test_session_files_are_read_from_a_folder(spark, odd_dir, tmp_path):
     (tmp_path / "raw").mkdir()
-    (tmp_path / "raw" / "day.csv").write_text("session_date,rider_id,bike_id,laps\n2018-10-1,10,001H-A,\n")
+    text = "session_date,rider_id,bike_id,laps\n2018-10-1,10,001H-A,\n"
+    (tmp_path / "raw" / "day.csv").write_text(text)
     store_dir = str(tmp_path / "store")
     read = raw_lines.read_session_files(spark, odd_dir, store_dir, text_dir=str(tmp_path / "raw"))
     typed = (2, datetime(2018, 10, 1), 10, "001H-A", None)

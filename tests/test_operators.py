@@ -56,12 +56,15 @@ def test_hot_keys_are_spread_over_tasks(spark, skewed, as_if_large, uncoalesced)
 @few_examples
 @given(
     st.lists(
-        st.tuples(st.sampled_from([None, 1, 1, 1, 2]), st.integers(-9, 9), st.none() | st.integers(0, 9)),
+        st.tuples(
+            st.sampled_from([None, 1, 1, 1, 2]), st.integers(-9, 9), st.none() | st.integers(0, 9)
+        ),
         min_size=20,
     )
 )
 def test_running_totals_equal_brute_force(spark, as_if_large, rows):
-    groups = OrderedGroups.of(small_table(spark, rows, "k int, at long, v long"), ["k"], "at", ties=True)
+    table = small_table(spark, rows, "k int, at long, v long")
+    groups = OrderedGroups.of(table, ["k"], "at", ties=True)
     result = groups.before(high=highest("v")).through(sum=total("v")).after(low=lowest("v"))
 
     def over(aggregate, key, wanted):

@@ -137,9 +137,15 @@ def test_summary_modes(spark, tables, class_id, rider_id, code, text, riders):
 
 @pytest.mark.parametrize(
     ("class_id", "rider_id", "code", "sizes"),
-    [("MotoGP", 10, 0, [1, 3, 1]), ("vet", 10, 0, [0] * 3), ("no", None, 0, [0] * 3), (None, 10, -1, [0] * 3)],
+    [
+        ("MotoGP", 10, 0, [1, 3, 1]),
+        ("vet", 10, 0, [0, 0, 0]),
+        ("no", None, 0, [0, 0, 0]),
+        (None, 10, -1, [0, 0, 0]),
+    ],
 )
 def test_drill_down_modes(tables, class_id, rider_id, code, sizes):
     status, *sets = class_info(tables, class_id, rider_id)
     assert (status.return_code, [rows.count() for rows in sets]) == (code, sizes)
-    assert [rows.columns for rows in sets] == [tables[n].columns for n in ("riders", "sessions", "bikes")]
+    for rows, name in zip(sets, ("riders", "sessions", "bikes")):
+        assert rows.columns == tables[name].columns

@@ -81,7 +81,8 @@ def test_a_failed_write_publishes_nothing(spark, data_dir, store_dir):
     store = Store(spark, store_dir, start_from=data_dir)
     store.commit("start", Changes())
     failing = store.read("sessions").withColumn("laps", F.raise_error("disk full").cast("int"))
-    edits = {"riders": Edit(remove=store.read("riders").select("rider_id")), "sessions": Edit(failing)}
+    everyone = store.read("riders").select("rider_id")
+    edits = {"riders": Edit(remove=everyone), "sessions": Edit(add=failing)}
     with pytest.raises(PySparkException):
         store.commit("broken", Changes(edits))
     assert_same_rows(open_tables(spark, store_dir).riders, RIDERS)
@@ -121,8 +122,8 @@ def test_exporting_a_month_again_replaces_only_that_month(spark, data_dir, tmp_p
     months = sorted(path.name for path in Path(export_dir).glob("session_month=*"))
     assert months == ["session_month=2020-05-01", "session_month=2020-06-01"]
 
-    corrected = (*MAY[:3], 30)
-    newer = write_tables(tmp_path / "newer", sessions=[corrected, (datetime(2020, 7, 1), 1, "x", 1)])
+    corrected, july = (*MAY[:3], 30), (datetime(2020, 7, 1), *MAY[1:])
+    newer = write_tables(tmp_path / "newer", sessions=[corrected, july])
     for month, expected in (date(2020, 5, 20), [corrected, JUNE]), (date(2020, 6, 1), [corrected]):
         exported = rows_of(export_session_details(spark, newer, export_dir, month))
         assert_same_rows([row[:4] for row in exported], expected)

@@ -14,7 +14,8 @@ from tests.support.tables import assert_same_rows, read_tables, rows_of, write_t
 
 def test_only_constraints_that_hold_are_adopted(spark, odd_dir, tmp_path):
     findings = audit_constraints(spark, odd_dir, str(tmp_path))
-    assert_same_rows(Store(spark, str(tmp_path)).read("constraints"), [("PK_Riders_RidersID", "riders")])
+    adopted = Store(spark, str(tmp_path)).read("constraints")
+    assert_same_rows(adopted, [("PK_Riders_RidersID", "riders")])
     with pytest.raises(ConstraintViolation, match="CHK_Bikes_BikeID: 3 rows"):
         require_clean(findings)
 
@@ -43,7 +44,8 @@ def test_a_refreshed_summary_equals_a_new_one(spark, tmp_path):
         tmp_path / "second",
         lap_requests=[(3, 11, "001H-A", start, None, None), (4, 99, "001H-A", start, None, None)],
     )
-    for day, changed in (first_day, (10, 20, 20, 20, 30, 30, 30)), (second_day, (11, 20, 20, 20, 0, 0, 0)):
+    changes = {first_day: (10, 20, 20, 20, 30, 30, 30), second_day: (11, 20, 20, 20, 0, 0, 0)}
+    for day, changed in changes.items():
         for _ in range(2):
             assert_same_rows(refresh_class_summary(spark, day, store_dir), [changed])
         store = Store(spark, store_dir)
