@@ -12,7 +12,7 @@ from ridelog.model import SEASON_CLOSE
 from ridelog.operators.joins import flag_present, lookup, stack_labelled
 from ridelog.relations import class_spellings, enrolled_riders, with_class_key, with_rider_class
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import open_tables
+from ridelog.store import open_tables
 
 _WEEK = 7
 

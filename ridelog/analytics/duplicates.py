@@ -7,7 +7,7 @@ from ridelog.functions.text import plain_name
 from ridelog.operators.components import connected_components
 from ridelog.operators.joins import lookup
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import open_tables
+from ridelog.store import open_tables
 
 _NAME = ["class_id", "plain_name"]
 

@@ -11,8 +11,8 @@ from ridelog.functions.dates import month_start
 from ridelog.model import SLOT, Changes, Edit
 from ridelog.operators.bloom import build_filter, probe_filter
 from ridelog.relations import with_bike_key, with_rider_class
-from ridelog.sources.store import Store, open_tables
 from ridelog.sources.tables import read_table
+from ridelog.store import Store, open_tables
 from ridelog.writes.bookings import wanted_slots
 
 SCREEN = "clash_screen"

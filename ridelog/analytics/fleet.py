@@ -8,8 +8,8 @@ from ridelog.functions.measures import or_zero, sum_or_zero
 from ridelog.model import SLOT
 from ridelog.operators.joins import stack
 from ridelog.relations import with_bike_key
-from ridelog.sources.store import open_tables
 from ridelog.sources.tables import small_table
+from ridelog.store import open_tables
 
 _NOON = 12
 

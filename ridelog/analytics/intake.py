@@ -12,8 +12,8 @@ from ridelog.operators.joins import lookup, stack, stack_labelled
 from ridelog.operators.ordered import OrderedGroups, lowest
 from ridelog.relations import bike_spellings, class_spellings, with_bike_key
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import open_tables
 from ridelog.sources.tables import read_table
+from ridelog.store import open_tables
 from ridelog.writes.bookings import screen_bookings, slot_winners, wanted_slots, with_booking_code
 
 

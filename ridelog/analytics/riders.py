@@ -11,7 +11,7 @@ from ridelog.integrity.rules import SESSION_DATE
 from ridelog.model import SESSION_COLUMNS
 from ridelog.operators.intervals import with_runs
 from ridelog.operators.ordered import OrderedGroups, highest
-from ridelog.sources.store import open_tables
+from ridelog.store import open_tables
 
 VISIT_BREAK = timedelta(hours=2)
 
@@ -32,8 +32,9 @@ def personal_bests(spark: SparkSession, data_dir: str) -> DataFrame:
 def rider_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rider's sessions grouped into visits, which a break of more than two hours ends."""
     timed = open_tables(spark, data_dir).sessions.withColumn("at", micros("session_date"))
+    gap = VISIT_BREAK // timedelta(microseconds=1)
     return (
-        with_runs(timed, ["rider_id"], "at", "at", gap=VISIT_BREAK // timedelta.resolution)
+        with_runs(timed, ["rider_id"], "at", "at", gap, tiebreak="bike_id")
         .groupBy("rider_id", "run")
         .agg(
             F.min("session_date").alias("visit_start"),

@@ -12,7 +12,7 @@ from ridelog.operators.ordered import OrderedGroups, total
 from ridelog.plans.setup import write_snapshot
 from ridelog.relations import session_counts
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import Store, open_tables
+from ridelog.store import Store, open_tables
 
 
 def draw_riders(tables: Tables, one_in: int, seed: int) -> Tables:

@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 
 from ridelog.model import Changes
 from ridelog.sources.files import fingerprint
-from ridelog.sources.store import Run, Store
 from ridelog.sources.tables import read_table, table_path
+from ridelog.store import Run, Store
 
 
 def apply_batch(

@@ -11,7 +11,7 @@ from ridelog.integrity.rules import CONSTRAINTS, Rule, tally
 from ridelog.model import Changes, Edit, Tables
 from ridelog.operators.joins import stack_labelled
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import Store
+from ridelog.store import Store
 
 
 class ConstraintViolation(ValueError):

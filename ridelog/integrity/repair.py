@@ -15,7 +15,7 @@ from ridelog.operators.edits import apply_changes
 from ridelog.operators.joins import lookup, stack_labelled
 from ridelog.relations import class_spellings, with_bike_key, with_class_key
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import Store
+from ridelog.store import Store
 
 
 def _judged_riders(tables: Tables) -> DataFrame:

@@ -10,8 +10,8 @@ from ridelog.model import ID_WIDTH, NAME_WIDTH, SESSION_KEY, SESSION_MATCH
 from ridelog.operators import constraints
 from ridelog.operators.joins import lookup, narrow, stack_labelled
 from ridelog.relations import with_bike_key
-from ridelog.sources.store import open_tables
 from ridelog.sources.tables import read_table
+from ridelog.store import open_tables
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

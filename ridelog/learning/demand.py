@@ -16,7 +16,7 @@ from ridelog.learning.evaluation import publish
 from ridelog.model import SEASON_CLOSE, Tables
 from ridelog.relations import enrolled_riders, with_rider_class
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import Store
+from ridelog.store import Store
 
 HORIZON_DAYS = 28
 FORECAST_START = SEASON_CLOSE - timedelta(days=HORIZON_DAYS)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from ridelog.model import Changes
-from ridelog.sources.store import Store
+from ridelog.store import Store
 
 log = logging.getLogger(__name__)
 

@@ -19,7 +19,7 @@ from ridelog.model import BOOKED_LAPS, MIN_LAPS, SESSION_COLUMNS
 from ridelog.operators.joins import lookup
 from ridelog.relations import with_rider_class
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import Store
+from ridelog.store import Store
 
 # Each stage's feature, and the number of sessions at which a group's effect is half believed.
 _STAGES = {"class_id": 5.0, "hour_of_week": 30.0, "bike_id": 15.0, "rider_id": 1.0}

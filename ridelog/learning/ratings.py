@@ -20,7 +20,7 @@ from ridelog.model import Tables
 from ridelog.operators.joins import lookup, stack_labelled
 from ridelog.operators.ordered import assign_identity
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import open_tables
+from ridelog.store import open_tables
 
 PENALTY = 10.0
 # The largest error that any effect may have.

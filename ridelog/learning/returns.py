@@ -13,7 +13,7 @@ from ridelog.functions.dates import day_literal
 from ridelog.learning.evaluation import CUTOFF, publish
 from ridelog.model import Tables
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import Store
+from ridelog.store import Store
 
 HORIZON_MONTHS = 6
 

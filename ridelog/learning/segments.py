@@ -11,7 +11,7 @@ from ridelog.functions.dates import day_literal
 from ridelog.integrity.rules import SESSION_DATE, SESSION_LAPS
 from ridelog.model import SEASON_CLOSE, Tables
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import open_tables
+from ridelog.store import open_tables
 
 
 def rider_habits(tables: Tables, run_date: date) -> DataFrame:

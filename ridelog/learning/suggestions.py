@@ -20,7 +20,7 @@ from ridelog.model import Tables
 from ridelog.operators.joins import lookup, stack
 from ridelog.operators.ordered import OrderedGroups, total
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import Store
+from ridelog.store import Store
 
 
 class Suggestions(NamedTuple):
@@ -50,7 +50,7 @@ def suggest(bikes: DataFrame, history: DataFrame, places: int) -> Suggestions:
     """The best untried bikes of each rider in `history`.
 
     Riders are never paired with the fleet: the best untried bikes are the first gaps among the
-    chart positions of the tried ones.
+    chart positions of the tried ones, of which there are no more than the fleet has bikes.
     """
     votes = materialize(history.groupBy("peers", "bike_id").agg((-F.count("*")).alias("standing")))
     overall = votes.groupBy("bike_id").agg(F.sum("standing").alias("standing"))

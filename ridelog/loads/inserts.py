@@ -13,6 +13,8 @@ from ridelog.functions.dates import day_literal
 from ridelog.integrity.rules import COLUMN_RULES, CONSTRAINTS, PrimaryKey, tally
 from ridelog.model import SCHEMAS, Changes, Edit, Tables
 from ridelog.operators.first_come import first_for_free_keys
+from ridelog.operators.joins import lookup
+from ridelog.relations import bike_spellings, class_spellings, with_bike_key, with_class_key
 from ridelog.sources.scratch import materialize
 
 LOADED = "loaded"
@@ -30,6 +32,17 @@ def fill_defaults(name: str, rows: DataFrame, run_date: date | None = None) -> D
     return rows.to(SCHEMAS[name])
 
 
+def _in_parent_spelling(tables: Tables, name: str, rows: DataFrame) -> DataFrame:
+    """Spell text ids as the parent table does, so that stored tables join on plain equality."""
+    if name == "riders":
+        found = lookup(with_class_key(rows), class_spellings(tables.classes), "class_key")
+        return found.withColumn("class_id", F.col("stored_class_id"))
+    if name == "sessions":
+        found = lookup(with_bike_key(rows), bike_spellings(tables.bikes), "bike_key")
+        return found.withColumn("bike_id", F.col("stored_bike_id"))
+    return rows
+
+
 def counter_after(tables: Tables, new_riders: DataFrame) -> int:
     """The next rider id once riders that bring their own ids are stored."""
     highest = new_riders.agg(F.max("rider_id")).first()[0]
@@ -53,7 +66,8 @@ def append_rows(
     if any(violations.values()):
         return Changes(), violations
     counter = counter_after(tables, rows) if name == "riders" else None
-    return Changes({name: Edit(add=rows)}, next_rider_id=counter), violations
+    added = _in_parent_spelling(tables, name, rows).select(rows.columns)
+    return Changes({name: Edit(add=added)}, next_rider_id=counter), violations
 
 
 def admit_first(

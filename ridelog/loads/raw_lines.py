@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelog.batches import apply_batch
 from ridelog.functions import parsing
 from ridelog.functions.guards import first_match
 from ridelog.functions.text import text_length
@@ -23,6 +24,7 @@ from ridelog.loads.inserts import (
     default_stable_date,
     split_loaded,
 )
+from ridelog.loads.text_files import read_text_files
 from ridelog.model import (
     ID_WIDTH,
     NAME_WIDTH,
@@ -35,11 +37,9 @@ from ridelog.model import (
 )
 from ridelog.operators.joins import lookup
 from ridelog.relations import class_spellings, with_bike_key, with_class_key
-from ridelog.sources.batches import apply_batch
 from ridelog.sources.files import fingerprint
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import Run, Store
-from ridelog.sources.text_files import read_text_files
+from ridelog.store import Run, Store
 
 _ORIGIN = ["line_id", "file_name", "line"]
 
@@ -194,8 +194,18 @@ def import_bikes(
     data_dir: str,
     store_dir: str | None = None,
     text_dir: str | None = None,
-    run_date: date | None = SEASON_CLOSE,
+    run_date: date | None = None,
 ) -> DataFrame:
-    """Import raw fleet lists under the id pattern and key and return each line's status."""
+    """Import raw fleet lists under the id pattern and key and return each line's status.
+
+    An omitted date becomes the run date, which is today by default.
+    """
     run = _import(spark, data_dir, store_dir, text_dir, "bikes", load_bike_lines, run_date=run_date)
     return run.result()
+
+
+def import_bikes_at_season_close(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """`import_bikes` as of the close of the stored season, whichever day it is run on."""
+    return import_bikes(spark, data_dir, store_dir, run_date=SEASON_CLOSE)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelog.batches import apply_batch
 from ridelog.functions.guards import first_match
 from ridelog.functions.text import text_length
 from ridelog.integrity.rules import SESSION_DATE, SESSION_LAPS
@@ -21,7 +22,6 @@ from ridelog.model import (
 from ridelog.operators.bundles import granted_bundles
 from ridelog.operators.joins import lookup, narrow
 from ridelog.relations import with_bike_key, with_parents
-from ridelog.sources.batches import apply_batch
 from ridelog.sources.scratch import materialize
 from ridelog.sources.tables import small_table
 

@@ -13,8 +13,8 @@ from ridelog.messages import OK, POPULATE_BIKES, POPULATE_CLASS, RULE_BROKEN, St
 from ridelog.model import SCHEMAS, SEASON_CLOSE, Changes, Edit, Tables
 from ridelog.operators.joins import flag_present, stack
 from ridelog.relations import bike_spellings, with_bike_key
-from ridelog.sources.store import Store, open_tables
 from ridelog.sources.tables import small_table
+from ridelog.store import Store, open_tables
 
 # Ids and descriptions of the stock classes, spelled as existing stores hold them.
 STOCK_CLASSES = (
@@ -83,12 +83,12 @@ def populate_classes(
 
 
 def populate_bikes(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None = None,
-    run_date: date | None = SEASON_CLOSE,
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
-    """Load the stock bikes and return the fleet, marking the added ones, with the call's status."""
+    """Load the stock bikes and return the fleet, marking the added ones, with the call's status.
+
+    They are stabled on the run date, which is today by default.
+    """
     store = Store(spark, store_dir, start_from=data_dir)
     changes, status = stock_bikes(store.tables(), run_date)
     run = store.commit("stock_bikes", Changes(changes.edits, {"added": changes.edits["bikes"].add}))
@@ -96,6 +96,13 @@ def populate_bikes(
     return fleet.withColumns(status.columns())
 
 
+def populate_bikes_at_season_close(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """`populate_bikes` as of the close of the stored season, whichever day it is run on."""
+    return populate_bikes(spark, data_dir, store_dir, run_date=SEASON_CLOSE)
+
+
 def generate_bike_ids(spark: SparkSession, data_dir: str, numbers: int = BIKE_NUMBERS) -> DataFrame:
     """Every possible bike id in the order of issue, marking those that the fleet uses."""
     return bike_ids_in_use(open_tables(spark, data_dir).bikes, numbers)

@@ -14,8 +14,8 @@ from ridelog.operators.edits import delete_by_key, update_by_key
 from ridelog.operators.joins import lookup, narrow
 from ridelog.operators.ordered import assign_identity
 from ridelog.relations import with_bike_key
-from ridelog.sources.store import open_tables
 from ridelog.sources.tables import read_table
+from ridelog.store import open_tables
 from ridelog.writes.bookings import screen_bookings, wanted_slots
 from ridelog.writes.laps import lap_calls, named_sessions
 

@@ -16,7 +16,7 @@ from ridelog.operators.joins import lookup
 from ridelog.relations import enrolled_riders, session_counts
 from ridelog.reports.calls import DEFAULT_CLASS, matching
 from ridelog.reports.class_summary import lap_totals
-from ridelog.sources.store import open_tables
+from ridelog.store import open_tables
 
 
 def table_rows(spark: SparkSession, data_dir: str, table: str = "sessions") -> DataFrame:

@@ -25,7 +25,7 @@ FIRST_RIDER_ID = 10
 OPENING_DAY = date(2017, 9, 1)
 FIRST_BOOKING_DAY = date(2017, 9, 2)
 
-# The first day after the stored season. Jobs run as of this day unless they are given another.
+# The first day after the stored season. Reports look back from it unless given another day.
 SEASON_CLOSE = date(2021, 9, 1)
 
 _TEXT, _INT, _LONG, _TIME = T.StringType(), T.IntegerType(), T.LongType(), T.TimestampNTZType()

@@ -12,14 +12,17 @@ from ridelog.operators.ordered import OrderedGroups, highest, total
 from ridelog.sources.scratch import materialize, materialize_all
 
 
-def with_runs(rows: DataFrame, keys: Sequence[str], start: str, end: str, gap: int) -> DataFrame:
+def with_runs(
+    rows: DataFrame, keys: Sequence[str], start: str, end: str, gap: int, tiebreak: str
+) -> DataFrame:
     """Add `run`, the first `start` of each row's run; only a break of more than `gap` ends one.
 
-    For moments rather than intervals, give the same column as `start` and `end`.
+    For moments rather than intervals, give the same column as `start` and `end`. The column
+    `tiebreak` tells apart the rows of a key that start together.
     """
     opens = F.isnull("_reach") | (F.col(start) - F.col("_reach") > gap)
     return (
-        OrderedGroups.of(rows, keys, start, ties=True)
+        OrderedGroups.of(rows, keys, [start, tiebreak])
         .before(_reach=highest(end))
         .through(run=highest(F.when(opens, F.col(start))))
         .rows()

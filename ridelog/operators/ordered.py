@@ -63,9 +63,9 @@ class OrderedGroups:
         ties: bool = False,
         skewed_like: DataFrame | None = None,
     ) -> OrderedGroups:
-        """Group rows by `keys`, which may be empty, and order them by non-null numbers.
+        """Group rows by `keys`, which may be empty, and order them by numbers or text.
 
-        With `ties`, the order is one column, and rows that are equal in it are neither before
+        With `ties`, the order is one whole number, and rows that are equal in it are neither before
         nor after each other; without, they fall in any order. `rows` is read more than once, so
         pass a scan or a materialized table. Hot groups are found in `skewed_like` if given.
         """

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridelog.batches import apply_batch
 from ridelog.functions.measures import or_zero
 from ridelog.model import Tables
 from ridelog.reports.class_summary import lap_totals
-from ridelog.sources.batches import apply_batch
 from ridelog.sources.scratch import new_folder
-from ridelog.sources.store import open_tables
+from ridelog.store import open_tables
 from ridelog.writes.bookings import book_sessions
 from ridelog.writes.laps import record_laps
 from ridelog.writes.registrations import register_riders

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelog.batches import apply_batch
 from ridelog.messages import ADD_SESSION, REMOVE_CLASS, REMOVE_RIDER, UPDATE_SESSION
 from ridelog.model import RIDER_COLUMNS, SESSION_KEY, Changes, Edit, Tables
 from ridelog.operators.edits import delete_by_key, update_by_key
 from ridelog.operators.joins import lookup, stack_labelled
 from ridelog.plans.history import CallLog, History, alive, never, plain_seq, trace_history
 from ridelog.plans.nightly import closing_report
-from ridelog.sources.batches import apply_batch
 from ridelog.writes import removals
 from ridelog.writes.bookings import booked_sessions
 from ridelog.writes.laps import final_laps

@@ -28,8 +28,8 @@ from ridelog.relations import with_class_key
 from ridelog.reports.calls import report_calls
 from ridelog.reports.class_summary import summary_code
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import open_tables
 from ridelog.sources.tables import read_table
+from ridelog.store import open_tables
 from ridelog.writes.bookings import booked_sessions
 from ridelog.writes.laps import lap_versions
 

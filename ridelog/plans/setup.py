@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ridelog.loads.stock import stock_bikes, stock_classes
 from ridelog.model import FIRST_RIDER_ID, SCHEMAS, STORE_TABLES, Changes, Edit, Tables
 from ridelog.operators.joins import stack_labelled
-from ridelog.sources.store import Store, open_tables
 from ridelog.sources.tables import small_table
+from ridelog.store import Store, open_tables
 
 # Stored in this order, a rider's sessions lie together: Parquet statistics skip the rest for a
 # lookup by rider and bike, and removing a rider rewrites few files.

@@ -15,8 +15,8 @@ from ridelog.operators.joins import flag_present, lookup, narrow, stack_labelled
 from ridelog.relations import with_class_key
 from ridelog.reports.calls import DEFAULT_CLASS, matching, report_calls
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import open_tables
 from ridelog.sources.tables import read_table
+from ridelog.store import open_tables
 
 log = logging.getLogger(__name__)
 

@@ -20,8 +20,8 @@ from ridelog.model import Tables
 from ridelog.operators.joins import flag_present, lookup, narrow
 from ridelog.relations import class_spellings, session_counts
 from ridelog.reports.calls import DEFAULT_CLASS, matching, report_calls
-from ridelog.sources.store import open_tables
 from ridelog.sources.tables import read_table
+from ridelog.store import open_tables
 
 log = logging.getLogger(__name__)
 

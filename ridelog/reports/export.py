@@ -12,7 +12,7 @@ from ridelog.model import SESSION_COLUMNS, Tables
 from ridelog.operators.joins import lookup
 from ridelog.sources.partitioned import read_partitions, write_partitions
 from ridelog.sources.scratch import new_folder
-from ridelog.sources.store import open_tables
+from ridelog.store import open_tables
 
 
 def session_details(tables: Tables, sessions: DataFrame) -> DataFrame:

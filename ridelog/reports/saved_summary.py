@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelog.batches import apply_batch
 from ridelog.model import Changes, Edit, Tables
 from ridelog.operators.edits import apply_edit
 from ridelog.operators.joins import narrow, stack
 from ridelog.reports.class_summary import figures, lap_totals, merged_totals
-from ridelog.sources.batches import apply_batch
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import Store
+from ridelog.store import Store
 from ridelog.writes.laps import record_laps
 
 SUMMARY = "rider_summary"

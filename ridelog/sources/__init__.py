@@ -1 +1 @@
-"""Where rows come from and go to: input tables, raw files, scratch tables and the store."""
+"""Where rows come from and go to: input tables, scratch tables and exports."""

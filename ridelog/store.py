@@ -70,7 +70,7 @@ class Store:
     """The store at `root`, or a trial store in scratch space if no root is given.
 
     A store that has no version yet starts from the tables in `start_from`. It lists their files
-    instead of copying them and never changes them; a snapshot makes it independent of them.
+    instead of copying them and never changes them; compacting makes it independent of them.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, start_from: str | None = None):
@@ -153,8 +153,10 @@ class Store:
         if edit.replace or name not in self:
             kept, rows = [], edit.add
         else:
-            stored = self.read(name)
-            kept, touched = _split_files(stored, self._contents.tables[name]["paths"], edit.remove)
+            stored, entry = self.read(name), self._contents.tables[name]
+            kept, touched = _split_files(stored, entry["paths"], edit.remove)
+            if not touched and edit.add is None:
+                return entry
             rows = apply_edit(read_parquet(self.spark, stored.schema, touched), edit)
         folder = f"{self.root}/{name}/{self.version + 1}-{uuid4().hex}"
         rows.write.parquet(folder)

@@ -17,8 +17,8 @@ from ridelog.relations import with_rider_class
 from ridelog.reports.class_summary import lap_totals
 from ridelog.reports.saved_summary import SUMMARY, save_summary, update_summary
 from ridelog.sources.scratch import materialize, materialize_all
-from ridelog.sources.store import Store
 from ridelog.sources.tables import stream_table
+from ridelog.store import Store
 from ridelog.streaming.runner import follow, unseen, upsert, with_earlier
 
 DEMAND = "booking_demand"
@@ -70,6 +70,7 @@ def take_retries(store: Store, requests: DataFrame) -> Changes:
     sent = _naming_a_session(requests).where(F.isnotnull("sent_at"))
     fresh = materialize(unseen(store, sent, _COUNTED_FOR_BURSTS))
     single = fresh.select(
+        "seq",
         *SESSION_MATCH,
         F.col("sent_at").alias("burst_start"),
         F.col("sent_at").alias("burst_end"),
@@ -78,8 +79,9 @@ def take_retries(store: Store, requests: DataFrame) -> Changes:
     parts = with_earlier(store, BURSTS, single, SESSION_MATCH).withColumns(
         {"start": micros("burst_start"), "end": micros("burst_end")}
     )
+    gap = BURST_BREAK // timedelta(microseconds=1)
     bursts = (
-        with_runs(parts, SESSION_MATCH, "start", "end", gap=BURST_BREAK // timedelta.resolution)
+        with_runs(parts, SESSION_MATCH, "start", "end", gap, tiebreak="seq")
         .groupBy(*SESSION_MATCH, "run")
         .agg(
             F.min("burst_start").alias("burst_start"),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ridelog.model import Changes, Edit
 from ridelog.operators.joins import lookup
 from ridelog.sources.scratch import materialize, scratch_scope
-from ridelog.sources.store import Store
 from ridelog.sources.tables import small_table
+from ridelog.store import Store
 
 
 def follow(

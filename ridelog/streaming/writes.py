@@ -11,8 +11,8 @@ from ridelog.model import SESSION_KEY, SESSION_MATCH, SLOT, Changes, Edit
 from ridelog.operators.joins import lookup, stack
 from ridelog.relations import with_bike_key
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import Store
 from ridelog.sources.tables import stream_table
+from ridelog.store import Store
 from ridelog.streaming.runner import follow, unseen, upsert, with_earlier
 from ridelog.writes import bookings, laps, removals
 from ridelog.writes.registrations import register_riders

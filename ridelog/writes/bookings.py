@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelog.batches import apply_batch
 from ridelog.functions.dates import midnight
 from ridelog.functions.guards import first_match
 from ridelog.messages import ADD_SESSION, OK, RULE_BROKEN
@@ -21,7 +22,6 @@ from ridelog.model import (
 )
 from ridelog.operators.first_come import first_for_free_keys
 from ridelog.relations import with_bike_key, with_parents
-from ridelog.sources.batches import apply_batch
 from ridelog.sources.scratch import materialize
 
 SLOT_TAKEN = -6

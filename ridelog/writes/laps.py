@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelog.batches import apply_batch
 from ridelog.functions.guards import first_match
 from ridelog.functions.measures import or_zero
 from ridelog.functions.text import argument_key
@@ -14,7 +15,6 @@ from ridelog.model import SESSION_COLUMNS, SESSION_KEY, SESSION_MATCH, Changes,
 from ridelog.operators.joins import lookup
 from ridelog.operators.ordered import OrderedGroups, highest, lowest, total
 from ridelog.relations import with_bike_key
-from ridelog.sources.batches import apply_batch
 from ridelog.sources.scratch import materialize
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelog.batches import apply_batch
 from ridelog.functions.guards import first_match
 from ridelog.functions.text import argument_key
 from ridelog.integrity.rules import NAME_LENGTH
@@ -13,7 +14,6 @@ from ridelog.model import ID_WIDTH, NAME_WIDTH, RIDER_COLUMNS, Changes, Edit, Ta
 from ridelog.operators.joins import lookup
 from ridelog.operators.ordered import assign_identity
 from ridelog.relations import class_spellings
-from ridelog.sources.batches import apply_batch
 from ridelog.sources.scratch import materialize
 
 

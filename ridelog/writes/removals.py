@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelog.batches import apply_batch
 from ridelog.functions.guards import first_match
 from ridelog.functions.measures import or_zero
 from ridelog.functions.text import argument_key
@@ -12,9 +13,8 @@ from ridelog.messages import OK, REMOVE_CLASS, REMOVE_RIDER, RULE_BROKEN
 from ridelog.model import Changes, Edit, Tables
 from ridelog.operators.joins import lookup, narrow, stack_labelled
 from ridelog.relations import session_counts, with_class_key
-from ridelog.sources.batches import apply_batch
 from ridelog.sources.scratch import materialize
-from ridelog.sources.store import Store
+from ridelog.store import Store
 
 
 def rider_removal_code(exists: Column, succeeds: Column) -> Column:

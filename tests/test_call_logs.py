@@ -5,12 +5,12 @@ from datetime import date, datetime
 import pytest
 
 from ridelog import Store
+from ridelog.batches import apply_batch
 from ridelog.model import STORE_TABLES
 from ridelog.plans import nightly
 from ridelog.plans.history import CallLog
 from ridelog.plans.replay import replay_call_outcomes, replay_calls
 from ridelog.plans.reports_as_of import replay_reports_as_of
-from ridelog.sources.batches import apply_batch
 from tests.support.odd_rows import odd_tables
 from tests.support.one_by_one import Track, in_one_order, table_after_table
 from tests.support.tables import assert_same_rows, read_tables, write_tables

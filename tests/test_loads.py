@@ -6,15 +6,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelog import open_tables
+from ridelog.batches import apply_batch
 from ridelog.loads import raw_lines, stock
 from ridelog.loads.inserts import append_rows
-from ridelog.loads.staged_sessions import append_session_batches, load_rows, merge_rows
+from ridelog.loads.staged_sessions import (
+    append_all_staged,
+    append_session_batches,
+    load_rows,
+    merge_rows,
+)
+from ridelog.loads.text_files import read_text_files
 from ridelog.operators.edits import apply_changes
-from ridelog.sources.batches import apply_batch
 from ridelog.sources.tables import read_table, small_table
-from ridelog.sources.text_files import read_text_files
 from tests.support.one_by_one import key
-from tests.support.tables import assert_same_rows, read_tables, rows_of, settings, state_of
+from tests.support.tables import (
+    assert_same_rows,
+    read_tables,
+    rows_of,
+    settings,
+    state_of,
+    write_tables,
+)
 
 RUN_DATE = date(2021, 9, 1)
 
@@ -42,6 +54,18 @@ def test_inserted_riders_move_the_counter(spark):
     assert (rows_of(after.riders), after.next_rider_id) == ([(50, "Abcde", None)], 51)
 
 
+def test_clean_staged_rows_go_in_as_one_statement(spark, tmp_path):
+    start, store_dir = datetime(2020, 1, 1), str(tmp_path / "store")
+    data_dir = write_tables(
+        tmp_path / "data",
+        riders=[(10, "Some Rider", None)],
+        bikes=[("001H-A", RUN_DATE)],
+        session_imports=[(1, 1, start, 10, "001h-a  ", None)],
+    )
+    assert all(inserted for *_, inserted in rows_of(append_all_staged(spark, data_dir, store_dir)))
+    assert_same_rows(open_tables(spark, store_dir).sessions, [(start, 10, "001H-A", None)])
+
+
 def test_stock_classes_are_refused_whole(spark):
     changes, status = stock.stock_classes(state_of(spark, classes=[("MOTO_2", "Taken")]))
     assert (status.return_code, changes.edits) == (-100, {})

@@ -86,7 +86,7 @@ def test_identity_counts_only_the_chosen_rows(spark):
 def test_runs_break_only_after_more_than_the_gap(spark, as_if_large):
     spans = [(0, 20), (2, 3), (2, 2), (25, 25), (31, 31), (31, 40), (45, 45), (51, 51)]
     rows = small_table(spark, spans, "start long, end long").withColumn("key", F.lit("a"))
-    runs = with_runs(rows, ["key"], "start", "end", gap=5).drop("key")
+    runs = with_runs(rows, ["key"], "start", "end", gap=5, tiebreak="end").drop("key")
     assert_same_rows(runs, [(*span, run) for span, run in zip(spans, [0, 0, 0, 0, 31, 31, 31, 51])])
 
 
