@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ridelog.functions.bike_ids import bike_id_parts
 from ridelog.functions.measures import or_zero, sum_or_zero
 from ridelog.model import SLOT
-from ridelog.operators.joins import stack
+from ridelog.operators.joins import lookup, stack
 from ridelog.relations import with_bike_key
+from ridelog.sources.scratch import materialize
 from ridelog.sources.tables import small_table
 from ridelog.store import open_tables
 
@@ -75,9 +76,15 @@ def brand_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def double_booked_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bikes stored with several riders at one instant, which the key allows but booking forbids."""
+    """Bikes stored with several riders at one instant, which the key allows but booking forbids.
+
+    A slot is shared if its lowest and highest rider differ. That takes one narrow shuffle, and
+    only the sessions of shared slots go through the two that a distinct count needs.
+    """
+    sessions = with_bike_key(open_tables(spark, data_dir).sessions).drop("laps")
+    slots = sessions.groupBy(SLOT).agg((F.min("rider_id") < F.max("rider_id")).alias("shared"))
     return (
-        with_bike_key(open_tables(spark, data_dir).sessions)
+        lookup(sessions, materialize(slots.where("shared")), SLOT, "left_semi")
         .groupBy(SLOT)
         .agg(
             F.min("bike_id").alias("bike_id"),
@@ -85,6 +92,5 @@ def double_booked_slots(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("rider_id").alias("first_rider_id"),
             F.max("rider_id").alias("last_rider_id"),
         )
-        .where(F.col("rider_count") > 1)
         .select("bike_id", "session_date", "rider_count", "first_rider_id", "last_rider_id")
     )

@@ -33,18 +33,15 @@ def rider_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rider's sessions grouped into visits, which a break of more than two hours ends."""
     timed = open_tables(spark, data_dir).sessions.withColumn("at", micros("session_date"))
     gap = VISIT_BREAK // timedelta(microseconds=1)
-    return (
-        with_runs(timed, ["rider_id"], "at", "at", gap, tiebreak="bike_id")
-        .groupBy("rider_id", "run")
-        .agg(
-            F.min("session_date").alias("visit_start"),
-            F.max("session_date").alias("visit_end"),
-            F.count("*").alias("session_count"),
-            F.count_distinct("bike_id").alias("bike_count"),
-            sum_or_zero("laps").alias("total_laps"),
-        )
-        .drop("run")
+    visits = with_runs(timed, ["rider_id"], "at", "at", gap, tiebreak="bike_id").aggregate(
+        "run",
+        F.min("session_date").alias("visit_start"),
+        F.max("session_date").alias("visit_end"),
+        F.count("*").alias("session_count"),
+        F.count_distinct("bike_id").alias("bike_count"),
+        sum_or_zero("laps").alias("total_laps"),
     )
+    return visits.drop("run")
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

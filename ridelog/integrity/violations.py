@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelog.functions.measures import or_zero
 from ridelog.functions.text import text_length
 from ridelog.integrity import rules
 from ridelog.model import ID_WIDTH, NAME_WIDTH, SESSION_KEY, SESSION_MATCH
 from ridelog.operators import constraints
-from ridelog.operators.joins import lookup, narrow, stack_labelled
+from ridelog.operators.first_come import key_census
+from ridelog.operators.joins import lookup, stack_labelled
 from ridelog.relations import with_bike_key
 from ridelog.sources.tables import read_table
 from ridelog.store import open_tables
@@ -28,19 +28,12 @@ def check_primary_key(
     staged = with_bike_key(read_table(spark, data_dir, "session_imports"))
     staged = staged.dropna(subset=SESSION_KEY).select("import_id", *SESSION_MATCH)
     sessions = with_bike_key(open_tables(spark, store_dir or data_dir).sessions)
-    staged_keys = staged.groupBy(SESSION_MATCH).agg(
-        F.count("*").alias("staged_copies"), F.min("import_id").alias("first_import_id")
-    )
-    stored_keys = (
-        narrow(sessions, staged, SESSION_MATCH)
-        .groupBy(SESSION_MATCH)
-        .agg(F.count("*").alias("stored_copies"))
-    )
-    repeated = staged_keys.join(stored_keys, SESSION_MATCH, "left").where(
-        (F.col("staged_copies") > 1) | F.col("stored_copies").isNotNull()
+    census = key_census(staged, SESSION_MATCH, "import_id", sessions).withColumnsRenamed(
+        {"import_id": "first_import_id", "new_copies": "staged_copies"}
     )
+    repeated = census.where(F.col("staged_copies") + F.col("stored_copies") > 1)
     return lookup(staged, repeated, SESSION_MATCH, "inner").select(
-        "import_id", "staged_copies", *or_zero("stored_copies"), "first_import_id"
+        "import_id", "staged_copies", "stored_copies", "first_import_id"
     )
 
 

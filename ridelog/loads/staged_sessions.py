@@ -20,6 +20,7 @@ from ridelog.model import (
     Tables,
 )
 from ridelog.operators.bundles import granted_bundles
+from ridelog.operators.first_come import key_census
 from ridelog.operators.joins import lookup, narrow
 from ridelog.relations import with_bike_key, with_parents
 from ridelog.sources.scratch import materialize
@@ -64,12 +65,11 @@ def load_rows(tables: Tables, staged: DataFrame) -> Changes:
 def _shared_keys(checked: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each batch's use of the keys that are stored or staged twice; `key` numbers such a key."""
     valid = checked.where(F.isnull("status")).select("import_id", "batch_id", *SESSION_MATCH)
-    stored = narrow(with_bike_key(sessions), valid, SESSION_MATCH).select(SESSION_MATCH).distinct()
     shared = (
-        valid.groupBy(SESSION_MATCH)
-        .agg(F.min("import_id").alias("key"), F.count("*").alias("copies"))
-        .join(stored.withColumn("stored", F.lit(True)), SESSION_MATCH, "left")
-        .where((F.col("copies") > 1) | F.col("stored"))
+        key_census(valid, SESSION_MATCH, "import_id", with_bike_key(sessions))
+        .withColumnRenamed("import_id", "key")
+        .withColumn("stored", F.col("stored_copies") > 0)
+        .where((F.col("new_copies") > 1) | F.col("stored"))
     )
     return (
         lookup(valid, shared, SESSION_MATCH, "inner")

@@ -12,17 +12,29 @@ from ridelog.operators.ordered import OrderedGroups, lowest
 from ridelog.sources.scratch import materialize, materialize_all
 
 
-def first_for_free_keys(
-    requests: DataFrame, keys: Sequence[str], order: str, taken: DataFrame
+def key_census(
+    requests: DataFrame, keys: Sequence[str], order: str, stored: DataFrame
 ) -> DataFrame:
-    """The lowest `order` for each requested key that is not in `taken`, as a one-column table.
+    """Each requested key with its lowest `order`, its `new_copies` and its `stored_copies`.
 
-    Both sides are reduced to one row per key before they meet, so a key that everyone asks for
-    costs no more than any other.
+    It is one aggregate over both tables rather than a join, so a key that everyone asks for, or
+    that is stored many times, shrinks to a row per task before the shuffle.
     """
-    first = requests.groupBy(*keys).agg(F.min(order).alias(order))
-    held = narrow(taken.select(*keys), requests, keys).distinct()
-    return first.join(held, list(keys), "left_anti").select(order)
+    both = stack([requests.select(*keys, order), narrow(stored.select(*keys), requests, keys)])
+    census = both.groupBy(*keys).agg(
+        F.min(order).alias(order),
+        F.count(order).alias("new_copies"),
+        F.count_if(F.isnull(order)).alias("stored_copies"),
+    )
+    return census.where(F.isnotnull(order))
+
+
+def first_for_free_keys(
+    requests: DataFrame, keys: Sequence[str], order: str, taken: DataFrame
+) -> DataFrame:
+    """The lowest `order` for each requested key that is not in `taken`, as a one-column table."""
+    free = key_census(requests, keys, order, taken).where(F.col("stored_copies") == 0)
+    return free.select(order)
 
 
 def granted_holds(requests: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:

@@ -14,7 +14,7 @@ from ridelog.sources.scratch import materialize, materialize_all
 
 def with_runs(
     rows: DataFrame, keys: Sequence[str], start: str, end: str, gap: int, tiebreak: str
-) -> DataFrame:
+) -> OrderedGroups:
     """Add `run`, the first `start` of each row's run; only a break of more than `gap` ends one.
 
     For moments rather than intervals, give the same column as `start` and `end`. The column
@@ -25,8 +25,6 @@ def with_runs(
         OrderedGroups.of(rows, keys, [start, tiebreak])
         .before(_reach=highest(end))
         .through(run=highest(F.when(opens, F.col(start))))
-        .rows()
-        .drop("_reach")
     )
 
 

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ridelog.operators.joins import join_on
 from ridelog.operators.skew import KEY_HASH, hot_key_cuts, key_hash
@@ -90,34 +91,51 @@ class OrderedGroups:
         """The rows with all totals added so far."""
         return self._rows.drop(KEY_HASH, _PIECE)
 
+    def aggregate(self, by: str, *aggregates: Column) -> DataFrame:
+        """Group by the keys and the column `by`. Only rows of cut groups are shuffled again."""
+        if not self._is_cut:
+            return self._rows.groupBy(*self._keys, by).agg(*aggregates)
+        whole = self._rows.where(F.isnull(KEY_HASH)).groupBy(*self._piece, by).agg(*aggregates)
+        cut = self._rows.where(F.isnotnull(KEY_HASH)).groupBy(*self._keys, by).agg(*aggregates)
+        return cut.unionByName(whole.drop(KEY_HASH, _PIECE))
+
+    @property
+    def _is_cut(self) -> bool:
+        return _PIECE in self._rows.columns
+
+    @property
+    def _piece(self) -> list[str]:
+        """What windows partition by. With the hash in it, a filter on cut groups passes them."""
+        return [*self._keys, KEY_HASH, _PIECE] if self._is_cut else self._keys
+
     def _extend(self, totals: dict[str, Running], direction: Callable, end: int) -> OrderedGroups:
-        is_cut = _PIECE in self._rows.columns
-        piece = [*self._keys, _PIECE] if is_cut else self._keys
-        ordered = Window.partitionBy(*piece).orderBy(*map(direction, self._order))
+        ordered = Window.partitionBy(*self._piece).orderBy(*map(direction, self._order))
         between = ordered.rangeBetween if self._ties else ordered.rowsBetween
         frame = between(Window.unboundedPreceding, end)
         rows = self._rows.withColumns(
             {name: each.aggregate(each.value).over(frame) for name, each in totals.items()}
         )
-        if is_cut:
+        if self._is_cut:
             carried = F.broadcast(self._carried(totals, direction))
             combined = {
                 name: each.combine(F.col(name), F.col(f"_carried_{name}"))
                 for name, each in totals.items()
             }
-            joined = join_on(rows, carried, piece, "left", null_safe=True)
+            joined = join_on(rows, carried, self._piece, "left", null_safe=True)
             rows = joined.withColumns(combined).select(rows.columns)
         return replace(self, _rows=rows)
 
     def _carried(self, totals: dict[str, Running], direction: Callable) -> DataFrame:
         """For each piece, the totals of those before it: a few rows per shuffle partition."""
         pieces = (
-            self._rows.where(F.col(KEY_HASH).isNotNull())
-            .groupBy(KEY_HASH, *self._keys, _PIECE)
+            self._rows.where(F.isnotnull(KEY_HASH))
+            .groupBy(*self._piece)
             .agg(*[each.aggregate(each.value).alias(name) for name, each in totals.items()])
         )
+        # Without keys these few rows form one group; naming it spares a warning about its size.
+        group = self._keys or [F.col(_PIECE) >= 0]
         earlier = (
-            Window.partitionBy(KEY_HASH, *self._keys)
+            Window.partitionBy(*group)
             .orderBy(direction(_PIECE))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
@@ -125,23 +143,35 @@ class OrderedGroups:
             each.aggregate(name).over(earlier).alias(f"_carried_{name}")
             for name, each in totals.items()
         ]
-        return pieces.select(*self._keys, _PIECE, *carried)
+        return pieces.select(*self._piece, *carried)
 
 
-def _cut(rows: DataFrame, keys: Sequence[str], place: Column, cuts: list) -> DataFrame:
-    """Number each row's piece by a binary search in its key's cuts; uncut keys get piece 0."""
-    kind = rows.select(place).schema[0].dataType.simpleString()
-    hot = small_table(rows.sparkSession, cuts, f"{KEY_HASH} long, _cuts array<{kind}>")
+def _cut(
+    rows: DataFrame, keys: Sequence[str], place: Column, cuts: list[tuple[int, list[str]]]
+) -> DataFrame:
+    """Number the pieces of hot groups by a binary search in their cuts; other rows get null."""
+    all_cuts, stretches = [], []
+    for hashed, own_cuts in cuts:
+        stretches.append((hashed, len(all_cuts), len(all_cuts) + len(own_cuts)))
+        all_cuts += own_cuts
     if keys:
-        rows = rows.join(F.broadcast(hot), key_hash(keys) == F.col(KEY_HASH), "left")
+        hot = small_table(rows.sparkSession, stretches, f"{KEY_HASH} long, _from int, _to int")
+        marked = rows.join(F.broadcast(hot), key_hash(keys) == F.col(KEY_HASH), "left")
     else:
-        rows = rows.withColumns({name: hot.select(name).scalar() for name in hot.columns})
-    rows = rows.withColumn(_PIECE, F.lit(0))
-    for power in reversed(range(max(len(values) for _, values in cuts).bit_length())):
-        further = F.col(_PIECE) + 2**power
-        reached = F.get("_cuts", further - 1) <= place
-        rows = rows.withColumn(_PIECE, F.when(reached, further).otherwise(F.col(_PIECE)))
-    return rows.drop("_cuts")
+        marked = rows.withColumns(dict(zip([KEY_HASH, "_from", "_to"], map(F.lit, stretches[0]))))
+
+    kind = rows.select(place.alias("place")).schema
+    boundaries = F.from_json(F.lit(f"[{','.join(all_cuts)}]"), ArrayType(kind))["place"]
+
+    def advance(piece: Column, step: Column) -> Column:
+        further = piece + step
+        reached = (further <= F.col("_to")) & (F.get(boundaries, further - 1) <= place)
+        return F.when(reached, further).otherwise(piece)
+
+    longest = max(len(own_cuts) for _, own_cuts in cuts)
+    steps = [2**power for power in reversed(range(longest.bit_length()))]
+    piece = F.when(F.isnotnull(KEY_HASH), F.aggregate(F.lit(steps), F.col("_from"), advance))
+    return marked.withColumn(_PIECE, piece).drop("_from", "_to")
 
 
 def assign_identity(

@@ -44,12 +44,15 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]
     return pieces.where(F.col("pieces") > 1).collect()
 
 
-def hot_key_cuts(rows: DataFrame, keys: Sequence[str], order: Column) -> list[tuple[int, list]]:
-    """The hash of each hot key, and the values of `order` that cut its rows into even pieces."""
-    probes, per_piece = _probe(rows.select(key_hash(keys).alias(KEY_HASH), order.alias("order")))
-    seen = F.sort_array(F.collect_list("order"))
-    cuts = F.filter(seen, lambda _, place: (place > 0) & (place % per_piece == 0))
-    per_key = probes.groupBy(KEY_HASH).agg(cuts.alias("cuts"))
+def hot_key_cuts(
+    rows: DataFrame, keys: Sequence[str], place: Column
+) -> list[tuple[int, list[str]]]:
+    """The hash of each hot key, and each `place`, as JSON, that cuts its rows into even pieces."""
+    probes, per_piece = _probe(rows.select(key_hash(keys).alias(KEY_HASH), place.alias("place")))
+    seen = F.sort_array(F.collect_list(F.struct("place")))
+    cuts = F.filter(seen, lambda _, index: (index > 0) & (index % per_piece == 0))
+    as_json = F.transform(cuts, lambda cut: F.to_json(cut))
+    per_key = probes.groupBy(KEY_HASH).agg(as_json.alias("cuts"))
     return per_key.where(F.size("cuts") > 0).collect()
 
 

@@ -19,7 +19,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelog.sources.files import resolve
-from ridelog.sources.tables import read_parquet
+from ridelog.sources.tables import read_parquet, write_parquet
 
 Result = TypeVar("Result")
 
@@ -63,7 +63,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """Compute rows once and return them as read back, through the session `reader` if given."""
     spark = reader or rows.sparkSession
     path = f"{_scope.get() or new_folder(spark)}/{uuid4().hex}"
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return read_parquet(spark, rows.schema, [path])
 
 

@@ -26,6 +26,11 @@ def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str])
     return spark.read.schema(schema).parquet(*map(literal_path, paths))
 
 
+def write_parquet(rows: DataFrame, folder: str) -> None:
+    """Write rows to a new folder. Nothing names it until it is complete, so it has no marker."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Every row of an input table."""
     return read_parquet(spark, SCHEMAS[name], [table_path(data_dir, name)])

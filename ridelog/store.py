@@ -23,7 +23,7 @@ from ridelog.operators.joins import lookup
 from ridelog.operators.skew import input_bytes, is_small
 from ridelog.sources.files import Versions, path_of_uri, qualify
 from ridelog.sources.scratch import new_folder, scratch_scope, side_by_side
-from ridelog.sources.tables import read_parquet, read_table, small_table, table_path
+from ridelog.sources.tables import read_parquet, read_table, small_table, table_path, write_parquet
 
 # A small table that appends have scattered over more paths than this is gathered up again.
 _MAX_SMALL_TABLE_PATHS = 32
@@ -159,7 +159,7 @@ class Store:
                 return entry
             rows = apply_edit(read_parquet(self.spark, stored.schema, touched), edit)
         folder = f"{self.root}/{name}/{self.version + 1}-{uuid4().hex}"
-        rows.write.parquet(folder)
+        write_parquet(rows, folder)
         return _entry(rows.schema, [*kept, folder], self.version + 1)
 
 

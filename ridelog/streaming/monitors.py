@@ -80,17 +80,13 @@ def take_retries(store: Store, requests: DataFrame) -> Changes:
         {"start": micros("burst_start"), "end": micros("burst_end")}
     )
     gap = BURST_BREAK // timedelta(microseconds=1)
-    bursts = (
-        with_runs(parts, SESSION_MATCH, "start", "end", gap, tiebreak="seq")
-        .groupBy(*SESSION_MATCH, "run")
-        .agg(
-            F.min("burst_start").alias("burst_start"),
-            F.max("burst_end").alias("burst_end"),
-            F.sum("requests").alias("requests"),
-        )
-        .drop("run")
+    bursts = with_runs(parts, SESSION_MATCH, "start", "end", gap, tiebreak="seq").aggregate(
+        "run",
+        F.min("burst_start").alias("burst_start"),
+        F.max("burst_end").alias("burst_end"),
+        F.sum("requests").alias("requests"),
     )
-    merged = Edit(add=bursts, remove=fresh.select(SESSION_MATCH).distinct())
+    merged = Edit(add=bursts.drop("run"), remove=fresh.select(SESSION_MATCH).distinct())
     return Changes({BURSTS: merged, _COUNTED_FOR_BURSTS: Edit(fresh.select("seq"))})
 
 

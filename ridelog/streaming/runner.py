@@ -70,7 +70,7 @@ def with_earlier(store: Store, name: str, rows: DataFrame, keys: Sequence[str])
         return rows
     touched = rows.select(*keys).distinct()
     earlier = lookup(store.read(name), touched, keys, "left_semi", null_safe=True)
-    return rows.unionByName(earlier, allowMissingColumns=True)
+    return rows.unionByName(materialize(earlier), allowMissingColumns=True)
 
 
 def upsert(rows: DataFrame, keys: Sequence[str]) -> Edit:

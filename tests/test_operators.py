@@ -2,8 +2,9 @@
 
 from random import Random
 
+import hypothesis
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -16,9 +17,9 @@ from ridelog.operators.intervals import aggregate_in_force, with_runs
 from ridelog.operators.joins import lookup
 from ridelog.operators.ordered import OrderedGroups, assign_identity, highest, lowest, total
 from ridelog.sources.tables import small_table
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, rows_of, settings
 
-few_examples = settings(
+few_examples = hypothesis.settings(
     max_examples=6,
     deadline=None,
     derandomize=True,
@@ -83,11 +84,20 @@ def test_identity_counts_only_the_chosen_rows(spark):
     assert_same_rows(numbered, [(n, 2**40 + n // 2 if n % 2 else None) for n in range(5000)])
 
 
+def test_a_group_can_be_cut_into_thousands_of_pieces(spark, as_if_large):
+    with settings(spark, {"spark.sql.shuffle.partitions": "10000"}):
+        numbered = assign_identity(spark.range(50_000, numPartitions=2), "id", "new", first_id=0)
+        assert numbered.agg(F.count_if(F.col("id") == F.col("new"))).first()[0] == 50_000
+
+
 def test_runs_break_only_after_more_than_the_gap(spark, as_if_large):
     spans = [(0, 20), (2, 3), (2, 2), (25, 25), (31, 31), (31, 40), (45, 45), (51, 51)]
     rows = small_table(spark, spans, "start long, end long").withColumn("key", F.lit("a"))
-    runs = with_runs(rows, ["key"], "start", "end", gap=5, tiebreak="end").drop("key")
-    assert_same_rows(runs, [(*span, run) for span, run in zip(spans, [0, 0, 0, 0, 31, 31, 31, 51])])
+    runs = with_runs(rows, ["key"], "start", "end", gap=5, tiebreak="end")
+    expected = [(*span, run) for span, run in zip(spans, [0, 0, 0, 0, 31, 31, 31, 51])]
+    assert_same_rows(runs.rows().select("start", "end", "run"), expected)
+    ends = runs.aggregate("run", F.max("end"))
+    assert_same_rows(ends, [("a", 0, 25), ("a", 31, 45), ("a", 51, 51)])
 
 
 def test_update_can_erase_and_delete_keeps_other_keys(spark):
