@@ -13,6 +13,7 @@ from ridelog.settings import min_piece_rows, shuffle_partitions
 KEY_HASH = "_key_hash"
 
 _PIECES_PER_PARTITION = 2
+_MAX_PIECES = 100_000
 _PROBES_PER_PIECE = 32
 
 
@@ -59,13 +60,13 @@ def hot_key_cuts(
 def _probe(rows: DataFrame) -> tuple[DataFrame, int]:
     """Rows drawn to size up the groups, and how many of them stand for one piece.
 
-    A piece is half an even shuffle partition. The probes number at most 64 per shuffle
-    partition and the pieces at most 4, however large the table is, which bounds all that is
-    collected or broadcast about hot keys. As in a range sort, the probes only decide which task
-    gets a row: no result depends on them.
+    A piece is half an even shuffle partition. However large the table is, the number of pieces
+    and the probes per piece are bounded, and with them all that is collected or broadcast about
+    hot keys. As in a range sort, the probes only decide which task gets a row: no result depends
+    on them.
     """
     spark = rows.sparkSession
-    pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
+    pieces = min(_MAX_PIECES, _PIECES_PER_PARTITION * shuffle_partitions(spark))
     piece_rows = max(min_piece_rows(spark), math.ceil(rows.count() / pieces))
     per_piece = min(_PROBES_PER_PIECE, piece_rows)
     return rows.sample(per_piece / piece_rows, seed=0), per_piece

@@ -34,12 +34,12 @@ def judge_registrations(
     refusal = first_match(
         (F.isnull("name"), -1), (~class_exists, -2), (NAME_LENGTH.broken(), RULE_BROKEN)
     )
-    accepted = F.isnull("refusal")
-    judged = lookup(calls, spellings, "class_key").withColumn("refusal", refusal)
+    accepted = F.isnull("return_code")
+    judged = lookup(calls, spellings, "class_key").withColumn("return_code", refusal)
     numbered = assign_identity(judged, "seq", "rider_id", first_id, accepted, skewed_like=requests)
-    return numbered.withColumn("return_code", F.coalesce("rider_id", "refusal")).select(
+    return numbered.select(
         "seq",
-        "return_code",
+        F.coalesce("rider_id", "return_code").alias("return_code"),
         ADD_RIDER.message(),
         "rider_id",
         F.when(accepted, F.col("name")).alias("name"),
