@@ -46,6 +46,14 @@ def test_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
     assert_same_rows(lookup(skewed, table, "key", how), rows_of(skewed.join(table, "key", how)))
 
 
+@pytest.mark.parametrize(("how", "keys"), [("inner", [4, 4]), ("left_anti", [5, None])])
+def test_lookup_of_a_few_facts_in_a_large_table(spark, how, keys):
+    facts = small_table(spark, [(4,), (4,), (5,), (None,)], "id long")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        found = lookup(facts, spark.range(0, 20_000, 2), "id", how)
+        assert_same_rows(found, [(key,) for key in keys])
+
+
 def test_hot_keys_are_spread_over_tasks(spark, skewed, as_if_large, uncoalesced):
     table = spark.range(30_000).select(F.col("id").alias("key"), F.lit(1).alias("found"))
     joined = lookup(skewed, table, "key").withColumn("mark", F.coalesce("found", "id"))

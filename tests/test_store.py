@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridelog import Changes, Edit, Store, open_tables
 from ridelog.model import STORE_TABLES
-from ridelog.plans.setup import rebuild_store, snapshot_store
+from ridelog.plans.setup import compact_store, rebuild_store, snapshot_store
 from ridelog.reports.export import export_session_details
 from ridelog.sources.scratch import materialize, new_folder, scratch_scope
 from ridelog.sources.tables import small_table
@@ -109,6 +110,22 @@ def test_a_snapshot_replaces_what_the_folder_held(spark, data_dir, store_dir):
     assert all(store_dir in path for path in Store(spark, store_dir).live_paths())
 
 
+def test_compacting_frees_the_inputs_and_remembers_the_runs(spark, data_dir, store_dir):
+    for job in (add_riders, compact_store, add_riders):
+        job(spark, data_dir, store_dir)
+    store = Store(spark, store_dir)
+    assert store.read("riders").count() == len(RIDERS) + 1
+    assert all(store_dir in path for path in store.live_paths())
+
+
+def test_many_appends_do_not_scatter_a_small_table(spark):
+    store = Store(spark)
+    for n in range(35):
+        store.commit("append", Changes({"log": Edit(add=small_table(spark, [(n,)], "n int"))}))
+    assert_same_rows(Store(spark, store.root).read("log"), [(n,) for n in range(35)])
+    assert len(store.live_paths()) < 5
+
+
 def test_a_rebuild_that_stopped_halfway_can_be_run_again(spark, data_dir, store_dir):
     add_riders(spark, data_dir, store_dir)
     Store(spark, store_dir).drop("sessions")
@@ -138,3 +155,11 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
         written = Path(files[0].removeprefix("file:"))
         assert written.exists()
     assert not written.exists()
+
+
+def test_a_cluster_has_to_name_its_shared_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(cluster)
