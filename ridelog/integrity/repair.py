@@ -28,18 +28,21 @@ def _judged_riders(tables: Tables) -> DataFrame:
 
 
 def _judged_sessions(sessions: DataFrame, riders: DataFrame, bikes: DataFrame) -> DataFrame:
+    """Sessions meet only the few rider ids at fault, which usually spares them a shuffle."""
     stays = F.isnull("reason")
-    rider_fates = riders.select("rider_id", stays.alias("rider_stays"))
+    fault = first_match((F.isnull("name"), "unknown_rider"), (~stays, "rider_quarantined"))
+    riding = sessions.select("rider_id").distinct().join(riders, "rider_id", "left")
+    at_fault = materialize(riding.select("rider_id", fault.alias("rider_fault")).dropna())
     bike_fates = with_bike_key(bikes).groupBy("bike_key").agg(F.bool_or(stays).alias("bike_stays"))
     keyed = with_bike_key(sessions)
-    joined = lookup(keyed, rider_fates, "rider_id")
+    joined = lookup(keyed, at_fault, "rider_id")
     joined = lookup(joined, bike_fates, "bike_key", skewed_like=keyed)
     reason = first_match(
         (rules.SESSION_DATE.broken(), "too_early"),
         (rules.SESSION_LAPS.broken(), "low_laps"),
-        (F.isnull("rider_stays"), "unknown_rider"),
+        (F.col("rider_fault") == "unknown_rider", "unknown_rider"),
         (F.isnull("bike_stays"), "unknown_bike"),
-        (~F.col("rider_stays"), "rider_quarantined"),
+        (F.isnotnull("rider_fault"), F.col("rider_fault")),
         (~F.col("bike_stays"), "bike_quarantined"),
     )
     return joined.select(*SESSION_COLUMNS, reason.alias("reason"))

@@ -12,6 +12,8 @@ from pyspark.sql.types import StringType
 
 from ridelog.functions.text import match_key, text_length
 from ridelog.operators.joins import lookup
+from ridelog.operators.skew import is_small
+from ridelog.sources.scratch import materialize
 
 
 def comparable(rows: DataFrame, name: str) -> Column:
@@ -56,10 +58,17 @@ def width_violations(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The child rows whose non-null key is missing from the parent."""
+    """The child rows whose non-null key is missing from the parent.
+
+    A large parent is compared with the distinct keys only. The few that are missing then pick
+    out their rows, so the child is scanned twice but not shuffled.
+    """
     keyed = child.where(F.col(key).isNotNull()).withColumn("_parent", comparable(child, key))
     parents = key_values(parent, [key]).distinct().toDF("_parent")
-    return lookup(keyed, parents, "_parent", "left_anti").select(child.columns)
+    if is_small(parents):
+        return lookup(keyed, parents, "_parent", "left_anti").select(child.columns)
+    missing = materialize(keyed.select("_parent").distinct().join(parents, "_parent", "left_anti"))
+    return lookup(keyed, missing, "_parent", "left_semi").select(child.columns)
 
 
 def blocked_deletes(parent: DataFrame, child: DataFrame, key: str) -> DataFrame:
