@@ -134,6 +134,7 @@ def answer_as_of(tables: Tables, log: CallLog, requests: DataFrame) -> DataFrame
     calls = in_turns(report_calls(requests, "info", "summary"), len(log))
     judged = materialize(_judged_calls(calls, history))
     moments = judged.where(F.isnotnull("scope")).select("scope", F.col("seq").alias("moment"))
+    # Only a rider who is asked about needs a scope of their own.
     asked = moments.select(F.col("scope").alias("own_scope")).distinct()
     is_asked = _rider_scope() == F.col("own_scope")
     riders = with_class_key(history.riders).join(asked, is_asked, "left")

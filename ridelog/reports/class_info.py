@@ -133,7 +133,10 @@ def class_info_bikes(
 def class_info_for_rider(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """The three sets, stacked, of every rider who was asked about under their own class."""
+    """The three sets, stacked, of every rider who was asked about under their own class.
+
+    `rider_drill_downs` gives the same sets separately.
+    """
     tables = open_tables(spark, store_dir or data_dir)
     requests = read_table(spark, data_dir, "report_requests")
     _, riders, sessions, bikes = rider_drill_downs(tables, requests)

@@ -181,14 +181,21 @@ def _rider_rows(
 def class_summary_by_rider(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """The summary row of each call that names a known rider and no class."""
+    """The summary row of each call that names a known rider and no class.
+
+    `answer_rider_calls` also gives the status of each call, -2 for an unknown rider.
+    """
     return _rider_rows(spark, data_dir, store_dir, F.isnull("class_id"))
 
 
 def class_summary_by_both(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """The summary row of each call that names a known class and one of its riders."""
+    """The summary row of each call that names a known class and one of its riders.
+
+    `answer_rider_calls` also gives the status of each call: -1 for an unknown class, else -2 for
+    an unknown rider, and 0 for a rider of another class.
+    """
     return _rider_rows(spark, data_dir, store_dir, F.isnotnull("class_id"))
 
 

@@ -42,6 +42,7 @@ def take_bookings(store: Store, requests: DataFrame) -> Changes:
     screened = materialize(bookings.screen_bookings(tables, fresh).withColumn("held", F.lit(False)))
     winners = bookings.slot_winners(screened, tables.sessions)
     if BOOKINGS in store:
+        # These slots look taken in sessions, but go to the earlier of holder and first rival.
         first = screened.where(F.isnull("refusal")).groupBy(SLOT).agg(F.min("seq").alias("rival"))
         holders = materialize(with_bike_key(store.read(BOOKINGS)).join(first, SLOT))
         winners = winners.union(holders.select(F.least("seq", "rival")))
@@ -80,6 +81,7 @@ def take_lap_updates(store: Store, requests: DataFrame) -> Changes:
     targets = laps.named_sessions(store.read("sessions"), calls)
     starting_laps = F.col("stored_laps")
     if LAP_UPDATES in store:
+        # A session that this stream has updated no longer shows the laps it started with.
         targets = targets.join(store.read(LAP_UPDATES), SESSION_KEY, "left")
         starting_laps = F.nvl2("last_seq", "starting_laps", "stored_laps")
     targets = targets.select(*SESSION_MATCH, "bike_id", starting_laps.alias("starting_laps"))
