@@ -1,47 +1,29 @@
 """A Bloom filter held as a table, so that it can outgrow any one machine.
 
-It is blocked (Putze, Sanders and Singler, 2007): a key sets all its bits in one 64-bit word.
-Building is one aggregate and probing is one join. At 16 bits per key, about one absent key in
-250 is reported as present.
+It has the layout of a broadcast `Screen` but no bound on its size, so its error rate stays the
+same for any number of keys. Building is one aggregate and probing is one join.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelog.operators.joins import lookup
-
-_BITS_PER_KEY = 16
-_BITS_SET = 6
-
-
-def _word(keys: Sequence[str], words: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit("word"), *keys), F.lit(words))
-
-
-def _mask(keys: Sequence[str]) -> Column:
-    source = F.xxhash64(F.lit("bits"), *keys)
-    places = [F.shiftright(source, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_SET)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+from ridelog.operators.screen import is_set, set_words, word_of, words_for
 
 
 def build_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The filter of the rows' keys: the `bits` of each used `word`, and the number of `words`."""
-    words = max(1, math.ceil(rows.count() * _BITS_PER_KEY / 64))
-    used = rows.groupBy(_word(keys, words).alias("word")).agg(F.bit_or(_mask(keys)).alias("bits"))
-    return used.withColumn("words", F.lit(words).cast("long"))
+    words = words_for(rows.count())
+    return set_words(rows, keys, words).withColumn("words", F.lit(words).cast("long"))
 
 
 def probe_filter(rows: DataFrame, bloom: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """The distinct rows with `flag`, which is false only for keys certainly not in the filter."""
     header = bloom.select("words").first()
-    placed = rows.withColumn("word", _word(keys, header.words if header else 1))
-    missing = _mask(keys).bitwiseAND(F.bitwise_not(F.coalesce("bits", F.lit(0))))
+    placed = rows.withColumn("word", word_of(keys, header.words if header else 1))
     probed = lookup(placed.distinct(), bloom.select("word", "bits"), "word", skewed_like=placed)
-    return probed.select(*rows.columns, (missing == 0).alias(flag))
+    return probed.select(*rows.columns, is_set(keys, "bits").alias(flag))

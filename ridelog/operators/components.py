@@ -13,12 +13,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node is renamed to the lowest hash in its neighbourhood, and edges within
     a name vanish. The graph shrinks by a constant share whatever its shape, so even a long chain
     takes a logarithmic number of passes. The hash of one long is a bijection: names cannot clash.
+    The first pass compares the nodes themselves, which folds a star around its lowest node at once.
     """
     edges = materialize(_without_loops(edges.toDF("node", "other")))
     renamings = []
     while not renamings or not edges.isEmpty():
         seed = F.lit(len(renamings))
-        lower = F.least(F.xxhash64(seed, "node"), F.xxhash64(seed, "other")).alias("component")
+        ranks = [F.xxhash64(seed, end) if renamings else F.col(end) for end in edges.columns]
+        lower = F.least(*ranks).alias("component")
         ends = edges.select(F.explode(F.array("node", "other")).alias("node"), lower)
         names = materialize(ends.groupBy("node").agg(F.min("component").alias("component")))
         renamings.append(names)

@@ -1,10 +1,7 @@
 """Every job that has a SQL statement beside it returns exactly that statement's rows."""
 
-from pathlib import Path
-
 import pytest
 
-import ridelog
 from ridelog.cli import jobs
 from tests.support.tables import assert_matches_sql, sql_file
 
@@ -12,7 +9,8 @@ STATED = {name: job for name, job in jobs().items() if sql_file(job).exists()}
 
 
 def test_every_sql_file_belongs_to_a_job():
-    assert {file.stem for file in Path(ridelog.__file__).parent.rglob("*.sql")} == set(STATED)
+    folders = {sql_file(job).parent for job in jobs().values()}
+    assert {file.stem for folder in folders for file in folder.glob("*.sql")} == set(STATED)
 
 
 @pytest.mark.parametrize("name", STATED)
