@@ -2,7 +2,8 @@
 
 Two histograms describe a text: its classes of characters, and its use of the language's common
 words. Each is compared with the language's norm by Jensen-Shannon distance. Short texts stray by
-chance, so the divergence expected from sampling alone is forgiven first.
+chance, so the divergence expected from sampling alone is forgiven first. Texts are read once, into
+a narrow table of profiles from which both the norms and the verdicts follow.
 """
 
 from __future__ import annotations
@@ -13,13 +14,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelog.llm.documents import WORD, text_or_empty, whole_row, with_computed, words_of
+from ridelog.llm.documents import (
+    DOCUMENT_KEY,
+    WORD,
+    document_key,
+    meet_verdicts,
+    text_or_empty,
+    with_computed,
+    words_of,
+)
 from ridelog.operators.joins import join_on
 from ridelog.sources.scratch import materialize
 
 _SYMBOLS = "#*$%&|<>"
 
-# The classes besides white space, small or caseless letters, and everything else: capitals,
+# The classes besides small or caseless letters, white space, and everything else: capitals,
 # digits and the punctuation of prose.
 _MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}、。，""")
 _CLASS_COUNT = len(_MARKED_CLASSES) + 3
@@ -28,6 +37,8 @@ _COMMON_WORDS = 24
 _COMMON_WORD_LENGTH = 4
 _COMMON_WORD_SHARE = 0.001
 
+_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -35,40 +46,77 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.17
-    max_word_distance: float = 0.40
+    max_char_distance: float = 0.3
+    max_word_distance: float = 0.4
     min_language_documents: int = 10
 
+    def base_failed(self) -> Column:
+        """Whether a profile is too short, or mostly of three-word windows that it repeats."""
+        repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
+        return (F.col("n_words") < max(1, self.min_words)) | repetitive
+
+
+def profile_documents(docs: DataFrame) -> DataFrame:
+    """For each row: its document key, `lang`, counts, `char_histogram` and `short_words`."""
+    rows = docs.select(*document_key(), "lang", text_or_empty().alias("text"))
+    rows = with_computed(rows, words=words_of())
+    words = F.col("words")
 
-def language_norms(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    def window(last: Column, place: Column) -> Column:
+        return F.xxhash64(F.get(words, place), F.get(words, place + 1), last)
+
+    # One pass over the text leaves the few marks, in which the other classes are counted.
+    rows = with_computed(
+        rows,
+        length=F.length("text"),
+        word_chars=F.length(F.concat_ws("", words)).cast("long"),
+        marks=F.regexp_replace("text", r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+", ""),
+        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+        windows=F.transform(F.slice(words, 3, F.size(words)), window),
+        n_words=F.size(words).cast("long"),
+        short_words=F.filter(words, lambda word: F.length(word) <= _COMMON_WORD_LENGTH),
+    )
+    marks = F.col("marks")
+    classes = [
+        F.col("word_chars") - F.length(marks),
+        F.col("length") - F.col("word_chars"),
+        *[_count_of(characters, marks) for characters in _MARKED_CLASSES],
+    ]
+    rows = with_computed(
+        rows,
+        n_symbols=_count_of(_SYMBOLS, marks).cast("long"),
+        n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
+        repeats=_sorted_if_repeated(F.col("windows")),
+        named=F.array(*[F.try_divide(count, "length") for count in classes]),
+    )
+    derived = {
+        "n_repeat_words": _words_in_repeats(F.col("repeats")).cast("long"),
+        "char_histogram": _with_remainder(F.col("named")),
+    }
+    columns = [*DOCUMENT_KEY, "lang", *_COUNTS, "char_histogram", "short_words"]
+    return materialize(rows.withColumns(derived).select(columns))
+
+
+def language_norms(profiles: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Each `lang`'s usual `char_shares`, its `common_words`, and their `word_shares`.
 
-    Every document of at least `min_words` counts, and all count alike, so that no long text
+    Every document that passes the base rules counts, and all count alike, so that no long text
     sets the norm. Character shares are medians, which junk does not move. Common words are the
     most used short ones; the last word share is that of all other words. A language with fewer
     than `min_language_documents` gets no norm.
     """
-    texts = docs.select("lang", text_or_empty().alias("text"))
-    long_enough = rf"\A(?:[\x20\x09-\x0D]*+{WORD}+){{{max(1, rules.min_words)}}}+"
-    texts = texts.where(F.col("text").rlike(long_enough))
-
+    passing = profiles.where(~rules.base_failed())
     # Rounding bounds the distinct values that a median has to count.
     medians = [F.median(F.round(F.col("char_histogram")[n], 3)) for n in range(_CLASS_COUNT)]
-    languages = (
-        _with_char_histogram(texts)
-        .groupBy("lang")
+    languages = materialize(
+        passing.groupBy("lang")
         .agg(F.count("*").alias("documents"), F.array(*medians).alias("medians"))
         .where(F.col("documents") >= rules.min_language_documents)
     )
-    languages = materialize(languages)
-
-    words = with_computed(texts, words=words_of())
-    uses = words.select("lang", (1 / F.size("words")).alias("use"), "words")
     usage = (
-        uses.select("lang", "use", F.explode("words").alias("word"))
-        .where(_is_short(F.col("word")))
+        passing.select("lang", "n_words", F.explode("short_words").alias("word"))
         .groupBy("lang", "word")
-        .agg(F.sum("use").alias("use"))
+        .agg(F.sum(1 / F.col("n_words")).alias("use"))
     )
     # Shares add up to one, so at most a thousand words of a language are gathered.
     share = F.round(F.col("use") / F.col("documents"), 6)
@@ -95,73 +143,53 @@ def assess_quality(
 ) -> DataFrame:
     """One verdict, with the figures behind it, for each row of `docs` (`doc_id`, `text`, `lang`).
 
-    `base_failed` marks a text that is too short, or whose words lie mostly in three-word windows
-    that it repeats. `kept` also asks that both distances are within the rules. `norms` come from
-    `language_norms`, by default of `docs` itself; pass those of a trusted corpus if there is one.
+    `base_failed` marks a text that is too short or too repetitive. `kept` also asks that both
+    distances are within the rules. `norms` come from `language_norms`, by default of `docs`
+    itself; pass those of a trusted corpus if there is one.
 
     A null text has no words and fails. Null is a language of its own. Distances are null, and do
     not count, for texts under `min_words` and languages without a norm. Repeated rows each get a
     verdict, no rows give none, and further columns are ignored.
     """
-    return _assess(docs, rules, norms).select(
-        "doc.doc_id",
-        *[
-            F.col(name).cast("long")
-            for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-        ],
-        "base_failed",
-        "kept",
-        "char_distance",
-        "word_distance",
-    )
+    verdict = ["base_failed", "kept", "char_distance", "word_distance"]
+    return _judge(docs, rules, norms).select("doc_id", *_COUNTS, *verdict)
 
 
 def keep_good_documents(
     docs: DataFrame, rules: QualityRules = QualityRules(), norms: DataFrame | None = None
 ) -> DataFrame:
-    """The rows that `assess_quality` keeps, with all their columns."""
-    return _assess(docs, rules, norms).where("kept").select("doc.*")
+    """The rows that `assess_quality` keeps, with all their columns.
 
+    Rows with the same id and text go together, should they differ in their language.
+    """
+    rejected = _judge(docs, rules, norms).where(~F.col("kept")).select(*DOCUMENT_KEY, "kept")
+    judged, untouched = meet_verdicts(docs, materialize(rejected.distinct()))
+    return judged.where(F.isnull("kept")).select("doc.*").union(untouched.select("doc.*"))
 
-def _assess(docs: DataFrame, rules: QualityRules, norms: DataFrame | None) -> DataFrame:
-    norms = language_norms(docs, rules) if norms is None else norms
-    rows = docs.select(whole_row(), "lang", text_or_empty().alias("text"))
-    rows = with_computed(_with_char_histogram(_by_language(rows, norms, "left")), words=words_of())
-    rows = with_computed(
-        rows,
-        n_words=F.size("words"),
-        word_chars=F.length(F.concat_ws("", "words")),
-        n_symbols=_count_of(_SYMBOLS, F.col("marks")),
-        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-        windows=_sorted_windows(F.col("words")),
-        short_words=F.filter("words", _is_short),
-    )
+
+def _judge(docs: DataFrame, rules: QualityRules, norms: DataFrame | None) -> DataFrame:
+    profiles = profile_documents(docs)
+    norms = language_norms(profiles, rules) if norms is None else norms
 
     def share_of(word: Column) -> Column:
         uses = F.size("short_words") - F.size(F.array_remove("short_words", word))
         return F.try_divide(uses, "n_words")
 
-    rows = with_computed(
-        rows,
-        n_dup_lines=F.size("lines") - F.size(F.array_distinct("lines")),
-        n_repeat_words=_words_in_repeats(F.col("windows")).cast("long"),
-        word_histogram=F.transform("common_words", share_of),
-    )
-    n_words = F.col("n_words").cast("long")
-    long_enough = n_words >= rules.min_words
+    rows = _by_language(profiles, norms, "left")
+    rows = with_computed(rows, word_histogram=F.transform("common_words", share_of))
+    n_words = F.col("n_words")
     chars = _distance(F.col("char_histogram"), F.col("char_shares"), F.col("word_chars") + n_words)
     words = _distance(_with_remainder(F.col("word_histogram")), F.col("word_shares"), n_words)
-    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     rows = with_computed(
         rows,
-        base_failed=~long_enough | repetitive,
-        char_distance=F.when(long_enough, chars),
-        word_distance=F.when(long_enough, words),
+        base_failed=rules.base_failed(),
+        char_distance=F.when(n_words >= rules.min_words, chars),
+        word_distance=F.when(n_words >= rules.min_words, words),
     )
-    strays = (F.col("char_distance") > rules.max_char_distance) | (
-        F.col("word_distance") > rules.max_word_distance
-    )
-    return rows.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strays, F.lit(False)))
+    odd_characters = F.col("char_distance") > rules.max_char_distance
+    odd_words = F.col("word_distance") > rules.max_word_distance
+    strays = F.coalesce(odd_characters | odd_words, F.lit(False))
+    return rows.withColumn("kept", ~F.col("base_failed") & ~strays)
 
 
 def _by_language(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
@@ -169,48 +197,24 @@ def _by_language(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
     return join_on(rows, table, ["lang"], how, null_safe=True)
 
 
-def _is_short(word: Column) -> Column:
-    return F.length(word) <= _COMMON_WORD_LENGTH
-
-
 def _count_of(characters: str, text: Column) -> Column:
     return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
 
-def _with_char_histogram(texts: DataFrame) -> DataFrame:
-    """Add each class's share of the text. One pass leaves the few `marks` for all others."""
-    rows = with_computed(
-        texts,
-        length=F.length("text"),
-        blanks=F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "))),
-        marks=F.regexp_replace("text", r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+", ""),
-    )
-    counts = [
-        F.col("length") - F.col("blanks") - F.length("marks"),
-        F.col("blanks") + _count_of(r"\x09-\x0D", F.col("marks")),
-        *[_count_of(characters, F.col("marks")) for characters in _MARKED_CLASSES],
-    ]
-    rows = with_computed(rows, named=F.array(*[F.try_divide(count, "length") for count in counts]))
-    return with_computed(rows, char_histogram=_with_remainder(F.col("named")))
-
-
-def _sorted_windows(words: Column) -> Column:
-    """The hash and first place of each three-word window, with equal windows side by side."""
-
-    def window(last: Column, place: Column) -> Column:
-        content = F.xxhash64(F.get(words, place), F.get(words, place + 1), last)
-        return F.struct(content.alias("content"), place.alias("place"))
-
-    return F.sort_array(F.transform(F.slice(words, 3, F.size(words)), window))
+def _sorted_if_repeated(windows: Column) -> Column:
+    """The hash and place of each window, equal ones side by side; none if all are different."""
+    placed = F.transform(windows, lambda hashed, at: F.struct(hashed.alias("hash"), at.alias("at")))
+    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
+    return F.when(has_repeats, F.sort_array(placed)).otherwise(F.array())
 
 
 def _words_in_repeats(windows: Column) -> Column:
     def is_repeated(window: Column, rank: Column) -> Column:
-        earlier, later = (F.get(windows, rank + step)["content"] for step in (-1, 1))
-        return (window["content"] == earlier) | (window["content"] == later)
+        earlier, later = (F.get(windows, rank + step)["hash"] for step in (-1, 1))
+        return (window["hash"] == earlier) | (window["hash"] == later)
 
     def places(window: Column) -> Column:
-        return F.array(*[window["place"] + step for step in range(3)])
+        return F.array(*[window["at"] + step for step in range(3)])
 
     return F.size(F.array_distinct(F.flatten(F.transform(F.filter(windows, is_repeated), places))))
 

@@ -15,7 +15,7 @@ from ridelog.llm.tasks import flat_map_texts
 from ridelog.sources.scratch import materialize
 
 _WORD = re.compile(r"\w{1,40}")
-_STEM_LENGTH = 4
+_STEM_LENGTHS = (4, 6)
 
 # The likelihood ratio statistic that chance alone exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
@@ -49,7 +49,7 @@ def train_severity_model(
     highest grade into up to so many, by the number of offending terms that its documents hold.
 
     Labels with a null id or grade are ignored, and of several for one id the highest counts.
-    Repeated rows count once. With fewer than two grades to learn from, the model gives every
+    Copies of a text count once. With fewer than two grades to learn from, the model gives every
     text the only grade, or 0.
     """
     graded = labels.select("doc_id", "grade").dropna().groupBy("doc_id")
@@ -59,7 +59,7 @@ def train_severity_model(
     drawn = present.orderBy(F.xxhash64(F.lit(seed), "doc_id")).limit(max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     one_each = texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
-    examples = materialize(one_each.drop("doc_id"))
+    examples = materialize(one_each.drop("doc_id").distinct())
 
     sizes = dict(examples.groupBy("grade").count().collect())
     if len(sizes) < 2:
@@ -114,7 +114,7 @@ def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 def _terms(text: str) -> set[str]:
     """A text's words in lower case, and the stems that stand for their inflected forms."""
     words = set(_WORD.findall(text.lower()))
-    return words | {word[:_STEM_LENGTH] + "*" for word in words if len(word) > _STEM_LENGTH}
+    return words | {word[:n] + "*" for n in _STEM_LENGTHS for word in words if len(word) > n}
 
 
 def _telling_terms(examples: DataFrame, sizes: dict[int, int], max_terms: int) -> list[str]:
