@@ -43,7 +43,7 @@ IMPERSONAL_CUES = _any_of("build hotel invoice isbn order release rev serial sku
 # Values that stand in for real ones.
 PLACEHOLDERS = r"^(?:\D*+(\d)(?:\D*+\1){3,}+\D*+$|127\.0\.0\.1$|no-?reply@|J(?:ohn|ane) Doe$)"
 
-_CAPITALISED = r"\p{Lu}\p{Ll}++"
+_CAPITALISED = r"(?!(?:Dr|Mrs?|Ms|Prof)\b)\p{Lu}\p{Ll}++"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _SPELLED_DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 

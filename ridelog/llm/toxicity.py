@@ -19,6 +19,8 @@ _STEM_LENGTHS = (4, 6)
 
 # The likelihood ratio statistic that chance alone exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+# A term is offending if at least this share of the examples that hold it have the highest grade.
+_OFFENDING_SHARE = 0.9
 
 
 @dataclass(frozen=True)
@@ -66,20 +68,12 @@ def train_severity_model(
         return SeverityModel({}, [], list(sizes) or [0])
     terms = _telling_terms(examples, sizes, max_terms)
     grades, rows, features = _sparse_matrix(examples, terms)
-
-    def fit() -> tuple[np.ndarray, np.ndarray]:
-        ranks = np.unique(grades, return_inverse=True)[1]
-        return fit_cumulative_link(rows, features, ranks, len(terms), penalty)
-
-    weights, thresholds = fit()
     if split_top_grade > 1:
-        worst = grades == grades.max()
-        offences = np.bincount(rows, weights[features] > 0, len(grades))[worst]
-        steps = np.unique(np.quantile(offences, np.arange(1, split_top_grade) / split_top_grade))
-        grades[worst] += np.searchsorted(steps, offences)
-        weights, thresholds = fit()
+        grades = _split_top_grade(grades, rows, features, split_top_grade)
+    levels, ranks = np.unique(grades, return_inverse=True)
+    weights, thresholds = fit_cumulative_link(rows, features, ranks, len(terms), penalty)
     used = {term: weight for term, weight in zip(terms, weights.tolist()) if weight}
-    return SeverityModel(used, thresholds.tolist(), np.unique(grades).tolist())
+    return SeverityModel(used, thresholds.tolist(), levels.tolist())
 
 
 def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -141,6 +135,17 @@ def _telling_terms(examples: DataFrame, sizes: dict[int, int], max_terms: int) -
     return [row.term for row in telling.orderBy(evidence.desc(), "term").take(max_terms)]
 
 
+def _split_top_grade(
+    grades: np.ndarray, rows: np.ndarray, features: np.ndarray, parts: int
+) -> np.ndarray:
+    """Raise the worst examples by the quantile of their number of offending terms."""
+    worst = grades == grades.max()
+    offending = np.bincount(features, worst[rows]) >= _OFFENDING_SHARE * np.bincount(features)
+    offences = np.bincount(rows, offending[features], len(grades))
+    steps = np.unique(np.quantile(offences[worst], np.arange(1, parts) / parts))
+    return grades + worst * np.searchsorted(steps, offences)
+
+
 def _sparse_matrix(
     examples: DataFrame, terms: list[str]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
