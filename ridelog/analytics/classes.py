@@ -118,7 +118,7 @@ def class_removal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Sessions outside any class share the null key, so a bike has a row per class and one more.
     class_bikes = (
-        lookup(tables.sessions, members, "rider_id")
+        lookup(tables.sessions.drop("session_date"), members, "rider_id")
         .groupBy("class_key", "bike_id")
         .agg(F.count("*").alias("sessions"), F.sum("laps").alias("laps"))
         .withColumn("sole_user", F.count("*").over(Window.partitionBy("bike_id")) == 1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridelog.loads.raw_lines import parse_bike_lines, parse_session_lines
 from ridelog.messages import ADD_SESSION
 from ridelog.model import SEASON_CLOSE, SESSION_KEY, SESSION_MATCH, SLOT
-from ridelog.operators.edits import delete_by_key, update_by_key
+from ridelog.operators.edits import delete_by_key, delete_by_subquery, update_by_key
 from ridelog.operators.joins import lookup, narrow
 from ridelog.operators.ordered import assign_identity
 from ridelog.relations import with_bike_key
@@ -98,4 +98,4 @@ def sessions_without_classless_riders(spark: SparkSession, data_dir: str) -> Dat
     """The sessions that would be left if those of riders without a class were cleared out."""
     tables = open_tables(spark, data_dir)
     classless = tables.riders.where(F.isnull("class_id")).select("rider_id")
-    return delete_by_key(tables.sessions, classless)
+    return delete_by_subquery(tables.sessions, classless)

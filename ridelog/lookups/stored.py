@@ -11,9 +11,8 @@ from ridelog.functions.bike_ids import bike_id_parts, compose_bike_id
 from ridelog.functions.dates import date_label, midnight
 from ridelog.functions.measures import or_zero, whole_mean
 from ridelog.integrity.rules import SESSION_DATE, SESSION_LAPS
-from ridelog.model import BOOKED_LAPS, SEASON_CLOSE, SESSION_COLUMNS, SESSION_KEY
-from ridelog.operators.joins import lookup
-from ridelog.relations import enrolled_riders, session_counts
+from ridelog.model import BOOKED_LAPS, SEASON_CLOSE, SESSION_KEY
+from ridelog.relations import bikes_of, enrolled_riders, session_counts, sessions_of
 from ridelog.reports.calls import DEFAULT_CLASS, matching
 from ridelog.reports.class_summary import lap_totals
 from ridelog.store import open_tables
@@ -89,14 +88,13 @@ def riders_with_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of riders who are in a current class."""
     tables = open_tables(spark, data_dir)
-    members = enrolled_riders(tables).select("rider_id")
-    return lookup(tables.sessions, members, "rider_id", "left_semi").select(SESSION_COLUMNS)
+    return sessions_of(enrolled_riders(tables), tables.sessions)
 
 
 def class_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bikes that riders in a current class have used, each once."""
-    used = class_sessions(spark, data_dir).select("bike_id").distinct()
-    return open_tables(spark, data_dir).bikes.join(used, "bike_id", "left_semi")
+    tables = open_tables(spark, data_dir)
+    return bikes_of(enrolled_riders(tables), tables.sessions, tables.bikes)
 
 
 def rider_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelog.model import Changes, Edit, Tables
-from ridelog.operators.joins import lookup
+from ridelog.operators.joins import lookup, measured
+from ridelog.operators.screen import Screen
+from ridelog.operators.skew import is_small
 
 
 def delete_by_key(
@@ -19,6 +21,15 @@ def delete_by_key(
     return kept.select(table.columns)
 
 
+def delete_by_subquery(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Delete by keys that a filter picks out of another table. Most rows are not shuffled."""
+    keys = measured(keys)
+    if is_small(keys):
+        return delete_by_key(table, keys)
+    screen = Screen.of(keys, keys.columns)
+    return screen.stopped(table).union(delete_by_key(screen.passing(table), keys))
+
+
 def update_by_key(table: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Set the other columns of `values`, one row per key, on the matching rows; also to null."""
     changed = [name for name in values.columns if name not in keys]

@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelog.operators.screen import Screen
 from ridelog.operators.skew import KEY_HASH, hot_key_pieces, is_small, key_hash
+from ridelog.sources.scratch import materialize
 from ridelog.sources.tables import small_table
 
 _PIECES = "_pieces"
@@ -29,7 +31,8 @@ def lookup(
     A small table is broadcast, and small facts filter the table before it is shuffled. When both
     are large, the facts of each hot key are spread over several tasks and only that key's table
     row is copied to them. The salt is a hash of the whole fact, so a retried task deals its rows
-    out as before; keep a column in the facts that tells them apart.
+    out as before. All their columns are then read: select those you need first, but keep one that
+    tells the facts of a key apart.
 
     Hot keys are found in `skewed_like` if given: a cheaper table with the same keys.
     """
@@ -77,6 +80,41 @@ def narrow(
     return join_on(table, F.broadcast(wanted.select(*keys)), keys, "left_semi", null_safe)
 
 
+def measured(keys: DataFrame) -> DataFrame:
+    """Keys picked out of a table, stored if that table is large, so that their own size counts."""
+    return keys if is_small(keys) else materialize(keys)
+
+
+def screened(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Without a shuffle, the facts that have one of the `measured` keys, and maybe a few more."""
+    if is_small(keys):
+        return narrow(facts, keys, keys.columns)
+    return Screen.of(keys, keys.columns).passing(facts)
+
+
+def with_keys(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The facts that have one of some distinct keys. Hardly any of the others are shuffled."""
+    keys = measured(keys)
+    likely = facts if is_small(keys) else screened(facts, keys)
+    return lookup(likely, keys, keys.columns, "left_semi")
+
+
+def within_range(table: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
+    """The rows between the least and greatest wanted values, by filters that reach the scan.
+
+    Null is in range if it is wanted.
+    """
+    bounds = [
+        F.struct(F.min(name).cast("string"), F.max(name).cast("string"), F.bool_or(F.isnull(name)))
+        for name in columns
+    ]
+    for name, (*ends, has_null) in zip(columns, wanted.agg(*bounds).first(), strict=True):
+        kind = wanted.schema[name].dataType
+        inside = F.col(name).between(*[F.lit(end).cast(kind) for end in ends])
+        table = table.where(inside | F.isnull(name) if has_null else inside)
+    return table
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
 ) -> DataFrame:

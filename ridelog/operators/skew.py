@@ -15,6 +15,9 @@ KEY_HASH = "_key_hash"
 _PIECES_PER_PARTITION = 2
 _MAX_PIECES = 100_000
 _PROBES_PER_PIECE = 32
+_REMEMBERED_PROBES = 64
+
+_hot_keys: dict[tuple[int, ...], list[tuple[int, int]]] = {}
 
 
 def input_bytes(table: DataFrame) -> int:
@@ -39,10 +42,20 @@ def key_hash(keys: Sequence[Column | str]) -> Column:
 
 
 def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
-    """The hash of each hot key, and the number of pieces into which to spread its rows."""
-    probes, per_piece = _probe(rows.select(key_hash(keys).alias(KEY_HASH)))
-    pieces = probes.groupBy(KEY_HASH).agg(F.ceil(F.count("*") / per_piece).alias("pieces"))
-    return pieces.where(F.col("pieces") > 1).collect()
+    """The hash of each hot key, and the number of pieces into which to spread its rows.
+
+    A table is probed once per key. The answer only places rows, so a stale one does no harm.
+    """
+    spark, hashes = rows.sparkSession, rows.select(key_hash(keys).alias(KEY_HASH))
+    plan = hashes._jdf.queryExecution().optimizedPlan().semanticHash()
+    question = (plan, input_bytes(hashes), shuffle_partitions(spark), min_piece_rows(spark))
+    if (hot := _hot_keys.get(question)) is None:
+        probes, per_piece = _probe(hashes)
+        pieces = probes.groupBy(KEY_HASH).agg(F.ceil(F.count("*") / per_piece).alias("pieces"))
+        if len(_hot_keys) >= _REMEMBERED_PROBES:
+            _hot_keys.clear()
+        hot = _hot_keys[question] = pieces.where(F.col("pieces") > 1).collect()
+    return hot
 
 
 def hot_key_cuts(

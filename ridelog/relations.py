@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelog.functions.text import match_key
-from ridelog.model import Tables
-from ridelog.operators.joins import flag_present, lookup
+from ridelog.model import SESSION_COLUMNS, Tables
+from ridelog.operators.joins import flag_present, lookup, measured, screened, with_keys
 
 
 def with_class_key(rows: DataFrame) -> DataFrame:
@@ -45,6 +45,19 @@ def enrolled_riders(tables: Tables) -> DataFrame:
     return lookup(tables.riders, tables.classes.select("class_id"), "class_id", "left_semi")
 
 
+def sessions_of(riders: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The sessions of the given riders."""
+    return with_keys(sessions, riders.select("rider_id")).select(SESSION_COLUMNS)
+
+
+def bikes_of(riders: DataFrame, sessions: DataFrame, bikes: DataFrame) -> DataFrame:
+    """The bikes that the given riders have used. A rider's sessions shrink to a row per bike."""
+    ids = measured(riders.select("rider_id"))
+    rides = screened(sessions.select("rider_id", "bike_id"), ids).distinct()
+    used = rides.join(ids, "rider_id", "left_semi").select("bike_id").distinct()
+    return bikes.join(used, "bike_id", "left_semi")
+
+
 def session_counts(sessions: DataFrame) -> DataFrame:
     """`session_count` for each `rider_id` that has any."""
     return sessions.groupBy("rider_id").agg(F.count("*").alias("session_count"))
