@@ -2,50 +2,46 @@
 
 The model is laps = mean + rider effect + bike effect, fitted by ridge regression. Given the bike
 effects, each rider's effect has a closed form, so the riders can be eliminated. What is left is a
-linear system with one unknown per bike, solved by conjugate gradients. Each step is one pass over
-the riders; only vectors with one number per bike ever leave the cluster.
+linear system with one unknown per bike, solved by conjugate gradients. Its vectors are columns of
+a table of bikes. A step is one pass over the rides, and only a few sums leave the cluster.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable
-
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelog.integrity.rules import SESSION_LAPS
 from ridelog.model import Tables
 from ridelog.operators.joins import lookup, stack_labelled
-from ridelog.operators.ordered import assign_identity
 from ridelog.sources.scratch import materialize
 from ridelog.store import open_tables
 
 PENALTY = 10.0
 # The largest error that any effect may have.
 TOLERANCE = 1e-7
-# Up to this fleet size a vector of bike effects, and a rider's list of bikes, takes a few MB.
-MAX_VECTOR_BIKES = 200_000
 
 
-def rate(tables: Tables, max_vector_bikes: int = MAX_VECTOR_BIKES) -> DataFrame:
+def rate(tables: Tables) -> DataFrame:
     """The rating of every rider and bike with a valid session between known ones."""
     valid = tables.sessions.where(SESSION_LAPS.holds())
-    pairs = valid.groupBy("rider_id", "bike_id").agg(
+    rides = valid.groupBy("rider_id", "bike_id").agg(
         F.count("*").alias("sessions"), F.sum("laps").alias("laps")
     )
     for parent, key in ((tables.bikes, "bike_id"), (tables.riders, "rider_id")):
-        pairs = lookup(pairs, parent.select(key), key, "left_semi", skewed_like=valid)
-    pairs = materialize(pairs)
-    mean = pairs.agg(F.sum("laps") / F.sum("sessions")).first()[0] or 0.0
-    pairs = pairs.withColumn("excess", F.col("laps") - mean * F.col("sessions"))
-
-    fleet_size = tables.bikes.count()
-    if fleet_size <= max_vector_bikes:
-        riders, bikes = _fit_with_vectors(pairs, tables.bikes, fleet_size)
-    else:
-        riders, bikes = _fit_with_joins(pairs)
+        rides = lookup(rides, parent.select(key), key, "left_semi", skewed_like=valid)
+    rides = materialize(rides)
+    mean = rides.agg(F.sum("laps") / F.sum("sessions")).first()[0] or 0.0
+    rides = rides.withColumn("excess", F.col("laps") - mean * F.col("sessions"))
+
+    bikes = _bike_effects(rides)
+    left_over = F.sum(F.col("excess") - F.col("sessions") * F.col("effect"))
+    count = F.sum("sessions")
+    riders = (
+        lookup(rides, bikes.select("bike_id", "effect"), "bike_id", "inner")
+        .groupBy("rider_id")
+        .agg(count.alias("session_count"), (left_over / (count + PENALTY)).alias("effect"))
+    )
 
     def rated(effects: DataFrame, key: str) -> DataFrame:
         entity_id = F.col(key).cast("string").alias("entity_id")
@@ -55,92 +51,48 @@ def rate(tables: Tables, max_vector_bikes: int = MAX_VECTOR_BIKES) -> DataFrame:
     return stack_labelled("entity_kind", kinds)
 
 
-def _constant(vector: np.ndarray) -> Column:
-    return F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>")
-
-
-def _fit_with_vectors(pairs: DataFrame, fleet: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    index = materialize(assign_identity(fleet.select("bike_id"), "bike_id", "bike", first_id=0))
-    ride = F.struct(F.col("bike").cast("int").alias("bike"), "sessions", "excess")
-    riders = materialize(
-        lookup(pairs, index, "bike_id", "inner")
-        .groupBy("rider_id")
-        .agg(
-            F.collect_list(ride).alias("rides"),
-            F.sum("sessions").alias("session_count"),
-            F.sum("excess").alias("total_excess"),
+def _unexplained(laps: Column) -> Column:
+    """What a rider's own effect leaves of these laps. A rider has one row per bike at most."""
+    rider = Window.partitionBy("rider_id")
+    own_effect = F.sum(laps).over(rider) / (F.sum("sessions").over(rider) + PENALTY)
+    return laps - F.col("sessions") * own_effect
+
+
+def _with_image(bikes: DataFrame, rides: DataFrame) -> DataFrame:
+    """Store the bikes with `image`, the system's matrix times their `direction`."""
+    counts = rides.select("rider_id", "bike_id", "sessions")
+    moved = lookup(counts, bikes.select("bike_id", "direction"), "bike_id", "inner")
+    left = _unexplained(F.col("sessions") * F.col("direction"))
+    pulls = moved.withColumn("left", left).groupBy("bike_id").agg(F.sum("left").alias("pull"))
+    image = F.col("pull") + PENALTY * F.col("direction")
+    return materialize(bikes.join(pulls, "bike_id").withColumn("image", image).drop("pull"))
+
+
+def _bike_effects(rides: DataFrame) -> DataFrame:
+    """Solve for each bike's `effect`. No eigenvalue is below the penalty, which bounds the error."""
+    effect, residual, direction, image = map(F.col, ["effect", "residual", "direction", "image"])
+    diagonal = F.col("session_count") + PENALTY
+    bikes = materialize(
+        rides.withColumn("left", _unexplained(F.col("excess")))
+        .groupBy("bike_id")
+        .agg(F.sum("sessions").alias("session_count"), F.sum("left").alias("residual"))
+    ).withColumns({"effect": F.lit(0.0), "direction": residual / diagonal})
+
+    def sums(*terms: Column) -> list[float]:
+        return [value or 0.0 for value in bikes.agg(*map(F.sum, terms)).first()]
+
+    squares = [residual * residual, residual * residual / diagonal]
+    error, progress = sums(*squares)
+    enough = max((TOLERANCE * PENALTY) ** 2, 1e-28 * error)
+    while error > enough:
+        bikes = _with_image(bikes, rides)
+        step = progress / sums(direction * image)[0]
+        bikes = bikes.withColumns(
+            {"effect": effect + step * direction, "residual": residual - step * image}
         )
-    )
-    weight = F.col("session_count") + PENALTY
-
-    def drawn(effects: np.ndarray) -> Column:
-        """The summed effects of the bikes in a rider's sessions."""
-        values = _constant(effects)
-        return F.aggregate("rides", F.lit(0.0), lambda t, r: t + r.sessions * values[r.bike])
-
-    def per_bike(rider_value: Column, *terms: Column) -> np.ndarray:
-        """Each term summed over the rides of each bike, with `rider_value` available as `own`."""
-        rides = riders.select("rides", rider_value.alias("own")).select(F.inline("rides"), "own")
-        sums = rides.groupBy("bike").agg(*map(F.sum, terms)).toArrow()
-        vectors = np.zeros((len(terms), size))
-        vectors[:, sums["bike"].to_numpy()] = [column.to_numpy() for column in sums.columns[1:]]
-        return vectors
-
-    shared = F.col("sessions") * F.col("own")
-    counts, target = per_bike(
-        F.col("total_excess") / weight, F.col("sessions"), F.col("excess") - shared
-    )
-    diagonal = counts + PENALTY
-    effects = _conjugate_gradients(
-        lambda vector: diagonal * vector - per_bike(drawn(vector) / weight, shared)[0],
-        target,
-        diagonal,
-    )
-    place = F.col("bike").cast("int")
-    bikes = index.select(
-        "bike_id",
-        _constant(counts)[place].cast("long").alias("session_count"),
-        _constant(effects)[place].alias("effect"),
-    )
-    rider_effect = (F.col("total_excess") - drawn(effects)) / weight
-    return riders.withColumn("effect", rider_effect), bikes.where(F.col("session_count") > 0)
-
-
-def _conjugate_gradients(
-    times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
-    """Solve `times(x) = target`. No eigenvalue is below the penalty, which bounds the error."""
-    solution, residual = np.zeros_like(target), target
-    direction = residual / diagonal
-    progress = residual @ direction
-    enough = max(TOLERANCE * PENALTY, 1e-14 * np.linalg.norm(target))
-    while np.linalg.norm(residual) > enough:
-        image = times(direction)
-        step = progress / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        previous, progress = progress, residual @ (residual / diagonal)
-        direction = residual / diagonal + progress / previous * direction
-    return solution
-
-
-def _fit_with_joins(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """For a fleet too large for vectors: fit riders and bikes in turn, which takes more passes."""
-
-    def fit(key: str, other_key: str, others: DataFrame) -> DataFrame:
-        joined = lookup(pairs, others.select(other_key, "effect"), other_key, "inner")
-        left_over = F.sum(F.col("excess") - F.col("sessions") * F.col("effect"))
-        count = F.sum("sessions")
-        effect = (left_over / (count + PENALTY)).alias("effect")
-        return materialize(joined.groupBy(key).agg(count.alias("session_count"), effect))
-
-    bikes = pairs.select("bike_id").distinct().withColumn("effect", F.lit(0.0))
-    while True:
-        riders = fit("rider_id", "bike_id", bikes)
-        before, bikes = bikes.select("bike_id", "effect"), fit("bike_id", "rider_id", riders)
-        moved = bikes.join(before.toDF("bike_id", "before"), "bike_id")
-        residual = (F.col("effect") - F.col("before")) * (F.col("session_count") + PENALTY)
-        if (moved.agg(F.max(F.abs(residual))).first()[0] or 0.0) <= TOLERANCE:
-            return riders, bikes
+        previous, (error, progress) = progress, sums(*squares)
+        bikes = bikes.withColumn("direction", residual / diagonal + progress / previous * direction)
+    return bikes
 
 
 def rider_bike_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from ridelog import open_tables
 from ridelog.learning.demand import forecast_class_demand
 from ridelog.learning.laps import predict_laps
-from ridelog.learning.ratings import MAX_VECTOR_BIKES, rate
+from ridelog.learning.ratings import rate
 from ridelog.learning.returns import predict_rider_return
 from ridelog.learning.segments import rider_segments
 from ridelog.learning.suggestions import recommend_bikes
@@ -35,7 +35,7 @@ def with_another_future(data_dir, folder, cutoff):
     return write_tables(folder, **tables | {"sessions": past + future[::5]})
 
 
-def assert_ratings_are_exact(spark, data_dir, max_vector_bikes):
+def assert_ratings_are_exact(spark, data_dir):
     query = f"SELECT rider_id, bike_id, laps FROM {KNOWN_SESSIONS} WHERE laps >= 10"
     rides = sql_rows(data_dir, query)
     pairs = [(("rider", str(rider)), ("bike", bike)) for rider, bike, _ in rides]
@@ -45,7 +45,7 @@ def assert_ratings_are_exact(spark, data_dir, max_vector_bikes):
     effects = np.linalg.solve(
         design.T @ design + 10 * np.eye(len(counts)), design.T @ (laps - laps.mean())
     )
-    rated = rate(open_tables(spark, data_dir), max_vector_bikes)
+    rated = rate(open_tables(spark, data_dir))
     found = {row[:2]: row[2:] for row in rows_of(rated)}
     assert {entity: count for entity, (count, _) in found.items()} == counts
     ratings = [found[entity][1] for entity in counts]
@@ -54,17 +54,17 @@ def assert_ratings_are_exact(spark, data_dir, max_vector_bikes):
 
 @pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
 def test_ratings_solve_the_ridge_regression(spark, request, folder):
-    assert_ratings_are_exact(spark, request.getfixturevalue(folder), MAX_VECTOR_BIKES)
+    assert_ratings_are_exact(spark, request.getfixturevalue(folder))
 
 
-def test_ratings_of_a_fleet_too_large_for_vectors(spark, tmp_path):
+def test_ratings_of_a_fleet_too_large_to_broadcast(spark, tmp_path, as_if_large):
     data_dir = write_tables(
         tmp_path,
         riders=[(10, "First Rider", None), (11, "Second Rider", None)],
         bikes=[("a", date(2020, 1, 1)), ("b", date(2020, 1, 1))],
         sessions=[(CUTOFF, 10, "a", 10), (CUTOFF, 10, "b", 30), (CUTOFF, 11, "b", 45)],
     )
-    assert_ratings_are_exact(spark, data_dir, max_vector_bikes=1)
+    assert_ratings_are_exact(spark, data_dir)
 
 
 def test_segments_are_compact(spark, small_dir):
