@@ -1,47 +1,61 @@
 """Ordered all-or-nothing claims: a bundle gets its keys unless a granted earlier one has any.
 
-A refused bundle blocks nothing, so a verdict can hang on a chain of overlaps of any length.
-Joins alone would settle one link of each chain per pass. Instead the claims are cut, in bundle
-order, into blocks of a fixed size, and every task follows the chains within its block. A pass
-settles at least each bundle without an earlier rival, and a chain advances by a block at a time.
+Bundles without an earlier rival are granted by an aggregate, and their rivals are refused by a
+join. A refused bundle blocks nothing, so the other verdicts can hang on chains of overlaps of any
+length. Those claims are cut, in bundle order, into blocks of a fixed size, and every task follows
+the chains within its block. Chains that outlast the first pass are laid out one after another, so
+that they advance by a whole block at a time.
 """
 
 from __future__ import annotations
 
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelog.operators.components import with_component
 from ridelog.operators.joins import lookup, stack
 from ridelog.operators.ordered import OrderedGroups, total
+from ridelog.settings import block_rows
 from ridelog.sources.scratch import materialize
 
-BLOCK_CLAIMS = 500_000
 
-
-def granted_bundles(claims: DataFrame, block_claims: int = BLOCK_CLAIMS) -> DataFrame:
+def granted_bundles(claims: DataFrame) -> DataFrame:
     """The granted `bundle`s, for a materialized table of distinct (`bundle`, `key`) numbers."""
-    granted = [claims.select("bundle").limit(0)]
-    while open_claims := claims.count():
-        if open_claims <= block_claims:
-            last_block = {"block": F.lit(0), "inherited": F.lit(False), "whole": F.lit(True)}
-            granted.append(_walk(claims.withColumns(last_block)))
-            break
-        granted.append(_walk(_in_blocks(claims, block_claims)))
-        taken = lookup(claims, granted[-1], "bundle", "left_semi").select("key")
-        settled = lookup(claims, materialize(taken), "key", "left_semi").select("bundle").distinct()
-        claims = materialize(lookup(claims, materialize(settled), "bundle", "left_anti"))
-    return stack(granted)
+    claims = claims.withColumn("component", F.lit(0))
+    granted = [_unrivalled(claims)]
+    for walks in count():
+        claims = _left_open(claims, granted[-1])
+        if claims.isEmpty():
+            return stack(granted)
+        if walks == 1:
+            claims = with_component(claims, F.col("bundle"), F.col("key"))
+        granted.append(_walk(_in_blocks(claims, block_rows(claims.sparkSession))))
+
+
+def _unrivalled(claims: DataFrame) -> DataFrame:
+    """The bundles that are the first to ask for each of their keys."""
+    firsts = claims.groupBy("key").agg(F.min("bundle").alias("bundle"))
+    asked, led = claims.select("bundle", F.lit(1).alias("keys")), firsts.select("bundle", F.lit(-1))
+    contested = asked.union(led).groupBy("bundle").agg(F.sum("keys").alias("keys"))
+    return materialize(contested.where(F.col("keys") == 0).select("bundle"))
+
+
+def _left_open(claims: DataFrame, granted: DataFrame) -> DataFrame:
+    """The claims of the bundles that are not granted and share no key with one that is."""
+    taken = lookup(claims, granted, "bundle", "left_semi").select("key")
+    settled = lookup(claims, taken, "key", "left_semi").select("bundle").distinct()
+    return materialize(lookup(claims, settled, "bundle", "left_anti"))
 
 
 def _in_blocks(claims: DataFrame, block_claims: int) -> DataFrame:
     """Give each claim its `block`, and say if its bundle lies `whole` in it and if its key is
     `inherited` from an open claim in an earlier block."""
-    sizes = materialize(claims.groupBy("bundle").agg(F.count("*").alias("size")))
-    ends = OrderedGroups.of(sizes, [], "bundle").through(end=total("size")).rows()
+    sizes = materialize(claims.groupBy("component", "bundle").agg(F.count("*").alias("size")))
+    ends = OrderedGroups.of(sizes, [], ["component", "bundle"]).through(end=total("size")).rows()
     start = F.col("end") - F.col("size")
     position = start + F.pmod(F.xxhash64("key"), F.col("size"))
     whole = F.floor(start / block_claims) == F.floor((F.col("end") - 1) / block_claims)

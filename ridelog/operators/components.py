@@ -40,6 +40,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def with_component(rows: DataFrame, one: Column, other: Column) -> DataFrame:
+    """Store rows with a `component` number, the same for all that a shared value connects.
+
+    `one` is never null, and a null `other` connects nothing. Different components may share a
+    number, so use it to place rows and not to tell them apart.
+    """
+    nodes = [F.xxhash64(F.lit(side), value) for side, value in enumerate([one, other])]
+    labels = connected_components(rows.where(other.isNotNull()).select(nodes))
+    labelled = lookup(rows.drop("component").withColumn("node", nodes[0]), labels, "node")
+    number = F.nvl2("component", F.xxhash64("component"), "node")
+    return materialize(labelled.withColumn("component", number).drop("node"))
+
+
 def _label(step: int, name: str) -> Column:
     """Names are unique within a pass only, so a label also says in which pass it was final."""
     return F.struct(F.lit(step).alias("step"), F.col(name).alias("name"))

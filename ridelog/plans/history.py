@@ -5,8 +5,8 @@ reused, and a session goes only with its rider. Lifetimes follow from each other
 and a call's outcome is a comparison of its turn with them.
 
 There is one cycle. An unforced removal succeeds only if its rider got no booking before it, and
-a booking may get its slot only because such a removal kept a rival away. That is solved by
-iterating to the one consistent answer.
+a booking may get its slot only because such a removal kept a rival away. `fates` finds the one
+consistent answer.
 
 Throughout this module `seq` holds a call's turn: its seq, with its table as the decimal place.
 """
@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelog.model import RIDER_COLUMNS, SESSION_KEY, SESSION_MATCH, SLOT, Tables
-from ridelog.operators.first_come import granted_holds
-from ridelog.operators.joins import flag_present, lookup, narrow, stack
+from ridelog.operators.joins import lookup, narrow, stack
+from ridelog.plans.fates import settle_fates, with_fate
 from ridelog.relations import bike_spellings, class_spellings, with_bike_key, with_class_key
 from ridelog.sources.scratch import materialize, materialize_all
 from ridelog.writes import bookings, laps, removals
@@ -128,13 +128,6 @@ def _rider_prospects(
     return joined.select(*riders.columns, gone.alias("gone"), doubt.alias("doubt"))
 
 
-def _with_fate(rows: DataFrame, spared: DataFrame) -> DataFrame:
-    """Resolve `doubt`: a rider who is not spared is `gone` at that turn."""
-    gone = F.least("gone", F.when(~F.col("spared"), F.col("doubt")))
-    flagged = flag_present(rows, spared, "rider_id", "spared")
-    return flagged.withColumn("gone", gone).drop("spared")
-
-
 def _with_rider_end(rows: DataFrame, riders: DataFrame) -> DataFrame:
     """Add the turn at which each session is `gone`. Those of unknown riders never go."""
     ends = riders.where(F.col("gone") < never()).select("rider_id", "gone")
@@ -159,39 +152,11 @@ def _judge_bookings(
     releases = _with_rider_end(holders, prospects).groupBy(SLOT).agg(F.max("gone").alias("freed"))
     valid = lookup(found.where(refusal.isNull()), releases, SLOT)
     contenders = valid.where(F.col("seq") > F.coalesce("freed", always()))
-    granted, spared = _settle(contenders.select("seq", *SLOT, "rider_id", "gone", "doubt"))
+    granted, spared = settle_fates(contenders.select("seq", *SLOT, "rider_id", "gone", "doubt"))
 
-    screened = _with_fate(found, spared).withColumn("refusal", refusal)
+    screened = with_fate(found, spared).withColumn("refusal", refusal)
     verdicts = bookings.with_booking_code(screened.drop("born", "gone", "doubt"), granted)
-    return materialize_all(verdicts, _with_fate(prospects, spared))
-
-
-def _settle(contenders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The `seq` of the granted bookings, and the doubtful riders who are spared by one.
-
-    Riders who are first in line for a slot are spared for certain, and that is the first guess.
-    A pass decides the slots under the guess and corrects it. The earliest wrong fate rests on
-    earlier turns only, so each pass puts at least that one right. Later passes revisit just the
-    slots of riders whose fate has changed.
-    """
-    contenders = materialize(contenders)
-    saving = contenders.where(F.col("seq") < F.col("doubt"))
-
-    def spared_by(granted: DataFrame) -> DataFrame:
-        return materialize(saving.join(granted, "seq", "left_semi").select("rider_id").distinct())
-
-    spared = spared_by(contenders.groupBy(SLOT).agg(F.min("seq").alias("seq")))
-    settled, unsettled = contenders.select("seq").limit(0), contenders
-    while True:
-        present = _with_fate(unsettled, spared).where(F.col("seq") < F.col("gone"))
-        granted = settled.union(granted_holds(present, SLOT, "seq", "gone"))
-        guess, spared = spared, spared_by(granted)
-        changed = guess.union(spared).groupBy("rider_id").count().where(F.col("count") == 1)
-        if changed.isEmpty():
-            return granted, spared
-        slots = lookup(contenders, changed, "rider_id", "left_semi").select(SLOT).distinct()
-        unsettled = materialize(lookup(contenders, slots, SLOT, "left_semi"))
-        settled = materialize(granted.join(unsettled, "seq", "left_anti"))
+    return materialize_all(verdicts, with_fate(prospects, spared))
 
 
 def _judge_laps(

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 MIN_PIECE_ROWS = "spark.ridelog.minPieceRows"
+BLOCK_ROWS = "spark.ridelog.blockRows"
 MICRO_BATCH_BYTES = "spark.ridelog.microBatchBytes"
 
 _RECOMMENDED = {
@@ -41,6 +42,11 @@ def min_piece_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_PIECE_ROWS, "200"))
 
 
+def block_rows(spark: SparkSession) -> int:
+    """The rows that one task plays through in order, where verdicts hang on earlier verdicts."""
+    return int(spark.conf.get(BLOCK_ROWS, "100000"))
+
+
 def micro_batch_size(spark: SparkSession) -> int:
     """The bytes of input files that one micro-batch takes; it always takes at least one file."""
     return int(spark.conf.get(MICRO_BATCH_BYTES, str(64 * 1024**3)))

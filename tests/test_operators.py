@@ -16,6 +16,8 @@ from ridelog.operators.first_come import granted_holds
 from ridelog.operators.intervals import aggregate_in_force, with_runs
 from ridelog.operators.joins import lookup
 from ridelog.operators.ordered import OrderedGroups, assign_identity, highest, lowest, total
+from ridelog.operators.screen import Screen
+from ridelog.settings import BLOCK_ROWS
 from ridelog.sources.tables import small_table
 from tests.support.tables import assert_same_rows, rows_of, settings
 
@@ -127,7 +129,7 @@ def test_holds_pass_along_a_long_chain(spark):
     assert_same_rows(granted_holds(rows, ["key"], "start", "end"), expected)
 
 
-@pytest.mark.parametrize("block_claims", [10_000, 150])
+@pytest.mark.parametrize("block_claims", ["10000", "40"])
 def test_bundles_equal_granting_them_in_order(spark, block_claims):
     random = Random(5)
     bundles = {n: {n, n + 1} for n in range(100)}
@@ -140,7 +142,17 @@ def test_bundles_equal_granting_them_in_order(spark, block_claims):
             expected.append((bundle,))
     claims = [(bundle, key) for bundle, keys in bundles.items() for key in keys]
     rows = small_table(spark, claims, "bundle long, key long")
-    assert_same_rows(granted_bundles(rows, block_claims), expected)
+    with settings(spark, {BLOCK_ROWS: block_claims}):
+        assert_same_rows(granted_bundles(rows), expected)
+
+
+def test_a_screen_stops_most_strangers_and_no_key(spark):
+    keys = small_table(spark, zip([None, *range(0, 5000, 5)]), "key int")
+    rows = small_table(spark, zip([None, *range(5000)]), "key long")
+    screen = Screen.of(keys, ["key"])
+    passing, stopped = screen.passing(rows).collect(), screen.stopped(rows).collect()
+    assert set(keys.collect()) <= set(passing)
+    assert len(passing) < 1050 and len(passing + stopped) == 5001
 
 
 def test_components_of_a_long_chain_a_star_and_pairs(spark):
