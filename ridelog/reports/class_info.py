@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +9,15 @@ from pyspark.sql import functions as F
 
 from ridelog.functions.measures import or_zero
 from ridelog.messages import CLASS_INFO, OK, Status
-from ridelog.model import SESSION_COLUMNS, Tables
-from ridelog.operators.joins import flag_present, lookup, narrow, stack_labelled
-from ridelog.relations import with_class_key
+from ridelog.model import Tables
+from ridelog.operators.joins import flag_present, lookup, measured, narrow, stack_labelled
+from ridelog.relations import bikes_of, sessions_of, with_class_key
 from ridelog.reports.calls import DEFAULT_CLASS, matching, report_calls
+from ridelog.reports.output import deliver, report_status
 from ridelog.sources.scratch import materialize
 from ridelog.sources.tables import read_table
 from ridelog.store import open_tables
 
-log = logging.getLogger(__name__)
-
 
 class DrillDown(NamedTuple):
     """A call's status and its three result sets."""
@@ -30,9 +28,14 @@ class DrillDown(NamedTuple):
     bikes: DataFrame
 
 
-def _sessions_of(riders: DataFrame, sessions: DataFrame) -> DataFrame:
-    theirs = lookup(sessions, riders.select("rider_id"), "rider_id", "left_semi")
-    return theirs.select(SESSION_COLUMNS)
+def _scope(tables: Tables, class_id: str | None, rider_id: int | None) -> DrillDown:
+    """A call's status and riders, with the sessions and bikes among which theirs are found."""
+    if class_id is None:
+        empty = [rows.limit(0) for rows in (tables.riders, tables.sessions, tables.bikes)]
+        return DrillDown(CLASS_INFO.status(-1), *empty)
+    riders = matching(tables.riders, class_id, rider_id)
+    sessions = matching(tables.sessions, rider_id=rider_id)
+    return DrillDown(CLASS_INFO.status(), riders, sessions, tables.bikes)
 
 
 def class_info(tables: Tables, class_id: str | None, rider_id: int | None = None) -> DrillDown:
@@ -40,20 +43,16 @@ def class_info(tables: Tables, class_id: str | None, rider_id: int | None = None
 
     The class need not exist. Only a missing class argument is an error, and gives empty sets.
     """
-    if class_id is None:
-        empty = [rows.limit(0) for rows in (tables.riders, tables.sessions, tables.bikes)]
-        return DrillDown(CLASS_INFO.status(-1), *empty)
-    riders = matching(tables.riders, class_id, rider_id)
-    sessions = _sessions_of(riders, matching(tables.sessions, rider_id=rider_id))
-    bikes = tables.bikes.join(sessions.select("bike_id").distinct(), "bike_id", "left_semi")
-    return DrillDown(CLASS_INFO.status(), riders, sessions, bikes)
+    status, riders, sessions, bikes = _scope(tables, class_id, rider_id)
+    ids = measured(riders.select("rider_id"))
+    return DrillDown(status, riders, sessions_of(ids, sessions), bikes_of(ids, sessions, bikes))
 
 
 def rider_drill_downs(tables: Tables, requests: DataFrame) -> DrillDown:
     """The sets of all calls that name a rider with their class; bikes are listed per rider."""
     asked = report_calls(requests, "info").select("rider_id", "class_key").distinct()
     riders = with_class_key(tables.riders).join(asked, asked.columns, "left_semi").drop("class_key")
-    sessions = _sessions_of(riders, tables.sessions)
+    sessions = sessions_of(riders, tables.sessions)
     ridden = sessions.select("rider_id", "bike_id").distinct()
     bikes = lookup(ridden, tables.bikes, "bike_id", "inner", skewed_like=tables.sessions)
     return DrillDown(
@@ -93,11 +92,15 @@ def answer_info_calls(tables: Tables, requests: DataFrame) -> DataFrame:
 
 
 def _called(
-    spark: SparkSession, data_dir: str, class_id: str | None, rider_id: int | None
+    spark: SparkSession,
+    data_dir: str,
+    class_id: str | None,
+    rider_id: int | None,
+    output_dir: str | None,
 ) -> DrillDown:
-    answer = class_info(open_tables(spark, data_dir), class_id, rider_id)
-    log.info("%d %s", *answer.status)
-    return answer
+    scope = _scope(open_tables(spark, data_dir), class_id, rider_id)
+    report_status(spark, output_dir, scope.status)
+    return scope
 
 
 def class_info_riders(
@@ -105,9 +108,10 @@ def class_info_riders(
     data_dir: str,
     class_id: str | None = DEFAULT_CLASS,
     rider_id: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The drill-down's first set: the riders of a class."""
-    return _called(spark, data_dir, class_id, rider_id).riders
+    """The drill-down's first set: the riders of a class. `output_dir` gets the `status`."""
+    return _called(spark, data_dir, class_id, rider_id, output_dir).riders
 
 
 def class_info_sessions(
@@ -115,9 +119,11 @@ def class_info_sessions(
     data_dir: str,
     class_id: str | None = DEFAULT_CLASS,
     rider_id: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The drill-down's second set: every session of the riders of a class."""
-    return _called(spark, data_dir, class_id, rider_id).sessions
+    """The drill-down's second set: the sessions of a class. `output_dir` gets the `status`."""
+    _, riders, sessions, _ = _called(spark, data_dir, class_id, rider_id, output_dir)
+    return sessions_of(riders, sessions)
 
 
 def class_info_bikes(
@@ -125,22 +131,26 @@ def class_info_bikes(
     data_dir: str,
     class_id: str | None = DEFAULT_CLASS,
     rider_id: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The drill-down's third set: each bike that the riders of a class have used."""
-    return _called(spark, data_dir, class_id, rider_id).bikes
+    """The drill-down's third set: the bikes that a class used. `output_dir` gets the `status`."""
+    _, riders, sessions, bikes = _called(spark, data_dir, class_id, rider_id, output_dir)
+    return bikes_of(riders, sessions, bikes)
 
 
 def class_info_for_rider(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """The three sets, stacked, of every rider who was asked about under their own class.
 
-    `rider_drill_downs` gives the same sets separately.
+    They are also written apart, as `riders`, `sessions` and `bikes` in `output_dir`, each with its
+    own table's columns. Bikes are listed per rider, and so also carry the `rider_id`.
     """
     tables = open_tables(spark, store_dir or data_dir)
     requests = read_table(spark, data_dir, "report_requests")
     _, riders, sessions, bikes = rider_drill_downs(tables, requests)
-    return stack_labelled("result_set", {"riders": riders, "sessions": sessions, "bikes": bikes})
+    sets = deliver(spark, output_dir, riders=riders, sessions=sessions, bikes=bikes)
+    return stack_labelled("result_set", sets)
 
 
 def class_info_calls(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,6 @@ and the busiest rider costs no more than any other.
 
 from __future__ import annotations
 
-import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,14 +16,14 @@ from ridelog.functions.measures import or_zero, whole_mean
 from ridelog.functions.text import match_key
 from ridelog.messages import CLASS_SUMMARY, OK, Status
 from ridelog.model import Tables
-from ridelog.operators.joins import flag_present, lookup, narrow
+from ridelog.operators.joins import flag_present, lookup, measured, narrow, screened
 from ridelog.relations import class_spellings, session_counts
 from ridelog.reports.calls import DEFAULT_CLASS, matching, report_calls
+from ridelog.reports.output import deliver, report_status
+from ridelog.sources.scratch import materialize
 from ridelog.sources.tables import read_table
 from ridelog.store import open_tables
 
-log = logging.getLogger(__name__)
-
 FIGURES = ["sessions", "min_laps", "max_laps", "avg_laps"]
 
 
@@ -61,8 +60,9 @@ def figures() -> list[Column]:
 
 def summarize_riders(riders: DataFrame, sessions: DataFrame) -> DataFrame:
     """The summary of just the given riders, idle ones included."""
-    totals = lap_totals(narrow(sessions, riders, ["rider_id"]))
-    return riders.select("rider_id").join(totals, "rider_id", "left").select("rider_id", *figures())
+    ids = measured(riders.select("rider_id"))
+    totals = lap_totals(screened(sessions, ids))
+    return ids.join(totals, "rider_id", "left").select("rider_id", *figures())
 
 
 def summarize_everyone(riders: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -155,48 +155,56 @@ def answer_summary_calls(tables: Tables, requests: DataFrame) -> DataFrame:
 
 
 def class_summary_all(
-    spark: SparkSession, data_dir: str, class_id: str | None = None, rider_id: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    class_id: str | None = None,
+    rider_id: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The main report: the summary of every rider, or of those that the arguments select."""
+    """The main report: the summary of every rider, or of those that the arguments select.
+
+    The call's code and message are written to `status` in `output_dir`.
+    """
     status, rows = class_summary(open_tables(spark, data_dir), class_id, rider_id)
-    log.info("%d %s", *status)
+    report_status(spark, output_dir, status)
     return rows
 
 
 def class_summary_by_class(
-    spark: SparkSession, data_dir: str, class_id: str = DEFAULT_CLASS
+    spark: SparkSession, data_dir: str, class_id: str = DEFAULT_CLASS, output_dir: str | None = None
 ) -> DataFrame:
-    """The summary of the riders of one class; empty if the class does not exist."""
-    return class_summary_all(spark, data_dir, class_id)
+    """The summary of the riders of one class; empty, with `status` -1, if it does not exist."""
+    return class_summary_all(spark, data_dir, class_id, output_dir=output_dir)
 
 
 def _rider_rows(
-    spark: SparkSession, data_dir: str, store_dir: str | None, mode: Column
+    spark: SparkSession, data_dir: str, store_dir: str | None, output_dir: str | None, mode: Column
 ) -> DataFrame:
     requests = read_table(spark, data_dir, "report_requests").where(mode)
-    answers = answer_rider_calls(open_tables(spark, store_dir or data_dir), requests)
+    answers = materialize(answer_rider_calls(open_tables(spark, store_dir or data_dir), requests))
+    deliver(spark, output_dir, statuses=answers.select("seq", "return_code", "message"))
     return answers.where("has_row").select("seq", "rider_id", *FIGURES)
 
 
 def class_summary_by_rider(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """The summary row of each call that names a known rider and no class.
 
-    `answer_rider_calls` also gives the status of each call, -2 for an unknown rider.
+    Every call's code and message go to `statuses` in `output_dir`: -2 for an unknown rider.
     """
-    return _rider_rows(spark, data_dir, store_dir, F.isnull("class_id"))
+    return _rider_rows(spark, data_dir, store_dir, output_dir, F.isnull("class_id"))
 
 
 def class_summary_by_both(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """The summary row of each call that names a known class and one of its riders.
 
-    `answer_rider_calls` also gives the status of each call: -1 for an unknown class, else -2 for
-    an unknown rider, and 0 for a rider of another class.
+    Every call's code and message go to `statuses` in `output_dir`: -1 for an unknown class, else
+    -2 for an unknown rider, and 0 for a rider of another class.
     """
-    return _rider_rows(spark, data_dir, store_dir, F.isnotnull("class_id"))
+    return _rider_rows(spark, data_dir, store_dir, output_dir, F.isnotnull("class_id"))
 
 
 def class_summary_calls(

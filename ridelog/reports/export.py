@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from ridelog.functions.dates import midnight, month_start
 from ridelog.model import SESSION_COLUMNS, Tables
 from ridelog.operators.joins import lookup
-from ridelog.sources.partitioned import read_partitions, write_partitions
+from ridelog.sources.partitioned import write_partitions
 from ridelog.sources.scratch import new_folder
+from ridelog.sources.tables import read_parquet
 from ridelog.store import open_tables
 
 
@@ -32,7 +33,10 @@ def session_details(tables: Tables, sessions: DataFrame) -> DataFrame:
 def export_session_details(
     spark: SparkSession, data_dir: str, export_dir: str | None = None, month: date | None = None
 ) -> DataFrame:
-    """Export all months, or replace just the given one, and return the export as read back."""
+    """Export all months, or replace just the given one, and return the export as read back.
+
+    `export_dir` is plain Parquet with one folder per `session_month`, for any reader.
+    """
     tables = open_tables(spark, data_dir)
     sessions, covers = tables.sessions, None
     if month is not None:
@@ -41,5 +45,6 @@ def export_session_details(
         sessions = sessions.where((time >= start) & (time < start + F.expr("INTERVAL 1 MONTH")))
         covers = [first_day.isoformat()]
     folder = export_dir or new_folder(spark)
-    write_partitions(session_details(tables, sessions), folder, "session_month", covers)
-    return read_partitions(spark, folder)
+    details = session_details(tables, sessions)
+    write_partitions(details, folder, "session_month", covers)
+    return read_parquet(spark, details.schema, [folder])

@@ -1,48 +1,39 @@
-"""Exports with one folder per value of a column, in which single folders can be replaced."""
+"""Exports with one folder per value of a column, which any Parquet reader can take as they lie."""
 
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ridelog.sources.files import Versions, find, literal_path, qualify
-from ridelog.sources.tables import small_table
-
-_EXPORT = "export"
+from ridelog.sources.files import find, resolve
 
 
 def write_partitions(rows: DataFrame, folder: str, column: str, covers: list[str] | None) -> None:
-    """Write rows to `<folder>/<column>=<value>/export=<id>` and make those the current files.
+    """Write rows to `<folder>/<column>=<value>`.
 
     `covers` lists the values that are replaced, also by nothing; `None` replaces the whole
-    export. Superseded files stay for readers that are still at work.
+    export. All rows are written before any folder is swapped in. Nothing is deleted: the earlier
+    version of a folder is kept under `_earlier`, which readers skip. After a stop between two
+    swaps, export again.
     """
-    spark, export_id = rows.sparkSession, f"e{uuid4().hex}"
+    spark, export_id = rows.sparkSession, uuid4().hex
+    draft, archive = f"{folder}/_drafts/{export_id}", f"{folder}/_earlier/{export_id}"
     # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-    tagged = rows.hint("rebalance", column).withColumn(_EXPORT, F.lit(export_id))
-    tagged.write.mode("append").partitionBy(column, _EXPORT).parquet(folder)
-
-    versions = Versions(spark, folder)
-    number = versions.latest()
-    current = versions.read(number)["current"] if number and covers is not None else {}
-    current = {value: kept for value, kept in current.items() if value not in covers}
-    for path in find(spark, folder, f"{column}=*/{_EXPORT}={export_id}"):
-        current[path.split("/")[-2].partition("=")[2]] = export_id
-    versions.publish(
-        number + 1, {"schema": rows.schema.jsonValue(), "column": column, "current": current}
-    )
-
-
-def read_partitions(spark: SparkSession, folder: str) -> DataFrame:
-    """The current rows of an export. Filters on its column skip whole folders."""
-    versions = Versions(spark, folder)
-    note = versions.read(versions.latest())
-    schema, root = StructType.fromJson(note["schema"]), qualify(spark, folder)
-    paths = [
-        literal_path(f"{root}/{note['column']}={value}/{_EXPORT}={export_id}")
-        for value, export_id in note["current"].items()
-    ]
-    if not paths:
-        return small_table(spark, [], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(*paths).drop(_EXPORT)
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(draft)
+
+    def parts(parent: str) -> set[str]:
+        return {path.rpartition("/")[2] for path in find(spark, parent, f"{column}=*")}
+
+    current, written = parts(folder), parts(draft)
+    covered = current if covers is None else {f"{column}={value}" for value in covers}
+    for part in sorted(covered | written):
+        if part in current:
+            _move(spark, part, folder, archive)
+        if part in written:
+            _move(spark, part, draft, folder)
+
+
+def _move(spark: SparkSession, name: str, origin: str, destination: str) -> None:
+    system, target = resolve(spark, f"{destination}/{name}")
+    system.mkdirs(target.getParent())
+    if not system.rename(resolve(spark, f"{origin}/{name}")[1], target):
+        raise OSError(f"could not move {origin}/{name} to {destination}")
