@@ -1,26 +1,22 @@
-"""Estimates from mergeable sketches, whose size does not grow with the number of sessions."""
+"""Summaries from sketches and counts, whose size does not grow with the number of sessions."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelog.functions.dates import month_start
-from ridelog.model import SLOT, Changes, Edit
+from ridelog.model import SLOT, Changes, Tables
 from ridelog.operators.bloom import build_filter, probe_filter
 from ridelog.relations import with_bike_key, with_rider_class
 from ridelog.sources.tables import read_table
-from ridelog.store import Store, open_tables
+from ridelog.store import Run, Store, open_tables
 from ridelog.writes.bookings import wanted_slots
 
 SCREEN = "clash_screen"
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14
-# The rank of a quantile is off by at most one part in this many.
-_RANK_ACCURACY = 1000
 _QUANTILES = {"p50_laps": 0.5, "p90_laps": 0.9, "p99_laps": 0.99}
 
 
@@ -51,36 +47,39 @@ def approx_active_riders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_lap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each class's estimated median, 90th and 99th percentile of laps."""
+    """Each class's median, 90th and 99th percentile of laps, from a count of each lap value."""
     tables = open_tables(spark, data_dir)
     riders = tables.riders.where(F.isnotnull("class_id"))
-    quantiles = F.percentile_approx("laps", list(_QUANTILES.values()), _RANK_ACCURACY)
-    named = [quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)]
-    counted = with_rider_class(tables.sessions.where(F.isnotnull("laps")), riders)
-    return counted.groupBy("class_id").agg(F.count("*").alias("lap_count"), *named)
+    per_rider = tables.sessions.where(F.isnotnull("laps")).groupBy("rider_id", "laps").count()
+    counts = per_rider.join(riders, "rider_id").groupBy("class_id", "laps")
+    in_class = Window.partitionBy("class_id")
+    reached = F.sum("count").over(in_class.orderBy("laps")) / F.sum("count").over(in_class)
+    quantiles = [
+        F.min(F.when(F.col("reached") >= share, F.col("laps"))).alias(name)
+        for name, share in _QUANTILES.items()
+    ]
+    return (
+        counts.agg(F.sum("count").alias("count"))
+        .withColumn("reached", reached)
+        .groupBy("class_id")
+        .agg(F.sum("count").alias("lap_count"), *quantiles)
+    )
 
 
 def approx_heavy_riders(spark: SparkSession, data_dir: str, share: float = 0.005) -> DataFrame:
-    """Every rider with at least `share` of all sessions, and none with less than half of it.
+    """Every rider with at least `share` of all sessions.
 
-    One pass fills a frequent-items sketch that errs by well under a quarter of the share, and the
-    cut is made midway between the two limits.
+    Sessions are counted per rider before the shuffle, which spreads better than merging one sketch
+    per input split and is exact as well.
     """
-    most = math.ceil(2 / share)
-    top = F.call_function("approx_top_k", F.col("rider_id"), F.lit(most), F.lit(20 * most))
-    return (
-        open_tables(spark, data_dir)
-        .sessions.agg(top.alias("top"), F.count("*").alias("sessions"))
-        .select(F.inline("top"), "sessions")
-        .where(F.col("count") >= 0.75 * share * F.col("sessions"))
-        .select(F.col("item").alias("rider_id"), F.col("count").alias("approx_sessions"))
-    )
+    sessions = open_tables(spark, data_dir).sessions
+    counts = sessions.groupBy("rider_id").agg(F.count("*").alias("approx_sessions"))
+    return counts.where(F.col("approx_sessions") >= share * sessions.count())
 
 
-def save_clash_screen(store: Store) -> None:
-    """Save a Bloom filter of the stored slots, at two bytes per session, as a table."""
-    screen = build_filter(with_bike_key(store.read("sessions")), SLOT)
-    store.commit(SCREEN, Changes({SCREEN: Edit(screen, replace=True)}))
+def build_clash_screen(tables: Tables) -> Changes:
+    """Keep a Bloom filter of the stored slots, at two bytes per session, as a result."""
+    return Changes(results={SCREEN: build_filter(with_bike_key(tables.sessions), SLOT)})
 
 
 def approx_clash_screen(
@@ -91,7 +90,8 @@ def approx_clash_screen(
     Later batches use the saved screen, and do not read sessions, until those change again.
     """
     store = Store(spark, store_dir, start_from=data_dir)
-    if not store.is_current(SCREEN, "sessions"):
-        save_clash_screen(store)
+    saved = Run(store.aside(SCREEN), store.digest("sessions"))
+    if not saved.has(SCREEN):
+        saved.store.commit(saved.run_id, build_clash_screen(store.tables()), afresh=True)
     slots = wanted_slots(read_table(spark, data_dir, "session_requests"))
-    return probe_filter(slots, store.read(SCREEN), SLOT, "may_clash").select("seq", "may_clash")
+    return probe_filter(slots, saved.result(SCREEN), SLOT, "may_clash").select("seq", "may_clash")

@@ -1,16 +1,109 @@
-"""Apply a batch of input tables to the store, exactly once."""
+"""Apply calls and bulk loads to the store exactly once, however their files are staged.
+
+A call is known by its `seq` together with its arguments, and is entered in a ledger by the commit
+that applies it. A load is judged as a whole, so it is known by the content of all its rows.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridelog.model import Changes
-from ridelog.sources.files import fingerprint
-from ridelog.sources.tables import read_table, table_path
+from ridelog.model import Changes, Edit, Tables
+from ridelog.operators.joins import stack, within_range
+from ridelog.sources.scratch import materialize
+from ridelog.sources.tables import read_table
 from ridelog.store import Run, Store
 
+_CALL = ["seq", "arguments"]
+
+
+def result_name(table: str, name: str) -> str:
+    """The name under which a run keeps a result about one table of calls."""
+    return f"{table}.{name}"
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """One table of calls, divided into the `fresh` ones and those that `runs` have applied."""
+
+    table: str
+    fresh: DataFrame
+    runs: tuple[Run, ...] = ()
+    _applied: DataFrame | None = None
+
+    @classmethod
+    def of(cls, store: Store, table: str, calls: DataFrame) -> Delivery:
+        """Look the calls up in the store's ledger, of which only their range of seqs is read."""
+        if _ledger(table) not in store:
+            return cls(table, calls)
+        named = calls.withColumn("arguments", _row_hash(calls))
+        ledger = within_range(store.read(_ledger(table)), calls, "seq")
+        applied = materialize(ledger.join(named.select(_CALL).distinct(), _CALL, "left_semi"))
+        runs = sorted(applied.select("version", "run").distinct().collect())
+        if not runs:
+            return cls(table, calls)
+        fresh = materialize(named.join(applied, _CALL, "left_anti").select(calls.columns))
+        return cls(table, fresh, tuple(Run(store, run_id) for _, run_id in runs), applied)
+
+    def saved(self, name: str) -> list[DataFrame]:
+        """A result of each earlier run that has it, oldest first; by `seq`, for these calls only."""
+        parts = []
+        for run in self.runs:
+            if run.has(key := result_name(self.table, name)):
+                rows, own = run.result(key), self._applied.where(F.col("run") == run.run_id)
+                parts.append(rows.join(own, "seq", "left_semi") if "seq" in rows.columns else rows)
+        return parts
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Calls that have all been applied, just now or by earlier runs."""
+
+    store: Store
+    _deliveries: dict[str, Delivery]
+    _run: Run
+    _is_new: bool
+
+    def result(self, name: str = "outcomes", table: str | None = None) -> DataFrame:
+        """A result for all calls of a table. Columns that another job did not save are null."""
+        delivery = self._deliveries[table or next(iter(self._deliveries))]
+        own = self._run.result(result_name(delivery.table, name))
+        rows = stack([own if self._is_new else own.limit(0), *delivery.saved(name)])
+        return rows.select([F.col(column.name).cast(column.dataType) for column in own.schema])
+
+
+def apply_calls(
+    store: Store, procedure: Callable[..., Changes], calls: Mapping[str, DataFrame]
+) -> Batch:
+    """Commit `procedure(tables, *calls)` for the calls that no batch job has applied before.
+
+    A procedure over several tables names its results by `result_name`.
+    """
+    deliveries = {table: Delivery.of(store, table, rows) for table, rows in calls.items()}
+    prefix, version = f"{procedure.__name__}-", store.version + 1
+    run_id = f"{prefix}{version}"
+    if store.version and all(each.fresh.isEmpty() for each in deliveries.values()):
+        earlier = (run for each in deliveries.values() for run in each.runs)
+        if own := next((run for run in earlier if run.run_id.startswith(prefix)), None):
+            return Batch(store, deliveries, own, False)
+        run_id = f"{prefix}idle"
+
+    def decide(tables: Tables) -> Changes:
+        changes = procedure(tables, *[each.fresh for each in deliveries.values()])
+        edits, results = dict(changes.edits), changes.results
+        for table, each in deliveries.items():
+            entries = each.fresh.select("seq", _row_hash(each.fresh), F.lit(version), F.lit(run_id))
+            edits[_ledger(table)] = Edit(entries.toDF(*_CALL, "version", "run"))
+            if len(calls) == 1:
+                results = {result_name(table, name): rows for name, rows in results.items()}
+        return Changes(edits, results, changes.next_rider_id)
+
+    return Batch(store, deliveries, store.run_once(run_id, decide), True)
+
 
 def apply_batch(
     spark: SparkSession,
@@ -18,17 +111,36 @@ def apply_batch(
     store_dir: str | None,
     procedure: Callable[..., Changes],
     *inputs: str,
+) -> Batch:
+    """Apply tables of calls from `data_dir`. A new store starts from the four tables there."""
+    calls = {table: read_table(spark, data_dir, table) for table in inputs}
+    return apply_calls(Store(spark, store_dir, start_from=data_dir), procedure, calls)
+
+
+def apply_load(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None,
+    procedure: Callable[..., Changes],
+    staged: str | DataFrame,
     **options: object,
 ) -> Run:
-    """Commit `procedure(tables, *input tables, **options)` to the store at `store_dir`.
+    """Commit `procedure(tables, rows, **options)` for staged rows or an input table of that name.
 
-    A new store starts from the four tables in `data_dir`. A run is known by its procedure and
-    its input files, so running it again, after a stop or by mistake, returns the results of the
-    first run and changes nothing.
+    Loading the same rows again returns the results of the first run and changes nothing.
     """
-    store = Store(spark, store_dir, start_from=data_dir)
-    batch = fingerprint(spark, [table_path(data_dir, name) for name in inputs])
-    frames = [read_table(spark, data_dir, name) for name in inputs]
-    return store.run_once(
-        f"{procedure.__name__}-{batch}", lambda tables: procedure(tables, *frames, **options)
+    rows = read_table(spark, data_dir, staged) if isinstance(staged, str) else staged
+    count, checksum = rows.agg(F.count("*"), F.sum(_row_hash(rows).cast("decimal(28)"))).first()
+    return Store(spark, store_dir, start_from=data_dir).run_once(
+        f"{procedure.__name__}-{count}-{int(checksum or 0) % 2**64:016x}",
+        lambda tables: procedure(tables, rows, **options),
     )
+
+
+def _ledger(table: str) -> str:
+    return f"applied_{table}"
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """The hash function skips nulls, so each value comes with a flag that says if it is one."""
+    return F.xxhash64(*[part for name in rows.columns for part in (F.isnull(name), name)])

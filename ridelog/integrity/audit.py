@@ -49,4 +49,4 @@ def audit_constraints(
 ) -> DataFrame:
     """Count the rows that break each of the eleven constraints, and adopt those that hold."""
     store = Store(spark, store_dir, start_from=data_dir)
-    return store.commit("audit", adopt_constraints(store.tables())).result("audit")
+    return store.aside("audit").commit("latest", adopt_constraints(store.tables())).result("audit")

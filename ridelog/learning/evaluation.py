@@ -21,7 +21,9 @@ def publish(
     store: Store, model: str, predictions: DataFrame, score: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Save and return a model's `predictions`; save and log the row of `quality` figures."""
-    saved = store.commit(model, Changes(results={"predictions": predictions})).result("predictions")
-    quality = store.commit(model, Changes(results={"quality": score(saved)})).result("quality")
+    aside = store.aside(model)
+    run = aside.commit("latest", Changes(results={"predictions": predictions}))
+    saved = run.result("predictions")
+    quality = aside.commit("latest", Changes(results={"quality": score(saved)})).result("quality")
     log.info("%s: %s", model, quality.first().asDict())
     return saved

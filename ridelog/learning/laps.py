@@ -50,7 +50,8 @@ class LapModel:
 
 def fit_lap_model(training: DataFrame) -> LapModel:
     """Fit the stages to sessions with valid laps and their rider's `class_id`."""
-    median = training.agg(F.percentile_approx("laps", 0.5)).first()[0]
+    counts = training.groupBy("laps").count()
+    median = counts.agg(F.percentile("laps", 0.5, F.col("count"))).first()[0]
     model = LapModel(float(median or MIN_LAPS), {})
     weight = F.when(F.col("laps") == BOOKED_LAPS, _UNREPORTED_WEIGHT).otherwise(1.0)
     error = F.col("laps") - F.col("estimate")

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelog.batches import apply_batch
+from ridelog.batches import apply_load
 from ridelog.functions import parsing
 from ridelog.functions.guards import first_match
 from ridelog.functions.text import text_length
@@ -37,9 +37,8 @@ from ridelog.model import (
 )
 from ridelog.operators.joins import lookup
 from ridelog.relations import class_spellings, with_bike_key, with_class_key
-from ridelog.sources.files import fingerprint
 from ridelog.sources.scratch import materialize
-from ridelog.store import Run, Store
+from ridelog.store import Run
 
 _ORIGIN = ["line_id", "file_name", "line"]
 
@@ -167,12 +166,8 @@ def _import(
     **options: object,
 ) -> Run:
     """Apply `import_lines`, or the text files in `text_dir` as lines for `table`."""
-    if text_dir is None:
-        return apply_batch(spark, data_dir, store_dir, procedure, "import_lines", **options)
-    return Store(spark, store_dir, start_from=data_dir).run_once(
-        f"{procedure.__name__}-{fingerprint(spark, [text_dir])}",
-        lambda tables: procedure(tables, read_text_files(spark, text_dir, table), **options),
-    )
+    lines = "import_lines" if text_dir is None else read_text_files(spark, text_dir, table)
+    return apply_load(spark, data_dir, store_dir, procedure, lines, **options)
 
 
 def read_session_files(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelog.batches import apply_batch
+from ridelog.batches import apply_load
 from ridelog.functions.guards import first_match
 from ridelog.functions.text import text_length
 from ridelog.integrity.rules import SESSION_DATE, SESSION_LAPS
@@ -149,25 +149,25 @@ def merge_rows(tables: Tables, staged: DataFrame) -> Changes:
 
 def load_sessions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Load `session_imports` row by row and return each row's status."""
-    return apply_batch(spark, data_dir, store_dir, load_rows, "session_imports").result()
+    return apply_load(spark, data_dir, store_dir, load_rows, "session_imports").result()
 
 
 def append_session_batches(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Load `session_imports` as one insert statement per batch and return each batch's status."""
-    return apply_batch(spark, data_dir, store_dir, load_statements, "session_imports").result()
+    return apply_load(spark, data_dir, store_dir, load_statements, "session_imports").result()
 
 
 def append_all_staged(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Load all of `session_imports` or nothing, and return the violations of each rule."""
-    return apply_batch(spark, data_dir, store_dir, load_whole, "session_imports").result()
+    return apply_load(spark, data_dir, store_dir, load_whole, "session_imports").result()
 
 
 def upsert_sessions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge `session_imports` into sessions and return all sessions with what happened to them."""
-    run = apply_batch(spark, data_dir, store_dir, merge_rows, "session_imports")
+    run = apply_load(spark, data_dir, store_dir, merge_rows, "session_imports")
     sessions = run.store.read("sessions").join(run.result("actions"), SESSION_KEY, "left")
     return sessions.fillna({"merge_action": "kept"})

@@ -1,22 +1,32 @@
 """Read a folder of raw text files as numbered lines."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelog.operators.joins import lookup
-from ridelog.sources.files import literal_path
+from ridelog.sources.files import count_files, literal_path
 from ridelog.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def read_text_files(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
     """The folder's lines in the shape of `import_lines`, numbered from 1 by file and position.
 
     Large files are read in parallel splits. Only one row per split passes through the running
     count that turns positions within a split into line ids.
+
+    Subfolders are read too. Spark cannot read files whose names, or whose folders' names, start
+    with `_` or `.`, which mark unfinished and bookkeeping files; a warning counts those.
     """
+    files = spark.read.option("recursiveFileLookup", True).text(literal_path(folder))
+    if skipped := count_files(spark, folder) - len(files.inputFiles()):
+        log.warning("skipped %d hidden files under %s", skipped, folder)
     split = ["file_path", "file_block_start"]
     lines = materialize(
-        spark.read.text(literal_path(folder)).select(
+        files.select(
             *[F.col(f"_metadata.{name}") for name in [*split, "file_name"]],
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line"),

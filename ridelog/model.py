@@ -72,6 +72,10 @@ SESSION_KEY = ["session_date", "rider_id", "bike_id"]
 SESSION_MATCH = ["session_date", "rider_id", "bike_key"]
 SLOT = ["session_date", "bike_key"]
 
+# Stored in this order, a rider's sessions lie together: Parquet statistics skip the rest for a
+# lookup by rider and bike, and removing a rider rewrites few files.
+SESSION_ORDER = ["rider_id", "bike_id", "session_date"]
+
 
 class Tables:
     """One state of the store. A table is opened when it is first used."""

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelog.batches import apply_batch
 from ridelog.functions.measures import or_zero
-from ridelog.model import Tables
+from ridelog.model import STORE_TABLES, Tables
 from ridelog.reports.class_summary import lap_totals
 from ridelog.sources.scratch import new_folder
-from ridelog.store import open_tables
+from ridelog.store import Store
 from ridelog.writes.bookings import book_sessions
 from ridelog.writes.laps import record_laps
 from ridelog.writes.registrations import register_riders
@@ -34,8 +34,12 @@ def nightly_close(spark: SparkSession, data_dir: str, store_dir: str | None = No
     """Apply registrations, bookings, laps and removals as five phases and report on the result.
 
     A phase commits its tables and outcomes together. A rerun goes on with the first open phase.
+    In the end the store holds its own copy of all four tables, so the input can be cleared.
     """
     store_dir = store_dir or new_folder(spark)
     for requests, procedure in PHASES.items():
         apply_batch(spark, data_dir, store_dir, procedure, requests)
-    return closing_report(open_tables(spark, store_dir))
+    store = Store(spark, store_dir)
+    own, paths = f"{store.root}/", store.paths()
+    store.gather({name: [p for p in paths[name] if not p.startswith(own)] for name in STORE_TABLES})
+    return closing_report(store.tables())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelog.batches import apply_batch
+from ridelog.batches import apply_batch, result_name
 from ridelog.messages import ADD_SESSION, REMOVE_CLASS, REMOVE_RIDER, UPDATE_SESSION
 from ridelog.model import RIDER_COLUMNS, SESSION_KEY, Changes, Edit, Tables
 from ridelog.operators.edits import delete_by_key, update_by_key
@@ -14,11 +14,11 @@ from ridelog.plans.history import CallLog, History, alive, never, plain_seq, tra
 from ridelog.plans.nightly import closing_report
 from ridelog.writes import removals
 from ridelog.writes.bookings import booked_sessions
-from ridelog.writes.laps import final_laps
+from ridelog.writes.laps import accepted_lap_calls, final_laps
 
 
-def call_outcomes(history: History) -> DataFrame:
-    """`call_table`, `seq`, `return_code` and `message` of every distinct call in the log."""
+def call_results(history: History) -> dict[str, DataFrame]:
+    """The outcomes of the log's distinct calls, and what else the single procedures would save."""
     removes = F.col("seq") == F.col("gone")
     lifetimes = history.riders.select("rider_id", "born", "gone")
     rider_calls = lookup(history.log.rider_removals, lifetimes, "rider_id").withColumn(
@@ -28,17 +28,19 @@ def call_outcomes(history: History) -> DataFrame:
     class_calls = lookup(class_calls, history.classes, "class_key").withColumn(
         "return_code", removals.class_removal_code(removes)
     )
-    verdicts = CallLog(
-        history.registrations,
-        history.bookings.withColumn("message", ADD_SESSION.message()),
-        history.lap_calls.withColumn("message", UPDATE_SESSION.message()),
-        rider_calls.withColumn("message", REMOVE_RIDER.message()),
-        class_calls.withColumn("message", REMOVE_CLASS.message()),
-    )
-    outcome = [plain_seq(), F.col("return_code").cast("long"), "message"]
-    return stack_labelled(
-        "call_table", {name: calls.select(outcome) for name, calls in verdicts._asdict().items()}
+    outcomes = CallLog(
+        history.registrations.drop("rider_id"),
+        history.bookings.select("seq", "return_code", ADD_SESSION.message()),
+        history.lap_calls.select("seq", "return_code", UPDATE_SESSION.message()),
+        rider_calls.select("seq", "return_code", REMOVE_RIDER.message()),
+        class_calls.select("seq", "return_code", REMOVE_CLASS.message()),
     )
+    results = {
+        **{result_name(table, "outcomes"): rows for table, rows in outcomes._asdict().items()},
+        result_name("session_requests", "bookings"): booked_sessions(history.bookings).drop("laps"),
+        result_name("lap_requests", "accepted"): accepted_lap_calls(history.lap_calls),
+    }
+    return {name: rows.withColumn("seq", plain_seq()) for name, rows in results.items()}
 
 
 def replay(tables: Tables, *log: DataFrame) -> Changes:
@@ -59,7 +61,7 @@ def replay(tables: Tables, *log: DataFrame) -> Changes:
     issued = history.registrations.where(F.isnotnull("rider_id")).count()
     return Changes(
         edits={name: Edit(rows, replace=True) for name, rows in rebuilt.items()},
-        results={"outcomes": call_outcomes(history)},
+        results=call_results(history),
         next_rider_id=tables.next_rider_id + issued,
     )
 
@@ -74,4 +76,8 @@ def replay_call_outcomes(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Apply all five kinds of write call in one seq order and return each call's outcome."""
-    return apply_batch(spark, data_dir, store_dir, replay, *CallLog._fields).result()
+    batch = apply_batch(spark, data_dir, store_dir, replay, *CallLog._fields)
+    outcome = ["seq", F.col("return_code").cast("long"), "message"]
+    return stack_labelled(
+        "call_table", {name: batch.result(table=name).select(outcome) for name in CallLog._fields}
+    )

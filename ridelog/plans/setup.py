@@ -8,21 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelog.loads.stock import stock_bikes, stock_classes
-from ridelog.model import FIRST_RIDER_ID, SCHEMAS, STORE_TABLES, Changes, Edit, Tables
+from ridelog.model import (
+    FIRST_RIDER_ID,
+    SCHEMAS,
+    SESSION_ORDER,
+    STORE_TABLES,
+    Changes,
+    Edit,
+    Tables,
+)
 from ridelog.operators.joins import stack_labelled
 from ridelog.sources.tables import small_table
 from ridelog.store import Store, open_tables
 
-# Stored in this order, a rider's sessions lie together: Parquet statistics skip the rest for a
-# lookup by rider and bike, and removing a rider rewrites few files.
-_SESSION_ORDER = ["rider_id", "bike_id", "session_date"]
-
 
 def _rewritten(tables: Tables, clustered: bool) -> Changes:
     copies = {name: tables[name] for name in STORE_TABLES}
     if clustered:
-        ranges = tables.sessions.repartitionByRange(*_SESSION_ORDER)
-        copies["sessions"] = ranges.sortWithinPartitions(*_SESSION_ORDER)
+        ranges = tables.sessions.repartitionByRange(*SESSION_ORDER)
+        copies["sessions"] = ranges.sortWithinPartitions(*SESSION_ORDER)
     edits = {name: Edit(rows, replace=True) for name, rows in copies.items()}
     return Changes(edits, next_rider_id=tables.next_rider_id)
 
@@ -65,13 +69,24 @@ def snapshot_store(spark: SparkSession, data_dir: str, store_dir: str | None = N
 def compact_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write the four tables anew, with sessions back in order, and count the rows written.
 
-    Unlike a snapshot, this keeps the record of runs, so it can be done between any two jobs.
+    The logs of streams and the ledgers of calls are gathered into one folder each. Unlike a
+    snapshot, this keeps the record of runs, so it can be done between any two jobs.
     """
     store = Store(spark, store_dir, start_from=data_dir)
     store.commit("compact", _rewritten(store.tables(), clustered=True))
+    store.gather({name: paths for name, paths in store.paths().items() if len(paths) > 1})
     return row_counts(store)
 
 
+def superseded_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the folders of the store at `data_dir` that only its earlier versions use.
+
+    They can be cleared once no reader, and no store that started from this one, needs those.
+    """
+    folders = Store(spark, data_dir).superseded_folders()
+    return small_table(spark, zip(folders), "folder string")
+
+
 def rebuild_store(
     spark: SparkSession, data_dir: str | None, store_dir: str | None = None
 ) -> DataFrame:

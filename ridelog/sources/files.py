@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
-from collections.abc import Iterable
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -41,16 +39,16 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(glob) or []]
 
 
-def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
-    """A short name for the files at or under some paths, from their names, sizes and ages."""
-    listing = []
-    for path in paths:
-        system, location = resolve(spark, path)
-        files = system.listFiles(location, True)
-        while files.hasNext():
-            file = files.next()
-            listing.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-    return hashlib.sha256(json.dumps(sorted(listing)).encode()).hexdigest()[:16]
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files in a folder and all folders under it."""
+    system, location = resolve(spark, folder)
+    return system.getContentSummary(location).getFileCount()
 
 
 class Versions:

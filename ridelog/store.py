@@ -8,7 +8,8 @@ A store takes one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from uuid import uuid4
@@ -17,16 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridelog.model import SCHEMAS, STORE_TABLES, Changes, Edit, Tables
+from ridelog.model import SCHEMAS, SESSION_ORDER, STORE_TABLES, Changes, Edit, Tables
 from ridelog.operators.edits import apply_edit
-from ridelog.operators.joins import lookup
+from ridelog.operators.joins import lookup, within_range
 from ridelog.operators.skew import input_bytes, is_small
-from ridelog.sources.files import Versions, path_of_uri, qualify
+from ridelog.sources.files import Versions, exists, find, path_of_uri, qualify
 from ridelog.sources.scratch import new_folder, scratch_scope, side_by_side
 from ridelog.sources.tables import read_parquet, read_table, small_table, table_path, write_parquet
 
-# A small table that appends have scattered over more paths than this is gathered up again.
-_MAX_SMALL_TABLE_PATHS = 32
+# When this many appends in a row are small together, the next one gathers them into its folder.
+_MAX_SMALL_APPENDS = 32
 # Keys beyond this share of a table's size are in nearly every file, so files are not searched.
 _FULL_REWRITE_SHARE = 0.05
 
@@ -61,6 +62,10 @@ class Run:
     store: Store
     run_id: str
 
+    def has(self, name: str) -> bool:
+        """Whether the run has left a result of this name."""
+        return f"runs/{self.run_id}/{name}" in self.store
+
     def result(self, name: str = "outcomes") -> DataFrame:
         """A result that the run has left, such as its outcomes or its quarantined rows."""
         return self.store.read(f"runs/{self.run_id}/{name}")
@@ -70,7 +75,8 @@ class Store:
     """The store at `root`, or a trial store in scratch space if no root is given.
 
     A store that has no version yet starts from the tables in `start_from`. It lists their files
-    instead of copying them and never changes them; compacting makes it independent of them.
+    instead of copying them, never changes them, and ignores files that are added there later.
+    Compacting makes it independent of them.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, start_from: str | None = None):
@@ -91,13 +97,40 @@ class Store:
         written = {name: entry["version"] for name, entry in self._contents.tables.items()}
         return derived in written and all(written[name] <= written[derived] for name in sources)
 
+    def digest(self, name: str) -> str:
+        """A short name for the files that a table has now."""
+        listing = repr((self.paths()[name], input_bytes(self.read(name))))
+        return hashlib.sha256(listing.encode()).hexdigest()[:16]
+
+    def aside(self, job: str) -> Store:
+        """Where a job that changes no table keeps its results, so that it holds up no writer."""
+        return Store(self.spark, f"{self.root}/_results/{job}")
+
     def stream_checkpoint(self, run_id: str) -> str:
         """Where a stream into this store keeps its progress."""
         return f"{self.root}/_streams/{self._contents.generation}/{run_id}"
 
+    def paths(self) -> dict[str, list[str]]:
+        """The files and folders of each current table."""
+        return {name: entry["paths"] for name, entry in self._contents.tables.items()}
+
     def live_paths(self) -> list[str]:
         """The files and folders of the current version. A retention policy must keep these."""
-        return [path for entry in self._contents.tables.values() for path in entry["paths"]]
+        return [path for paths in self.paths().values() for path in paths]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders written up to this version of which it uses no file."""
+        used = {part for path in self.live_paths() for part in (path, path.rpartition("/")[0])}
+        written = (
+            folder
+            for tables in ("[!_]*", "runs/*/*")
+            for folder in find(self.spark, self.root, f"{tables}/[0-9]*-{'[0-9a-f]' * 32}")
+        )
+        return sorted(
+            folder
+            for folder in set(written) - used
+            if int(folder.rpartition("/")[2].partition("-")[0]) <= self.version
+        )
 
     def tables(self) -> Tables:
         """The current state. It stays readable and unchanged when the store moves on."""
@@ -138,6 +171,19 @@ class Store:
         )
         return Run(self, run_id)
 
+    def gather(self, scattered: Mapping[str, list[str]]) -> None:
+        """Copy the given paths of each table into one folder of its own. No row changes."""
+
+        def rewritten(name: str) -> dict:
+            entry, moved = self._contents.tables[name], set(scattered[name])
+            rows = read_parquet(self.spark, self.read(name).schema, scattered[name])
+            kept = [path for path in entry["paths"] if path not in moved]
+            return entry | {"paths": [*kept, self._write_folder(name, rows)]}
+
+        if names := [name for name, paths in scattered.items() if paths]:
+            written = side_by_side(self.spark, [partial(rewritten, name) for name in names])
+            self._publish(tables=self._contents.tables | dict(zip(names, written, strict=True)))
+
     def drop(self, name: str) -> None:
         """Take a table out of the store; a missing one is no error."""
         if name in self:
@@ -158,25 +204,31 @@ class Store:
             if not touched and edit.add is None:
                 return entry
             rows = apply_edit(read_parquet(self.spark, stored.schema, touched), edit)
+        return _entry(rows.schema, [*kept, self._write_folder(name, rows)], self.version + 1)
+
+    def _write_folder(self, name: str, rows: DataFrame) -> str:
         folder = f"{self.root}/{name}/{self.version + 1}-{uuid4().hex}"
-        write_parquet(rows, folder)
-        return _entry(rows.schema, [*kept, folder], self.version + 1)
+        in_order = rows.sortWithinPartitions(SESSION_ORDER) if name == "sessions" else rows
+        write_parquet(in_order, folder)
+        return folder
 
 
 def _split_files(
     stored: DataFrame, paths: list[str], keys: DataFrame | None
 ) -> tuple[list[str], list[str]]:
     """The paths of a table that can stay when the given keys are removed, and those to rewrite."""
-    if len(paths) > _MAX_SMALL_TABLE_PATHS and is_small(stored):
-        return [], paths
     if keys is None:
+        older, recent = paths[:-_MAX_SMALL_APPENDS], paths[-_MAX_SMALL_APPENDS:]
+        if older and is_small(read_parquet(stored.sparkSession, stored.schema, recent)):
+            return older, recent
         return paths, []
     files = {path_of_uri(uri) for uri in stored.inputFiles()}
     few_keys = is_small(keys) or input_bytes(keys) <= _FULL_REWRITE_SHARE * input_bytes(stored)
-    if len(files) < 2 or not few_keys:
+    if len(files) < 2 or not few_keys or (len(paths) > _MAX_SMALL_APPENDS and is_small(stored)):
         return [], paths
     located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-    hits = lookup(located, keys, keys.columns, "left_semi", null_safe=True)
+    nearby = within_range(located, keys, *keys.columns)
+    hits = lookup(nearby, keys, keys.columns, "left_semi", null_safe=True)
     touched = {path_of_uri(uri) for (uri,) in hits.select("_file").distinct().collect()}
     if not touched <= files:
         raise RuntimeError(f"scanned files are missing from the listing: {sorted(touched - files)}")
@@ -189,10 +241,15 @@ def _starting_contents(spark: SparkSession, location: str) -> _Contents:
         other = _Contents(**versions.read(number))
         tables = {name: other.tables[name] | {"version": 0} for name in STORE_TABLES}
         return _Contents(tables, next_rider_id=other.next_rider_id)
-    folder = qualify(spark, location)
-    return _Contents(
-        {name: _entry(SCHEMAS[name], [table_path(folder, name)]) for name in STORE_TABLES}
-    )
+
+    def files(name: str) -> list[str]:
+        """A table that is missing keeps its path, and so fails only the jobs that need it."""
+        path = qualify(spark, table_path(location, name))
+        if not exists(spark, path):
+            return [path]
+        return sorted(map(path_of_uri, read_table(spark, location, name).inputFiles()))
+
+    return _Contents({name: _entry(SCHEMAS[name], files(name)) for name in STORE_TABLES})
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:

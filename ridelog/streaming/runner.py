@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelog.model import Changes, Edit
-from ridelog.operators.joins import lookup
+from ridelog.operators.joins import lookup, within_range
 from ridelog.sources.scratch import materialize, scratch_scope
 from ridelog.sources.tables import small_table
 from ridelog.store import Store
@@ -56,11 +56,10 @@ def unseen(store: Store, requests: DataFrame, *logs: str) -> DataFrame:
 
     The batch's range of seqs is pushed into the scans, so older files are skipped.
     """
-    fresh, written = requests.distinct(), [name for name in logs if name in store]
-    if written:
-        in_range = F.col("seq").between(*requests.agg(F.min("seq"), F.max("seq")).first())
-        for name in written:
-            fresh = fresh.join(store.read(name).where(in_range), "seq", "left_anti")
+    fresh = requests.distinct()
+    for name in logs:
+        if name in store:
+            fresh = fresh.join(within_range(store.read(name), requests, "seq"), "seq", "left_anti")
     return fresh
 
 
@@ -69,7 +68,8 @@ def with_earlier(store: Store, name: str, rows: DataFrame, keys: Sequence[str])
     if name not in store:
         return rows
     touched = rows.select(*keys).distinct()
-    earlier = lookup(store.read(name), touched, keys, "left_semi", null_safe=True)
+    nearby = within_range(store.read(name), rows, *keys)
+    earlier = lookup(nearby, touched, keys, "left_semi", null_safe=True)
     return rows.unionByName(materialize(earlier), allowMissingColumns=True)
 
 

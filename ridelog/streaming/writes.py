@@ -1,4 +1,7 @@
-"""The write procedures on streams. A late request can overturn what later ones were granted."""
+"""The write procedures on streams. A late request can overturn what later ones were granted.
+
+A micro-batch reads stored rows only within its own range of dates or riders.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ridelog.integrity.rules import SESSION_LAPS
 from ridelog.messages import ADD_SESSION, OK
-from ridelog.model import SESSION_KEY, SESSION_MATCH, SLOT, Changes, Edit
-from ridelog.operators.joins import lookup, stack
+from ridelog.model import SESSION_KEY, SESSION_MATCH, SLOT, Changes, Edit, Tables
+from ridelog.operators.joins import lookup, stack, within_range
 from ridelog.relations import with_bike_key
 from ridelog.sources.scratch import materialize
 from ridelog.sources.tables import stream_table
@@ -40,11 +43,13 @@ def take_bookings(store: Store, requests: DataFrame) -> Changes:
     tables = store.tables()
     fresh = unseen(store, requests.select("seq", *SESSION_KEY), BOOKINGS, REFUSED_BOOKINGS)
     screened = materialize(bookings.screen_bookings(tables, fresh).withColumn("held", F.lit(False)))
-    winners = bookings.slot_winners(screened, tables.sessions)
+    valid = screened.where(F.isnull("refusal"))
+    winners = bookings.slot_winners(screened, within_range(tables.sessions, valid, "session_date"))
     if BOOKINGS in store:
         # These slots look taken in sessions, but go to the earlier of holder and first rival.
-        first = screened.where(F.isnull("refusal")).groupBy(SLOT).agg(F.min("seq").alias("rival"))
-        holders = materialize(with_bike_key(store.read(BOOKINGS)).join(first, SLOT))
+        first = valid.groupBy(SLOT).agg(F.min("seq").alias("rival"))
+        booked = within_range(store.read(BOOKINGS), valid, "session_date")
+        holders = materialize(with_bike_key(booked).join(first, SLOT))
         winners = winners.union(holders.select(F.least("seq", "rival")))
         screened = stack([screened, holders.withColumn("held", F.lit(True))])
     verdicts = materialize(bookings.with_booking_code(screened, winners))
@@ -78,11 +83,16 @@ def _standing_laps(calls: DataFrame) -> DataFrame:
 def take_lap_updates(store: Store, requests: DataFrame) -> Changes:
     """Log a batch of calls and settle the sessions they name anew; a repeat changes nothing."""
     calls = laps.lap_calls(requests.where(F.isnull("laps") | SESSION_LAPS.holds()))
-    targets = laps.named_sessions(store.read("sessions"), calls)
+
+    def nearby(name: str) -> DataFrame:
+        complete = calls.dropna(subset=SESSION_MATCH)
+        return within_range(store.read(name), complete, "session_date", "rider_id")
+
+    targets = laps.named_sessions(nearby("sessions"), calls)
     starting_laps = F.col("stored_laps")
     if LAP_UPDATES in store:
         # A session that this stream has updated no longer shows the laps it started with.
-        targets = targets.join(store.read(LAP_UPDATES), SESSION_KEY, "left")
+        targets = targets.join(nearby(LAP_UPDATES), SESSION_KEY, "left")
         starting_laps = F.nvl2("last_seq", "starting_laps", "stored_laps")
     targets = targets.select(*SESSION_MATCH, "bike_id", starting_laps.alias("starting_laps"))
     matched = lookup(calls.distinct(), targets, SESSION_MATCH, "inner", skewed_like=calls)
@@ -95,10 +105,11 @@ def take_lap_updates(store: Store, requests: DataFrame) -> Changes:
 def take_rider_removals(store: Store, requests: DataFrame) -> Changes:
     """Remove riders with their sessions. A late request can only lower a removal's seq."""
     calls = removals.first_removal_calls(requests)
-    named = removals.removable_riders(store.tables(), calls)
+    nearby = Tables(lambda name: within_range(store.read(name), requests, "rider_id"))
+    named = removals.removable_riders(nearby, calls)
     named = named.withColumn("removed_seq", F.lit(None).cast("long"))
     if REMOVED_RIDERS in store:
-        gone = store.read(REMOVED_RIDERS).withColumnRenamed("sessions_deleted", "session_count")
+        gone = nearby[REMOVED_RIDERS].withColumnRenamed("sessions_deleted", "session_count")
         named = named.unionByName(calls.join(gone, "rider_id"))
     removed = named.select(
         "rider_id",

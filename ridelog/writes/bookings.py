@@ -92,7 +92,7 @@ def book_sessions(tables: Tables, requests: DataFrame) -> Changes:
         edits={"sessions": Edit(add=bookings.select(SESSION_COLUMNS))},
         results={
             "outcomes": verdicts.select("seq", "return_code", ADD_SESSION.message()),
-            "bookings": bookings.select(*SESSION_KEY, F.col("seq").alias("booked_seq")),
+            "bookings": bookings.drop("laps"),
         },
     )
 
@@ -107,4 +107,5 @@ def sessions_after_bookings(
 ) -> DataFrame:
     """Book `session_requests` and return all sessions, the new ones with their request's seq."""
     run = apply_batch(spark, data_dir, store_dir, book_sessions, "session_requests")
-    return run.store.read("sessions").join(run.result("bookings"), SESSION_KEY, "left")
+    booked = run.result("bookings").withColumnRenamed("seq", "booked_seq")
+    return run.store.read("sessions").join(booked, SESSION_KEY, "left")

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelog.batches import apply_batch
+from ridelog.batches import Delivery, apply_batch
 from ridelog.functions.guards import first_match
 from ridelog.functions.measures import or_zero
 from ridelog.functions.text import argument_key
 from ridelog.integrity.rules import SESSION_LAPS
 from ridelog.messages import OK, RULE_BROKEN, UPDATE_SESSION
 from ridelog.model import SESSION_COLUMNS, SESSION_KEY, SESSION_MATCH, Changes, Edit, Tables
-from ridelog.operators.joins import lookup
+from ridelog.operators.joins import lookup, stack
 from ridelog.operators.ordered import OrderedGroups, highest, lowest, total
 from ridelog.relations import with_bike_key
 from ridelog.sources.scratch import materialize
+from ridelog.sources.tables import read_table
+from ridelog.store import Store
 
 
 def lap_calls(requests: DataFrame) -> DataFrame:
@@ -74,12 +76,18 @@ def lap_verdicts(sessions: DataFrame, requests: DataFrame) -> DataFrame:
     return judge_lap_calls(lookup(calls.distinct(), targets, SESSION_MATCH, skewed_like=calls))
 
 
+def accepted_lap_calls(verdicts: DataFrame) -> DataFrame:
+    """Each accepted call's `seq` and session, the `current_laps` it met and the `laps` it set."""
+    accepted = verdicts.where(F.col("return_code") == OK)
+    return accepted.select("seq", *SESSION_KEY, "current_laps", "laps")
+
+
 def final_laps(verdicts: DataFrame) -> DataFrame:
-    """For each session with an accepted call: `stored_laps`, last `laps`, `accepted_updates`."""
+    """For each session with an accepted call: its `stored_laps` and the last `laps` set."""
     return (
         verdicts.where(F.col("return_code") == OK)
         .groupBy(*SESSION_KEY, "stored_laps")
-        .agg(F.max_by("laps", "seq").alias("laps"), F.count("*").alias("accepted_updates"))
+        .agg(F.max_by("laps", "seq").alias("laps"))
     )
 
 
@@ -92,38 +100,35 @@ def laps_edit(updates: DataFrame) -> Edit:
 def record_laps(tables: Tables, requests: DataFrame) -> Changes:
     """Set the laps of existing sessions. No session is added or removed."""
     verdicts = materialize(lap_verdicts(tables.sessions, requests))
-    updates = materialize(final_laps(verdicts))
     outcomes = verdicts.select("seq", "return_code", UPDATE_SESSION.message())
-    return Changes({"sessions": laps_edit(updates)}, {"outcomes": outcomes, "updates": updates})
+    return Changes(
+        edits={"sessions": laps_edit(materialize(final_laps(verdicts)))},
+        results={"outcomes": outcomes, "accepted": accepted_lap_calls(verdicts)},
+    )
 
 
-def lap_versions(verdicts: DataFrame) -> DataFrame:
-    """Every value of each corrected session, from the stored one on, with the calls it held for."""
+def lap_versions(*runs: DataFrame) -> DataFrame:
+    """Every value of each corrected session, from the `accepted_lap_calls` of successive runs."""
 
     def version(*values: Column) -> Column:
         names = ("version_no", "laps", "from_seq", "to_seq")
         return F.struct(*[value.alias(name) for name, value in zip(names, values, strict=True)])
 
     differs = ~F.col("laps").eqNullSafe(F.col("current_laps"))
-    corrections = materialize(verdicts.where((F.col("return_code") == OK) & differs))
+    accepted = stack(calls.withColumn("run", F.lit(run)) for run, calls in enumerate(runs))
     numbered = (
-        OrderedGroups.of(corrections, SESSION_KEY, "seq")
+        OrderedGroups.of(materialize(accepted.where(differs)), SESSION_KEY, ["run", "seq"])
         .through(number=total(F.lit(1)))
-        .after(next_seq=lowest("seq"))
+        .after(following=lowest(F.struct("run", "seq")))
         .rows()
     )
     number, seq = F.col("number").cast("int"), F.col("seq")
-    corrected = version(number, F.col("laps"), seq, F.col("next_seq"))
-    stored = version(F.lit(0), F.col("stored_laps"), F.lit(None), seq)
+    corrected = version(number, F.col("laps"), seq, F.col("following.seq"))
+    stored = version(F.lit(0), F.col("current_laps"), F.lit(None), seq)
     versions = F.when(number == 1, F.array(stored, corrected)).otherwise(F.array(corrected))
     return numbered.select(*SESSION_KEY, F.inline(versions))
 
 
-def trace_lap_versions(tables: Tables, requests: DataFrame) -> Changes:
-    """Keep the `lap_versions` that the requests lead to as the result `history`."""
-    return Changes(results={"history": lap_versions(lap_verdicts(tables.sessions, requests))})
-
-
 def update_sessions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Record `lap_requests` and return each one's outcome."""
     return apply_batch(spark, data_dir, store_dir, record_laps, "lap_requests").result()
@@ -134,12 +139,20 @@ def sessions_after_lap_updates(
 ) -> DataFrame:
     """Record `lap_requests` and return all sessions, each with its number of accepted updates."""
     run = apply_batch(spark, data_dir, store_dir, record_laps, "lap_requests")
-    updates = run.result("updates").select(*SESSION_KEY, "accepted_updates")
+    accepted = run.result("accepted")
+    updates = accepted.groupBy(SESSION_KEY).agg(F.count("*").alias("accepted_updates"))
     sessions = run.store.read("sessions").join(updates, SESSION_KEY, "left")
     return sessions.select(*SESSION_COLUMNS, *or_zero("accepted_updates"))
 
 
 def lap_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Save and return the versions through which `lap_requests` take each session's laps."""
-    run = apply_batch(spark, data_dir, store_dir, trace_lap_versions, "lap_requests")
-    return run.result("history")
+    """Save and return the versions through which `lap_requests` take each session's laps.
+
+    Calls that the store has applied count with their saved verdicts. The others are judged against
+    the sessions as they are now, and are not applied.
+    """
+    store = Store(spark, store_dir, start_from=data_dir)
+    calls = Delivery.of(store, "lap_requests", read_table(spark, data_dir, "lap_requests"))
+    pending = accepted_lap_calls(lap_verdicts(store.read("sessions"), calls.fresh))
+    history = Changes(results={"history": lap_versions(*calls.saved("accepted"), pending)})
+    return store.aside("lap_history").commit("latest", history).result("history")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelog.batches import apply_batch
+from ridelog.batches import apply_batch, apply_calls
 from ridelog.functions.guards import first_match
 from ridelog.functions.measures import or_zero
 from ridelog.functions.text import argument_key
@@ -14,6 +14,7 @@ from ridelog.model import Changes, Edit, Tables
 from ridelog.operators.joins import lookup, narrow, stack_labelled
 from ridelog.relations import session_counts, with_class_key
 from ridelog.sources.scratch import materialize
+from ridelog.sources.tables import read_table
 from ridelog.store import Store
 
 
@@ -148,7 +149,10 @@ def _remaining(store: Store, *names: str) -> DataFrame:
 
 def remove_riders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply `rider_removals` without force, refusing riders with sessions; return the outcomes."""
-    return apply_batch(spark, data_dir, store_dir, delete_idle_riders, "rider_removals").result()
+    requests = read_table(spark, data_dir, "rider_removals")
+    unforced = requests.withColumn("force_delete", F.lit(False))
+    store = Store(spark, store_dir, start_from=data_dir)
+    return apply_calls(store, delete_idle_riders, {"rider_removals": unforced}).result()
 
 
 def remove_riders_force(

@@ -1,6 +1,6 @@
 """The nightly close and the replay equal running their calls one at a time."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -11,9 +11,10 @@ from ridelog.plans import nightly
 from ridelog.plans.history import CallLog
 from ridelog.plans.replay import replay_call_outcomes, replay_calls
 from ridelog.plans.reports_as_of import replay_reports_as_of
+from ridelog.settings import BLOCK_ROWS
 from tests.support.odd_rows import odd_tables
 from tests.support.one_by_one import Track, in_one_order, table_after_table
-from tests.support.tables import assert_same_rows, read_tables, write_tables
+from tests.support.tables import assert_same_rows, read_tables, settings, write_tables
 
 
 def assert_store_equals(store, track, report):
@@ -52,22 +53,39 @@ def test_replay_of_a_crowded_log(spark, tmp_path):
     check_replay(spark, data_dir, str(tmp_path / "store"))
 
 
-def test_replay_follows_fates_that_depend_on_each_other(spark, tmp_path):
+def chain_of_fates(folder, length):
     """Each rider stays only if the one before has gone, and so could not take their slot."""
-    riders, bookings, removals = range(10, 16), [], []
+    riders, bookings, removals = range(10, 10 + length), [], []
     for n, rider in enumerate(riders):
-        own, following = datetime(2021, 10, n + 1), datetime(2021, 10, n + 2)
+        own, following = (datetime(2021, 10, 1) + timedelta(hours=n + step) for step in (0, 1))
         bookings += [(3 * n, rider, "001H-A", own, None)]
         removals += [(3 * n + 1, rider, False)]
         bookings += [(3 * n + 2, rider, "001H-A", following, None)]
-    data_dir = write_tables(
-        tmp_path / "data",
+    return write_tables(
+        folder,
         bikes=[("001H-A", date(2020, 1, 1))],
         riders=[(rider, "Some Rider", None) for rider in riders],
         session_requests=bookings,
         rider_removals=removals,
     )
-    assert set(check_replay(spark, data_dir, str(tmp_path / "store")).riders) == {10, 12, 14}
+
+
+def test_replay_follows_a_thousand_dependent_fates_in_few_jobs(spark, tmp_path):
+    data_dir, context = chain_of_fates(tmp_path / "data", 1000), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "long chain")
+    try:
+        track = check_replay(spark, data_dir, str(tmp_path / "store"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert set(track.riders) == set(range(10, 1010, 2))
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("long chain")) < 250
+
+
+def test_replay_follows_fates_from_block_to_block(spark, tmp_path):
+    data_dir = chain_of_fates(tmp_path / "data", 20)
+    with settings(spark, {BLOCK_ROWS: "15"}):
+        track = check_replay(spark, data_dir, str(tmp_path / "store"))
+    assert set(track.riders) == set(range(10, 30, 2))
 
 
 @pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
@@ -101,5 +119,6 @@ def test_nightly_close_resumes_after_a_stop(spark, odd_dir, tmp_path, monkeypatc
     for name, procedure in nightly.PHASES.items():
         saved = apply_batch(spark, odd_dir, store_dir, procedure, name).result()
         assert_same_rows(saved.select("seq", "return_code", "message"), outcomes[name])
-    assert Store(spark, store_dir).version == 5
+    # Five phases, and then a copy of the tables that none of them had to write.
+    assert Store(spark, store_dir).version == 6
     assert_store_equals(Store(spark, store_dir), track, report)

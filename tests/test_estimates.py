@@ -2,11 +2,12 @@
 
 import math
 from collections import Counter
+from datetime import datetime
 from random import Random
 
 import pytest
 
-from ridelog import Store, open_tables
+from ridelog import Changes, Store, open_tables
 from ridelog.analytics import estimates
 from ridelog.analytics.duplicates import group_duplicates
 from ridelog.analytics.sampling import sample_store
@@ -16,6 +17,7 @@ from tests.support.tables import (
     read_tables,
     rows_of,
     sql_rows,
+    write_part,
     write_tables,
 )
 
@@ -87,13 +89,26 @@ def test_clash_screen_is_saved_and_misses_nothing(spark, data_dir, tmp_path):
     exact = sql_rows(data_dir, query)
     for _ in range(2):
         marks = dict(rows_of(estimates.approx_clash_screen(spark, data_dir, str(tmp_path))))
-    assert Store(spark, str(tmp_path)).version == 1
+    assert Store(spark, str(tmp_path)).aside(estimates.SCREEN).version == 1
     assert len(marks) == len(exact)
     assert all(marks[seq] for seq, *_, clashes in exact if clashes)
     free = {tuple(slot): marks[seq] for seq, *slot, clashes in exact if not clashes}
     assert sum(free.values()) <= max(5, 0.02 * len(free))
 
 
+@pytest.mark.parametrize("has_version", [False, True])
+def test_the_screen_agrees_with_the_store_after_the_input_grows(spark, tmp_path, has_version):
+    start, store_dir = datetime(2020, 1, 1), str(tmp_path / "store")
+    folder = write_tables(tmp_path / "in", session_requests=[(1, 10, "001H-A", start, None)])
+    if has_version:
+        Store(spark, store_dir, start_from=folder).commit("start", Changes())
+    estimates.approx_clash_screen(spark, folder, store_dir)
+    write_part(folder, "sessions", [(start, 10, "001H-A", 10)])
+    is_stored = not Store(spark, store_dir, start_from=folder).read("sessions").isEmpty()
+    assert is_stored != has_version
+    assert rows_of(estimates.approx_clash_screen(spark, folder, store_dir)) == [(1, is_stored)]
+
+
 def test_the_sample_is_a_repeatable_tenth_of_each_class(spark, data_dir, tmp_path):
     tables = read_tables(data_dir)
     chosen = rows_of(sample_store(spark, data_dir, str(tmp_path / "sample")))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelog import open_tables
-from ridelog.batches import apply_batch
+from ridelog.batches import apply_load
 from ridelog.loads import raw_lines, stock
 from ridelog.loads.inserts import append_rows
 from ridelog.loads.staged_sessions import (
@@ -118,7 +118,7 @@ def test_statements_equal_running_them_in_order(spark, request, tmp_path, folder
 
 def test_every_staged_row_is_loaded_once_or_quarantined(spark, tiny_dir, tmp_path):
     for _ in range(2):
-        run = apply_batch(spark, tiny_dir, str(tmp_path), load_rows, "session_imports")
+        run = apply_load(spark, tiny_dir, str(tmp_path), load_rows, "session_imports")
     tables = read_tables(tiny_dir)
     statuses = {import_id: rest for import_id, *rest in rows_of(run.result())}
     loaded, refused = [], []
@@ -133,14 +133,14 @@ def test_every_staged_row_is_loaded_once_or_quarantined(spark, tiny_dir, tmp_pat
 
 
 def test_merging_the_same_rows_again_changes_nothing(spark, odd_dir):
-    run = apply_batch(spark, odd_dir, None, merge_rows, "session_imports")
+    run = apply_load(spark, odd_dir, None, merge_rows, "session_imports")
     again = merge_rows(run.store.tables(), read_table(spark, odd_dir, "session_imports"))
     assert not run.result("actions").isEmpty()
     assert again.results["actions"].isEmpty()
 
 
 def test_imported_riders_get_the_stored_spelling_and_move_the_counter(spark, odd_dir):
-    run = apply_batch(spark, odd_dir, None, raw_lines.load_rider_lines, "import_lines")
+    run = apply_load(spark, odd_dir, None, raw_lines.load_rider_lines, "import_lines")
     tables = run.store.tables()
     assert_same_rows(
         tables.riders.exceptAll(read_table(spark, odd_dir, "riders")),
@@ -168,6 +168,15 @@ def test_text_files_are_numbered_in_reading_order_across_splits(spark, tmp_path)
     assert_same_rows(found, [(n, *rest) for n, rest in enumerate(in_order, start=1)])
 
 
+def test_nested_files_are_read_and_hidden_ones_reported(spark, tmp_path, caplog):
+    (tmp_path / "sub").mkdir()
+    for name in ("a.csv", "_b.csv", "sub/c.csv"):
+        (tmp_path / name).write_text(name)
+    found = read_text_files(spark, str(tmp_path), "bikes")
+    assert_same_rows(found.select("line_id", "line"), [(1, "a.csv"), (2, "sub/c.csv")])
+    assert "skipped 1 hidden files" in caplog.text
+
+
 def test_session_files_are_read_from_a_folder(spark, odd_dir, tmp_path):
     (tmp_path / "raw").mkdir()
     text = "session_date,rider_id,bike_id,laps\n2018-10-1,10,001H-A,\n"

@@ -1,19 +1,23 @@
 """The plans have the shape that keeps them fast on large tables."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from ridelog import open_tables
+from ridelog import Store, open_tables
 from ridelog.analytics.classes import class_leaderboard
 from ridelog.integrity.violations import check_session_rules
 from ridelog.lookups.pending import bookings_of_stored_slots
+from ridelog.lookups.stored import class_bikes
+from ridelog.operators import skew
 from ridelog.operators.joins import lookup
 from ridelog.operators.ordered import assign_identity
-from ridelog.reports.class_info import class_info
+from ridelog.reports.class_info import class_info, class_info_bikes, class_info_sessions
 from ridelog.reports.class_summary import class_summary
-from tests.support.tables import settings
+from ridelog.streaming import writes
+from tests.support.tables import frame_of, settings
 
 
 @pytest.fixture
@@ -65,6 +69,59 @@ def test_a_table_is_broadcast_only_while_it_is_small(spark, small_dir, plan_of):
         assert re.findall(by_rider, plan_of(joined)) == ["SortMergeJoin"]
 
 
+def test_a_small_class_of_a_large_table_is_broadcast(spark, small_dir, plan_of):
+    riders = open_tables(spark, small_dir).riders
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        assert not skew.is_small(riders)
+        assert "Exchange hash" not in plan_of(class_info_sessions(spark, small_dir))
+
+
+def test_a_large_class_screens_sessions_before_the_shuffle(spark, small_dir, plan_of, as_if_large):
+    plan = plan_of(class_info_sessions(spark, small_dir))
+    above_sessions = plan.partition("FileScan parquet [session_date")[0]
+    assert "_screen_word" in above_sessions.rpartition("Exchange hash")[2]
+
+
+@pytest.mark.parametrize("job", [class_info_bikes, class_bikes])
+def test_used_bikes_are_found_from_two_columns(spark, small_dir, plan_of, as_if_large, job):
+    read = re.findall(r"ReadSchema: (.*)", plan_of(job(spark, small_dir), "formatted"))
+    assert "struct<rider_id:bigint,bike_id:string>" in read
+    assert not re.search("laps|session_date", " ".join(read))
+
+
+@pytest.mark.parametrize(
+    "take, table, call, pushed",
+    [
+        (writes.take_bookings, "session_requests", (None,), "session_date,2019-05-05"),
+        (writes.take_lap_updates, "lap_requests", (20, None), "session_date,2019-05-05"),
+        (writes.take_rider_removals, "rider_removals", None, "rider_id,10"),
+    ],
+)
+def test_a_micro_batch_pushes_its_range_into_the_sessions_scan(
+    spark, tiny_dir, plan_of, monkeypatch, take, table, call, pushed
+):
+    plans, materialize = [], writes.materialize
+    monkeypatch.setattr(
+        writes, "materialize", lambda rows: plans.append(rows) or materialize(rows)
+    )
+    store = Store(spark, start_from=tiny_dir)
+    session = (1, 10, store.read("bikes").first().bike_id, datetime(2019, 5, 5))
+    take(store, frame_of(spark, table, [session + call if call else (1, 10, True)]))
+    scans = " ".join(plan_of(rows, "formatted") for rows in plans)
+    filters = re.findall(r"/sessions.parquet.*\nPushedFilters: (.*)", scans)
+    assert filters and all(f"LessThanOrEqual({pushed}" in each for each in filters)
+
+
+def test_a_table_is_probed_once_per_key(spark, small_dir, as_if_large, monkeypatch):
+    def join(*columns):
+        tables = open_tables(spark, small_dir)
+        lookup(tables.sessions.select(*columns), tables.riders, "rider_id")
+
+    join("rider_id", "laps")
+    monkeypatch.setattr(skew, "_probe", pytest.fail)
+    join("rider_id", "session_date")
+
+
 def test_ids_are_not_counted_in_a_single_task(spark, small_dir, plan_of):
     riders = open_tables(spark, small_dir).riders
     plan = plan_of(assign_identity(riders, "rider_id", "number", 1, F.isnotnull("class_id")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridelog import Changes, Edit, Store, open_tables
 from ridelog.model import STORE_TABLES
-from ridelog.plans.setup import compact_store, rebuild_store, snapshot_store
+from ridelog.plans.setup import compact_store, rebuild_store, snapshot_store, superseded_folders
 from ridelog.reports.export import export_session_details
 from ridelog.sources.scratch import materialize, new_folder, scratch_scope
 from ridelog.sources.tables import small_table
@@ -126,6 +126,18 @@ def test_many_appends_do_not_scatter_a_small_table(spark):
     assert len(store.live_paths()) < 5
 
 
+def test_compacting_gathers_logs_and_leaves_folders_to_clear(spark, data_dir, store_dir):
+    store = Store(spark, store_dir, start_from=data_dir)
+    for n in range(3):
+        store.commit("append", Changes({"log": Edit(add=small_table(spark, [(n,)], "n int"))}))
+    assert superseded_folders(spark, store_dir).isEmpty()
+    compact_store(spark, data_dir, store_dir)
+    compacted = Store(spark, store_dir)
+    assert len(compacted.paths()["log"]) == 1
+    assert_same_rows(compacted.read("log"), zip(range(3)))
+    assert_same_rows(superseded_folders(spark, store_dir), zip(store.paths()["log"]))
+
+
 def test_a_rebuild_that_stopped_halfway_can_be_run_again(spark, data_dir, store_dir):
     add_riders(spark, data_dir, store_dir)
     Store(spark, store_dir).drop("sessions")
@@ -144,6 +156,11 @@ def test_exporting_a_month_again_replaces_only_that_month(spark, data_dir, tmp_p
     for month, expected in (date(2020, 5, 20), [corrected, JUNE]), (date(2020, 6, 1), [corrected]):
         exported = rows_of(export_session_details(spark, newer, export_dir, month))
         assert_same_rows([row[:4] for row in exported], expected)
+        assert_same_rows(spark.read.parquet(export_dir), exported)
+
+    export_session_details(spark, newer, export_dir)
+    exported = rows_of(spark.read.parquet(export_dir))
+    assert_same_rows([row[:4] for row in exported], [corrected, july])
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):

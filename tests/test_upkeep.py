@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from ridelog import Store, open_tables
+from ridelog import Changes, Store, open_tables
 from ridelog.integrity.audit import ConstraintViolation, audit_constraints, require_clean
 from ridelog.integrity.repair import quarantine_violations
 from ridelog.reports.class_summary import class_summary
@@ -14,12 +14,20 @@ from tests.support.tables import assert_same_rows, read_tables, rows_of, write_t
 
 def test_only_constraints_that_hold_are_adopted(spark, odd_dir, tmp_path):
     findings = audit_constraints(spark, odd_dir, str(tmp_path))
-    adopted = Store(spark, str(tmp_path)).read("constraints")
+    adopted = Store(spark, str(tmp_path)).aside("audit").read("constraints")
     assert_same_rows(adopted, [("PK_Riders_RidersID", "riders")])
     with pytest.raises(ConstraintViolation, match="CHK_Bikes_BikeID: 3 rows"):
         require_clean(findings)
 
 
+def test_an_audit_does_not_stop_an_open_writer(spark, tmp_path):
+    data_dir, store_dir = write_tables(tmp_path / "data"), str(tmp_path / "store")
+    writer = Store(spark, store_dir, start_from=data_dir)
+    audit_constraints(spark, data_dir, store_dir)
+    writer.commit("next", Changes())
+    assert Store(spark, store_dir).version == 1
+
+
 def test_a_repair_loses_no_row_and_leaves_nothing_to_repair(spark, odd_dir):
     store = Store(spark, start_from=odd_dir)
     quarantine = store.run_once("repair", quarantine_violations).result("quarantine")
