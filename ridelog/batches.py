@@ -50,7 +50,7 @@ class Delivery:
         return cls(table, fresh, tuple(Run(store, run_id) for _, run_id in runs), applied)
 
     def saved(self, name: str) -> list[DataFrame]:
-        """A result of each earlier run that has it, oldest first; by `seq`, for these calls only."""
+        """A result of each earlier run that has it, oldest first, cut down to these calls."""
         parts = []
         for run in self.runs:
             if run.has(key := result_name(self.table, name)):

@@ -9,6 +9,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
+from types import ModuleType
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -27,18 +28,27 @@ _JOB_PACKAGES = (
     "lookups",
 )
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name. A job is a public function that starts with `(spark, data_dir)`."""
+
+def jobs() -> Jobs:
+    """Every job on the track's tables, by name."""
     found = {}
     for package in (import_module(f"ridelog.{name}") for name in _JOB_PACKAGES):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(listed.name), _is_job):
-                if function.__module__ == listed.name and not name.startswith("_"):
-                    found[name] = function
+            found |= jobs_in(import_module(listed.name))
     return found
 
 
+def jobs_in(module: ModuleType) -> Jobs:
+    """A module's own jobs. A job is a public function that starts with `(spark, data_dir)`."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, _is_job)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def _is_job(member: object) -> bool:
     return inspect.isfunction(member) and inspect.getfullargspec(member).args[:2] == [
         "spark",
@@ -50,10 +60,10 @@ def _day(text: str) -> date:
     return date.today() if text == "today" else date.fromisoformat(text)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ridelog", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -71,9 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Jobs | None = None) -> None:
     """Run one job and show or save its result. Statuses and model scores go to the log."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(offered or jobs()).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig()
     logging.getLogger("ridelog").setLevel(logging.INFO)

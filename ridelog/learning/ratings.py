@@ -69,7 +69,7 @@ def _with_image(bikes: DataFrame, rides: DataFrame) -> DataFrame:
 
 
 def _bike_effects(rides: DataFrame) -> DataFrame:
-    """Solve for each bike's `effect`. No eigenvalue is below the penalty, which bounds the error."""
+    """Each bike's `effect`. No eigenvalue is below the penalty, which bounds the error."""
     effect, residual, direction, image = map(F.col, ["effect", "residual", "direction", "image"])
     diagonal = F.col("session_count") + PENALTY
     bikes = materialize(

@@ -101,9 +101,7 @@ def test_a_micro_batch_pushes_its_range_into_the_sessions_scan(
     spark, tiny_dir, plan_of, monkeypatch, take, table, call, pushed
 ):
     plans, materialize = [], writes.materialize
-    monkeypatch.setattr(
-        writes, "materialize", lambda rows: plans.append(rows) or materialize(rows)
-    )
+    monkeypatch.setattr(writes, "materialize", lambda rows: plans.append(rows) or materialize(rows))
     store = Store(spark, start_from=tiny_dir)
     session = (1, 10, store.read("bikes").first().bike_id, datetime(2019, 5, 5))
     take(store, frame_of(spark, table, [session + call if call else (1, 10, True)]))
