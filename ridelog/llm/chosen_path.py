@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelog.llm.shingles import SKETCH_SIZE, lowest_connected, scramble, sketch_matrix
+from ridelog.operators.components import connected_components
 from ridelog.operators.joins import stack
 from ridelog.operators.screen import Screen
 from ridelog.sources.scratch import materialize
@@ -31,13 +32,47 @@ _USUAL_DEPTH = 12
 _SKETCH_ERRORS = 4
 
 
-def candidate_edges(
+def candidate_groups(
     sets: DataFrame, threshold: float, recall: float, bucket_size: int, seed: int
 ) -> DataFrame:
-    """Edges that connect each pair of `sets` (`set_id`, `sketch`) that may be similar.
+    """Rows of `set_id` and `group`, such that `sets` that may be similar share exactly one group.
+
+    A set's home group is that of the lowest set it resembles, so a family of near copies is one
+    group and not a list of pairs. Overlapping dense buckets are one home. The few candidates with
+    different homes form groups of two, which keeps a long chain from becoming one large group.
+    """
+    small, dense = _leaf_buckets(sets, threshold, recall, bucket_size, seed)
+    clusters = materialize(_brute_force(small, sets, threshold))
+    crowds = connected_components(dense).select("node", F.xxhash64("component"))
+    homes = materialize(
+        stack([clusters, crowds.toDF("set_id", "crowd")])
+        .groupBy("set_id")
+        .agg(F.coalesce(F.max("crowd"), F.min("lowest")).alias("home"))
+    )
+    mixed = (
+        clusters.join(homes, "set_id")
+        .groupBy("bucket", "lowest")
+        .agg(F.collect_list(F.struct("home", "set_id")).alias("members"))
+        .where(F.array_min("members.home") < F.array_max("members.home"))
+    )
+    later_homes = F.filter("members", lambda other: other["home"] > F.col("one.home"))
+    couples = (
+        mixed.withColumn("one", F.explode("members"))
+        .withColumn("other", F.explode(later_homes))
+        .select(F.array("one.set_id", "other.set_id").alias("group"))
+        .distinct()
+    )
+    at_home = homes.select("set_id", F.array("home").alias("group"))
+    return at_home.union(couples.select(F.explode("group"), "group"))
+
+
+def _leaf_buckets(
+    sets: DataFrame, threshold: float, recall: float, bucket_size: int, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The members of small buckets, and an edge from each member of a dense one to its lowest.
 
     Runs are repeated until a pair right at the threshold, in the deepest bucket that was met, has
-    been found with a chance of `recall`. A bucket gives one edge per set, never one per pair.
+    been found with a chance of `recall`.
     """
     small, dense = [], []
     missed, runs, depth = 1.0, range(0), _USUAL_DEPTH
@@ -63,7 +98,7 @@ def candidate_edges(
             parents = F.collect_list(F.struct("bucket", "size")).alias("parents")
             active = _with_sketches(crowded.groupBy("set_id").agg(parents), sets, crowded)
         missed *= _miss_chance(threshold, depth) ** len(runs)
-    return stack([_brute_force(stack(small), sets, threshold), *dense])
+    return stack(small), stack(dense)
 
 
 def _miss_chance(threshold: float, depth: int) -> float:
@@ -122,7 +157,10 @@ def _follow_paths(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _brute_force(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Compare all sketches in each small bucket. Buckets with the same members are done once."""
+    """Each set that resembles another in a small `bucket`, with the `lowest` of its cluster there.
+
+    Buckets with the same members are searched once.
+    """
     lists = members.groupBy("bucket").agg(F.sort_array(F.collect_list("set_id")).alias("ids"))
     distinct = lists.groupBy("ids").agg(F.min("bucket").alias("bucket"))
     listed = distinct.select("bucket", F.explode("ids").alias("set_id"))
@@ -131,7 +169,8 @@ def _brute_force(members: DataFrame, sets: DataFrame, threshold: float) -> DataF
 
     error = math.sqrt(threshold * (1 - threshold) * SKETCH_SIZE)
     enough = math.floor(threshold * SKETCH_SIZE - _SKETCH_ERRORS * error)
-    return buckets.mapInArrow(partial(_compare_sketches, enough), "set_id long, lowest long")
+    columns = "set_id long, bucket long, lowest long"
+    return buckets.mapInArrow(partial(_compare_sketches, enough), columns)
 
 
 def _compare_sketches(enough: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,10 +178,13 @@ def _compare_sketches(enough: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         members = batch["members"].values
         ids = members.field("set_id").to_numpy()
         sketches = sketch_matrix(members.field("sketch").to_pylist())
-        lowest = ids.copy()
+        lowest, has_match = ids.copy(), np.zeros(len(ids), bool)
         for start, stop in pairwise(batch["members"].offsets.to_pylist()):
             own = sketches[start:stop]
             alike = (own[:, None] == own).sum(axis=2, dtype=np.uint8) >= enough
             if np.count_nonzero(alike) > len(own):
                 lowest[start:stop] = ids[start + lowest_connected(alike)]
-        yield pa.record_batch({"set_id": ids, "lowest": lowest}).filter(ids != lowest)
+                has_match[start:stop] = alike.sum(axis=1) > 1
+        buckets = batch["bucket"].take(batch["members"].value_parent_indices())
+        clusters = pa.record_batch({"set_id": ids, "bucket": buckets, "lowest": lowest})
+        yield clusters.filter(has_match)

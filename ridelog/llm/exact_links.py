@@ -1,6 +1,6 @@
 """Find every exact link within groups of candidate sets, without writing down the pairs.
 
-A set belongs to one group, so each pair is met once and links can simply be counted. A group that
+Two sets share at most one group, so each pair is met once and links can be counted. A group that
 is too large for a task is cut into blocks, and a task compares two of them. In such a group, the
 sets close to its consensus are all linked by the triangle inequality, and are not compared with
 each other at all: a huge group of near copies costs little more than reading it.

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelog.llm.chosen_path import candidate_edges
+from ridelog.llm.chosen_path import candidate_groups
 from ridelog.llm.documents import DOCUMENT_KEY, document_key, meet_verdicts
 from ridelog.llm.exact_links import exact_links
 from ridelog.llm.shingles import shingle_set, sketch
@@ -90,10 +90,10 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     )
     sets = materialize(folded.withColumn("set_id", F.monotonically_increasing_id()))
 
-    edges = candidate_edges(
+    groups = candidate_groups(
         sets, settings.threshold, settings.recall, settings.bucket_size, settings.seed
     )
-    members = _read_candidates(texts, sets, edges, settings.shingle_words)
+    members = _read_candidates(texts, sets, groups, settings.shingle_words)
     links = materialize(exact_links(members, settings.threshold, settings.block_size))
 
     # Both sides are stored, so Spark broadcasts the verdicts or splits the copies of a hot set.
@@ -109,21 +109,21 @@ def _fingerprint(text: str, width: int) -> list[tuple[bytes, bytes]]:
     return [(xxhash.xxh3_128_digest(shingles.tobytes()), sketch(shingles))]
 
 
-def _read_candidates(texts: DataFrame, sets: DataFrame, edges: DataFrame, width: int) -> DataFrame:
-    """The `group` and `shingles` of each set that has a candidate, from its eldest document."""
-    groups = connected_components(edges).toDF("set_id", "group")
-    wanted = groups.join(sets, "set_id").select(
-        "set_id", "group", "copies", *[f"eldest.{key}" for key in DOCUMENT_KEY]
+def _read_candidates(texts: DataFrame, sets: DataFrame, groups: DataFrame, width: int) -> DataFrame:
+    """The members of the groups with their `shingles`, from the eldest document of each set."""
+    # A set is in a bounded number of small buckets, and so of groups.
+    listed = groups.groupBy("set_id").agg(F.collect_list("group").alias("groups"))
+    wanted = listed.join(sets, "set_id").select(
+        "set_id", "groups", "copies", *[f"eldest.{key}" for key in DOCUMENT_KEY]
     )
     met, _ = meet_verdicts(texts, materialize(wanted))
-    chosen = met.where(F.isnotnull("set_id")).select("set_id", "group", "copies", "doc.text")
-    return materialize(
-        flat_map_texts(
-            chosen.dropDuplicates(["set_id"]),
-            "shingles array<long>",
-            lambda: lambda text: [(shingle_set(text, width).view(np.int64),)],
-        )
+    chosen = met.where(F.isnotnull("set_id")).select("set_id", "groups", "copies", "doc.text")
+    shingled = flat_map_texts(
+        chosen.dropDuplicates(["set_id"]),
+        "shingles array<long>",
+        lambda: lambda text: [(shingle_set(text, width).view(np.int64),)],
     )
+    return materialize(shingled.withColumn("group", F.explode_outer("groups")).drop("groups"))
 
 
 def _judge_sets(sets: DataFrame, links: DataFrame) -> DataFrame:

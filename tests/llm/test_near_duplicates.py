@@ -2,6 +2,7 @@
 
 from itertools import combinations
 
+from ridelog.llm import near_duplicates
 from ridelog.llm.near_duplicates import JoinSettings, drop_near_duplicates, similarity_classes
 from tests.llm.corpus import ODD_ROWS, documents, edited, numbered, prose, whole_rows, words
 from tests.support.tables import assert_same_rows, rows_of
@@ -56,6 +57,18 @@ def test_recall_at_the_threshold_and_no_link_just_below(spark):
     assert len(linked) >= 0.99 * 300
 
 
+def test_a_long_chain_is_one_class_but_never_one_group(spark, monkeypatch):
+    """Each text is linked to the two before it and the two after it."""
+    seen, verify = [], near_duplicates.exact_links
+    monkeypatch.setattr(
+        near_duplicates, "exact_links", lambda rows, *rest: seen.append(rows) or verify(rows, *rest)
+    )
+    texts = [run_of_words("chain", 4 * n, 4 * n + 100) for n in range(400)]
+    found = similarity_classes(documents(spark, numbered(texts)))
+    assert_same_rows(found, [(n, 0, min(n, 2) + min(399 - n, 2)) for n in range(400)])
+    assert seen[0].groupBy("group").count().where("count > 40").isEmpty()
+
+
 def test_one_whole_row_of_each_class_stays(spark, as_if_large):
     original = prose("original", 200)
     copies = numbered([original, original, edited(original, 0, 1), edited(original, 1, 30)])
