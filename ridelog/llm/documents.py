@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelog.operators.joins import join_on
 from ridelog.operators.screen import Screen
+from ridelog.operators.skew import input_bytes
 from ridelog.sources.files import literal_path
 from ridelog.sources.tables import table_path
 
@@ -15,15 +16,23 @@ WORD = r"[^\x20\x09-\x0D]+"
 # An id may be null or repeated, so a document is known by its id together with its text.
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Every row and column of a corpus table."""
-    return spark.read.parquet(literal_path(table_path(data_dir, name)))
+    """Every row and column of a corpus table.
+
+    A row group cannot be split, so a table of fewer row groups than cores is dealt out to them.
+    """
+    table = spark.read.parquet(literal_path(table_path(data_dir, name)))
+    cores = spark.sparkContext.defaultParallelism
+    row_groups = max(len(table.inputFiles()), input_bytes(table) // _ROW_GROUP_BYTES)
+    return table.repartition(cores) if row_groups < cores else table
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
-    """A text, with null read as the empty string."""
-    return F.coalesce(text, F.lit(""))
+    """A text, with null read as the empty string and broken UTF-8 as replacement characters."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
 def words_of(text: Column | str = "text") -> Column:

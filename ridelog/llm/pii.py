@@ -123,7 +123,7 @@ def train_span_classifier(candidates: DataFrame) -> SpanClassifier:
     votes, counts = table[:, : len(LABELERS)], table[:, -1]
     reliabilities = estimate_reliabilities(votes, counts)
 
-    seen = [(place, value) for place in range(len(features)) for value in np.unique(table[:, place])]
+    seen = [(place, value) for place, own in enumerate(table.T[:-1]) for value in np.unique(own)]
     places, values = np.array(seen, np.int64).reshape(-1, 2).T
     one_hot = (table[:, places] == values).astype(float)
     weights = fit_logistic(one_hot, beliefs(votes, reliabilities), np.log2(1 + counts))
@@ -143,7 +143,8 @@ def _by_kind(test: Callable[[Kind], Column | None]) -> Column:
 
 def _follows(cues: str) -> Column:
     """Whether one of the cues is among the last three words before a candidate."""
-    return F.col("before").rlike(rf"(?iu)(?<!\p{{L}}){cues}(?:\P{{L}}++\p{{L}}++){{0,2}}\P{{L}}*+\z")
+    up_to_two_words = r"(?:\P{L}++\p{L}++){0,2}\P{L}*+"
+    return F.col("before").rlike(rf"(?iu)(?<!\p{{L}}){cues}{up_to_two_words}\z")
 
 
 def _votes() -> dict[str, Column]:

@@ -31,9 +31,13 @@ _FAMILY_NAMES = _any_of(
     Miller Moreau Müller Nguyen Patel Pérez Rodríguez Sánchez Schmidt Schneider Schulz Singh Smith
     Taylor Wagner Wang Weber Williams Wilson"""
 )
-_TOP_DOMAINS = _any_of("at au be br ca ch com de edu es eu fr gov in info io it mx net nl org uk us")
+_TOP_DOMAINS = _any_of(
+    "at au be br ca ch com de edu es eu fr gov in info io it mx net nl org uk us"
+)
 _BANK_COUNTRIES = _any_of("AT BE CH CZ DE DK ES FI FR GB GR IE IT LU NL NO PL PT SE")
-_STREET_TYPES = _any_of("Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street Way")
+_STREET_TYPES = _any_of(
+    "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street Way"
+)
 _CARD_ISSUERS = _any_of("2[2-7] 3[04-8] 4 5[1-5] 6[0245]")
 _DIALLING_CODES = _any_of("1 3[1-49] 4[134689] 5[2457] 61 8[126] 91")
 

@@ -21,7 +21,7 @@ from ridelog.llm.secret_rules import DEFAULT_RULES, Rule
 from ridelog.llm.spans import in_order
 from ridelog.llm.tasks import slices
 from ridelog.operators.screen import Screen
-from ridelog.sources.files import resolve
+from ridelog.sources.files import exists
 from ridelog.sources.scratch import materialize, new_folder
 from ridelog.sources.tables import read_parquet
 
@@ -72,8 +72,8 @@ def scan_secrets(
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """One row per scan of a `blob`: the versions of the `rules` that ran, and their `findings`."""
-    system, path = resolve(spark, ledger_dir)
-    return read_parquet(spark, from_arrow_schema(_LEDGER), [ledger_dir] * system.exists(path))
+    paths = [ledger_dir] if exists(spark, ledger_dir) else []
+    return read_parquet(spark, from_arrow_schema(_LEDGER), paths)
 
 
 def _due_rules(paths: DataFrame, ledger: DataFrame, current: Column) -> DataFrame:

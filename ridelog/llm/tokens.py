@@ -43,7 +43,8 @@ def count_tokens(
     n_bytes = F.octet_length(text_or_empty()).cast("long").alias("n_bytes")
     texts = docs.select("doc_id", n_bytes, "text")
     is_huge = F.col("n_bytes") > chunk_size
-    counted = [flat_map_texts(texts.where(~is_huge), "n_tokens long", partial(_counter, vocabulary))]
+    ordinary = texts.where(~is_huge)
+    counted = [flat_map_texts(ordinary, "n_tokens long", partial(_counter, vocabulary))]
 
     huge = materialize(texts.where(is_huge).withColumn("row", F.monotonically_increasing_id()))
     while not huge.isEmpty():

@@ -19,7 +19,9 @@ import tokenizers
 _WORD_END = re.compile(r"(?<=\S) ")
 
 # How a byte-level BPE splits text before it merges.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BYTE_LEVEL_SPLIT = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+)
 
 _STRETCH = 1 << 16
 

@@ -42,6 +42,14 @@ def test_counts_equal_encoding_whole_texts(spark, name, monkeypatch):
     assert overlaps[:2] == [12, 96]
 
 
+def test_broken_bytes_count_as_replacement_characters(spark):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    expected = len(whole_text_encoder("piece_bpe_32k.model")("a\ufffdb"))
+    counted = tokens.count_tokens(docs, vocabulary_path("piece_bpe_32k.model"))
+    assert_same_rows(counted, [(1, 5, expected)])
+
+
 def test_no_rows(spark):
     vocabulary = vocabulary_path("piece_bpe_32k.model")
     assert tokens.count_tokens(documents(spark, []), vocabulary).isEmpty()
