@@ -7,25 +7,21 @@ that applies it. A load is judged as a whole, so it is known by the content of a
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelog.model import Changes, Edit, Tables
-from ridelog.operators.joins import stack, within_range
+from ridelog.operators.joins import stack, stack_labelled, within_range
 from ridelog.sources.scratch import materialize
 from ridelog.sources.tables import read_table
 from ridelog.store import Run, Store
 
+_LEDGER = "applied_calls"
 _CALL = ["seq", "arguments"]
 
 
-def result_name(table: str, name: str) -> str:
-    """The name under which a run keeps a result about one table of calls."""
-    return f"{table}.{name}"
-
-
 @dataclass(frozen=True)
 class Delivery:
     """One table of calls, divided into the `fresh` ones and those that `runs` have applied."""
@@ -38,10 +34,10 @@ class Delivery:
     @classmethod
     def of(cls, store: Store, table: str, calls: DataFrame) -> Delivery:
         """Look the calls up in the store's ledger, of which only their range of seqs is read."""
-        if _ledger(table) not in store:
+        if _LEDGER not in store or (ledger := _part(store.read(_LEDGER), table)).isEmpty():
             return cls(table, calls)
         named = calls.withColumn("arguments", _row_hash(calls))
-        ledger = within_range(store.read(_ledger(table)), calls, "seq")
+        ledger = within_range(ledger, calls, "seq")
         applied = materialize(ledger.join(named.select(_CALL).distinct(), _CALL, "left_semi"))
         runs = sorted(applied.select("version", "run").distinct().collect())
         if not runs:
@@ -53,8 +49,9 @@ class Delivery:
         """A result of each earlier run that has it, oldest first, cut down to these calls."""
         parts = []
         for run in self.runs:
-            if run.has(key := result_name(self.table, name)):
-                rows, own = run.result(key), self._applied.where(F.col("run") == run.run_id)
+            if run.has(name):
+                rows = _part(run.result(name), self.table)
+                own = self._applied.where(F.col("run") == run.run_id)
                 parts.append(rows.join(own, "seq", "left_semi") if "seq" in rows.columns else rows)
         return parts
 
@@ -71,7 +68,7 @@ class Batch:
     def result(self, name: str = "outcomes", table: str | None = None) -> DataFrame:
         """A result for all calls of a table. Columns that another job did not save are null."""
         delivery = self._deliveries[table or next(iter(self._deliveries))]
-        own = self._run.result(result_name(delivery.table, name))
+        own = _part(self._run.result(name), delivery.table)
         rows = stack([own if self._is_new else own.limit(0), *delivery.saved(name)])
         return rows.select([F.col(column.name).cast(column.dataType) for column in own.schema])
 
@@ -81,7 +78,7 @@ def apply_calls(
 ) -> Batch:
     """Commit `procedure(tables, *calls)` for the calls that no batch job has applied before.
 
-    A procedure over several tables names its results by `result_name`.
+    A procedure over several tables says in a column `call_table` which one an outcome is from.
     """
     deliveries = {table: Delivery.of(store, table, rows) for table, rows in calls.items()}
     prefix, version = f"{procedure.__name__}-", store.version + 1
@@ -94,13 +91,13 @@ def apply_calls(
 
     def decide(tables: Tables) -> Changes:
         changes = procedure(tables, *[each.fresh for each in deliveries.values()])
-        edits, results = dict(changes.edits), changes.results
-        for table, each in deliveries.items():
-            entries = each.fresh.select("seq", _row_hash(each.fresh), F.lit(version), F.lit(run_id))
-            edits[_ledger(table)] = Edit(entries.toDF(*_CALL, "version", "run"))
-            if len(calls) == 1:
-                results = {result_name(table, name): rows for name, rows in results.items()}
-        return Changes(edits, results, changes.next_rider_id)
+        named = {
+            table: each.fresh.select("seq", _row_hash(each.fresh).alias("arguments"))
+            for table, each in deliveries.items()
+        }
+        stamp = {"version": F.lit(version), "run": F.lit(run_id)}
+        entries = Edit(add=stack_labelled("call_table", named).withColumns(stamp))
+        return replace(changes, edits={**changes.edits, _LEDGER: entries})
 
     return Batch(store, deliveries, store.run_once(run_id, decide), True)
 
@@ -137,8 +134,11 @@ def apply_load(
     )
 
 
-def _ledger(table: str) -> str:
-    return f"applied_{table}"
+def _part(rows: DataFrame, table: str) -> DataFrame:
+    """The rows about one table of calls."""
+    if "call_table" not in rows.columns:
+        return rows
+    return rows.where(F.col("call_table") == table).drop("call_table")
 
 
 def _row_hash(rows: DataFrame) -> Column:

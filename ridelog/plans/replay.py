@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelog.batches import apply_batch, result_name
+from ridelog.batches import apply_batch
 from ridelog.messages import ADD_SESSION, REMOVE_CLASS, REMOVE_RIDER, UPDATE_SESSION
 from ridelog.model import RIDER_COLUMNS, SESSION_KEY, Changes, Edit, Tables
 from ridelog.operators.edits import delete_by_key, update_by_key
@@ -36,9 +36,9 @@ def call_results(history: History) -> dict[str, DataFrame]:
         class_calls.select("seq", "return_code", REMOVE_CLASS.message()),
     )
     results = {
-        **{result_name(table, "outcomes"): rows for table, rows in outcomes._asdict().items()},
-        result_name("session_requests", "bookings"): booked_sessions(history.bookings).drop("laps"),
-        result_name("lap_requests", "accepted"): accepted_lap_calls(history.lap_calls),
+        "outcomes": stack_labelled("call_table", outcomes._asdict()),
+        "bookings": booked_sessions(history.bookings).drop("laps"),
+        "accepted": accepted_lap_calls(history.lap_calls),
     }
     return {name: rows.withColumn("seq", plain_seq()) for name, rows in results.items()}
 

@@ -36,13 +36,15 @@ _FULL_REWRITE_SHARE = 0.05
 class _Contents:
     """One version: schema and paths by table, the last step of each run, the rider counter.
 
-    `generation` counts how often the store has been started afresh.
+    `generation` counts how often the store has been started afresh. Only the newest run's results
+    are listed as tables; `results_in` names the version that lists those of each run.
     """
 
     tables: dict[str, dict] = field(default_factory=dict)
     runs: dict[str, int] = field(default_factory=dict)
     next_rider_id: int | None = None
     generation: int = 0
+    results_in: dict[str, int] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         if name not in self.tables:
@@ -64,11 +66,15 @@ class Run:
 
     def has(self, name: str) -> bool:
         """Whether the run has left a result of this name."""
-        return f"runs/{self.run_id}/{name}" in self.store
+        return f"runs/{self.run_id}/{name}" in self._listing.tables
 
     def result(self, name: str = "outcomes") -> DataFrame:
         """A result that the run has left, such as its outcomes or its quarantined rows."""
-        return self.store.read(f"runs/{self.run_id}/{name}")
+        return self._listing.read(self.store.spark, f"runs/{self.run_id}/{name}")
+
+    @property
+    def _listing(self) -> _Contents:
+        return self.store._version_with_results(self.run_id)
 
 
 class Store:
@@ -115,17 +121,13 @@ class Store:
         return {name: entry["paths"] for name, entry in self._contents.tables.items()}
 
     def live_paths(self) -> list[str]:
-        """The files and folders of the current version. A retention policy must keep these."""
+        """The files and folders of the current version."""
         return [path for paths in self.paths().values() for path in paths]
 
     def superseded_folders(self) -> list[str]:
-        """The folders written up to this version of which it uses no file."""
+        """The folders of tables, written up to this version, of which it uses no file."""
         used = {part for path in self.live_paths() for part in (path, path.rpartition("/")[0])}
-        written = (
-            folder
-            for tables in ("[!_]*", "runs/*/*")
-            for folder in find(self.spark, self.root, f"{tables}/[0-9]*-{'[0-9a-f]' * 32}")
-        )
+        written = find(self.spark, self.root, f"[!_]*/[0-9]*-{'[0-9a-f]' * 32}")
         return sorted(
             folder
             for folder in set(written) - used
@@ -163,9 +165,15 @@ class Store:
             edits[f"runs/{run_id}/{name}"] = Edit(rows, replace=True)
         written = side_by_side(self.spark, [partial(self._write, *item) for item in edits.items()])
         base = _Contents(generation=self._contents.generation + 1) if afresh else self._contents
+        listed = {
+            name: entry
+            for name, entry in base.tables.items()
+            if not name.startswith("runs/") or name.startswith(f"runs/{run_id}/")
+        }
         self._publish(
-            tables=base.tables | dict(zip(edits, written, strict=True)),
+            tables=listed | dict(zip(edits, written, strict=True)),
             runs=base.runs | {run_id: step},
+            results_in=base.results_in | ({run_id: self.version + 1} if changes.results else {}),
             next_rider_id=base.next_rider_id if counter is None else counter,
             generation=base.generation,
         )
@@ -190,6 +198,12 @@ class Store:
             tables = self._contents.tables
             self._publish(tables={kept: tables[kept] for kept in tables if kept != name})
 
+    def _version_with_results(self, run_id: str) -> _Contents:
+        number = self._contents.results_in.get(run_id, self.version)
+        if number == self.version:
+            return self._contents
+        return _Contents(**self._versions.read(number))
+
     def _publish(self, **changed) -> None:
         contents = replace(self._contents, **changed)
         self._versions.publish(self.version + 1, asdict(contents))

@@ -96,6 +96,16 @@ def test_a_second_writer_is_refused(spark, data_dir, store_dir):
         other.commit("other", Changes())
 
 
+def test_results_outlast_the_version_that_lists_them(spark):
+    store = Store(spark)
+    runs = [
+        store.commit(f"run{n}", Changes(results={"outcomes": small_table(spark, [(n,)], "n int")}))
+        for n in range(3)
+    ]
+    assert [run.result().first().n for run in runs] == [0, 1, 2]
+    assert len(store.paths()) == 1
+
+
 def test_an_opened_state_does_not_move(spark, data_dir, store_dir):
     store = Store(spark, store_dir, start_from=data_dir)
     before = store.tables()
