@@ -22,12 +22,12 @@ _ROW_GROUP_BYTES = 128 << 20
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Every row and column of a corpus table.
 
-    A row group cannot be split, so a table of fewer row groups than cores is dealt out to them.
+    A row group cannot be split, so a table that would leave most cores idle is dealt out to them.
     """
     table = spark.read.parquet(literal_path(table_path(data_dir, name)))
     cores = spark.sparkContext.defaultParallelism
     row_groups = max(len(table.inputFiles()), input_bytes(table) // _ROW_GROUP_BYTES)
-    return table.repartition(cores) if row_groups < cores else table
+    return table.repartition(cores) if 4 * row_groups <= cores else table
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
