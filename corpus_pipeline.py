@@ -16,7 +16,8 @@ from ridelog.llm.mixing import cyclic_weights, mix_sources
 from ridelog.llm.near_duplicates import drop_near_duplicates
 from ridelog.llm.quality import keep_good_documents
 from ridelog.llm.queries import SOURCE_WEIGHTS, packing_plan
-from ridelog.sources.scratch import materialize
+from ridelog.sources.scratch import new_folder, scratch_scope
+from ridelog.sources.tables import read_parquet, write_parquet
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +60,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's `documents`, writing each result to the shared folder."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to a folder's `documents`.
+
+    Each result is written to the shared folder, and the stage's working tables are then removed.
+    """
+    docs, folder = read_corpus_table(spark, sf_dir), new_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            write_parquet(result, f"{folder}/{name}")
+        docs = read_parquet(spark, result.schema, [f"{folder}/{name}"])
     return docs
