@@ -24,7 +24,7 @@ from ridelog.model import RIDER_COLUMNS, SESSION_KEY, SESSION_MATCH, SLOT, Table
 from ridelog.operators.joins import lookup, narrow, stack
 from ridelog.plans.fates import settle_fates, with_fate
 from ridelog.relations import bike_spellings, class_spellings, with_bike_key, with_class_key
-from ridelog.sources.scratch import materialize, materialize_all
+from ridelog.sources.scratch import materialize, materialize_all, side_by_side
 from ridelog.writes import bookings, laps, removals
 from ridelog.writes.registrations import judge_registrations
 
@@ -85,14 +85,22 @@ def trace_history(tables: Tables, log: CallLog) -> History:
     log = CallLog(*[in_turns(calls, place) for place, calls in enumerate(log)])
     booking_calls = bookings.booking_calls(log.session_requests.select("seq", *SESSION_KEY))
     lap_calls = laps.lap_calls(log.lap_requests)
-    classes, holders, named = materialize_all(
-        _class_lifetimes(tables.classes, log.class_removals),
-        _stored_holders(tables.sessions, booking_calls),
-        laps.named_sessions(tables.sessions, lap_calls),
+
+    def lifetimes() -> tuple[DataFrame, DataFrame, DataFrame]:
+        classes = materialize(_class_lifetimes(tables.classes, log.class_removals))
+        judged = judge_registrations(log.rider_requests, classes, alive(), tables.next_rider_id)
+        registered = materialize(judged)
+        prospects = _rider_prospects(tables, classes, registered, log.rider_removals)
+        return classes, registered, materialize(prospects)
+
+    (classes, registered, prospects), holders, named = side_by_side(
+        lap_calls.sparkSession,
+        [
+            lifetimes,
+            lambda: materialize(_stored_holders(tables.sessions, booking_calls)),
+            lambda: materialize(laps.named_sessions(tables.sessions, lap_calls)),
+        ],
     )
-    first_id = tables.next_rider_id
-    registered = materialize(judge_registrations(log.rider_requests, classes, alive(), first_id))
-    prospects = materialize(_rider_prospects(tables, classes, registered, log.rider_removals))
     booked, riders = _judge_bookings(booking_calls, tables.bikes, holders, prospects)
     judged_laps = materialize(_judge_laps(lap_calls, named, booked, riders))
     return History(log, classes, riders, registered, booked, judged_laps)

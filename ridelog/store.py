@@ -241,7 +241,7 @@ def _split_files(
     if len(files) < 2 or not few_keys or (len(paths) > _MAX_SMALL_APPENDS and is_small(stored)):
         return [], paths
     located = stored.select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-    nearby = within_range(located, keys, *keys.columns)
+    nearby = located if is_small(stored) else within_range(located, keys, *keys.columns)
     hits = lookup(nearby, keys, keys.columns, "left_semi", null_safe=True)
     touched = {path_of_uri(uri) for (uri,) in hits.select("_file").distinct().collect()}
     if not touched <= files:
