@@ -31,7 +31,7 @@ from ridelog.sources.scratch import materialize
 from ridelog.sources.tables import read_table
 from ridelog.store import open_tables
 from ridelog.writes.bookings import booked_sessions
-from ridelog.writes.laps import lap_versions
+from ridelog.writes.laps import accepted_lap_calls, lap_versions
 
 _EVERYONE = "everyone"
 _MEASURES = {
@@ -85,7 +85,7 @@ def _rides(tables: Tables, history: History, riders: DataFrame) -> DataFrame:
     """Session totals by rider, bike and the interval in which they held, with the rider's row."""
     booked = booked_sessions(history.bookings).withColumnRenamed("seq", "start")
     sessions = tables.sessions.withColumn("start", always()).unionByName(booked)
-    versions = materialize(lap_versions(history.lap_calls))
+    versions = materialize(lap_versions(accepted_lap_calls(history.lap_calls)))
     originals = versions.where(F.col("version_no") == 0).select(*SESSION_KEY, "to_seq")
     corrected = versions.where(F.col("version_no") > 0).withColumnRenamed("from_seq", "start")
     totals = (

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ridelog.model import Changes, Edit
 from ridelog.operators.joins import lookup, within_range
