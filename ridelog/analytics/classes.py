@@ -60,7 +60,8 @@ def class_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_leaderboard(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The riders with the most laps in each class and year, ties included.
 
-    Spark applies the limit on the rank before the shuffle too, so no task gets a whole class.
+    Distinct totals are ranked instead of riders, and Spark applies the limit on the rank before
+    the shuffle too, so no task gets a whole class or all who are tied in it.
     """
     tables = open_tables(spark, data_dir)
     rider_years = (
@@ -68,13 +69,20 @@ def class_leaderboard(spark: SparkSession, data_dir: str, places: int = 10) -> D
         .groupBy("rider_id", F.year("session_date").alias("session_year"))
         .agg(F.sum("laps").alias("total_laps"), F.count("*").alias("session_count"))
     )
+    columns = ["class_id", "session_year", "rider_id", "total_laps", "session_count"]
+    entrants = materialize(rider_years.join(enrolled_riders(tables), "rider_id").select(columns))
+    level = ["class_id", "session_year", "total_laps"]
     standings = Window.partitionBy("class_id", "session_year").orderBy(F.desc("total_laps"))
-    return (
-        rider_years.join(enrolled_riders(tables), "rider_id")
-        .select("class_id", "session_year", "rider_id", "total_laps", "session_count")
-        .withColumn("place", F.rank().over(standings))
+    place = F.sum("count").over(standings) - F.col("count") + 1
+    podium = (
+        entrants.groupBy(level)
+        .count()
+        .withColumn("rank", F.row_number().over(standings))
+        .where(F.col("rank") <= places)
+        .select(*level, place.cast("int").alias("place"))
         .where(F.col("place") <= places)
     )
+    return lookup(entrants, podium, level, "inner").select(*columns, "place")
 
 
 def class_daily_trend(
