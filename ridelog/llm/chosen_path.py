@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ _LEVELS_PER_PASS = 4
 _USUAL_DEPTH = 12
 
 # Sketches that agree this many standard errors less than the threshold are taken as dissimilar.
+# That loses under one in ten thousand of the pairs right at the threshold.
 _SKETCH_ERRORS = 4
 
 
@@ -75,10 +76,11 @@ def _leaf_buckets(
     been found with a chance of `recall`.
     """
     small, dense = [], []
-    missed, runs, depth = 1.0, range(0), _USUAL_DEPTH
-    while missed > 1 - recall:
-        needed = math.log((1 - recall) / missed) / math.log(_miss_chance(threshold, depth))
-        runs = range(runs.stop, runs.stop + math.ceil(needed))
+    missed, runs, depth = _agreement_chances(threshold), range(0), _USUAL_DEPTH
+    while not runs or missed.sum() > 1 - recall:
+        per_run = _miss_chances(threshold, depth)
+        needed = next(n for n in count(1) if (missed * per_run**n).sum() <= 1 - recall)
+        runs = range(runs.stop, runs.stop + needed)
         roots = [
             F.struct(
                 F.xxhash64(F.lit(seed), F.lit(run)).alias("bucket"), F.lit(2**62).alias("size")
@@ -97,16 +99,30 @@ def _leaf_buckets(
                 break
             parents = F.collect_list(F.struct("bucket", "size")).alias("parents")
             active = _with_sketches(crowded.groupBy("set_id").agg(parents), sets, crowded)
-        missed *= _miss_chance(threshold, depth) ** len(runs)
+        missed *= _miss_chances(threshold, depth) ** len(runs)
     return stack(small), stack(dense)
 
 
-def _miss_chance(threshold: float, depth: int) -> float:
-    """The chance that a pair at the threshold shares no path of this length in one run."""
-    survives = 1.0
+def _least_agreement(threshold: float) -> int:
+    """The number of places at which the sketches of two candidates must agree."""
+    error = math.sqrt(threshold * (1 - threshold) * SKETCH_SIZE)
+    return max(1, math.floor(threshold * SKETCH_SIZE - _SKETCH_ERRORS * error))
+
+
+def _agreement_chances(threshold: float) -> np.ndarray:
+    """For a pair at the threshold, the chance of each sufficient number of agreeing places."""
+    chances = np.zeros(SKETCH_SIZE + 1)
+    for n in range(_least_agreement(threshold), SKETCH_SIZE + 1):
+        chances[n] = math.comb(SKETCH_SIZE, n) * threshold**n * (1 - threshold) ** (SKETCH_SIZE - n)
+    return chances
+
+
+def _miss_chances(threshold: float, depth: int) -> np.ndarray:
+    """For each number of agreeing places, the chance that one run has no common path so deep."""
+    agreement, survives = np.arange(SKETCH_SIZE + 1) / SKETCH_SIZE, 1.0
     for _ in range(depth):
-        survives = 1 - math.prod(1 - chance * threshold * survives for chance in _forks(threshold))
-    return max(1 - survives, 1e-12)
+        survives = 1 - math.prod(1 - chance * agreement * survives for chance in _forks(threshold))
+    return 1 - survives
 
 
 def _forks(threshold: float) -> list[float]:
@@ -166,11 +182,8 @@ def _brute_force(members: DataFrame, sets: DataFrame, threshold: float) -> DataF
     listed = distinct.select("bucket", F.explode("ids").alias("set_id"))
     gathered = F.sort_array(F.collect_list(F.struct("set_id", "sketch"))).alias("members")
     buckets = _with_sketches(listed, sets, members).groupBy("bucket").agg(gathered)
-
-    error = math.sqrt(threshold * (1 - threshold) * SKETCH_SIZE)
-    enough = math.floor(threshold * SKETCH_SIZE - _SKETCH_ERRORS * error)
-    columns = "set_id long, bucket long, lowest long"
-    return buckets.mapInArrow(partial(_compare_sketches, enough), columns)
+    compare = partial(_compare_sketches, _least_agreement(threshold))
+    return buckets.mapInArrow(compare, "set_id long, bucket long, lowest long")
 
 
 def _compare_sketches(enough: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
