@@ -62,11 +62,24 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows once and return them as read back, through the session `reader` if given."""
     spark = reader or rows.sparkSession
-    path = f"{_scope.get() or new_folder(spark)}/{uuid4().hex}"
+    path = _new_table_path(spark)
     write_parquet(rows, path)
     return read_parquet(spark, rows.schema, [path])
 
 
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and remove the tables that it made on the way."""
+    path = _new_table_path(spark)
+    with scratch_scope(spark):
+        rows = compute()
+        write_parquet(rows, path)
+    return read_parquet(spark, rows.schema, [path])
+
+
+def _new_table_path(spark: SparkSession) -> str:
+    return f"{_scope.get() or new_folder(spark)}/{uuid4().hex}"
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent tables side by side."""
     return side_by_side(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
