@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelog.batches import apply_load
@@ -27,14 +27,11 @@ from ridelog.sources.scratch import materialize
 from ridelog.sources.tables import small_table
 
 
-def check_staged(tables: Tables, staged: DataFrame, *guards: tuple[Column, str]) -> DataFrame:
-    """Add `bike_key`, `stored_bike_id` and the `status` of the first row rule broken, if any.
-
-    Further `guards` are tried on complete rows, ahead of the table's checks.
-    """
+def check_staged(tables: Tables, staged: DataFrame) -> DataFrame:
+    """Add `bike_key`, `stored_bike_id` and the `status` of the first row rule broken, if any."""
     status = first_match(
         (F.isnull("session_date") | F.isnull("rider_id") | F.isnull("bike_id"), "required"),
-        *guards,
+        (text_length("bike_id") > ID_WIDTH, "too_wide"),
         (SESSION_DATE.broken(), "too_early"),
         (SESSION_LAPS.broken(), "low_laps"),
         (~F.col("rider_known"), "unknown_rider"),
@@ -49,10 +46,15 @@ def _as_sessions(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bike_id", F.col("stored_bike_id")).select(SESSION_COLUMNS)
 
 
+def judge_rows(tables: Tables, staged: DataFrame) -> DataFrame:
+    """Each staged row with its `status` when rows are loaded one by one in `import_id` order."""
+    checked = check_staged(tables, staged)
+    return admit_first(checked, SESSION_MATCH, "import_id", with_bike_key(tables.sessions))
+
+
 def load_rows(tables: Tables, staged: DataFrame) -> Changes:
     """Append the rows that keep every table rule and quarantine the others with a status."""
-    checked = check_staged(tables, staged, (text_length("bike_id") > ID_WIDTH, "too_wide"))
-    judged = admit_first(checked, SESSION_MATCH, "import_id", with_bike_key(tables.sessions))
+    judged = judge_rows(tables, staged)
     loaded, refused = split_loaded(judged)
     spelling = F.when(F.col("status") == LOADED, F.col("stored_bike_id"))
     results = {

@@ -4,7 +4,7 @@ staged AS (SELECT *, lower(rtrim(bike_id, ' ')) AS bike_key FROM session_imports
 latest AS (
     SELECT * FROM staged JOIN fleet USING (bike_key)
     WHERE session_date > TIMESTAMP '2017-09-01' AND coalesce(laps, 10) >= 10
-      AND rider_id IN (SELECT rider_id FROM riders)
+      AND length(rtrim(bike_id, ' ')) <= 6 AND rider_id IN (SELECT rider_id FROM riders)
     QUALIFY import_id = max(import_id) OVER (PARTITION BY session_date, rider_id, bike_key)
 )
 SELECT session_date, rider_id, coalesce(o.bike_id, n.spelling) AS bike_id,

@@ -96,7 +96,7 @@ def test_statements_equal_running_them_in_order(spark, request, tmp_path, folder
 
     def is_sound(time, rider, bike, laps):
         in_range = time and time > datetime(2017, 9, 1) and (laps is None or laps >= 10)
-        return in_range and rider in riders and bike in spellings
+        return in_range and rider in riders and bike in spellings and len(bike) <= 6
 
     for batch, rows in sorted(batches.items()):
         keys, bad = {row[:3] for row in rows}, sum(not is_sound(*row) for row in rows)
