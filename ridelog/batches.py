@@ -72,6 +72,11 @@ class Batch:
         rows = stack([own if self._is_new else own.limit(0), *delivery.saved(name)])
         return rows.select([F.col(column.name).cast(column.dataType) for column in own.schema])
 
+    def versions(self) -> set[int]:
+        """The versions of the store in which the calls were applied."""
+        earlier = (run for delivery in self._deliveries.values() for run in delivery.runs)
+        return {run.version for run in (self._run, *earlier)}
+
 
 def apply_calls(
     store: Store, procedure: Callable[..., Changes], calls: Mapping[str, DataFrame]

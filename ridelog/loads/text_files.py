@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelog.operators.joins import lookup
-from ridelog.sources.files import count_files, literal_path
+from ridelog.sources.files import files_and_bytes, literal_path
 from ridelog.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -22,7 +22,7 @@ def read_text_files(spark: SparkSession, folder: str, table_name: str) -> DataFr
     with `_` or `.`, which mark unfinished and bookkeeping files; a warning counts those.
     """
     files = spark.read.option("recursiveFileLookup", True).text(literal_path(folder))
-    if skipped := count_files(spark, folder) - len(files.inputFiles()):
+    if skipped := files_and_bytes(spark, folder)[0] - len(files.inputFiles()):
         log.warning("skipped %d hidden files under %s", skipped, folder)
     split = ["file_path", "file_block_start"]
     lines = materialize(

@@ -78,15 +78,6 @@ def compact_store(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return row_counts(store)
 
 
-def superseded_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the folders of the store at `data_dir` that only its earlier versions use.
-
-    They can be cleared once no reader, and no store that started from this one, needs those.
-    """
-    folders = Store(spark, data_dir).superseded_folders()
-    return small_table(spark, zip(folders), "folder string")
-
-
 def rebuild_store(
     spark: SparkSession, data_dir: str | None, store_dir: str | None = None
 ) -> DataFrame:

@@ -45,10 +45,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def count_files(spark: SparkSession, folder: str) -> int:
-    """The number of files in a folder and all folders under it."""
+def files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number and total size of the files in a folder and all folders under it."""
     system, location = resolve(spark, folder)
-    return system.getContentSummary(location).getFileCount()
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 class Versions:

@@ -72,9 +72,14 @@ class Run:
         """A result that the run has left, such as its outcomes or its quarantined rows."""
         return self._listing.read(self.store.spark, f"runs/{self.run_id}/{name}")
 
+    @property
+    def version(self) -> int:
+        """The version in which the run last left results."""
+        return self.store._contents.results_in.get(self.run_id, self.store.version)
+
     @property
     def _listing(self) -> _Contents:
-        return self.store._version_with_results(self.run_id)
+        return self.store._contents_at(self.version)
 
 
 class Store:
@@ -124,15 +129,14 @@ class Store:
         """The files and folders of the current version."""
         return [path for paths in self.paths().values() for path in paths]
 
-    def superseded_folders(self) -> list[str]:
-        """The folders of tables, written up to this version, of which it uses no file."""
-        used = {part for path in self.live_paths() for part in (path, path.rpartition("/")[0])}
-        written = find(self.spark, self.root, f"[!_]*/[0-9]*-{'[0-9a-f]' * 32}")
-        return sorted(
-            folder
-            for folder in set(written) - used
-            if int(folder.rpartition("/")[2].partition("-")[0]) <= self.version
-        )
+    def written_folders(self, table: str = "[!_]*") -> list[str]:
+        """Every folder that a write has begun for one table or for any, in use or not."""
+        return find(self.spark, self.root, f"{table}/[0-9]*-{'[0-9a-f]' * 32}")
+
+    def tables_at(self, version: int) -> Tables:
+        """An earlier state, which is readable until its files are cleared."""
+        contents = self._contents_at(version)
+        return Tables(partial(contents.read, self.spark), contents.next_rider_id)
 
     def tables(self) -> Tables:
         """The current state. It stays readable and unchanged when the store moves on."""
@@ -198,11 +202,10 @@ class Store:
             tables = self._contents.tables
             self._publish(tables={kept: tables[kept] for kept in tables if kept != name})
 
-    def _version_with_results(self, run_id: str) -> _Contents:
-        number = self._contents.results_in.get(run_id, self.version)
-        if number == self.version:
+    def _contents_at(self, version: int) -> _Contents:
+        if version == self.version:
             return self._contents
-        return _Contents(**self._versions.read(number))
+        return _Contents(**self._versions.read(version))
 
     def _publish(self, **changed) -> None:
         contents = replace(self._contents, **changed)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ridelog import Changes, Edit, Store, open_tables
 from ridelog.model import STORE_TABLES
-from ridelog.plans.setup import compact_store, rebuild_store, snapshot_store, superseded_folders
+from ridelog.plans.reclaim import superseded_paths
+from ridelog.plans.setup import compact_store, rebuild_store, snapshot_store
 from ridelog.reports.export import export_session_details
 from ridelog.sources.scratch import materialize, new_folder, scratch_scope
 from ridelog.sources.tables import small_table
@@ -140,12 +141,12 @@ def test_compacting_gathers_logs_and_leaves_folders_to_clear(spark, data_dir, st
     store = Store(spark, store_dir, start_from=data_dir)
     for n in range(3):
         store.commit("append", Changes({"log": Edit(add=small_table(spark, [(n,)], "n int"))}))
-    assert superseded_folders(spark, store_dir).isEmpty()
+    assert superseded_paths(spark, store_dir).isEmpty()
     compact_store(spark, data_dir, store_dir)
     compacted = Store(spark, store_dir)
     assert len(compacted.paths()["log"]) == 1
     assert_same_rows(compacted.read("log"), zip(range(3)))
-    assert_same_rows(superseded_folders(spark, store_dir), zip(store.paths()["log"]))
+    assert_same_rows(superseded_paths(spark, store_dir).select("path"), zip(store.paths()["log"]))
 
 
 def test_a_rebuild_that_stopped_halfway_can_be_run_again(spark, data_dir, store_dir):
