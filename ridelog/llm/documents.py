@@ -68,5 +68,7 @@ def meet_verdicts(docs: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, Data
     """
     keyed = docs.select(whole_row(), *document_key())
     screen = Screen.of(verdicts, DOCUMENT_KEY)
-    judged = join_on(screen.passing(keyed), verdicts, DOCUMENT_KEY, "left", null_safe=True)
+    # Hashing the narrow verdicts spares sorting the texts, and is the same plan at any size.
+    hashed = verdicts.hint("shuffle_hash")
+    judged = join_on(screen.passing(keyed), hashed, DOCUMENT_KEY, "left", null_safe=True)
     return judged, screen.stopped(keyed)

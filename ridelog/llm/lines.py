@@ -26,7 +26,7 @@ from ridelog.llm.documents import (
 )
 from ridelog.llm.tasks import flat_map_texts
 from ridelog.operators.joins import lookup
-from ridelog.sources.scratch import materialize
+from ridelog.sources.scratch import materialize, materialize_only
 
 
 def keep_bitmaps(docs: DataFrame, *, min_length: int = 40, min_documents: int = 5) -> DataFrame:
@@ -40,6 +40,10 @@ def keep_bitmaps(docs: DataFrame, *, min_length: int = 40, min_documents: int =
     Rows that share an id count as one document, and so do rows without an id, which rank lowest.
     A null or empty text is one empty line. No rows give no bitmaps; other columns are ignored.
     """
+    return materialize_only(docs.sparkSession, partial(_bitmaps, docs, min_length, min_documents))
+
+
+def _bitmaps(docs: DataFrame, min_length: int, min_documents: int) -> DataFrame:
     hashed = flat_map_texts(
         docs.select(*document_key(), "text"),
         "line_hash binary, position int, n_lines int",
@@ -59,7 +63,7 @@ def keep_bitmaps(docs: DataFrame, *, min_length: int = 40, min_documents: int =
         F.sort_array(F.collect_set("position")).alias("lost")
     )
     keep = _runs_between(F.col("lost"), F.col("n_lines")).alias("keep")
-    return materialize(lost.select(*DOCUMENT_KEY, F.size("lost").alias("n_dropped"), keep))
+    return lost.select(*DOCUMENT_KEY, F.size("lost").alias("n_dropped"), keep)
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:

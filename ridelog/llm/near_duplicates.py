@@ -21,7 +21,7 @@ from ridelog.llm.exact_links import exact_links
 from ridelog.llm.shingles import shingle_set, sketch
 from ridelog.llm.tasks import flat_map_texts
 from ridelog.operators.components import connected_components
-from ridelog.sources.scratch import materialize
+from ridelog.sources.scratch import materialize, materialize_only
 
 
 @dataclass(frozen=True)
@@ -63,9 +63,13 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of each class of `similarity_classes`, that of the smallest id, with all columns."""
-    linked = _classify(docs, settings).where(F.col("n_links") > 0)
-    verdicts = linked.select(*DOCUMENT_KEY, (F.col("keeper") == _seniority()).alias("stays"))
-    judged, untouched = meet_verdicts(docs, materialize(verdicts.distinct()))
+
+    def verdicts() -> DataFrame:
+        linked = _classify(docs, settings).where(F.col("n_links") > 0)
+        stays = F.col("keeper") == _seniority()
+        return linked.select(*DOCUMENT_KEY, stays.alias("stays")).distinct()
+
+    judged, untouched = meet_verdicts(docs, materialize_only(docs.sparkSession, verdicts))
     staying = judged.where(F.coalesce("stays", F.lit(True))).dropDuplicates(DOCUMENT_KEY)
     return staying.select("doc").union(untouched.select("doc")).select("doc.*")
 

@@ -24,7 +24,7 @@ from ridelog.llm.documents import (
     words_of,
 )
 from ridelog.operators.joins import join_on
-from ridelog.sources.scratch import materialize
+from ridelog.sources.scratch import materialize, materialize_only
 
 _SYMBOLS = "#*$%&|<>"
 
@@ -162,8 +162,12 @@ def keep_good_documents(
 
     Rows with the same id and text go together, should they differ in their language.
     """
-    rejected = _judge(docs, rules, norms).where(~F.col("kept")).select(*DOCUMENT_KEY, "kept")
-    judged, untouched = meet_verdicts(docs, materialize(rejected.distinct()))
+
+    def rejected() -> DataFrame:
+        failing = _judge(docs, rules, norms).where(~F.col("kept"))
+        return failing.select(*DOCUMENT_KEY, "kept").distinct()
+
+    judged, untouched = meet_verdicts(docs, materialize_only(docs.sparkSession, rejected))
     return judged.where(F.isnull("kept")).select("doc.*").union(untouched.select("doc.*"))
 
 
