@@ -2,8 +2,8 @@
 
 A vector is described by its nearest pivots, in order, and is posted in the inverted files of the
 first few. A query visits the files of its own nearest pivots, ranks their entries by footrule
-distance, and scores only the best of them exactly. Recall is measured against brute force, and
-the search is widened until it is high enough.
+distance, and scores only the best of them exactly. Brute force for a sample of the queries tells
+how many files to visit and, afterwards, the recall. The search is widened if that is too low.
 """
 
 from __future__ import annotations
@@ -47,14 +47,16 @@ class SearchSettings:
     max_pivots: int = 16_384
     prefix_length: int = 96
     postings: int = 4
-    shortlist_share: float = 0.05
+    shortlist_share: float = 0.15
     audit_queries: int = 200
     block_size: int = 1024
     seed: int = 0
 
     def __post_init__(self):
-        if not 0 < self.postings <= self.prefix_length <= 255 or self.shortlist_share <= 0:
-            raise ValueError("expected 0 < postings <= prefix_length <= 255 and a positive share")
+        if not 0 < self.postings <= self.prefix_length < 2**8:
+            raise ValueError("expected 0 < postings <= prefix_length < 256")
+        if not (0 < self.max_pivots <= 2**15 and self.shortlist_share > 0):
+            raise ValueError("expected 1 to 32,768 pivots and a positive shortlist share")
 
 
 class Neighbours(NamedTuple):
@@ -94,7 +96,8 @@ def nearest_neighbours(
     n_true = truth.count()
 
     # A pivot's file holds the row it was drawn from, so k + 1 files hold enough for any query.
-    visits, share = k + 1, settings.shortlist_share
+    visits = max(k + 1, _visits_needed(index, truth, audited, pivots, settings))
+    share = settings.shortlist_share
     asking = queries.withColumn("floor", F.lit(None).cast("double"))
     while True:
         more = _search(index, asking, pivots, k, visits, share, settings)
@@ -133,12 +136,29 @@ def _with_prefixes(vectors: DataFrame, pivots: np.ndarray, length: int) -> DataF
         for batch in batches:
             prefixes = nearest_pivots(as_matrix(batch["vector"], pivots.shape[1]), pivots, length)
             lists = pa.FixedSizeListArray.from_arrays(prefixes.ravel(), length)
-            yield batch.append_column("prefix", lists.cast(pa.list_(pa.int32())))
+            yield batch.append_column("prefix", lists.cast(pa.list_(pa.int16())))
 
-    schema = vectors.withColumn("prefix", F.lit(None).cast("array<int>")).schema
+    schema = vectors.withColumn("prefix", F.lit(None).cast("array<short>")).schema
     return vectors.mapInArrow(add_prefixes, schema)
 
 
+def _visits_needed(
+    index: DataFrame,
+    truth: DataFrame,
+    audited: pa.Table,
+    pivots: np.ndarray,
+    settings: SearchSettings,
+) -> int:
+    """How many files hold enough true neighbours, leaving half the allowed loss to shortlists."""
+    order = nearest_pivots(as_matrix(audited["vector"], pivots.shape[1]), pivots, len(pivots))
+    turns = dict(zip(audited["vec_id"].to_pylist(), np.argsort(order, axis=1)))
+    homes = index.join(F.broadcast(truth), "vec_id").select(
+        "query_id", F.slice("prefix", 1, settings.postings)
+    )
+    met_after = [1 + turns[query][files].min() for query, files in homes.collect()]
+    return math.ceil(np.quantile(met_after or [1], (1 + settings.recall) / 2))
+
+
 def _search(
     index: DataFrame,
     queries: DataFrame,
