@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -21,44 +20,27 @@ from pyspark.sql import functions as F
 from ridelog.llm.permutations import (
     as_matrix,
     best_hits,
-    directions,
     footrule,
     inner_products,
     nearest_pivots,
     shortlists,
 )
-from ridelog.sources.scratch import materialize, materialize_all
+from ridelog.llm.vector_index import (
+    PermutationIndex,
+    SearchSettings,
+    build_index,
+    count_and_width,
+    draw,
+    usable_vectors,
+    widened,
+    with_prefixes,
+)
+from ridelog.sources.scratch import materialize
 from ridelog.sources.tables import small_table
 
 _HITS = "query_id long, vec_id long, score double"
 
 
-@dataclass(frozen=True)
-class SearchSettings:
-    """The shape of the index, and how hard it is searched.
-
-    The pivots are a sample of four times the root of the number of rows, but at most `max_pivots`.
-    An entry records `prefix_length` of them and is posted under the first `postings`. The first
-    search scores `shortlist_share` of each visited file. Recall is measured on `audit_queries`
-    sampled queries. A task meets about `block_size` entries with as many queries.
-    """
-
-    recall: float = 0.95
-    max_pivots: int = 16_384
-    prefix_length: int = 96
-    postings: int = 4
-    shortlist_share: float = 0.15
-    audit_queries: int = 200
-    block_size: int = 1024
-    seed: int = 0
-
-    def __post_init__(self):
-        if not 0 < self.postings <= self.prefix_length < 2**8:
-            raise ValueError("expected 0 < postings <= prefix_length < 256")
-        if not (0 < self.max_pivots <= 2**15 and self.shortlist_share > 0):
-            raise ValueError("expected 1 to 32,768 pivots and a positive shortlist share")
-
-
 class Neighbours(NamedTuple):
     """Rows of `query_id`, `rank`, `vec_id` and `score`, and the recall measured for them."""
 
@@ -78,29 +60,31 @@ def nearest_neighbours(
     component. Of rows that share an id, the least vector counts. Shorter vectors are padded with
     zeros. No usable rows give no neighbours, and further columns are ignored.
     """
-    entries, queries = materialize_all(_reachable(_usable(embeddings), k), _usable(queries))
-    (n_entries, entry_width), (n_queries, query_width) = (
-        rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (entries, queries)
-    )
+    return search_index(build_index(embeddings, k, settings), queries, k)
+
+
+def search_index(index: PermutationIndex, queries: DataFrame, k: int) -> Neighbours:
+    """What `nearest_neighbours` finds, in an index that has been built or opened before."""
+    if k > index.max_k:
+        raise ValueError(f"the index was built for up to {index.max_k} neighbours")
+    entries, settings = index.entries, index.settings
+    queries = materialize(usable_vectors(queries))
+    n_queries, width = count_and_width(queries)
     found = _top(small_table(entries.sparkSession, [], _HITS), k)
-    if not (n_entries and n_queries):
+    if not (len(index.pivots) and n_queries):
         return Neighbours(found, 1.0)
 
-    width = max(entry_width, query_width)
-    wanted = min(settings.max_pivots, math.ceil(4 * math.sqrt(n_entries)))
-    drawn = as_matrix(_sample(entries, wanted, settings.seed)["vector"], width)
-    pivots = np.unique(directions(drawn).astype(np.float32), axis=0)
-    index = materialize(_with_prefixes(entries, pivots, settings.prefix_length))
-    audited = _sample(queries, settings.audit_queries, settings.seed + 1)
-    truth = materialize(_brute_force(entries, audited, width, k))
+    pivots = widened(index.pivots, width)
+    audited = draw(queries, settings.audit_queries, settings.seed + 1)
+    truth = materialize(_brute_force(entries.drop("prefix"), audited, pivots.shape[1], k))
     n_true = truth.count()
 
     # A pivot's file holds the row it was drawn from, so k + 1 files hold enough for any query.
-    visits = max(k + 1, _visits_needed(index, truth, audited, pivots, settings))
+    visits = max(k + 1, _visits_needed(entries, truth, audited, pivots, settings))
     share = settings.shortlist_share
     asking = queries.withColumn("floor", F.lit(None).cast("double"))
     while True:
-        more = _search(index, asking, pivots, k, visits, share, settings)
+        more = _search(entries, asking, pivots, k, visits, share, settings)
         found = materialize(_top(more.unionByName(found.drop("rank")), k))
         hits = found.join(F.broadcast(truth), ["query_id", "vec_id"], "left_semi").count()
         recall = hits / n_true if n_true else 1.0
@@ -112,38 +96,8 @@ def nearest_neighbours(
         asking = queries.join(floors, "vec_id", "left")
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"))
-    is_finite = F.forall("vector", lambda part: part.isNotNull() & (F.abs(part) < math.inf))
-    usable = F.isnotnull("vec_id") & is_finite & F.exists("vector", lambda part: part != 0)
-    return vectors.where(usable).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-
-
-def _reachable(vectors: DataFrame, k: int) -> DataFrame:
-    """Fold copies of a vector into their first k + 1 ids, which win every tie with the others."""
-    place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
-    return vectors.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
-
-
-def _sample(vectors: DataFrame, size: int, seed: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(size).toArrow()
-
-
-def _with_prefixes(vectors: DataFrame, pivots: np.ndarray, length: int) -> DataFrame:
-    length = min(length, len(pivots))
-
-    def add_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prefixes = nearest_pivots(as_matrix(batch["vector"], pivots.shape[1]), pivots, length)
-            lists = pa.FixedSizeListArray.from_arrays(prefixes.ravel(), length)
-            yield batch.append_column("prefix", lists.cast(pa.list_(pa.int16())))
-
-    schema = vectors.withColumn("prefix", F.lit(None).cast("array<short>")).schema
-    return vectors.mapInArrow(add_prefixes, schema)
-
-
 def _visits_needed(
-    index: DataFrame,
+    entries: DataFrame,
     truth: DataFrame,
     audited: pa.Table,
     pivots: np.ndarray,
@@ -152,7 +106,7 @@ def _visits_needed(
     """How many files hold enough true neighbours, leaving half the allowed loss to shortlists."""
     order = nearest_pivots(as_matrix(audited["vector"], pivots.shape[1]), pivots, len(pivots))
     turns = dict(zip(audited["vec_id"].to_pylist(), np.argsort(order, axis=1)))
-    homes = index.join(F.broadcast(truth), "vec_id").select(
+    homes = entries.join(F.broadcast(truth), "vec_id").select(
         "query_id", F.slice("prefix", 1, settings.postings)
     )
     met_after = [1 + turns[query][files].min() for query, files in homes.collect()]
@@ -160,7 +114,7 @@ def _visits_needed(
 
 
 def _search(
-    index: DataFrame,
+    entries: DataFrame,
     queries: DataFrame,
     pivots: np.ndarray,
     k: int,
@@ -170,9 +124,9 @@ def _search(
 ) -> DataFrame:
     """Visit each query's nearest files. Long files and crowds of queries are cut into blocks."""
     length, width = min(settings.prefix_length, len(pivots)), pivots.shape[1]
-    posted = index.withColumn("pivot", F.explode(F.slice("prefix", 1, settings.postings)))
+    posted = entries.withColumn("pivot", F.explode(F.slice("prefix", 1, settings.postings)))
     visiting = (
-        materialize(_with_prefixes(queries, pivots, max(length, visits)))
+        materialize(with_prefixes(queries, pivots, max(length, visits)))
         .withColumn("pivot", F.explode(F.slice("prefix", 1, visits)))
         .withColumn("prefix", F.slice("prefix", 1, length))
     )
