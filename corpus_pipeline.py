@@ -7,6 +7,8 @@ further columns are treated as each operator in `ridelog.llm` describes.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,7 @@ from ridelog.llm.mixing import cyclic_weights, mix_sources
 from ridelog.llm.near_duplicates import drop_near_duplicates
 from ridelog.llm.quality import keep_good_documents
 from ridelog.llm.queries import SOURCE_WEIGHTS, packing_plan
-from ridelog.sources.scratch import new_folder, scratch_scope
-from ridelog.sources.tables import read_parquet, write_parquet
+from ridelog.llm.stages import resume_steps, run_steps
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,15 +60,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's `documents`.
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's `documents`, writing each result as Parquet.
 
-    Each result is written to the shared folder, and the stage's working tables are then removed.
+    Results go to the shared folder, which holds at most two of them at a time. With `work_dir`
+    they are all kept there instead, and a run that was stopped goes on with its first open stage.
     """
-    docs, folder = read_corpus_table(spark, sf_dir), new_folder(spark)
-    for name, stage in STAGES:
-        with scratch_scope(spark):
-            result = stage(spark, docs, sf_dir)
-            write_parquet(result, f"{folder}/{name}")
-        docs = read_parquet(spark, result.schema, [f"{folder}/{name}"])
-    return docs
+    docs = read_corpus_table(spark, sf_dir)
+    steps = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return resume_steps(docs, steps, work_dir) if work_dir else run_steps(docs, steps)
