@@ -17,12 +17,18 @@ VISIT_BREAK = timedelta(hours=2)
 
 
 def personal_bests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions in which a rider beat all their strictly earlier ones."""
+    """The sessions in which a rider beat all their strictly earlier ones.
+
+    Sessions at one instant are ordered by bike, so that even they can be cut into pieces. They all
+    take the best that the first of them met.
+    """
     counted = open_tables(spark, data_dir).sessions.where(F.isnotnull("laps"))
     timed = counted.withColumn("at", micros("session_date"))
+    opens_instant = F.col("previous_at") < F.col("at")
     return (
-        OrderedGroups.of(timed, ["rider_id"], "at", ties=True)
-        .before(previous_best=highest("laps"))
+        OrderedGroups.of(timed, ["rider_id"], ["at", "bike_id"])
+        .before(previous_at=highest("at"), best=highest("laps"))
+        .through(previous_best=highest(F.when(opens_instant, F.col("best"))))
         .rows()
         .where(F.isnull("previous_best") | (F.col("laps") > F.col("previous_best")))
         .select(*SESSION_COLUMNS, "previous_best")

@@ -40,11 +40,14 @@ def update_by_key(table: DataFrame, values: DataFrame, keys: Sequence[str]) -> D
 
 
 def apply_edit(table: DataFrame, edit: Edit) -> DataFrame:
-    """The table after an edit. Added rows are matched to its columns by name."""
+    """The table after an edit. Added rows are matched to its columns by name.
+
+    Rows that a screen of the removed keys clears are not shuffled, so they stay clustered.
+    """
     if edit.replace:
         return edit.add
     if edit.remove is not None:
-        table = delete_by_key(table, edit.remove)
+        table = delete_by_subquery(table, edit.remove)
     if edit.add is None:
         return table
     typed = [F.col(column.name).cast(column.dataType) for column in table.schema]

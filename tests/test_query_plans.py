@@ -1,6 +1,7 @@
 """The plans have the shape that keeps them fast on large tables."""
 
 import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -8,16 +9,19 @@ from pyspark.sql import functions as F
 
 from ridelog import Store, open_tables
 from ridelog.analytics.classes import class_leaderboard
+from ridelog.analytics.riders import personal_bests
 from ridelog.integrity.violations import check_session_rules
 from ridelog.lookups.pending import bookings_of_stored_slots
 from ridelog.lookups.stored import class_bikes
+from ridelog.model import Edit
 from ridelog.operators import skew
+from ridelog.operators.edits import apply_edit
 from ridelog.operators.joins import lookup
 from ridelog.operators.ordered import assign_identity
 from ridelog.reports.class_info import class_info, class_info_bikes, class_info_sessions
 from ridelog.reports.class_summary import class_summary
 from ridelog.streaming import writes
-from tests.support.tables import frame_of, settings
+from tests.support.tables import frame_of, rows_of, settings, write_tables
 
 
 @pytest.fixture
@@ -125,3 +129,25 @@ def test_ids_are_not_counted_in_a_single_task(spark, small_dir, plan_of):
     plan = plan_of(assign_identity(riders, "rider_id", "number", 1, F.isnotnull("class_id")))
     assert "SinglePartition" not in plan
     assert "NestedLoop" not in plan
+
+
+def test_a_rider_s_sessions_at_one_instant_are_spread(spark, as_if_large, uncoalesced, tmp_path):
+    before, crowded, after = (datetime(2020, 3, day) for day in (1, 2, 3))
+    sessions = [
+        (before, 10, "first", 11),
+        *[(crowded, 10, f"{n:04}", 11 + n % 3) for n in range(900)],
+        (after, 10, "level", 13),
+        (after, 10, "better", 14),
+    ]
+    bests = personal_bests(spark, write_tables(tmp_path, sessions=sessions))
+    previous, tasks = zip(*rows_of(bests.select("previous_best", F.spark_partition_id())))
+    assert Counter(previous) == {None: 1, 11: 600, 13: 1}
+    assert max(Counter(tasks).values()) < 60
+
+
+def test_a_large_removal_leaves_the_other_rows_where_they_are(spark, as_if_large):
+    table = spark.range(0, 4000, numPartitions=4).withColumn("home", F.spark_partition_id())
+    kept = apply_edit(table, Edit(remove=spark.range(0, 4000, 4)))
+    placed = rows_of(kept.select("id", F.col("home") == F.spark_partition_id()))
+    assert sorted(key for key, _ in placed) == [key for key in range(4000) if key % 4]
+    assert sum(at_home for _, at_home in placed) >= 0.98 * len(placed)
