@@ -2,8 +2,9 @@
 
 Two histograms describe a text: its classes of characters, and its use of the language's common
 words. Each is compared with the language's norm by Jensen-Shannon distance. Short texts stray by
-chance, so the divergence expected from sampling alone is forgiven first. Texts are read once, into
-a narrow table of profiles from which both the norms and the verdicts follow.
+chance, so the divergence expected from sampling alone is forgiven first. Over hundreds of words
+that forgives a short text everything, so the words that it lacks are also measured in a few bands
+of ranks. Texts are read once, into profiles from which both the norms and the verdicts follow.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from ridelog.llm.documents import (
     words_of,
 )
 from ridelog.operators.joins import join_on
+from ridelog.operators.screen import Screen
 from ridelog.sources.scratch import materialize, materialize_only
 
 _SYMBOLS = "#*$%&|<>"
@@ -33,10 +35,17 @@ _SYMBOLS = "#*$%&|<>"
 _MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}、。，""")
 _CLASS_COUNT = len(_MARKED_CLASSES) + 3
 
-_COMMON_WORDS = 24
-_COMMON_WORD_LENGTH = 4
-_COMMON_WORD_SHARE = 0.001
+_COMMON_WORDS = 256
+_COMMON_WORD_SHARE = 0.0001
+_COMMON_WORD_USES = 5
+_ALPHABETIC = r"\A\p{L}[\p{L}\p{M}]*\z"
 
+# By Zipf's law, bands of ranks that double in width hold similar shares of a text.
+_BANDS = [(2**n // 2, 2**n) for n in range(_COMMON_WORDS.bit_length())]
+_COUNTING_BUCKETS = 2**15
+_LOOKUP_BUCKETS = 128
+
+_FAMILY = ["lang", "family"]
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -47,7 +56,7 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_char_distance: float = 0.3
-    max_word_distance: float = 0.4
+    max_word_distance: float = 0.25
     min_language_documents: int = 10
 
     def base_failed(self) -> Column:
@@ -57,7 +66,11 @@ class QualityRules:
 
 
 def profile_documents(docs: DataFrame) -> DataFrame:
-    """For each row: its document key, `lang`, counts, `char_histogram` and `short_words`."""
+    """For each row: its document key, `lang`, `family`, counts, `char_histogram` and `wording`.
+
+    Copies and most near copies share a `family`: their two least hashes of three-word windows.
+    `wording` holds the words with single spaces between them, which is smaller than an array.
+    """
     rows = docs.select(*document_key(), "lang", text_or_empty().alias("text"))
     rows = with_computed(rows, words=words_of())
     words = F.col("words")
@@ -74,7 +87,6 @@ def profile_documents(docs: DataFrame) -> DataFrame:
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
         windows=F.transform(F.slice(words, 3, F.size(words)), window),
         n_words=F.size(words).cast("long"),
-        short_words=F.filter(words, lambda word: F.length(word) <= _COMMON_WORD_LENGTH),
     )
     marks = F.col("marks")
     classes = [
@@ -89,44 +101,47 @@ def profile_documents(docs: DataFrame) -> DataFrame:
         repeats=_sorted_if_repeated(F.col("windows")),
         named=F.array(*[F.try_divide(count, "length") for count in classes]),
     )
+    least = F.array_min("windows")
     derived = {
+        "family": F.xxhash64(least, F.array_min(F.array_remove("windows", least))),
+        "wording": F.concat_ws(" ", words),
         "n_repeat_words": _words_in_repeats(F.col("repeats")).cast("long"),
         "char_histogram": _with_remainder(F.col("named")),
     }
-    columns = [*DOCUMENT_KEY, "lang", *_COUNTS, "char_histogram", "short_words"]
+    columns = [*DOCUMENT_KEY, *_FAMILY, *_COUNTS, "char_histogram", "wording"]
     return materialize(rows.withColumns(derived).select(columns))
 
 
 def language_norms(profiles: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Each `lang`'s usual `char_shares`, its `common_words`, and their `word_shares`.
 
-    Every document that passes the base rules counts, and all count alike, so that no long text
-    sets the norm. Character shares are medians, which junk does not move. Common words are the
-    most used short ones; the last word share is that of all other words. A language with fewer
-    than `min_language_documents` gets no norm.
+    Every document that passes the base rules counts. Each family weighs as one text, so that
+    neither a long text nor a much-copied one sets the norm. Character shares are medians, which
+    junk does not move. Common words are the most used alphabetic ones, in that order; the last word
+    share is that of all other words. A language with fewer than `min_language_documents` distinct
+    texts gets no norm.
     """
     passing = profiles.where(~rules.base_failed())
+    means = [F.avg(F.col("char_histogram")[n]) for n in range(_CLASS_COUNT)]
+    families = materialize(
+        passing.groupBy(_FAMILY).agg(
+            F.count("*").alias("members"),
+            F.count_distinct("text_hash").alias("texts"),
+            F.array(*means).alias("char_histogram"),
+        )
+    )
     # Rounding bounds the distinct values that a median has to count.
     medians = [F.median(F.round(F.col("char_histogram")[n], 3)) for n in range(_CLASS_COUNT)]
     languages = materialize(
-        passing.groupBy("lang")
-        .agg(F.count("*").alias("documents"), F.array(*medians).alias("medians"))
-        .where(F.col("documents") >= rules.min_language_documents)
-    )
-    usage = (
-        passing.select("lang", "n_words", F.explode("short_words").alias("word"))
-        .groupBy("lang", "word")
-        .agg(F.sum(1 / F.col("n_words")).alias("use"))
-    )
-    # Shares add up to one, so at most a thousand words of a language are gathered.
-    share = F.round(F.col("use") / F.col("documents"), 6)
-    ranked = F.sort_array(F.collect_list(F.struct(share.alias("share"), "word")), asc=False)
-    common = (
-        _by_language(usage, languages, "inner")
-        .where(share >= _COMMON_WORD_SHARE)
-        .groupBy("lang")
-        .agg(F.slice(ranked, 1, _COMMON_WORDS).alias("common"))
+        families.groupBy("lang")
+        .agg(
+            F.count("*").alias("families"),
+            F.sum("texts").alias("texts"),
+            F.array(*medians).alias("medians"),
+        )
+        .where(F.col("texts") >= rules.min_language_documents)
     )
+    common = _common_words(_with_weights(passing, families), languages)
     char_shares = F.transform("medians", lambda each: F.try_divide(each, _sum(F.col("medians"))))
     return materialize(
         _by_language(languages, common, "left").select(
@@ -143,15 +158,16 @@ def assess_quality(
 ) -> DataFrame:
     """One verdict, with the figures behind it, for each row of `docs` (`doc_id`, `text`, `lang`).
 
-    `base_failed` marks a text that is too short or too repetitive. `kept` also asks that both
-    distances are within the rules. `norms` come from `language_norms`, by default of `docs`
-    itself; pass those of a trusted corpus if there is one.
+    `base_failed` marks a text that is too short or too repetitive. `kept` also asks that all three
+    distances are within the rules: `char_distance`, `word_distance`, and `word_shortfall`, which
+    compares bands of common words and counts only those used too little. `norms` come from
+    `language_norms`, by default of `docs` itself; pass those of a trusted corpus if there is one.
 
     A null text has no words and fails. Null is a language of its own. Distances are null, and do
     not count, for texts under `min_words` and languages without a norm. Repeated rows each get a
     verdict, no rows give none, and further columns are ignored.
     """
-    verdict = ["base_failed", "kept", "char_distance", "word_distance"]
+    verdict = ["base_failed", "kept", "char_distance", "word_distance", "word_shortfall"]
     return _judge(docs, rules, norms).select("doc_id", *_COUNTS, *verdict)
 
 
@@ -175,27 +191,135 @@ def _judge(docs: DataFrame, rules: QualityRules, norms: DataFrame | None) -> Dat
     profiles = profile_documents(docs)
     norms = language_norms(profiles, rules) if norms is None else norms
 
-    def share_of(word: Column) -> Column:
-        uses = F.size("short_words") - F.size(F.array_remove("short_words", word))
-        return F.try_divide(uses, "n_words")
-
-    rows = _by_language(profiles, norms, "left")
-    rows = with_computed(rows, word_histogram=F.transform("common_words", share_of))
+    rows = _by_language(profiles, _with_lookups(norms), "left")
     n_words = F.col("n_words")
+
+    def rank_of(word: Column) -> Column:
+        return F.try_element_at(F.get("word_ranks", _bucket(word, _LOOKUP_BUCKETS)), word)
+
+    ranks = F.array_compact(F.transform(F.split("wording", " "), rank_of))
+    rows = with_computed(rows, ranks=F.sort_array(ranks))
+    rows = _with_band_histogram(_with_word_histograms(rows))
     chars = _distance(F.col("char_histogram"), F.col("char_shares"), F.col("word_chars") + n_words)
-    words = _distance(_with_remainder(F.col("word_histogram")), F.col("word_shares"), n_words)
+    words = _distance(F.col("own_shares"), F.col("usual_shares"), n_words, F.size("word_shares"))
+    bands = _distance(F.col("band_histogram"), F.col("band_shares"), n_words)
     rows = with_computed(
         rows,
         base_failed=rules.base_failed(),
         char_distance=F.when(n_words >= rules.min_words, chars),
         word_distance=F.when(n_words >= rules.min_words, words),
+        word_shortfall=F.when(n_words >= rules.min_words, bands),
     )
     odd_characters = F.col("char_distance") > rules.max_char_distance
-    odd_words = F.col("word_distance") > rules.max_word_distance
+    odd_words = F.greatest("word_distance", "word_shortfall") > rules.max_word_distance
     strays = F.coalesce(odd_characters | odd_words, F.lit(False))
     return rows.withColumn("kept", ~F.col("base_failed") & ~strays)
 
 
+def _with_weights(profiles: DataFrame, families: DataFrame) -> DataFrame:
+    """Add each row's `weight`, its part of its family. Texts without a copy are not shuffled."""
+    copied = materialize(families.where(F.col("members") > 1).select(*_FAMILY, "members"))
+    screen = Screen.of(copied, _FAMILY)
+    joined = join_on(screen.passing(profiles), copied, _FAMILY, "left", null_safe=True)
+    rows = joined.unionByName(screen.stopped(profiles), allowMissingColumns=True)
+    return rows.withColumn("weight", 1 / F.coalesce("members", F.lit(1)))
+
+
+def _common_words(weighted: DataFrame, languages: DataFrame) -> DataFrame:
+    """Each `lang`'s `common` words with their shares, the most used first.
+
+    Hash buckets are counted before words. No word is used more than its bucket, so this loses no
+    common word, and keeps nearly all the rare ones out of the shuffle.
+    """
+    uses = weighted.select(
+        *_FAMILY, "weight", "n_words", F.explode(F.split("wording", " ")).alias("word")
+    ).withColumn("bucket", _bucket(F.col("word"), _COUNTING_BUCKETS))
+    use = F.sum(F.col("weight") / F.col("n_words")).alias("use")
+    share = F.round(F.col("use") / F.col("families"), 6)
+
+    def frequent(usage: DataFrame) -> DataFrame:
+        return _by_language(usage, languages, "inner").where(share >= _COMMON_WORD_SHARE)
+
+    buckets = materialize(frequent(uses.groupBy("lang", "bucket").agg(use))[["lang", "bucket"]])
+    candidates = join_on(uses, buckets, ["lang", "bucket"], "left_semi", null_safe=True)
+    # In a small corpus, a word of a single text would reach the share as well.
+    widespread = F.min("family") < F.max("family")
+    attested = widespread & (F.round(F.sum("weight"), 6) >= _COMMON_WORD_USES)
+    eligible = (attested & F.col("word").rlike(_ALPHABETIC)).alias("eligible")
+    usage = candidates.groupBy("lang", "word").agg(use, eligible).where("eligible")
+    # Shares add up to one, so at most ten thousand words of a language are gathered.
+    ranked = F.sort_array(F.collect_list(F.struct(share.alias("share"), "word")), asc=False)
+    return frequent(usage).groupBy("lang").agg(F.slice(ranked, 1, _COMMON_WORDS).alias("common"))
+
+
+def _with_lookups(norms: DataFrame) -> DataFrame:
+    """Add the `bands` that hold words, their `band_shares`, and the `word_ranks` of each bucket.
+
+    Spark searches a map from end to end, so the ranks are dealt to many small maps.
+    """
+    count = F.size("common_words")
+    entries = F.transform("common_words", lambda word, rank: F.struct(word.alias("word"), rank))
+    bands = [F.struct(F.lit(a).alias("first"), F.lit(b).alias("end")) for a, b in _BANDS]
+
+    def ranks_in(bucket: Column) -> Column:
+        own = F.filter(entries, lambda entry: _bucket(entry["word"], _LOOKUP_BUCKETS) == bucket)
+        return F.map_from_entries(own)
+
+    def share_of(band: Column) -> Column:
+        width = F.least(band["end"], count) - band["first"]
+        return _sum(F.slice("word_shares", band["first"] + 1, width))
+
+    held = F.filter(F.array(*bands), lambda band: band["first"] < count)
+    lookups = {
+        "band_shares": _with_remainder(F.transform("bands", share_of)),
+        "word_ranks": F.transform(F.sequence(F.lit(0), F.lit(_LOOKUP_BUCKETS - 1)), ranks_in),
+    }
+    return materialize(norms.withColumn("bands", F.when(count > 0, held)).withColumns(lookups))
+
+
+def _with_word_histograms(rows: DataFrame) -> DataFrame:
+    """Add a text's `own_shares` of words and their `usual_shares`, from its sorted `ranks`.
+
+    The common words that it never uses share the last cell, which leaves the divergence the same.
+    Using more common words than usual is no fault, so their total is scaled down to the usual one.
+    """
+
+    def end_of_run(rank: Column, place: Column) -> Column:
+        return F.when(~rank.eqNullSafe(F.get("ranks", place + 1)), place + 1)
+
+    def own_share(end: Column, run: Column) -> Column:
+        return F.try_divide(end - F.coalesce(F.get("ends", run - 1), F.lit(0)), "scale")
+
+    usual_total = 1 - F.element_at("word_shares", -1)
+    rows = with_computed(
+        rows,
+        ends=F.array_compact(F.transform("ranks", end_of_run)),
+        scale=F.greatest("n_words", F.try_divide(F.size("ranks"), usual_total)),
+    )
+    others = 1 - F.try_divide(F.size("ranks"), "scale")
+    usual = F.transform("ends", lambda end: F.get("word_shares", F.get("ranks", end - 1)))
+    return with_computed(
+        rows,
+        own_shares=F.concat(F.transform("ends", own_share), F.array(others, F.lit(0.0))),
+        usual_shares=_with_remainder(F.concat(usual, F.slice("word_shares", -1, 1))),
+    )
+
+
+def _with_band_histogram(rows: DataFrame) -> DataFrame:
+    """Add a text's share of each band. What exceeds the usual share counts as other words."""
+
+    def share_of(band: Column, place: Column) -> Column:
+        uses = F.filter("ranks", lambda rank: (rank >= band["first"]) & (rank < band["end"]))
+        return F.least(F.try_divide(F.size(uses), "n_words"), F.get("band_shares", place))
+
+    rows = with_computed(rows, own_bands=F.transform("bands", share_of))
+    return rows.withColumn("band_histogram", _with_remainder(F.col("own_bands")))
+
+
+def _bucket(word: Column, buckets: int) -> Column:
+    return F.pmod(F.hash(word), F.lit(buckets))
+
+
 def _by_language(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
     """Spark broadcasts the table if it is small, and otherwise splits the hot languages."""
     return join_on(rows, table, ["lang"], how, null_safe=True)
@@ -231,12 +355,15 @@ def _with_remainder(shares: Column) -> Column:
     return F.array_append(shares, F.greatest(F.lit(0.0), 1 - _sum(shares)))
 
 
-def _distance(observed: Column, usual: Column, draws: Column) -> Column:
-    """Jensen-Shannon distance, less what so many draws from `usual` diverge on average."""
+def _distance(
+    observed: Column, usual: Column, draws: Column, cells: Column | None = None
+) -> Column:
+    """Jensen-Shannon distance, less what so many draws from so many cells diverge on average."""
+    cells = F.size(usual) if cells is None else cells
 
     def term(one: Column, other: Column) -> Column:
         return F.when(one > 0, one * F.log2(2 * one / (one + other))).otherwise(0.0)
 
     divergence = _sum(F.zip_with(observed, usual, lambda p, q: term(p, q) + term(q, p))) / 2
-    by_chance = F.try_divide(F.size(usual) - 1, 8 * math.log(2) * draws)
+    by_chance = F.try_divide(cells - 1, 8 * math.log(2) * draws)
     return F.when(usual.isNotNull(), F.sqrt(F.greatest(F.lit(0.0), divergence - by_chance)))

@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter
+from random import Random
+from string import ascii_lowercase
 
 import pytest
 
@@ -11,7 +13,7 @@ from ridelog.llm.quality import (
     language_norms,
     profile_documents,
 )
-from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, whole_rows, words
+from tests.llm.corpus import ODD_ROWS, documents, edited, numbered, prose, whole_rows, words
 from tests.support.tables import assert_same_rows
 
 CLEAN = numbered([prose(n, 50 + 7 * n) for n in range(40)])
@@ -74,6 +76,61 @@ def test_the_word_distance_is_jensen_shannon_to_given_norms(spark):
     assert verdict.word_distance == pytest.approx(math.sqrt(divergence - by_chance))
 
 
+def kept_ids(spark, rows):
+    return {row.doc_id for row in assess_quality(documents(spark, rows)).collect() if row.kept}
+
+
+def test_gibberish_and_another_language_fail_at_any_length(spark):
+    # Gibberish and mock German, made up for the test.
+    random, lengths = Random(0), [50, 200, 1000, 20_000]
+    english = "the of and to a is it that for was on".split()
+    german = dict(zip(english, "der von und zu ein ist es dass für war auf".split()))
+    gibberish = [["".join(random.choices(ascii_lowercase, k=6)) for _ in range(n)] for n in lengths]
+    foreign = [[german.get(word, word) for word in words(prose(n, n).lower())] for n in lengths]
+    good = CLEAN + numbered([prose(f"good {n}", n) for n in lengths], first=100)
+    bad = numbered(map(" ".join, gibberish + foreign), first=200)
+    assert kept_ids(spark, good + bad) == {row[0] for row in good}
+
+
+@pytest.mark.parametrize("edits", [0, 1])
+def test_a_junk_table_fails_beside_a_hot_group_of_copies(spark, edits):
+    copies = numbered([edited(prose("hot", 400), n, edits) for n in range(600)], first=1000)
+    good = CLEAN + copies + numbered([prose("long", 5000)], first=200)
+    assert kept_ids(spark, good + JUNK[3:4]) == {row[0] for row in good}
+
+
+def test_norms_and_distances_over_hundreds_of_long_words_equal_brute_force(spark):
+    # A language made up for the test, whose most used token is no word.
+    random = Random(0)
+    vocabulary = ["|", *("".join(random.choices(ascii_lowercase, k=7)) for _ in range(600))]
+    weights = [1 / (10 + rank) for rank in range(len(vocabulary))]
+    drawn = [random.choices(vocabulary, weights, k=1000) for _ in range(20)]
+    rows = numbered(map(" ".join, drawn + drawn[:1] * 30))
+    norms = language_norms(profile_documents(documents(spark, rows)))
+    uses = Counter(word for own in drawn for word in own if word.isalpha())
+    common = sorted(uses, key=lambda word: (uses[word], word), reverse=True)[:256]
+    usual = [uses[word] / 20_000 for word in common]
+    (norm,) = norms.collect()
+    assert norm.common_words == common
+    assert norm.word_shares == pytest.approx([*usual, 1 - sum(usual)])
+
+    own = random.choices(vocabulary[::2], k=3000)
+
+    def distance(shares, usual):
+        pairs = [*zip(shares, usual), (1 - sum(shares), 1 - sum(usual))]
+        divergence = sum(p * math.log2(2 * p / sum(pair)) / 2 for pair in pairs for p in pair if p)
+        return math.sqrt(divergence - len(shares) / (8 * math.log(2) * len(own)))
+
+    def banded(shares):
+        return [sum(shares[2**n // 2 : 2**n]) for n in range(9)]
+
+    shares = [own.count(word) / len(own) for word in common]
+    capped = list(map(min, banded(shares), banded(usual)))
+    verdict = assess_quality(documents(spark, numbered([" ".join(own)])), norms=norms).first()
+    assert verdict.word_distance == pytest.approx(distance(shares, usual))
+    assert verdict.word_shortfall == pytest.approx(distance(capped, banded(usual)))
+
+
 def test_the_filter_keeps_whole_rows(spark, as_if_large):
     kept = keep_good_documents(documents(spark, CLEAN + JUNK + ODD_ROWS))
     assert_same_rows(whole_rows(kept), CLEAN + [row for row in ODD_ROWS if not counts(row[1])[-1]])
