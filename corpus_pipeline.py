@@ -17,7 +17,7 @@ from ridelog.llm.lines import apply_bitmaps, keep_bitmaps
 from ridelog.llm.mixing import cyclic_weights, mix_sources
 from ridelog.llm.near_duplicates import drop_near_duplicates
 from ridelog.llm.quality import keep_good_documents
-from ridelog.llm.queries import SOURCE_WEIGHTS, packing_plan
+from ridelog.llm.queries import SOURCE_WEIGHTS, packed_tokens
 from ridelog.llm.stages import resume_steps, run_steps
 
 
@@ -47,8 +47,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every copy of every document in sequences of 2,048 tokens."""
-    return packing_plan(docs)
+    """Place every copy of every document in sequences of 2,048 tokens.
+
+    Each piece keeps its token `ids`, so `assemble_sequences` needs nothing but this result.
+    """
+    return packed_tokens(docs)
 
 
 STAGES = [

@@ -68,8 +68,17 @@ def sequence_packing(
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces of `docs`, each with a checksum in place of its ids."""
+    return pack_pieces(_checksummed_pieces(docs, tokenizer_dir).drop("ids"))
+
+
+def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed pieces of `docs` with their checksums and `ids`, for `assemble_sequences`."""
+    return pack_pieces(_checksummed_pieces(docs, tokenizer_dir))
+
+
+def _checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     pieces = cut_pieces(docs, vocabulary_path(PACKING_VOCABULARY, tokenizer_dir))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:

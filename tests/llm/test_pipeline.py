@@ -2,7 +2,12 @@
 
 from collections import Counter
 
+import numpy as np
+import tokenizers
+
 import corpus_pipeline
+from ridelog.llm.packing import assemble_sequences
+from ridelog.llm.vocabularies import vocabulary_path
 from ridelog.sources.scratch import materialize
 from ridelog.sources.tables import small_table
 from tests.llm.corpus import ODD_ROWS, documents, edited, numbered, prose, whole_rows
@@ -44,6 +49,20 @@ def test_line_dedup_keeps_lengths_true_and_empty_texts_as_they_are(spark):
     assert_same_rows(corpus_pipeline.dedup_lines(spark, docs, "unused"), expected)
 
 
+def test_sequences_are_built_from_the_last_result_alone(spark):
+    rows = numbered([prose(n, 100) for n in range(12)])
+    _, last_stage = corpus_pipeline.STAGES[-1]
+    sequences = assemble_sequences(last_stage(spark, documents(spark, rows), "unused")).collect()
+    found = [
+        (doc_id, ids.tolist())
+        for _, joined, doc_ids, offsets in sequences
+        for doc_id, ids in zip(doc_ids, np.split(np.frombuffer(joined, "<u4"), offsets[1:]))
+    ]
+    encode = tokenizers.Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json")).encode
+    expected = [(n, [*encode(text, add_special_tokens=False).ids, 0]) for n, text, *_ in rows]
+    assert sorted(found) == expected
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
