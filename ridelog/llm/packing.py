@@ -2,6 +2,7 @@
 
 Pieces are dealt at random to shards of a bounded size, so every shard sees the same spread of
 lengths and can be packed alone: by best fit, and then by swaps that empty underfull sequences.
+The sequences that stay underfull then meet in further shards, for as long as that saves any.
 """
 
 from __future__ import annotations
@@ -9,17 +10,22 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ridelog.llm.bins import best_fit, improve_by_swaps
 from ridelog.llm.tasks import flat_map_texts
 from ridelog.llm.vocabularies import read_vocabulary
+from ridelog.operators.joins import stack
 from ridelog.settings import shuffle_partitions
 from ridelog.sources.scratch import materialize
+from ridelog.sources.tables import small_table
+
+_PLACES = "row long, length long, sequence_id long, offset long, fill long"
 
 
 def cut_pieces(
@@ -51,10 +57,10 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, shard_size: int = 8192) -> DataFrame:
     """Give each row with a `length` from 1 to `capacity` a `sequence_id` and an `offset` in it.
 
-    Offsets start at 0 and leave no gaps. A shard holds about `shard_size` pieces, and costs at
-    most one partly filled sequence of its own. Full pieces are not shuffled. Other columns are
-    carried, so drop `ids` first if only the plan is wanted; an earlier placement is replaced.
-    Repeated rows are each placed, and no rows give no sequences.
+    Offsets start at 0 and leave no gaps. A shard holds about `shard_size` pieces, of which only the
+    lengths are packed. Short pieces are shuffled once to meet their places, and full ones never.
+    Other columns are carried, so drop `ids` first if only the plan is wanted; an earlier placement
+    is replaced. Repeated rows are each placed, and no rows give no sequences.
     """
     rows = pieces.drop("sequence_id", "offset").select(
         F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row")
@@ -69,14 +75,9 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048, shard_size: int = 81
     alone = rows.where(length == capacity).select(
         "piece", F.col("row").alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
-    shards = max(1, math.ceil(short / shard_size))
-    packed = (
-        rows.where(length < capacity)
-        .withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
-        .repartition(min(shards, shuffle_partitions(rows.sparkSession)), "shard")
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _pack_shard(shard, capacity), alone.schema)
-    )
+    shorter = rows.where(length < capacity)
+    places = _place(shorter.select("row", length.alias("length")), short, capacity, shard_size)
+    packed = shorter.join(places.hint("shuffle_hash"), "row").select(alone.columns)
     return packed.union(alone).select("piece.*", "sequence_id", "offset")
 
 
@@ -96,18 +97,67 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _place(lengths: DataFrame, count: int, capacity: int, shard_size: int) -> DataFrame:
+    """The `sequence_id` and `offset` of each of `count` rows with a `length`.
+
+    Underfull sequences are packed again until no packing could use fewer, all have met in one
+    shard, or a pass lowers neither their number nor that of the shards they need.
+    """
+    shards = max(1, math.ceil(count / shard_size))
+    dealt = lengths.withColumns(
+        {"sequence_id": F.col("row"), "shard": F.pmod(F.xxhash64("row"), F.lit(shards))}
+    )
+    finished, sequences = [], count
+    while True:
+        placed = materialize(
+            dealt.repartition(min(shards, shuffle_partitions(dealt.sparkSession)), "shard")
+            .groupBy("shard")
+            .applyInArrow(lambda shard: _pack_shard(shard, capacity), _PLACES)
+        )
+        # At most `capacity` rows.
+        fills = placed.groupBy("fill").agg(
+            F.count("*").alias("pieces"), F.count_if(F.col("offset") == 0).alias("sequences")
+        )
+        fills = sorted(fills.collect())
+        underfull = [each for each in fills if each.fill < capacity]
+        room = sum((capacity - each.fill) * each.sequences for each in underfull)
+        needed = math.ceil(sum(each.pieces for each in underfull) / shard_size)
+        gained = sum(each.sequences for each in fills) < sequences or needed < shards
+        if room < capacity or shards == 1 or (finished and not gained):
+            return stack([*finished, placed]).select("row", "sequence_id", "offset")
+        finished.append(placed.where(F.col("fill") == capacity))
+        sequences, shards = sum(each.sequences for each in underfull), needed
+        dealt = _deal_by_fill(placed, underfull, shard_size)
+
+
+def _deal_by_fill(placed: DataFrame, fills: list[Row], shard_size: int) -> DataFrame:
+    """Deal the whole sequences with these fills to shards in order, so that the emptiest meet."""
+    starts = accumulate((each.pieces for each in fills), initial=0)
+    spans = [(each.fill, start, each.pieces) for each, start in zip(fills, starts)]
+    table = small_table(placed.sparkSession, spans, "fill long, start long, pieces long")
+    position = F.col("start") + F.pmod(F.xxhash64("sequence_id"), "pieces")
+    shard = F.floor(position / shard_size).alias("shard")
+    return placed.join(F.broadcast(table), "fill").select("row", "length", "sequence_id", shard)
+
+
 def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
-    """Place one shard's pieces. A sequence is numbered after the row of its first piece."""
+    """Place one shard's pieces in no more sequences than they came in.
+
+    A sequence is numbered after the row of its first piece.
+    """
     shard = shard.sort_by("row")
-    rows = shard["row"].to_pylist()
-    lengths = shard["piece"].combine_chunks().field("length").to_pylist()
-    waiting = defaultdict(list)
-    for index, length in enumerate(lengths):
+    rows, lengths = shard["row"].to_pylist(), shard["length"].to_pylist()
+    waiting, earlier = defaultdict(list), defaultdict(list)
+    for index, (length, sequence_id) in enumerate(zip(lengths, shard["sequence_id"].to_pylist())):
         waiting[length].append(index)
+        earlier[sequence_id].append(length)
 
-    sequence_ids, offsets = np.empty((2, len(rows)), np.int64)
-    for sequence in improve_by_swaps(best_fit(lengths, capacity), capacity):
+    start = min(best_fit(lengths, capacity), list(earlier.values()), key=len)
+    sequence_ids, offsets, fills = np.empty((3, len(rows)), np.int64)
+    for sequence in improve_by_swaps(start, capacity):
         members = [waiting[length].pop() for length in sequence]
         sequence_ids[members] = rows[members[0]]
         offsets[members] = np.cumsum(sequence) - sequence
-    return pa.table({"piece": shard["piece"], "sequence_id": sequence_ids, "offset": offsets})
+        fills[members] = sum(sequence)
+    names = ["row", "length", "sequence_id", "offset", "fill"]
+    return pa.table([rows, lengths, sequence_ids, offsets, fills], names=names)

@@ -10,6 +10,7 @@ import pytest
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ridelog.llm.bins import best_fit, improve_by_swaps
 from ridelog.llm.packing import assemble_sequences, cut_pieces, pack_pieces
@@ -63,6 +64,18 @@ def test_the_plan_is_gapless_and_has_the_checksums(spark, encoded):
     assert max(filled.values()) == 2048
 
 
+@pytest.mark.parametrize("length, fewest", [(10, 60), (30, 200)])
+def test_underfull_sequences_of_different_shards_are_merged(spark, length, fewest):
+    pieces = spark.range(600, numPartitions=2).withColumn("length", F.lit(length))
+    packed = pack_pieces(pieces, capacity=100, shard_size=40).collect()
+    offsets = defaultdict(list)
+    for row in packed:
+        offsets[row.sequence_id].append(row.offset)
+    assert sorted(row.id for row in packed) == list(range(600))
+    assert len(offsets) == fewest
+    assert all(sorted(own) == list(range(0, 101 - length, length)) for own in offsets.values())
+
+
 def test_no_rows_and_pieces_that_cannot_fit(spark):
     assert packing_plan(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="2 pieces"):
