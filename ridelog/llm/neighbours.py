@@ -3,7 +3,8 @@
 A vector is described by its nearest pivots, in order, and is posted in the inverted files of the
 first few. A query visits the files of its own nearest pivots, ranks their entries by footrule
 distance, and scores only the best of them exactly. Brute force for a sample of the queries tells
-how many files to visit and, afterwards, the recall. The search is widened if that is too low.
+how many files to visit. A second, disjoint sample tells the recall afterwards, and the search is
+widened if that is too low. If the two samples hold every query, the recall is that of them all.
 """
 
 from __future__ import annotations
@@ -75,18 +76,21 @@ def search_index(index: PermutationIndex, queries: DataFrame, k: int) -> Neighbo
         return Neighbours(found, 1.0)
 
     pivots = widened(index.pivots, width)
-    audited = draw(queries, settings.audit_queries, settings.seed + 1)
-    truth = materialize(_brute_force(entries.drop("prefix"), audited, pivots.shape[1], k))
-    n_true = truth.count()
+    drawn = draw(queries, 2 * settings.audit_queries, settings.seed + 1)
+    truth = materialize(_brute_force(entries.drop("prefix"), drawn, pivots.shape[1], k))
+    tuning = drawn.slice(0, settings.audit_queries)
+    tunes = F.col("query_id").isin(tuning["vec_id"].to_pylist())
+    audit = truth if len(drawn) == n_queries else truth.where(~tunes)
+    n_true = audit.count()
 
     # A pivot's file holds the row it was drawn from, so k + 1 files hold enough for any query.
-    visits = max(k + 1, _visits_needed(entries, truth, audited, pivots, settings))
+    visits = max(k + 1, _visits_needed(entries, truth.where(tunes), tuning, pivots, settings))
     share = settings.shortlist_share
     asking = queries.withColumn("floor", F.lit(None).cast("double"))
     while True:
         more = _search(entries, asking, pivots, k, visits, share, settings)
         found = materialize(_top(more.unionByName(found.drop("rank")), k))
-        hits = found.join(F.broadcast(truth), ["query_id", "vec_id"], "left_semi").count()
+        hits = found.join(F.broadcast(audit), ["query_id", "vec_id"], "left_semi").count()
         recall = hits / n_true if n_true else 1.0
         if recall >= settings.recall or (visits >= len(pivots) and share >= 1):
             return Neighbours(found, recall)
@@ -99,13 +103,13 @@ def search_index(index: PermutationIndex, queries: DataFrame, k: int) -> Neighbo
 def _visits_needed(
     entries: DataFrame,
     truth: DataFrame,
-    audited: pa.Table,
+    tuning: pa.Table,
     pivots: np.ndarray,
     settings: SearchSettings,
 ) -> int:
     """How many files hold enough true neighbours, leaving half the allowed loss to shortlists."""
-    order = nearest_pivots(as_matrix(audited["vector"], pivots.shape[1]), pivots, len(pivots))
-    turns = dict(zip(audited["vec_id"].to_pylist(), np.argsort(order, axis=1)))
+    order = nearest_pivots(as_matrix(tuning["vector"], pivots.shape[1]), pivots, len(pivots))
+    turns = dict(zip(tuning["vec_id"].to_pylist(), np.argsort(order, axis=1)))
     homes = entries.join(F.broadcast(truth), "vec_id").select(
         "query_id", F.slice("prefix", 1, settings.postings)
     )

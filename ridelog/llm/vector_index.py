@@ -32,8 +32,9 @@ class SearchSettings:
 
     The pivots are a sample of four times the root of the number of rows, but at most `max_pivots`.
     An entry records `prefix_length` of them and is posted under the first `postings`. The first
-    search scores `shortlist_share` of each visited file. Recall is measured on `audit_queries`
-    sampled queries. A task meets about `block_size` entries with as many queries.
+    search scores `shortlist_share` of each visited file. It is tuned on `audit_queries` sampled
+    queries, and recall is measured on as many others. A task meets about `block_size` entries with
+    as many queries.
     """
 
     recall: float = 0.95

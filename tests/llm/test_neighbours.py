@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelog.llm.neighbours import SearchSettings, nearest_neighbours
 from ridelog.llm.permutations import footrule
+from ridelog.llm.vector_index import draw
 from ridelog.sources.tables import small_table
 from tests.support.tables import assert_same_rows
 
@@ -39,6 +40,21 @@ def test_recall_with_unequal_lengths_and_a_hot_vector(spark):
     assert hits / 3000 >= 0.9
 
 
+@pytest.mark.parametrize("n_queries, audited", [(100, slice(20, 40)), (37, slice(37))])
+def test_recall_is_that_of_held_out_queries_or_of_all(spark, n_queries, audited):
+    vectors = np.random.default_rng(2).normal(size=(1500, 32)).astype(np.float32).astype(float)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    asking, settings = table.where(F.col("vec_id") < n_queries), SearchSettings(audit_queries=20)
+    rows, measured = nearest_neighbours(table, asking, 10, settings)
+
+    scores = vectors[:n_queries] @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    drawn = draw(asking, 40, settings.seed + 1)["vec_id"].to_pylist()
+    truth = {(query, n) for query in drawn[audited] for n in np.argsort(-scores[query])[:10]}
+    found = {(row.query_id, row.vec_id) for row in rows.collect()}
+    assert measured == len(found & truth) / len(truth) >= 0.95
+
+
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [
