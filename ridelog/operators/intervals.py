@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelog.operators.joins import lookup, stack
 from ridelog.operators.ordered import OrderedGroups, highest, total
-from ridelog.sources.scratch import materialize, materialize_all
+from ridelog.sources.scratch import materialize, materialize_all, side_by_side
+
+_KEY = "_key"
+_EXTREME_OF_TWO = {F.min: F.least, F.max: F.greatest}
 
 
 def with_runs(
@@ -36,16 +41,109 @@ def without_overlaps(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def aggregate_in_force(
-    moments: DataFrame, intervals: DataFrame, key: str, measures: Mapping[str, Callable]
+    moments: DataFrame,
+    intervals: DataFrame,
+    keys: str | Sequence[str],
+    measures: Mapping[str, Callable],
 ) -> DataFrame:
     """For each unique `moment`, aggregate the intervals of its key with `start` < it < `end`.
 
-    `measures` maps interval columns to `sum`, `min` or `max`. Moments are never paired with
-    intervals. A key's n moments are numbered and grouped into spans of 1, 2, 4 and so on. Each
-    interval is added to the few spans that tile it, and each moment reads the log n spans above
-    it. Moments that no interval covers give no row.
+    `measures` maps interval columns to `sum`, for exact numbers, or to `min` or `max`. Several key
+    columns have one type and no value in common: a moment fills one of them, and an interval counts
+    under all that it fills. No moment may fall on an interval's edge, and those that no interval
+    covers give no row.
+
+    Moments are never paired with intervals. Both tables are read more than once.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    intervals = intervals.where(F.col("start") < F.col("end"))
+    extremes = {name: each for name, each in measures.items() if each is not F.sum}
+    sums = [name for name in measures if name not in extremes]
+    jobs = [partial(_sums_in_force, moments, intervals, keys, sums)]
+    if extremes:
+        jobs.append(partial(_extremes_in_force, moments, intervals, keys, extremes))
+    return stack(side_by_side(moments.sparkSession, jobs)).groupBy("moment").agg(*_merged(measures))
+
+
+def _merged(measures: Mapping[str, Callable]) -> list[Column]:
+    return [aggregate(name).alias(name) for name, aggregate in measures.items()]
+
+
+def _under_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row for each key that is filled, in one key column."""
+    return rows.withColumn(_KEY, F.explode(F.array(*keys))).where(F.isnotnull(_KEY)).drop(*keys)
+
+
+def _sums_in_force(
+    moments: DataFrame, intervals: DataFrame, keys: Sequence[str], sums: Sequence[str]
+) -> DataFrame:
+    """Running totals of steps: an interval adds its values at its start and takes them at its end.
+
+    Edges that coincide become one step before they are copied to their keys.
+    """
+    last = moments.agg(F.max("moment")).first()[0]
+    sign, names = F.col("_sign"), [*sums, "_open"]
+    steps = materialize(
+        intervals.withColumn("_sign", F.explode(F.lit([1, -1])))
+        .withColumn("moment", F.when(sign > 0, F.col("start")).otherwise(F.col("end")))
+        .where(F.col("moment") < F.lit(last))
+        .groupBy(*keys, "moment")
+        .agg(*[F.sum(sign.cast("long") * F.col(name)).alias(name) for name in sums], F.sum(sign))
+        .toDF(*keys, "moment", *names)
+    )
+    # The lot tells apart a key's steps at one moment, so that they too can be cut into pieces.
+    events = stack([steps.withColumn("_lot", F.hash(*keys)), moments.select(*keys, "moment")])
+    timeline = OrderedGroups.of(_under_each(events, keys), [_KEY], ["moment", "_lot"])
+    summed = timeline.through(**{name: total(name) for name in names}).rows()
+    covered = summed.where(F.isnull("_lot") & (F.col("_open") > 0))
+    return materialize(covered.select("moment", *sums))
+
+
+def _extremes_in_force(
+    moments: DataFrame, intervals: DataFrame, keys: Sequence[str], measures: Mapping[str, Callable]
+) -> DataFrame:
+    """Each key column is sifted on its own, so that one with few values needs no shuffle."""
+    valued = intervals.where(reduce(or_, map(F.isnotnull, measures)))
+    sifts = [partial(_decisive, moments, valued, key, measures) for key in keys]
+    decisive = stack(side_by_side(moments.sparkSession, sifts))
+    return _over_spans(_under_each(moments, keys), decisive, _KEY, measures)
+
+
+def _decisive(
+    moments: DataFrame, intervals: DataFrame, key: str, measures: Mapping[str, Callable]
+) -> DataFrame:
+    """Merge the intervals that cover all of a key's moments, and keep others that beat them."""
+    start, end, first, last, base = map(F.col, ["start", "end", "_first", "_last", "_base"])
+    own = intervals.where(F.isnotnull(key)).select(key, "start", "end", *measures)
+    reach = moments.groupBy(key).agg(F.min("moment"), F.max("moment"))
+    reach = materialize(reach.toDF(key, "_first", "_last"))
+
+    covering = [
+        aggregate(F.when((start < first) & (last < end), F.col(name))).alias(name)
+        for name, aggregate in {"start": F.min, "end": F.max, **measures}.items()
+    ]
+    by_key = lookup(own, reach, key, "inner").groupBy(reach.columns)
+    bases = materialize(by_key.agg(F.struct(*covering).alias("_base")))
+
+    beats = [
+        ~_EXTREME_OF_TWO[aggregate](name, base[name]).eqNullSafe(base[name])
+        for name, aggregate in measures.items()
+    ]
+    met = lookup(own, bases, key, "inner").where((start < last) & (first < end))
+    better = met.where(reduce(or_, beats)).select(own.columns)
+    merged = bases.select(key, "_base.*").where(F.isnotnull("start"))
+    return merged.unionByName(better).withColumnRenamed(key, _KEY)
+
+
+def _over_spans(
+    moments: DataFrame, intervals: DataFrame, key: str, measures: Mapping[str, Callable]
+) -> DataFrame:
+    """For each moment, a few partial aggregates that together hold the intervals in force.
+
+    A key's n moments are numbered and grouped into spans of 1, 2, 4 and so on. Each interval is
+    added to the few spans that tile it, and each moment reads the log n spans above it.
     """
-    merged = [aggregate(name).alias(name) for name, aggregate in measures.items()]
+    merged = _merged(measures)
     intervals = materialize(intervals.groupBy(key, "start", "end").agg(*merged))
     places = _places(moments, intervals, key)
 
@@ -60,7 +158,7 @@ def aggregate_in_force(
     above = places.where(F.col("asked") == 1).withColumn("level", _levels(F.col("moments")))
     above = above.select("moment", key, "level", _halved(F.col("place")).alias("span"))
     above, tiles = materialize_all(above, tiles)
-    return lookup(above, tiles, span, "inner").groupBy("moment").agg(*merged)
+    return lookup(above, tiles, span, "inner").select("moment", *measures)
 
 
 def _places(moments: DataFrame, intervals: DataFrame, key: str) -> DataFrame:

@@ -10,7 +10,7 @@ from ridelog.messages import ADD_SESSION, REMOVE_CLASS, REMOVE_RIDER, UPDATE_SES
 from ridelog.model import RIDER_COLUMNS, SESSION_KEY, Changes, Edit, Tables
 from ridelog.operators.edits import delete_by_key, update_by_key
 from ridelog.operators.joins import lookup, stack_labelled
-from ridelog.plans.history import CallLog, History, alive, never, plain_seq, trace_history
+from ridelog.plans.history import CallLog, History, alive, plain_seq, trace_history
 from ridelog.plans.nightly import closing_report
 from ridelog.writes import removals
 from ridelog.writes.bookings import booked_sessions
@@ -46,7 +46,7 @@ def call_results(history: History) -> dict[str, DataFrame]:
 def replay(tables: Tables, *log: DataFrame) -> Changes:
     """The four tables and the counter after the calls, given in the order of `CallLog`."""
     history = trace_history(tables, CallLog(*log))
-    stays = F.col("gone") == never()
+    stays = F.col("gone") == history.turns.never
     closed = removals.closed_class_ids(tables.classes, history.classes.where(~stays))
     sessions = tables.sessions.unionByName(booked_sessions(history.bookings).drop("seq"))
     corrections = final_laps(history.lap_calls).select(*SESSION_KEY, "laps")

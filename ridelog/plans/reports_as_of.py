@@ -14,26 +14,19 @@ from ridelog.messages import CLASS_INFO, CLASS_SUMMARY, OK
 from ridelog.model import SESSION_KEY, Tables
 from ridelog.operators.intervals import aggregate_in_force, without_overlaps
 from ridelog.operators.joins import lookup, stack
-from ridelog.plans.history import (
-    CallLog,
-    History,
-    alive,
-    always,
-    in_turns,
-    never,
-    plain_seq,
-    trace_history,
-)
+from ridelog.operators.screen import Screen
+from ridelog.plans.history import CallLog, History, alive, plain_seq, trace_history
 from ridelog.relations import with_class_key
 from ridelog.reports.calls import report_calls
 from ridelog.reports.class_summary import summary_code
-from ridelog.sources.scratch import materialize
+from ridelog.sources.scratch import materialize, side_by_side
 from ridelog.sources.tables import read_table
 from ridelog.store import open_tables
 from ridelog.writes.bookings import booked_sessions
 from ridelog.writes.laps import accepted_lap_calls, lap_versions
 
 _EVERYONE = "everyone"
+_SCOPES = ["own_scope", "class_scope", "whole_scope"]
 _MEASURES = {
     "riders": F.sum,
     "bikes": F.sum,
@@ -47,19 +40,15 @@ _MEASURES = {
 
 
 def _rider_scope() -> Column:
-    return F.concat(F.lit("rider "), F.col("rider_id").cast("string"))
+    return F.concat(F.col("rider_id").cast("string"), F.lit(" rider"))
 
 
 def _class_scope() -> Column:
-    return F.concat(F.lit("class "), "class_key")
-
-
-def _in_scopes(rows: DataFrame, *scopes: Column) -> DataFrame:
-    return rows.withColumn("scope", F.explode(F.array(*scopes))).where(F.isnotnull("scope"))
+    return F.concat("class_key", F.lit(" class"))
 
 
 def _judged_calls(calls: DataFrame, history: History) -> DataFrame:
-    """Add each call's status at its turn, and its `scope`, which is null for an empty answer."""
+    """Add each call's status at its turn, and its one scope, or none for an empty answer."""
     riders = with_class_key(history.riders).withColumnRenamed("class_key", "own_class")
     found = lookup(calls, riders.select("rider_id", "own_class", "born", "gone"), "rider_id")
     found = found.select(*calls.columns, "own_class", alive().alias("rider_exists"))
@@ -69,58 +58,101 @@ def _judged_calls(calls: DataFrame, history: History) -> DataFrame:
     info_code = F.when(F.isnull("class_key"), -1).otherwise(OK)
     code = F.when(is_info, info_code).otherwise(summary_code(alive(), rider_exists))
     in_class = F.isnull("class_key") | (F.col("class_key") == F.col("own_class"))
-    scope = F.when(F.isnull("rider_id"), F.coalesce(_class_scope(), F.lit(_EVERYONE))).when(
-        rider_exists & in_class, _rider_scope()
-    )
+    is_ok, no_rider = F.col("return_code") == OK, F.isnull("rider_id")
+    class_closed = (F.col("gone") < F.col("seq")).eqNullSafe(True)
     return found.withColumn("return_code", code).select(
         "seq",
         "report",
         "return_code",
         F.when(is_info, CLASS_INFO.message()).otherwise(CLASS_SUMMARY.message()).alias("message"),
-        F.when(F.col("return_code") == OK, scope).alias("scope"),
+        F.when(is_ok & rider_exists & in_class, _rider_scope()).alias("own_scope"),
+        F.when(is_ok & no_rider & ~class_closed, _class_scope()).alias("class_scope"),
+        F.when(is_ok & no_rider & F.isnull("class_key"), _EVERYONE).alias("whole_scope"),
     )
 
 
-def _rides(tables: Tables, history: History, riders: DataFrame) -> DataFrame:
-    """Session totals by rider, bike and the interval in which they held, with the rider's row."""
-    booked = booked_sessions(history.bookings).withColumnRenamed("seq", "start")
-    sessions = tables.sessions.withColumn("start", always()).unionByName(booked)
+def _scoped_riders(history: History, judged: DataFrame) -> DataFrame:
+    """Each rider's lifetime and scopes. Only one who is asked about needs a scope of their own."""
+    asked = judged.select("own_scope").distinct()
+    is_asked = _rider_scope() == F.col("own_scope")
+    riders = with_class_key(history.riders).join(asked, is_asked, "left")
+    class_scope = _class_scope().alias("class_scope")
+    return riders.select("rider_id", "own_scope", class_scope, "born", "gone")
+
+
+def _rides(stored: DataFrame, booked: DataFrame, history: History) -> DataFrame:
+    """Session totals by rider and the interval in which they held.
+
+    Stored sessions that no call corrects shrink to a row per rider without being joined.
+    """
     versions = materialize(lap_versions(accepted_lap_calls(history.lap_calls)))
     originals = versions.where(F.col("version_no") == 0).select(*SESSION_KEY, "to_seq")
     corrected = versions.where(F.col("version_no") > 0).withColumnRenamed("from_seq", "start")
-    totals = (
-        stack([sessions.join(originals, SESSION_KEY, "left"), corrected])
-        .groupBy("rider_id", "bike_id", "start", F.coalesce("to_seq", never()).alias("end"))
-        .agg(
-            F.count("*").alias("sessions"),
-            F.sum("laps").alias("total_laps"),
-            F.count("laps").alias("lap_counts"),
-            F.min("laps").alias("min_laps"),
-            F.max("laps").alias("max_laps"),
+
+    def figures(sessions: DataFrame) -> DataFrame:
+        return sessions.select(
+            "rider_id",
+            "start",
+            F.coalesce("to_seq", history.turns.never).alias("end"),
+            F.lit(1).alias("sessions"),
+            F.col("laps").alias("total_laps"),
+            F.isnotnull("laps").cast("int").alias("lap_counts"),
+            F.col("laps").alias("min_laps"),
+            F.col("laps").alias("max_laps"),
         )
+
+    screen = Screen.of(originals, SESSION_KEY)
+    joined = screen.passing(stored).unionByName(booked).join(originals, SESSION_KEY, "left")
+    standing = figures(screen.stopped(stored).withColumn("to_seq", F.lit(None)))
+    totals = [_MEASURES[name](name).alias(name) for name in standing.columns if name in _MEASURES]
+    standing = standing.groupBy("rider_id", "start", "end").agg(*totals)
+    return stack([standing, figures(joined), figures(corrected)])
+
+
+def _bike_use(sessions: DataFrame, riders: DataFrame, bikes: DataFrame) -> DataFrame:
+    """The turns during which each bike of the fleet counts for a rider or a class.
+
+    It counts from a rider's first session on it until they go, whatever happens to the laps.
+    """
+    first = sessions.groupBy("rider_id", "bike_id").agg(F.min("start").alias("start"))
+    known = lookup(first, riders, "rider_id", "inner", skewed_like=sessions)
+    scopes, use = ["own_scope", "class_scope"], ["bike_id", "gone"]
+    used = materialize(
+        known.groupingSets([[scope, *use] for scope in scopes], *scopes, *use)
+        .agg(F.min(F.greatest("start", "born")).alias("start"))
+        .withColumnRenamed("gone", "end")
     )
-    return lookup(totals, riders, "rider_id", skewed_like=sessions)
+    in_fleet = lookup(used, bikes.select("bike_id"), "bike_id", "left_semi")
+    shared = materialize(in_fleet.where(F.isnotnull("class_scope")))
+    once = without_overlaps(shared, ["class_scope", "bike_id"])
+    return stack([in_fleet.where(F.isnotnull("own_scope")), once]).withColumn("bikes", F.lit(1))
+
+
+def _intervals(tables: Tables, history: History, riders: DataFrame) -> DataFrame:
+    """Everything that a call can count, with its scopes and the turns from `start` to `end`."""
+    stored = tables.sessions.withColumn("start", history.turns.always)
+    booked = booked_sessions(history.bookings).withColumnRenamed("seq", "start")
+    sessions = stored.unionByName(booked)
 
+    def with_rider(rows: DataFrame) -> DataFrame:
+        return lookup(rows, riders, "rider_id", skewed_like=sessions).drop("rider_id")
 
-def _intervals(bikes: DataFrame, riders: DataFrame, rides: DataFrame) -> DataFrame:
-    """Everything that a call can count, by `scope` and the turns from `start` to `end`."""
+    rides, used = side_by_side(
+        riders.sparkSession,
+        [
+            lambda: materialize(with_rider(_rides(stored, booked, history))),
+            lambda: _bike_use(sessions, riders, tables.bikes),
+        ],
+    )
     own = rides.where(F.isnotnull("born")).withColumns(
         {"start": F.greatest("start", "born"), "end": F.least("end", "gone")}
     )
-    own = own.where(F.col("start") < F.col("end"))
     # Sessions can be stored under an id that is only issued later; until then they are strays.
-    strays = rides.withColumns(
-        {"end": F.least("end", "born"), "scope": F.lit(_EVERYONE), "unknown_riders_row": F.lit(1)}
+    strays = rides.drop(*_SCOPES).withColumns(
+        {"end": F.least("end", "born"), "unknown_riders_row": F.lit(1)}
     )
-
-    use = ["scope", "bike_id"]
-    in_fleet = lookup(own, bikes.select("bike_id"), "bike_id", "left_semi")
-    used = _in_scopes(in_fleet, F.col("own_scope"), _class_scope()).select(*use, "start", "end")
-    used = without_overlaps(materialize(used.distinct()), use).withColumn("bikes", F.lit(1))
-
     heads = riders.withColumns({"start": F.col("born"), "end": F.col("gone"), "riders": F.lit(1)})
-    scoped = _in_scopes(stack([heads, own]), F.col("own_scope"), _class_scope(), F.lit(_EVERYONE))
-    return stack([scoped, strays.where(F.col("start") < F.col("end")), used])
+    return stack([stack([heads, own, strays]).withColumn("whole_scope", F.lit(_EVERYONE)), used])
 
 
 def answer_as_of(tables: Tables, log: CallLog, requests: DataFrame) -> DataFrame:
@@ -130,17 +162,12 @@ def answer_as_of(tables: Tables, log: CallLog, requests: DataFrame) -> DataFrame
     summary adds `result_rows` and the lap figures over all its sessions, which for a call about
     one rider are that rider's row. A report counts after the writes with the same seq.
     """
-    history = trace_history(tables, log)
-    calls = in_turns(report_calls(requests, "info", "summary"), len(log))
+    history = trace_history(tables, log, requests)
+    calls = history.turns.of(report_calls(requests, "info", "summary"), len(log))
     judged = materialize(_judged_calls(calls, history))
-    moments = judged.where(F.isnotnull("scope")).select("scope", F.col("seq").alias("moment"))
-    # Only a rider who is asked about needs a scope of their own.
-    asked = moments.select(F.col("scope").alias("own_scope")).distinct()
-    is_asked = _rider_scope() == F.col("own_scope")
-    riders = with_class_key(history.riders).join(asked, is_asked, "left")
-    riders = materialize(riders.select("rider_id", "class_key", "own_scope", "born", "gone"))
-    intervals = _intervals(tables.bikes, riders, materialize(_rides(tables, history, riders)))
-    totals = aggregate_in_force(moments, intervals, "scope", _MEASURES)
+    moments = judged.select(*_SCOPES, F.col("seq").alias("moment"))
+    intervals = _intervals(tables, history, materialize(_scoped_riders(history, judged)))
+    totals = aggregate_in_force(moments, intervals, _SCOPES, _MEASURES)
 
     def figure(name: str, value: Column | str, report: str | None = None) -> Column:
         applies = F.lit(True) if report is None else F.col("report") == report

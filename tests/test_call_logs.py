@@ -7,6 +7,7 @@ import pytest
 from ridelog import Store
 from ridelog.batches import apply_batch
 from ridelog.model import STORE_TABLES
+from ridelog.operators import intervals
 from ridelog.plans import nightly
 from ridelog.plans.history import CallLog
 from ridelog.plans.replay import replay_call_outcomes, replay_calls
@@ -88,9 +89,7 @@ def test_replay_follows_fates_from_block_to_block(spark, tmp_path):
     assert set(track.riders) == set(range(10, 30, 2))
 
 
-@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
-def test_reports_see_the_store_as_it_stood(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def check_reports(spark, data_dir):
     tables, expected = read_tables(data_dir), []
     track = Track(tables)
     for name, row in in_one_order(tables, (*CallLog._fields, "report_requests")):
@@ -101,6 +100,38 @@ def test_reports_see_the_store_as_it_stood(spark, request, folder):
     assert_same_rows(replay_reports_as_of(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("folder", ["tiny_dir", "odd_dir"])
+def test_reports_see_the_store_as_it_stood(spark, request, folder):
+    check_reports(spark, request.getfixturevalue(folder))
+
+
+def corrections_between_reports(folder, count, first_seq=0):
+    """A rider's sessions are corrected one by one, all but the shortest and the longest."""
+    times = [datetime(2020, 5, 1) + timedelta(hours=n) for n in range(count + 2)]
+    seqs = range(first_seq, first_seq + count)
+    scopes = [(None, None), ("club_a", None), (None, 10)]
+    return write_tables(
+        folder,
+        classes=[("club_a", "Club riders")],
+        bikes=[("001H-A", date(2020, 1, 1))],
+        riders=[(10, "Some Rider", "club_a")],
+        sessions=[(at, 10, "001H-A", laps) for at, laps in zip(times, [*[20] * count, 10, 90])],
+        lap_requests=[(seq, 10, "001H-A", at, 80, None) for seq, at in zip(seqs, times)],
+        report_requests=[(seq, "summary", *scopes[seq % 3]) for seq in seqs],
+    )
+
+
+def test_laps_that_decide_no_extreme_are_not_tiled(spark, tmp_path, monkeypatch):
+    tiled, tiles = [], intervals._tiles
+    monkeypatch.setattr(intervals, "_tiles", lambda rows: tiled.append(rows.count()) or tiles(rows))
+    check_reports(spark, corrections_between_reports(tmp_path, 60))
+    assert tiled == [3]
+
+
+def test_reports_keep_their_place_up_to_the_highest_seq(spark, tmp_path):
+    check_reports(spark, corrections_between_reports(tmp_path, 6, first_seq=2**63 - 6))
+
+
 def test_nightly_close_resumes_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     def record_laps(*_):
         raise ConnectionError("the cluster went away")

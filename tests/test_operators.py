@@ -186,6 +186,34 @@ def test_intervals_in_force_equal_brute_force(spark):
     assert_same_rows(result, expected)
 
 
+def test_an_interval_counts_under_each_of_its_keys(spark, as_if_large):
+    random = Random(11)
+    scopes = [("a", None), ("b", None), ("c", None), (None, "x"), (None, "y"), (None, None)]
+    moments = [(*random.choice(scopes), 2 * n + 1) for n in range(200)]
+    intervals = [("a", "x", -2, 500, 3, 3, 3), ("a", "x", 90, 40, 99, 99, 99)]
+    for _ in range(80):
+        keys = random.choice(["a", "b", None]), random.choice(["x", "y", None])
+        edges, value = sorted(random.sample(range(-20, 440, 20), 2)), random.randrange(-9, 9)
+        intervals.append((*keys, *edges, value, value, value))
+    expected = []
+    for *asked, moment in moments:
+        values = [
+            value
+            for *keys, start, end, value, _, _ in intervals
+            if start < moment < end and set(asked) & set(keys) - {None}
+        ]
+        if values:
+            expected.append((moment, sum(values), min(values), max(values)))
+    keyed = "one string, other string"
+    result = aggregate_in_force(
+        small_table(spark, moments, f"{keyed}, moment long"),
+        small_table(spark, intervals, f"{keyed}, start long, end long, n int, low int, high int"),
+        ["one", "other"],
+        {"n": F.sum, "low": F.min, "high": F.max},
+    )
+    assert_same_rows(result, expected)
+
+
 def test_bloom_filter_misses_nothing_and_rarely_errs(spark):
     bloom = build_filter(spark.range(20_000), ["id"])
     marks = rows_of(probe_filter(spark.range(60_000), bloom, ["id"], "maybe"))
