@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ridelog.operators.joins import lookup, stack
 from ridelog.operators.ordered import OrderedGroups, highest, total
+from ridelog.settings import task_rows
 from ridelog.sources.scratch import materialize, materialize_all, side_by_side
 
 _KEY = "_key"
@@ -24,10 +25,13 @@ def with_runs(
 
     For moments rather than intervals, give the same column as `start` and `end`. The column
     `tiebreak` tells apart the rows of a key that start together.
+
+    Runs can be nearly as many as rows, and a task that aggregates them holds them all beside its
+    sorted rows. So tasks are sized by their rows, not by the compressed bytes of the shuffle.
     """
     opens = F.isnull("_reach") | (F.col(start) - F.col("_reach") > gap)
     return (
-        OrderedGroups.of(rows, keys, [start, tiebreak])
+        OrderedGroups.of(rows, keys, [start, tiebreak], task_rows=task_rows(rows.sparkSession))
         .before(_reach=highest(end))
         .through(run=highest(F.when(opens, F.col(start))))
     )

@@ -7,6 +7,7 @@ pieces before it. Other groups stay whole, so the rows are still shuffled only o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -17,6 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from ridelog.operators.joins import join_on
 from ridelog.operators.skew import KEY_HASH, hot_key_cuts, key_hash
+from ridelog.settings import shuffle_partitions
 from ridelog.sources.tables import small_table
 
 _PIECE = "_piece"
@@ -53,6 +55,7 @@ class OrderedGroups:
     _keys: list[str]
     _order: list[str]
     _ties: bool
+    _deal_into: int | None
 
     @classmethod
     def of(
@@ -63,17 +66,26 @@ class OrderedGroups:
         *,
         ties: bool = False,
         skewed_like: DataFrame | None = None,
+        task_rows: int | None = None,
     ) -> OrderedGroups:
         """Group rows by `keys`, which may be empty, and order them by numbers or text.
 
         With `ties`, the order is one whole number, and rows that are equal in it are neither before
         nor after each other; without, they fall in any order. `rows` is read more than once, so
         pass a scan or a materialized table. Hot groups are found in `skewed_like` if given.
+
+        With `task_rows`, a larger table gets more tasks rather than fuller ones: enough for them to
+        average at most that many rows, however few shuffle partitions the session has.
         """
         order = [order] if isinstance(order, str) else list(order)
         place = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-        cuts = hot_key_cuts(rows if skewed_like is None else skewed_like, keys, place)
-        return cls(_cut(rows, keys, place, cuts) if cuts else rows, list(keys), order, ties)
+        probed = rows if skewed_like is None else skewed_like
+        row_count = probed.count()
+        tasks = math.ceil(row_count / task_rows) if task_rows else 1
+        partitions = max(tasks, shuffle_partitions(rows.sparkSession))
+        cuts = hot_key_cuts(probed, keys, place, row_count, partitions)
+        pieces = _cut(rows, keys, place, cuts) if cuts else rows
+        return cls(pieces, list(keys), order, ties, partitions if tasks > 1 else None)
 
     def before(self, **totals: Running) -> OrderedGroups:
         """Add totals over each row's earlier rows."""
@@ -112,7 +124,10 @@ class OrderedGroups:
         ordered = Window.partitionBy(*self._piece).orderBy(*map(direction, self._order))
         between = ordered.rangeBetween if self._ties else ordered.rowsBetween
         frame = between(Window.unboundedPreceding, end)
-        rows = self._rows.withColumns(
+        rows = self._rows
+        if self._deal_into:
+            rows = rows.repartition(self._deal_into, *self._piece)
+        rows = rows.withColumns(
             {name: each.aggregate(each.value).over(frame) for name, each in totals.items()}
         )
         if self._is_cut:
@@ -123,7 +138,7 @@ class OrderedGroups:
             }
             joined = join_on(rows, carried, self._piece, "left", null_safe=True)
             rows = joined.withColumns(combined).select(rows.columns)
-        return replace(self, _rows=rows)
+        return replace(self, _rows=rows, _deal_into=None)
 
     def _carried(self, totals: dict[str, Running], direction: Callable) -> DataFrame:
         """For each piece, the totals of those before it: a few rows per shuffle partition."""

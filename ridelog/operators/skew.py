@@ -50,7 +50,7 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]
     plan = hashes._jdf.queryExecution().optimizedPlan().semanticHash()
     question = (plan, input_bytes(hashes), shuffle_partitions(spark), min_piece_rows(spark))
     if (hot := _hot_keys.get(question)) is None:
-        probes, per_piece = _probe(hashes)
+        probes, per_piece = _probe(hashes, hashes.count(), shuffle_partitions(spark))
         pieces = probes.groupBy(KEY_HASH).agg(F.ceil(F.count("*") / per_piece).alias("pieces"))
         if len(_hot_keys) >= _REMEMBERED_PROBES:
             _hot_keys.clear()
@@ -59,10 +59,11 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]
 
 
 def hot_key_cuts(
-    rows: DataFrame, keys: Sequence[str], place: Column
+    rows: DataFrame, keys: Sequence[str], place: Column, row_count: int, partitions: int
 ) -> list[tuple[int, list[str]]]:
     """The hash of each hot key, and each `place`, as JSON, that cuts its rows into even pieces."""
-    probes, per_piece = _probe(rows.select(key_hash(keys).alias(KEY_HASH), place.alias("place")))
+    places = rows.select(key_hash(keys).alias(KEY_HASH), place.alias("place"))
+    probes, per_piece = _probe(places, row_count, partitions)
     seen = F.sort_array(F.collect_list(F.struct("place")))
     cuts = F.filter(seen, lambda _, index: (index > 0) & (index % per_piece == 0))
     as_json = F.transform(cuts, lambda cut: F.to_json(cut))
@@ -70,7 +71,7 @@ def hot_key_cuts(
     return per_key.where(F.size("cuts") > 0).collect()
 
 
-def _probe(rows: DataFrame) -> tuple[DataFrame, int]:
+def _probe(rows: DataFrame, row_count: int, partitions: int) -> tuple[DataFrame, int]:
     """Rows drawn to size up the groups, and how many of them stand for one piece.
 
     A piece is half an even shuffle partition. However large the table is, the number of pieces
@@ -78,8 +79,7 @@ def _probe(rows: DataFrame) -> tuple[DataFrame, int]:
     hot keys. As in a range sort, the probes only decide which task gets a row: no result depends
     on them.
     """
-    spark = rows.sparkSession
-    pieces = min(_MAX_PIECES, _PIECES_PER_PARTITION * shuffle_partitions(spark))
-    piece_rows = max(min_piece_rows(spark), math.ceil(rows.count() / pieces))
+    pieces = min(_MAX_PIECES, _PIECES_PER_PARTITION * partitions)
+    piece_rows = max(min_piece_rows(rows.sparkSession), math.ceil(row_count / pieces))
     per_piece = min(_PROBES_PER_PIECE, piece_rows)
     return rows.sample(per_piece / piece_rows, seed=0), per_piece

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 MIN_PIECE_ROWS = "spark.ridelog.minPieceRows"
 BLOCK_ROWS = "spark.ridelog.blockRows"
+TASK_ROWS = "spark.ridelog.taskRows"
 MICRO_BATCH_BYTES = "spark.ridelog.microBatchBytes"
 
 _RECOMMENDED = {
@@ -47,6 +48,11 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS, "100000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The rows that a task gets on average where it both sorts and aggregates them."""
+    return int(spark.conf.get(TASK_ROWS, "400000"))
+
+
 def micro_batch_size(spark: SparkSession) -> int:
     """The bytes of input files that one micro-batch takes; it always takes at least one file."""
     return int(spark.conf.get(MICRO_BATCH_BYTES, str(64 * 1024**3)))

@@ -2,14 +2,14 @@
 
 import re
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from ridelog import Store, open_tables
 from ridelog.analytics.classes import class_leaderboard
-from ridelog.analytics.riders import personal_bests
+from ridelog.analytics.riders import personal_bests, rider_visits
 from ridelog.integrity.violations import check_session_rules
 from ridelog.lookups.pending import bookings_of_stored_slots
 from ridelog.lookups.stored import class_bikes
@@ -20,8 +20,9 @@ from ridelog.operators.joins import lookup
 from ridelog.operators.ordered import assign_identity
 from ridelog.reports.class_info import class_info, class_info_bikes, class_info_sessions
 from ridelog.reports.class_summary import class_summary
+from ridelog.settings import TASK_ROWS
 from ridelog.streaming import writes
-from tests.support.tables import frame_of, rows_of, settings, write_tables
+from tests.support.tables import assert_matches_sql, frame_of, rows_of, settings, write_tables
 
 
 @pytest.fixture
@@ -145,6 +146,23 @@ def test_a_rider_s_sessions_at_one_instant_are_spread(spark, as_if_large, uncoal
     assert max(Counter(tasks).values()) < 60
 
 
+@pytest.mark.parametrize("count", [2000, 8000])
+def test_more_sessions_make_more_visit_tasks_not_fuller_ones(spark, tmp_path, count):
+    first, hour = datetime(2020, 3, 1), timedelta(hours=1)
+    sessions = [(first + n * hour, 11 + n // 4, f"{n % 3}", 12) for n in range(count)]
+    sessions += [(first + (n + n // 50 * 2) * hour, 10, f"{n % 7}", None) for n in range(1000)]
+    data_dir = write_tables(tmp_path, sessions=sessions)
+    with settings(spark, {TASK_ROWS: "300", "spark.sql.shuffle.partitions": "2"}):
+        visits = rider_visits(spark, data_dir)
+        assert_matches_sql(visits, rider_visits, data_dir)
+        held = Counter()
+        for rider, size, task in rows_of(
+            visits.select("rider_id", "session_count", F.spark_partition_id())
+        ):
+            held[task] += size if rider != 10 else 0
+    assert max(held.values()) < 600
+
+
 def test_a_large_removal_leaves_the_other_rows_where_they_are(spark, as_if_large):
     table = spark.range(0, 4000, numPartitions=4).withColumn("home", F.spark_partition_id())
     kept = apply_edit(table, Edit(remove=spark.range(0, 4000, 4)))
