@@ -30,10 +30,16 @@ def delete_by_subquery(table: DataFrame, keys: DataFrame) -> DataFrame:
     return screen.stopped(table).union(delete_by_key(screen.passing(table), keys))
 
 
-def update_by_key(table: DataFrame, values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Set the other columns of `values`, one row per key, on the matching rows; also to null."""
+def update_by_key(
+    table: DataFrame, values: DataFrame, keys: Sequence[str], primary: bool = False
+) -> DataFrame:
+    """Set the other columns of `values`, one row per key, on the matching rows; also to null.
+
+    A `primary` key of the table cannot be hot, so no row is probed. Repeats are still all updated.
+    """
     changed = [name for name in values.columns if name not in keys]
-    joined = lookup(table, values.select(*keys, F.struct(*changed).alias("_new")), keys)
+    packed = values.select(*keys, F.struct(*changed).alias("_new"))
+    joined = lookup(table, packed, keys, skewed_like=table.limit(0) if primary else None)
     new = F.col("_new")
     updated = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in changed}
     return joined.withColumns(updated).select(table.columns)

@@ -31,16 +31,18 @@ def table_changes(before: DataFrame, after: DataFrame, key: list[str]) -> DataFr
     """
     values = [name for name in after.columns if name not in key]
 
-    def side(name: str, own: DataFrame, other: DataFrame) -> DataFrame:
+    def side(is_new: bool, own: DataFrame, other: DataFrame) -> DataFrame:
         files = sorted(map(path_of_uri, set(own.inputFiles()) - set(other.inputFiles())))
         rows = read_parquet(own.sparkSession, own.schema, files)
-        return rows.select(*key, F.struct(*values).alias(name))
+        return rows.select(*key, *values, F.lit(is_new).alias("is_new"))
 
-    old, new = F.col("old"), F.col("new")
+    old, new, is_new, row = F.col("old"), F.col("new"), F.col("is_new"), F.struct(*values)
     changed = (
-        stack([side("old", before, after), side("new", after, before)])
+        stack([side(False, before, after), side(True, after, before)])
+        # A version holds a key once, so grouping ahead of the shuffle would sort and save nothing.
+        .repartition(*key)
         .groupBy(key)
-        .agg(F.max(old).alias("old"), F.max(new).alias("new"))
+        .agg(F.max(F.when(~is_new, row)).alias("old"), F.max(F.when(is_new, row)).alias("new"))
         .where(~old.eqNullSafe(new))
         .withColumns({name: F.coalesce(new, old)[name] for name in values})
     )

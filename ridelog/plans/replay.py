@@ -50,7 +50,7 @@ def replay(tables: Tables, *log: DataFrame) -> Changes:
     closed = removals.closed_class_ids(tables.classes, history.classes.where(~stays))
     sessions = tables.sessions.unionByName(booked_sessions(history.bookings).drop("seq"))
     corrections = final_laps(history.lap_calls).select(*SESSION_KEY, "laps")
-    corrected = update_by_key(sessions, corrections, SESSION_KEY)
+    corrected = update_by_key(sessions, corrections, SESSION_KEY, primary=True)
     removed = history.riders.where(~stays).select("rider_id")
     rebuilt = {
         "classes": delete_by_key(tables.classes, closed),
