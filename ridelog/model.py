nightly_close: write lap corrections without probing the sessions

Symptom: Writing a night's lap corrections scanned all sessions four times and built the screen of corrected keys three times.
Evidence: On 3 million sessions, two of those scans (7.7 million rows, 8 stages, 9.6 s of task CPU) only looked for hot values of the sessions' primary key.
Fix: An edit can say that it removes by primary key, and the table is then not probed. Lap corrections do so, in every batch job that records laps; removals by rider still spread hot riders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1729 -> 1738 s, shuffle 3.52 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 5.33 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8422 -> 6439 s, shuffle 21.64 -> 21.22 GB, spill 2.52 -> 0.35 GB, read 36.41 -> 31.62 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 923 -> 906 MB; with hot keys, at 1 GB of input CPU 1986 -> 1606 s, shuffle 3.42 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 5.32 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 371 -> 371 MB.

@@ -122,12 +122,14 @@ class Edit:
     """A change to one table: rows are removed first, then `add` is appended.
 
     `remove` holds distinct keys, and its columns say which key that is. An update removes a key
-    and adds its new row. With `replace`, nothing of the old table is kept.
+    and adds its new row. With `replace`, nothing of the old table is kept. `primary` says that the
+    key is the table's primary key, which spares a search for hot values and changes no result.
     """
 
     add: DataFrame | None = None
     remove: DataFrame | None = None
     replace: bool = False
+    primary: bool = False
 
 
 @dataclass(frozen=True)

@@ -21,13 +21,17 @@ def delete_by_key(
     return kept.select(table.columns)
 
 
-def delete_by_subquery(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Delete by keys that a filter picks out of another table. Most rows are not shuffled."""
+def delete_by_subquery(table: DataFrame, keys: DataFrame, primary: bool = False) -> DataFrame:
+    """Delete by keys that a filter picks out of another table. Most rows are not shuffled.
+
+    A `primary` key of the table cannot be hot, so no row is probed. Repeats are still all deleted.
+    """
     keys = measured(keys)
     if is_small(keys):
         return delete_by_key(table, keys)
     screen = Screen.of(keys, keys.columns)
-    return screen.stopped(table).union(delete_by_key(screen.passing(table), keys))
+    cleared = delete_by_key(screen.passing(table), keys, table.limit(0) if primary else None)
+    return screen.stopped(table).union(cleared)
 
 
 def update_by_key(
@@ -53,7 +57,7 @@ def apply_edit(table: DataFrame, edit: Edit) -> DataFrame:
     if edit.replace:
         return edit.add
     if edit.remove is not None:
-        table = delete_by_subquery(table, edit.remove)
+        table = delete_by_subquery(table, edit.remove, edit.primary)
     if edit.add is None:
         return table
     typed = [F.col(column.name).cast(column.dataType) for column in table.schema]

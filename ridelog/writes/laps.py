@@ -94,7 +94,7 @@ def final_laps(verdicts: DataFrame) -> DataFrame:
 def laps_edit(updates: DataFrame) -> Edit:
     """Replace the sessions whose `laps` differ from their `stored_laps`."""
     changed = updates.where(~F.col("laps").eqNullSafe(F.col("stored_laps")))
-    return Edit(add=changed.select(SESSION_COLUMNS), remove=changed.select(SESSION_KEY))
+    return Edit(add=changed.select(SESSION_COLUMNS), remove=changed.select(SESSION_KEY), primary=True)
 
 
 def record_laps(tables: Tables, requests: DataFrame) -> Changes:

@@ -6,10 +6,11 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from ridelog.model import SESSION_KEY
+from ridelog.model import SESSION_KEY, Edit
 from ridelog.operators import skew
-from ridelog.operators.edits import update_by_key
+from ridelog.operators.edits import apply_edit, update_by_key
 from ridelog.plans.diff import diff_store_versions, table_changes
+from ridelog.plans.nightly import nightly_close
 from ridelog.sources.tables import read_table, small_table
 from tests.support.tables import assert_same_rows, write_tables
 
@@ -93,3 +94,18 @@ def test_an_update_by_primary_key_keeps_null_and_repeated_keys(spark, as_if_larg
     values = small_table(spark, [(1, None), (None, 9)], "key int, value int")
     updated = update_by_key(table, values, ["key"], primary=True)
     assert_same_rows(updated, [(1, None), (1, None), (2, 6), (None, 7)])
+
+
+def test_the_close_corrects_laps_without_probing_sessions(
+    spark, day_dir, as_if_large, session_scans
+):
+    assert_same_rows(nightly_close(spark, day_dir), [(10, 3, 60)])
+    assert len(session_scans) <= 15
+
+
+@pytest.mark.parametrize("removed", [[], [(1,)], [(1,), (None,)]])
+def test_a_removal_by_primary_key_takes_null_and_repeated_keys(spark, as_if_large, removed):
+    rows = [(1, 5), (1, 5), (1, 6), (2, 6), (None, 7)]
+    table = small_table(spark, rows, "key int, value int")
+    edit = Edit(remove=small_table(spark, removed, "key int"), primary=True)
+    assert_same_rows(apply_edit(table, edit), [row for row in rows if row[:1] not in removed])
