refresh_class_summary: summarize the corrected sessions as written

Symptom: A refresh applied its lap corrections to all sessions twice, once for the store and once for the summary, and scanned sessions ten times.
Evidence: On 3 million sessions, the summary's own copy of the correction read 13.4 million rows and built its own screen of the corrected keys.
Fix: A commit can have a follow-up that reads the tables just written. The summary is recomputed there and merged by its primary key, and still appears together with the sessions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1347 -> 988 s, shuffle 2.22 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 2.65 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 319 -> 520 MB; at 6 GB of input CPU 5052 -> 3620 s, shuffle 14.58 -> 13.13 GB, spill 0.00 -> 0.00 GB, read 27.53 -> 15.65 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 519 -> 519 MB; with hot keys, at 1 GB of input CPU 1146 -> 1144 s, shuffle 2.16 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 2.66 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 336 -> 519 MB.

@@ -134,8 +134,13 @@ class Edit:
 
 @dataclass(frozen=True)
 class Changes:
-    """What a procedure decided: edits by table, results to keep, and the new rider counter."""
+    """What a procedure decided: edits by table, results to keep, and the new rider counter.
+
+    `follow_up` gets the tables as edited, and adds results and edits of other tables to the same
+    commit. What is derived from an edited table thus reads it back instead of repeating the edit.
+    """
 
     edits: Mapping[str, Edit] = field(default_factory=dict)
     results: Mapping[str, DataFrame] = field(default_factory=dict)
     next_rider_id: int | None = None
+    follow_up: Callable[[Tables], Changes] | None = None

@@ -71,4 +71,5 @@ def apply_changes(tables: Tables, changes: Changes) -> Tables:
         return apply_edit(tables[name], changes.edits.get(name, Edit()))
 
     counter = changes.next_rider_id
-    return Tables(load, tables.next_rider_id if counter is None else counter)
+    edited = Tables(load, tables.next_rider_id if counter is None else counter)
+    return apply_changes(edited, changes.follow_up(edited)) if changes.follow_up else edited

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,25 +43,31 @@ def update_summary(tables: Tables, totals: DataFrame) -> Changes:
     unknown = flagged.where(F.isnull("known"))
     strays = Edit(add=unknown, remove=unknown.select("rider_id"))
     rows = materialize(_summary_rows(flagged.where("known"), apply_edit(tables[_STRAYS], strays)))
-    return Changes({SUMMARY: Edit(add=rows, remove=rows.select("rider_id")), _STRAYS: strays})
+    merged = Edit(add=rows, remove=rows.select("rider_id"), primary=True)
+    return Changes({SUMMARY: merged, _STRAYS: strays})
 
 
-def refresh_summary(tables: Tables, requests: DataFrame) -> Changes:
-    """Record laps and, in the same commit, recompute just the riders whose sessions changed."""
-    laps = record_laps(tables, requests)
-    corrections = laps.edits["sessions"]
-    affected = corrections.remove.select("rider_id").distinct()
+def _recompute_riders(affected: DataFrame, tables: Tables) -> Changes:
+    """Bring some riders' figures in line with their sessions, and list the `changed_riders`."""
     # If many riders are affected, reducing all sessions per rider is cheaper than picking theirs.
-    sessions = apply_edit(narrow(tables.sessions, affected, ["rider_id"]), corrections)
+    sessions = narrow(tables.sessions, affected, ["rider_id"])
     summary = update_summary(tables, lap_totals(sessions).join(affected, "rider_id", "left_semi"))
 
     old_names = [f"old_{name}" for name in _LAP_FIGURES]
     old = tables[SUMMARY].select("rider_id", *_LAP_FIGURES).toDF("rider_id", *old_names)
     compared = old.join(summary.edits[SUMMARY].add.drop("sessions"), "rider_id")
     changed = compared.where(F.array(*old_names) != F.array(*_LAP_FIGURES))
+    return Changes(summary.edits, {"changed_riders": changed})
+
+
+def refresh_summary(tables: Tables, requests: DataFrame) -> Changes:
+    """Record laps and, in the same commit, recompute just the riders whose sessions changed."""
+    laps = record_laps(tables, requests)
+    affected = laps.edits["sessions"].remove.select("rider_id").distinct()
     return Changes(
-        edits={**laps.edits, **summary.edits},
-        results={"outcomes": laps.results["outcomes"], "changed_riders": changed},
+        edits=laps.edits,
+        results={"outcomes": laps.results["outcomes"]},
+        follow_up=partial(_recompute_riders, affected),
     )
 
 

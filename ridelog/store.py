@@ -164,21 +164,23 @@ class Store:
         if counter is None and "riders" in changes.edits and "riders" in self:
             # Pin the counter before riders go, or the highest id would be issued again.
             counter = self.tables().next_rider_id
-        edits = dict(changes.edits)
-        for name, rows in changes.results.items():
-            edits[f"runs/{run_id}/{name}"] = Edit(rows, replace=True)
-        written = side_by_side(self.spark, [partial(self._write, *item) for item in edits.items()])
         base = _Contents(generation=self._contents.generation + 1) if afresh else self._contents
+        counter = base.next_rider_id if counter is None else counter
+        written = self._write_changes(run_id, changes)
+        if changes.follow_up:
+            edited = Tables(partial(_Contents(base.tables | written).read, self.spark), counter)
+            written |= self._write_changes(run_id, changes.follow_up(edited))
+        has_results = any(name.startswith("runs/") for name in written)
         listed = {
             name: entry
             for name, entry in base.tables.items()
             if not name.startswith("runs/") or name.startswith(f"runs/{run_id}/")
         }
         self._publish(
-            tables=listed | dict(zip(edits, written, strict=True)),
+            tables=listed | written,
             runs=base.runs | {run_id: step},
-            results_in=base.results_in | ({run_id: self.version + 1} if changes.results else {}),
-            next_rider_id=base.next_rider_id if counter is None else counter,
+            results_in=base.results_in | ({run_id: self.version + 1} if has_results else {}),
+            next_rider_id=counter,
             generation=base.generation,
         )
         return Run(self, run_id)
@@ -212,6 +214,13 @@ class Store:
         self._versions.publish(self.version + 1, asdict(contents))
         self.version, self._contents = self.version + 1, contents
 
+    def _write_changes(self, run_id: str, changes: Changes) -> dict[str, dict]:
+        edits = dict(changes.edits)
+        for name, rows in changes.results.items():
+            edits[f"runs/{run_id}/{name}"] = Edit(rows, replace=True)
+        written = side_by_side(self.spark, [partial(self._write, *item) for item in edits.items()])
+        return dict(zip(edits, written, strict=True))
+
     def _write(self, name: str, edit: Edit) -> dict:
         if edit.replace or name not in self:
             kept, rows = [], edit.add

@@ -6,13 +6,17 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from ridelog import Store
 from ridelog.model import SESSION_KEY, Edit
 from ridelog.operators import skew
-from ridelog.operators.edits import apply_edit, update_by_key
+from ridelog.operators.edits import apply_changes, apply_edit, update_by_key
 from ridelog.plans.diff import diff_store_versions, table_changes
 from ridelog.plans.nightly import nightly_close
+from ridelog.reports import saved_summary
+from ridelog.reports.class_summary import class_summary
+from ridelog.reports.saved_summary import SUMMARY, refresh_class_summary, refresh_summary
 from ridelog.sources.tables import read_table, small_table
-from tests.support.tables import assert_same_rows, write_tables
+from tests.support.tables import assert_same_rows, frame_of, rows_of, write_tables
 
 BIKE = "001H-A"
 TIMES = [datetime(2020, 1, 1) + timedelta(hours=n) for n in range(6)]
@@ -109,3 +113,36 @@ def test_a_removal_by_primary_key_takes_null_and_repeated_keys(spark, as_if_larg
     table = small_table(spark, rows, "key int, value int")
     edit = Edit(remove=small_table(spark, removed, "key int"), primary=True)
     assert_same_rows(apply_edit(table, edit), [row for row in rows if row[:1] not in removed])
+
+
+def test_a_refresh_corrects_the_sessions_only_once(spark, day_dir, as_if_large, session_scans):
+    assert_same_rows(refresh_class_summary(spark, day_dir), [(10, 20, 20, 20, 20, 30, 25)])
+    assert len(session_scans) <= 5
+
+
+def test_a_stopped_refresh_of_odd_rows_publishes_nothing(spark, tmp_path, monkeypatch):
+    def update_summary(*_):
+        raise ConnectionError("the cluster went away")
+
+    twice, kept = (TIMES[0], 10, BIKE, 20), (TIMES[1], 10, BIKE, 12)
+    strays = [(TIMES[2], None, BIKE, 15), (None, 99, None, None)]
+    store_dir = str(tmp_path / "store")
+    data_dir = write_tables(
+        tmp_path / "data",
+        riders=[(10, "Some Rider", None), (11, "Idle Rider", None)],
+        sessions=[twice, twice, kept, *strays],
+        lap_requests=[(1, 10, BIKE, TIMES[0], 30, None), (2, None, BIKE, TIMES[2], 40, None)] * 2,
+    )
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(saved_summary, "update_summary", update_summary)
+        refresh_class_summary(spark, data_dir, store_dir)
+    assert_same_rows(Store(spark, store_dir).read("sessions"), [twice, twice, kept, *strays])
+
+    changed = refresh_class_summary(spark, data_dir, store_dir)
+    assert_same_rows(changed, [(10, 12, 20, 17, 12, 30, 21)])
+    tables = Store(spark, store_dir).tables()
+    for calls in [], [(3, 10, BIKE, TIMES[1], None, None)]:
+        after = apply_changes(
+            tables, refresh_summary(tables, frame_of(spark, "lap_requests", calls))
+        )
+        assert_same_rows(after[SUMMARY], rows_of(class_summary(after).rows))
